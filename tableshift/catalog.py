@@ -8,7 +8,7 @@ from string import Template
 
 from pyspark.sql import DataFrame
 
-from tableshift.plans.coexistence import intake, retention, sync, views
+from tableshift.plans.coexistence import addresses, intake, retention, sync, views
 from tableshift.plans.matching import doctors, learned, patients, registry, spellings
 from tableshift.plans.partitions import copies, reads
 from tableshift.plans.phases import contract, expand, load, migrate, rollback
@@ -21,7 +21,7 @@ from tableshift.streaming import sync as streaming_sync
 
 _MODULES = (
     *(load, expand, contract, rollback, migrate),
-    *(views, sync, intake, retention),
+    *(views, sync, intake, addresses, retention),
     *(copies, reads),
     *(ssn,),
     *(suites, gates, constraints, comparisons),

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableshift.functions.text import fold_accents, sorted_words
+from tableshift.functions.text import fold_accents
 
 # Words that belong to the surname which follows them.
 _PARTICLES = ("de", "des", "du", "la", "le", "van", "von")
 
 _PART = rf"(?iu)(?<!\p{{L}})(?:(?:{'|'.join(_PARTICLES)}) )*\p{{L}}(?:[-'’]?\p{{L}})++"
-_INITIAL = r"(?<![\p{L}'’-])(\p{L})(?![\p{L}'’])"
+_INITIAL = r"(?<![\p{L}'’-])\p{L}(?![\p{L}'’])"
 
 
 def folded(name: Column | str) -> Column:
@@ -19,14 +19,9 @@ def folded(name: Column | str) -> Column:
     return fold_accents(F.upper(name))
 
 
-def folded_words(name: Column | str, titles: Sequence[str]) -> Column:
-    """The sorted distinct words of a name, less titles, initials, case and accents."""
-    return sorted_words(folded(name), titles)
-
-
 def initial_of(name: Column | str) -> Column:
-    """The first letter that stands by itself, folded, or null."""
-    return F.nullif(F.regexp_extract(folded(name), _INITIAL, 1), F.lit(""))
+    """The first letter that stands by itself, or null."""
+    return F.regexp_substr(name, F.lit(_INITIAL))
 
 
 def people_in(text: Column | str) -> Column:
@@ -41,6 +36,12 @@ def name_parts(name: Column | str, titles: Sequence[str]) -> Column:
     return F.regexp_extract_all(spaced, F.lit(_PART), 0)
 
 
+def capitalised(name: Column) -> Column:
+    """The name as it is if in mixed case, else with a capital at the start of each piece."""
+    pieces = F.transform(F.split(name, "(?<=[-'’])"), lambda piece: F.initcap(piece))
+    return F.when(name.rlike(r"\p{Lu}\p{Ll}"), name).otherwise(F.array_join(pieces, ""))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """One minus the edit distance of two non-empty words, relative to the longer one."""
     return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))

@@ -12,6 +12,8 @@ _PLAIN_LETTERS = {
     for letter in map(chr, range(0xC0, 0x180))
     if (plain := unicodedata.normalize("NFD", letter)[0]) != letter
 }
+_LOOSE_MARKS = "".join(map(chr, range(0x300, 0x370)))
+_LIGATURES = {"Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe"}
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -20,9 +22,12 @@ def normalize_text(text: Column | str) -> Column:
 
 
 def fold_accents(text: Column | str) -> Column:
-    """The text with the marks taken off its Latin letters."""
-    composed = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_replace(composed, r"\p{M}", "")
+    """The text with the marks taken off its Latin letters, and its ligatures written out."""
+    marked = "".join(_PLAIN_LETTERS) + _LOOSE_MARKS
+    plain = F.translate(text, marked, "".join(_PLAIN_LETTERS.values()))
+    for ligature, letters in _LIGATURES.items():
+        plain = F.replace(plain, F.lit(ligature), F.lit(letters))
+    return plain
 
 
 def stored_length(text: Column | str) -> Column:

@@ -1,8 +1,10 @@
 """Timestamps without a zone, and the half-open ranges that split a table by time."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +48,17 @@ def yearly_periods(first_year: int, last_year: int, later: str) -> tuple[Period,
     return (*years, Period(later, datetime(last_year + 1, 1, 1)))
 
 
+def within(time: Column, periods: Sequence[Period]) -> Column:
+    """Whether any of the ordered periods holds the time. Adjoining ones are tested as one range."""
+    spans: list[Period] = []
+    for period in periods:
+        if spans and spans[-1].end == period.start:
+            spans[-1] = replace(spans[-1], end=period.end)
+        else:
+            spans.append(period)
+    return reduce(or_, (span.holds(time) for span in spans), F.lit(False))
+
+
 def period_of(time: Column, periods: Sequence[Period]) -> Column:
     """The label of the period that holds the time, or null if none does."""
     return F.coalesce(*[F.when(period.holds(time), period.label) for period in periods])

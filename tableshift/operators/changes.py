@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.operators.frames import update_where
+from tableshift.operators.joins import lookup
 
 SEQUENCE = "change_seq"
 
@@ -26,9 +27,17 @@ def latest_per_key(rows: DataFrame, key: str, order: str = SEQUENCE) -> DataFram
     return latest.select(key, "_latest.*")
 
 
-def replace_rows(table: DataFrame, decisions: DataFrame, key: str = "id") -> DataFrame:
-    """Apply one change per key: all rows of that key go, and a write's row takes their place."""
-    untouched = table.join(decisions.select(key), key, "left_anti")
+def replace_rows(
+    table: DataFrame, decisions: DataFrame, key: str = "id", spread: str | None = None
+) -> DataFrame:
+    """Apply one change per key: all rows of that key go, and a write's row takes their place.
+
+    If the table may repeat a key, ``spread`` names a column in which those rows differ.
+    """
+    if spread is None:
+        untouched = table.join(decisions.select(key), key, "left_anti")
+    else:
+        untouched = lookup(table, decisions.select(key), key, "left_anti", spread=spread)
     return untouched.unionByName(decisions.where(is_write()).select(*table.columns))
 
 

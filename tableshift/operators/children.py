@@ -1,17 +1,16 @@
 """Moving inline columns of a parent table into a child table, and back."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.operators.changes import SEQUENCE, is_write, latest_per_key, patch_rows
-from tableshift.operators.frames import add_columns, aliased
-from tableshift.operators.joins import list_with_children
-from tableshift.sources.spec import Field
+from tableshift.operators.frames import aliased
+from tableshift.operators.joins import list_with_children, lookup, measured
 
-APPLIED_SEQ = Field("applied_seq", "bigint", required=False)
+APPLIED_SEQ = "applied_seq"
 
 
 @dataclass(frozen=True)
@@ -66,31 +65,58 @@ def primary_faults(children: DataFrame, link: ChildLink) -> DataFrame:
     )
 
 
+def keep_one_primary(children: DataFrame, link: ChildLink) -> DataFrame:
+    """Leave each parent one primary child: its highest primary id, or else its highest id."""
+    chosen = F.coalesce(F.max(F.when(F.col(link.primary), F.col("id"))), F.max("id"))
+    counted = children.groupBy(link.parent_key).agg(
+        F.count_if(link.primary).alias("_primaries"), chosen.alias("_chosen")
+    )
+    joined = lookup(children, measured(counted.where("_primaries != 1")), link.parent_key)
+    flag = F.coalesce(F.col("id") == F.col("_chosen"), link.primary)
+    return joined.withColumn(link.primary, flag).select(*children.columns)
+
+
+def inline_only(parents: DataFrame, children: DataFrame, link: ChildLink) -> DataFrame:
+    """The parents that have inline values, and no child with exactly those."""
+    filled = _with_values(parents.where(F.coalesce(*link.columns).isNotNull()), link.columns)
+    stored = _with_values(children, link.columns.values()).select(link.parent_key, "_values")
+    unmatched = filled.join(stored.toDF("id", "_values").distinct(), ["id", "_values"], "left_anti")
+    return unmatched.drop("_values")
+
+
+def child_only(parents: DataFrame, children: DataFrame, link: ChildLink) -> DataFrame:
+    """The children whose parent is missing, or does not hold exactly their values inline."""
+    key = [link.parent_key, "_values"]
+    inline = _with_values(parents, link.columns).select("id", "_values").toDF(*key)
+    stored = _with_values(children, link.columns.values())
+    return lookup(stored, inline, key, "left_anti").drop("_values")
+
+
 def primary_writes(changes: DataFrame, link: ChildLink) -> DataFrame:
     """The writes of primary children, as parent ``id``, sequence number and inline values."""
     counting = changes.where(is_write() & F.col(link.primary))
     return counting.select(*aliased({"id": link.parent_key, **link.columns}), SEQUENCE)
 
 
-def apply_primary_writes(
-    parents: DataFrame, writes: DataFrame, stamps: Mapping[str, Column]
-) -> DataFrame:
-    """Apply one of ``primary_writes`` per parent, and note its number as ``applied_seq``."""
-    patches = writes.withColumnRenamed(SEQUENCE, APPLIED_SEQ.name)
-    return patch_rows(add_columns(parents, [APPLIED_SEQ]), patches, "id", stamps)
-
-
 def sync_child_to_parent(
     parents: DataFrame, changes: DataFrame, link: ChildLink, stamps: Mapping[str, Column]
 ) -> DataFrame:
     """Carry each parent's last write of a primary child to its inline columns.
 
-    Deletes and demotions undo nothing, and writes for unknown parents are ignored.
+    Deletes and demotions undo nothing, and writes for unknown parents are ignored. The added
+    ``applied_seq`` is the number of the write, or null for a parent without any.
     """
     last_writes = latest_per_key(primary_writes(changes, link), "id")
-    return apply_primary_writes(parents, last_writes, stamps)
+    unsynced = parents.withColumn(APPLIED_SEQ, F.lit(None).cast("bigint"))
+    return patch_rows(unsynced, last_writes.withColumnRenamed(SEQUENCE, APPLIED_SEQ), "id", stamps)
 
 
 def _primaries(children: DataFrame, link: ChildLink) -> DataFrame:
     columns = {"id": link.parent_key, "child_id": "id", **link.columns}
     return children.where(F.col(link.primary)).select(*aliased(columns))
+
+
+def _with_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add the columns as one struct, which can be a join key in which null equals null."""
+    parts = {f"part_{place}": name for place, name in enumerate(columns)}
+    return rows.withColumn("_values", F.struct(*aliased(parts)))

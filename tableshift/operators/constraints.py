@@ -84,6 +84,18 @@ def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where("row_count > 1").drop(*key)
 
 
+def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: the table's size, its rows with a null in the key, and those that repeat a key."""
+    incomplete = any_of(F.isnull(name) for name in key).alias("incomplete")
+    keys = rows.groupBy(*key).count().select(incomplete, "count")
+    totals = keys.selectExpr(
+        "coalesce(sum(count), 0) AS row_count",
+        "coalesce(sum(count) FILTER (WHERE incomplete), 0) AS null_keys",
+        "coalesce(sum(count - 1) FILTER (WHERE NOT incomplete), 0) AS surplus_rows",
+    )
+    return totals.withColumn("passed", F.expr("null_keys + surplus_rows = 0"))
+
+
 def check_foreign_key(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """One row per id that children refer to and no parent has. Null passes.
 

@@ -27,6 +27,17 @@ def aliased(columns: Mapping[str, Column | str]) -> list[Column]:
     ]
 
 
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows over all cores, by a key that is not hot, ahead of much work per row.
+
+    Spark sizes tasks by their bytes, which leaves short texts that are costly to handle to few.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min(partitions, 4 * cores)), *key)
+
+
 def add_columns(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Add those of the fields that the rows lack, typed and null."""
     missing = [field for field in fields if field.name not in rows.columns]

@@ -10,6 +10,8 @@ from tableshift.sources.scratch import stage
 # A key is hot from this share of the rows on, so there are at most a hundred. Milder skew is
 # left to adaptive execution.
 HOT_SHARE = 0.01
+# Salts land in partitions at random, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 TILE_ROWS = 1000
 
 
@@ -113,7 +115,7 @@ def tiled_join(
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread: str
 ) -> DataFrame:
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(_is_hot(facts, keys), salts).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread), ways))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

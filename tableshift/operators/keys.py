@@ -31,7 +31,8 @@ def assign_keys(
     number is then its place in its range plus the sizes of the ranges before it. Only those
     sizes are collected, one per partition.
     """
-    placed = checkpoint(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = checkpoint(ranges.withColumn("_slot", F.monotonically_increasing_id()))
     part = f"CAST(shiftright(_slot, {_POSITION_BITS}) AS INT)"
     sizes = dict(placed.groupBy(F.expr(part)).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

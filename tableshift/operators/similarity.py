@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift.functions.text import jaccard, trigrams
-from tableshift.operators.frames import union_all
+from tableshift.operators.frames import fan_out, union_all
 from tableshift.operators.joins import tiled_join, with_group_size
 from tableshift.sources.scratch import stage
 
@@ -24,7 +24,7 @@ def one_edit_ties(keys: DataFrame) -> DataFrame:
     most one key per letter of the alphabet, and each of those is tied only to the lowest.
     """
     patterns = (
-        keys.toDF("key")
+        fan_out(keys.toDF("key"), "key")
         .selectExpr("key", "explode(sequence(0, length(key))) AS hole")
         .selectExpr("key", "hole", "explode(array(0, 1)) AS covered")
         .where("hole + covered <= length(key)")
@@ -62,13 +62,15 @@ def similar_pairs(keys: DataFrame, threshold: float, crowded: int = CROWDED_BUCK
 
 def _split_buckets(members: DataFrame, branches: int, hashes: int) -> DataFrame:
     """Send each key to ``branches`` parts of its bucket, each named by ``hashes`` min-hashes."""
-    branched = members.withColumn("grams", F.transform(trigrams("key"), lambda g: F.xxhash64(g)))
-    branched = branched.withColumn("branch", F.expr(f"explode(sequence(1, {branches}))"))
-    minima = [
-        F.expr(f"array_min(transform(grams, gram -> xxhash64(gram, bucket, branch, {index})))")
-        for index in range(hashes)
-    ]
-    return stage(branched.select("key", F.xxhash64(*minima).alias("bucket")))
+    grams = (
+        fan_out(members, "key")
+        .withColumn("gram", F.explode(trigrams("key")))
+        .withColumn("seed", F.xxhash64("gram", "bucket"))
+        .withColumn("branch", F.expr(f"explode(sequence(1, {branches}))"))
+    )
+    minima = [F.expr(f"min(xxhash64(seed, branch, {index}))") for index in range(hashes)]
+    parts = grams.groupBy("key", "bucket", "branch").agg(F.xxhash64(*minima).alias("part"))
+    return stage(parts.selectExpr("key", "part AS bucket"))
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:

@@ -122,9 +122,8 @@ def append_lines(
     receipts, quarantine = f"{spec.name}_receipts", quarantine_of(f"{spec.name}_lines")
     tables = _with_parents(store, data_dir, spec)
     lines = scan_table(spark, feed_dir or data_dir, INTAKE_LINES).distinct()
-    for decided in (receipts, quarantine):
-        if decided in store:
-            lines = lines.join(store.read(decided), "line_id", "left_anti")
+    for decided in store.read_existing(receipts, quarantine):
+        lines = lines.join(decided, "line_id", "left_anti")
 
     table = tables[spec.name]
     judged, last_id, _ = side_by_side(

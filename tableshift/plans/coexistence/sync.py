@@ -36,7 +36,7 @@ from tableshift.streaming.runner import end_streams
 ADDRESS_SYNC = "address sync"
 DOCTOR_NAME_SYNC = "doctor name sync"
 
-SYNCED_COLUMNS = ("id", *INLINE_ADDRESS, "updated_at", APPLIED_SEQ.name)
+SYNCED_COLUMNS = ("id", *INLINE_ADDRESS, "updated_at", APPLIED_SEQ)
 
 
 def coexistence_sync(
@@ -171,7 +171,7 @@ def _sync_patients(
     store: Store, patients: DataFrame, feed: DataFrame, run_time: datetime
 ) -> DataFrame:
     synced = sync_child_to_parent(patients, feed, ADDRESS_LINK, patient_stamps(run_time))
-    return store.write(LIVE_PATIENTS.name, synced, remarks=[APPLIED_SEQ.name])
+    return store.write(LIVE_PATIENTS.name, synced, remarks=[APPLIED_SEQ])
 
 
 def _merge_addresses(store: Store, addresses: DataFrame, feed: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.functions.names import folded_words, initial_of, likeness
+from tableshift.functions.names import folded, initial_of, likeness
+from tableshift.functions.text import sorted_words
 from tableshift.functions.times import timestamp
 from tableshift.operators.checks import figures, measure
+from tableshift.operators.frames import fan_out
 from tableshift.operators.joins import flag_known, lookup
 from tableshift.operators.learning import cast_votes, elect, fit_logistic, learn_cues, on_grid
 from tableshift.plans import rules
@@ -46,7 +48,7 @@ def learn_name_matcher(
     The model and its accuracy on the later verdicts are logged and published with the scores.
     """
     store = open_output(spark, data_dir, out_dir)
-    pairs = stage(pair_features(scan_table(spark, data_dir, NAME_REVIEWS)))
+    pairs = stage(pair_features(fan_out(scan_table(spark, data_dir, NAME_REVIEWS), "review_id")))
     earlier = F.isnotnull("same_doctor") & (F.col("reviewed_at") < timestamp(train_before))
     model = fit_logistic(pairs.where(earlier), _PAIR_FEATURES, "same_doctor")
     others = pairs.where(~earlier.eqNullSafe(True))
@@ -90,8 +92,9 @@ def pair_features(pairs: DataFrame) -> DataFrame:
     """
     parts = {}
     for side in "ab":
-        parts[f"words_{side}"] = folded_words(f"name_{side}", rules.TITLES)
-        parts[f"initial_{side}"] = initial_of(f"name_{side}")
+        name = folded(f"name_{side}")
+        parts[f"words_{side}"] = sorted_words(name, rules.TITLES)
+        parts[f"initial_{side}"] = initial_of(name)
     matched = pairs.withColumns(parts).withColumns(
         {"fits_a": _word_fits("a", "b"), "fits_b": _word_fits("b", "a")}
     )
@@ -123,8 +126,9 @@ def suggest_links(rows: DataFrame, linked: DataFrame, doctors: DataFrame) -> Dat
     by_patient = labelled.groupBy("patient_id", "doctor_name", "label").agg(times)
 
     def name_ballots() -> DataFrame:
-        spellings = _name_cues(rows.select("doctor_name").distinct())
-        votes = cast_votes(spellings, stage(learn_cues(_name_cues(by_name))), "doctor_name")
+        spellings = _name_cues(fan_out(rows.select("doctor_name").distinct(), "doctor_name"))
+        learned = stage(learn_cues(_name_cues(fan_out(by_name, "doctor_name", "label"))))
+        votes = cast_votes(spellings, learned, "doctor_name")
         ballot = F.collect_list(F.struct("label", "votes")).alias("ballot")
         # A ballot has at most one entry per cue of its own name.
         return stage(votes.groupBy("doctor_name").agg(ballot))
@@ -165,7 +169,7 @@ def _name_cues(rows: DataFrame) -> DataFrame:
         ("transform(words, w -> left(w, 6))", _WORD_END),
         ("transform(words, w -> right(w, 6))", _WORD_END),
     ]
-    return _with_cues(rows.withColumn("initial", initial_of("doctor_name")), cues)
+    return _with_cues(rows.withColumn("initial", initial_of(folded("doctor_name"))), cues)
 
 
 def _patient_cues(rows: DataFrame) -> DataFrame:
@@ -182,7 +186,7 @@ def _with_cues(rows: DataFrame, kinds: list[tuple[str, float]]) -> DataFrame:
         f"transform(array_distinct({texts}), t -> struct('{kind}:' || t AS cue, {weight}D weight))"
         for kind, (texts, weight) in enumerate(kinds)
     ]
-    worded = rows.withColumn("words", folded_words("doctor_name", _NO_NAME))
+    worded = rows.withColumn("words", sorted_words(folded("doctor_name"), _NO_NAME))
     return worded.select(*rows.columns, F.expr(f"inline(concat({', '.join(arrays)}))"))
 
 

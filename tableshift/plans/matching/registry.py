@@ -1,39 +1,20 @@
-"""A clean doctors table, worked out from free-text names without any labels.
+"""A clean doctors table, worked out from the free-text names alone."""
 
-The steps are: take each spelling apart into first name and surname; fold rare variants into the
-established name that they are a typo of; give each surname-only or initialled mention to the
-namesake whom its patient also sees; and pick the best-written form of each person's name.
+from pyspark.sql import DataFrame, SparkSession
 
-A ``person`` is the folded pair of surname and first name under which a doctor is best attested.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tableshift.functions.names import folded, initial_of, name_parts, people_in
-from tableshift.functions.text import fold_accents
-from tableshift.operators.components import label_clusters
-from tableshift.operators.joins import lookup, measured
+from tableshift.operators.joins import lookup
 from tableshift.operators.keys import assign_keys
+from tableshift.operators.people import resolve_people
 from tableshift.plans.rules import TITLES, UNKNOWN_FIRST_NAME
 from tableshift.plans.schema import CONSULTATIONS
-from tableshift.session import side_by_side
 from tableshift.sources.scan import scan_table
-from tableshift.sources.scratch import stage
 from tableshift.sources.store import open_output
 
 REGISTRY = "doctor_registry"
 MENTIONS = "doctor_mentions"
 
-# A variant may be this many edits from its name, or more if the two share a patient.
-_TYPO_EDITS = 2
-_TYPO_EDITS_WITH_PATIENT = 4
-# Longer texts are searched for one typo only: two would take quadratically many patterns.
-_LONGEST_NAME = 64
-# A record with more spellings than this is shared by many people and tells nothing about them.
-_MOST_SPELLINGS_PER_PATIENT = 50
+# What clerks enter, without accents, when they do not know who saw the patient.
+ROLES = ("INCONNU", "INTERNE", "MEDECIN", "REMPLACANT", "REMPLACANTE")
 
 
 def build_doctor_registry(
@@ -41,210 +22,16 @@ def build_doctor_registry(
 ) -> DataFrame:
     """Build one row per real doctor, with a proper first and last name, from the free-text names.
 
-    Also writes which doctor each name means for each patient. A text that names two doctors
-    counts for both. The first name is null, or only an initial, where no spelling gives more.
+    Typos are folded in, and shared patients tell namesakes apart. A text that names two doctors
+    counts for both, and one that names only a role for nobody. The first name is null, or an
+    initial, where no spelling gives more. Also writes which doctor each name means for each patient.
     """
     store = open_output(spark, data_dir, out_dir)
-    registry, mentions = resolve_doctors(scan_table(spark, data_dir, CONSULTATIONS))
-    written, _ = side_by_side(
-        spark, lambda: store.write(REGISTRY, registry), lambda: store.write(MENTIONS, mentions)
-    )
+    sightings = scan_table(spark, data_dir, CONSULTATIONS).select("doctor_name", "patient_id")
+    people, meanings = resolve_people(sightings, (*TITLES, UNKNOWN_FIRST_NAME), ROLES)
+    numbered = assign_keys(people.withColumnRenamed("uses", "consultation_count"), ["person"])
+    registry = store.write(REGISTRY, numbered, remarks=["person"])
+    linked = lookup(meanings, registry.select("person", "id"), "person", spread="witness")
+    store.write(MENTIONS, linked.selectExpr("text doctor_name", "witness patient_id", "id doctor_id"))
     store.publish()
-    return written
-
-
-def resolve_doctors(consultations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The registry, and the ``doctor_id`` for each ``doctor_name`` and ``patient_id``."""
-    visits = stage(consultations.groupBy("doctor_name", "patient_id").agg(_uses(F.lit(1))))
-    names = stage(_parse(visits.groupBy("doctor_name").agg(_uses())))
-    mentions = stage(_mentions(visits, names))
-    people = _fold_typos(names, mentions)
-    mentions = stage(lookup(mentions, people, "variant", spread="patient_id"))
-    for shared in (["surname", "letter"], ["surname"]):
-        mentions = stage(_attach_short_forms(mentions, shared))
-
-    totals = mentions.groupBy("person").agg(
-        F.count_distinct("doctor_name").alias("spellings"),
-        F.sum("uses").alias("consultation_count"),
-    )
-    named = totals.join(_proper_names(mentions), "person")
-    registry = assign_keys(named, ["person"])
-    ids = registry.selectExpr("person", "id AS doctor_id")
-    linked = lookup(mentions, ids, "person", spread="patient_id")
-    return (
-        registry.select("id", "first_name", "last_name", "spellings", "consultation_count"),
-        linked.select("doctor_name", "patient_id", "doctor_id").distinct(),
-    )
-
-
-def _uses(amount: Column | str = "uses") -> Column:
-    return F.sum(amount).alias("uses")
-
-
-def _best(column: str, *merits: Column | str) -> Column:
-    return F.max_by(column, F.struct(*merits, column))
-
-
-def _parse(spellings: DataFrame) -> DataFrame:
-    """One row per person named in a spelling, with the parts as written and folded.
-
-    A part is certainly the surname if it stands alone, before a comma, or alone in capitals.
-    Those cases tell which words are surnames, and that settles the order in the other spellings.
-    """
-    people = spellings.withColumn("name", F.explode(people_in("doctor_name")))
-    split = (
-        people.withColumn("parts", name_parts("name", (*TITLES, UNKNOWN_FIRST_NAME)))
-        .withColumn("front", F.expr("nullif(array_join(slice(parts, 1, size(parts) - 1), ' '), '')"))
-        .withColumn("back", F.expr("try_element_at(parts, -1)"))
-    )
-    certain = F.expr(
-        """CASE WHEN front IS NULL THEN false
-                WHEN contains(name, ',') THEN true
-                WHEN (front = upper(front)) != (back = upper(back)) THEN front = upper(front) END"""
-    )
-    split = stage(
-        split.where("size(parts) > 0").select(
-            "doctor_name",
-            "uses",
-            "front",
-            "back",
-            initial_of("name").alias("initial"),
-            folded("front").alias("front_key"),
-            folded("back").alias("back_key"),
-            certain.alias("surname_first"),
-        )
-    )
-    evidence = split.where("surname_first IS NOT NULL").selectExpr(
-        "stack(2, front_key, surname_first, back_key, NOT surname_first) AS (word, is_surname)"
-    )
-    leaning = evidence.groupBy("word").agg(F.expr("sign(sum(if(is_surname, 1, -1)))"))
-    for end in ("front", "back"):
-        known = leaning.toDF(f"{end}_key", f"{end}_leaning")
-        split = lookup(split, known, f"{end}_key", spread="doctor_name")
-    swap = "coalesce(surname_first, nvl(front_leaning, 0) > nvl(back_leaning, 0))"
-    oriented = split.selectExpr(
-        "doctor_name",
-        "uses",
-        f"if({swap}, front, back) AS last_name",
-        f"coalesce(if({swap}, back, front), initial || '.') AS first_name",
-        f"if({swap}, front_key, back_key) AS surname",
-        f"if({swap}, back_key, front_key) AS given",
-        "coalesce(left(given, 1), initial) AS letter",
-    )
-    return oriented.withColumn("variant", F.expr("concat_ws(',', surname, nvl(given, letter))"))
-
-
-def _mentions(visits: DataFrame, names: DataFrame) -> DataFrame:
-    """The parsed names per patient; ``witness`` is the patient, unless the record is shared."""
-    parsed = F.struct(*names.drop("doctor_name", "uses").columns)
-    # The list is as long as the number of people that this one text names.
-    by_text = names.groupBy("doctor_name").agg(F.collect_set(parsed).alias("named"))
-    counted = visits.groupBy("patient_id").agg(F.count("*").alias("seen"))
-    shared = measured(counted.where(F.col("seen") > _MOST_SPELLINGS_PER_PATIENT))
-    joined = lookup(visits, by_text, "doctor_name", "inner", spread="patient_id")
-    joined = lookup(joined, shared, "patient_id", spread="doctor_name")
-    witness = F.when(F.isnull("seen"), F.col("patient_id")).alias("witness")
-    return joined.select(*visits.columns, witness, F.inline("named"))
-
-
-def _fold_typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The ``person`` of each ``variant`` that has a full first name.
-
-    A variant's standing is the number of spellings that use its surname, then its own uses: a
-    typo is rarely repeated in another style. Each variant is tied to the nearest better-standing
-    one, unless it is established by itself, and the best of a cluster gives it its name.
-    """
-    surnames = names.groupBy("surname").agg(F.count("*").alias("styles"))
-    full = names.where("given IS NOT NULL").groupBy("variant", "surname", "given")
-    counted = full.agg(F.count("*").alias("own_styles"), _uses())
-    variants = stage(
-        lookup(counted, surnames, "surname", spread="variant").select(
-            "variant", F.struct("styles", "own_styles", "uses", "variant").alias("standing")
-        )
-    )
-    by_spelling, by_patient = side_by_side(
-        names.sparkSession,
-        lambda: _rivals(variants.withColumn("sign", F.explode(_shortenings("variant")))),
-        lambda: _rivals(_patient_signs(mentions, variants)),
-    )
-    edits = F.levenshtein("standing.variant", "rival.variant")
-    near = by_spelling.where(edits <= _TYPO_EDITS).union(
-        by_patient.where(edits <= _TYPO_EDITS_WITH_PATIENT)
-    )
-    typos = near.where(_is_doubtful()).withColumn("edits", edits)
-    ties = typos.groupBy("standing.variant").agg(_best("rival", -F.col("edits"))["variant"])
-    clustered = stage(
-        label_clusters(variants, "variant", ties.toDF("typo", "name"), "cluster", spread="variant")
-    )
-    leaders = clustered.groupBy("cluster").agg(F.max("standing")["variant"].alias("person"))
-    people = lookup(clustered, leaders, "cluster", spread="variant").select("variant", "person")
-    return measured(people)
-
-
-def _is_doubtful() -> Column:
-    """Whether the part in which a variant differs from its rival has too few styles to be real."""
-    same_surname = "split_part(standing.variant, ',', 1) = split_part(rival.variant, ',', 1)"
-    return F.expr(f"if({same_surname}, standing.own_styles, standing.styles) = 1")
-
-
-def _shortenings(text: str) -> Column:
-    """Hashes of the text less up to two characters. Texts within two edits share one."""
-
-    def less_one(value: str) -> str:
-        return f"transform(sequence(1, length({value}) + 1), at -> overlay({value}, '', at, 1))"
-
-    twice = f"flatten(transform({less_one(text)}, once -> {less_one('once')}))"
-    texts = f"if(length({text}) <= {_LONGEST_NAME}, {twice}, {less_one(text)})"
-    return F.expr(f"array_distinct(transform({texts}, shorter -> xxhash64(shorter)))")
-
-
-def _patient_signs(mentions: DataFrame, variants: DataFrame) -> DataFrame:
-    """Signs that two variants share if one patient's records use both, with one part the same."""
-    seen = mentions.where("given IS NOT NULL AND witness IS NOT NULL").selectExpr(
-        "variant", "explode(array(xxhash64(witness, given), xxhash64(witness, surname))) AS sign"
-    )
-    return lookup(seen.distinct(), variants, "variant", "inner", spread="sign")
-
-
-def _rivals(signed: DataFrame) -> DataFrame:
-    """Pair each variant with the best-standing one of each ``sign``, not with all that share it."""
-    signed = stage(signed)
-    ends = signed.groupBy("sign").agg(F.max("standing").alias("rival"), F.count("*").alias("size"))
-    met = lookup(signed, ends.where("size > 1"), "sign", "inner", spread="variant")
-    return met.where("standing < rival").select("standing", "rival").distinct()
-
-
-def _attach_short_forms(mentions: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Give a person to the open mentions that have the ``shared`` parts of a name and no more.
-
-    Among the people who fit, that is the one whom the same patient sees most, or else the busiest.
-    If nobody fits, the short form is a person of its own.
-    """
-    settled = mentions.where("person IS NOT NULL")
-    joined = mentions
-    for choice, key in (("familiar", [*shared, "witness"]), ("busiest", shared)):
-        tallies = settled.dropna(subset=key).groupBy(*key, "person").agg(_uses())
-        chosen = tallies.groupBy(*key).agg(_best("person", "uses").alias(choice))
-        joined = lookup(joined, chosen, key, spread="patient_id")
-    fitting = F.when(F.isnotnull(shared[-1]), F.coalesce("familiar", "busiest", "variant"))
-    return joined.withColumn("person", F.coalesce("person", fitting)).select(*mentions.columns)
-
-
-def _proper_names(mentions: DataFrame) -> DataFrame:
-    """Per person, the form of each part that has no typo, mixed case, accents, and most uses."""
-    forms = mentions.groupBy("person", "first_name", "last_name").agg(_uses())
-
-    def proper(part: str, place: int) -> Column:
-        text = F.col(part)
-        spelt_right = folded(text) == F.split_part("person", F.lit(","), F.lit(place))
-        cased = text.rlike(r"\p{Lu}\p{Ll}")
-        best = _best(part, text.isNotNull(), spelt_right, fold_accents(text) != text, cased, "uses")
-        return _capitalised(best).alias(part)
-
-    return forms.groupBy("person").agg(proper("first_name", 2), proper("last_name", 1))
-
-
-def _capitalised(name: Column) -> Column:
-    """The name as it is if in mixed case, else with a capital at the start of each piece."""
-    pieces = F.transform(F.split(name, "(?<=[-'’])"), lambda piece: F.initcap(piece))
-    return F.when(name.rlike(r"\p{Lu}\p{Ll}"), name).otherwise(F.array_join(pieces, ""))
+    return registry.drop("person")

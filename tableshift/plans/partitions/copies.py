@@ -16,6 +16,7 @@ from tableshift.sources.layout import (
     PERIOD,
     assign_range_partition,
     for_every_period,
+    is_outside,
     period_label,
     quarantine_of,
     replace_periods,
@@ -86,7 +87,7 @@ def repair_partitioned_copy(
         counted = repairs.collect()
         stale = [row.period for row in counted if row.inserted or row.updated or row.deleted]
         repairs = load_rows(spark, counted, repairs.schema.toDDL())
-    strays = union_labelled({"source": source, "copy": copy}, "side").where(_is_outside())
+    strays = union_labelled({"source": source, "copy": copy}, "side").where(is_outside(YEARS))
     side_by_side(
         spark,
         lambda: replace_periods(store, BY_YEAR, source, [*stale, OUTSIDE]),
@@ -131,7 +132,7 @@ def rekey_prescriptions(
     keys = consultations.selectExpr("id AS consultation_id", "patient_id", "consultation_date")
     outcome = (
         F.when(F.isnull("consultation_date"), "orphan")
-        .when(_is_outside(), "no_partition")
+        .when(is_outside(YEARS), "no_partition")
         .otherwise("moved")
     )
     rekeyed = lookup(prescriptions, keys, "consultation_id").withColumn("outcome", outcome)
@@ -156,7 +157,7 @@ def copy_periods(store: Store, source: DataFrame, last: str) -> None:
     run_number = max(ledger.values(), default=0) + 1
     expected = dict(source.groupBy(period_label(YEARS)).count().collect())
     if not ledger:
-        store.write(quarantine_of(BY_YEAR.name), source.where(_is_outside()))
+        store.write(quarantine_of(BY_YEAR.name), source.where(is_outside(YEARS)))
     for label in due:
         replace_periods(store, UNLINKED_BY_YEAR, source, [label])
         copied = store.load(store.tables[BY_YEAR.name].only([label])).count()
@@ -176,10 +177,6 @@ def _ledger(store: Store) -> DataFrame:
     return listed.select(PERIOD, "run_number", "row_count", so_far, "min_id", "max_id", "fee_total")
 
 
-def _is_outside() -> Column:
-    return period_label(YEARS).isNull()
-
-
 def _row_count() -> Column:
     return F.count("*").alias("row_count")
 

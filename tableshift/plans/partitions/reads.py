@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tableshift.operators.checks import Check, Report, measure, row_counts
 from tableshift.plans.schema import ADDRESSES, BY_YEAR, PRESCRIPTIONS, YEARS
 from tableshift.sources.layout import period_sizes, scan_period, write_clustered, write_partitioned
-from tableshift.sources.scan import scan_table
-from tableshift.sources.store import Store, open_output
+from tableshift.sources.scan import Database, scan_table
+from tableshift.sources.store import open_output
 
 
 def scan_one_year(
@@ -57,7 +57,7 @@ def store_by_year(spark: SparkSession, data_dir: str, out_dir: str | None) -> Da
 
     The output of an earlier job has that layout already, and is copied only if ``out_dir`` asks.
     """
-    source = Store(spark, data_dir)
+    source = Database(spark, data_dir).holder(BY_YEAR)
     if BY_YEAR.name in source and out_dir is None:
         return source.read(BY_YEAR.name)
     store = open_output(spark, data_dir, out_dir)

@@ -40,7 +40,7 @@ from tableshift.plans.schema import (
 )
 from tableshift.plans.settings import TRIAL_KEY
 from tableshift.sources.layout import write_clustered
-from tableshift.sources.scan import Database
+from tableshift.sources.scan import Database, inspect_tables
 from tableshift.sources.spec import TableSpec, conform
 from tableshift.sources.store import Store, open_output
 
@@ -54,7 +54,7 @@ def contract_database(
     laid out for reads by patient and published together, only if ``validate_contract`` passes.
     The syncs end, and the legacy view takes the place of the compatibility views.
     """
-    store = open_output(spark, data_dir, out_dir)
+    store = open_output(spark, data_dir, out_dir, whole=True)
     expanded = read_version(spark, data_dir, LIVE_TABLES, optional=BYSTANDER_TABLES)
     end_syncs(spark, data_dir)
     run_contract(store, expanded, key, (*FINAL_TABLES, *BYSTANDER_TABLES))
@@ -86,9 +86,8 @@ def contract_consultations(
 
 def validate_contract(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Accept a contracted database: old columns gone, gender promoted, links used, data there."""
-    database = Database(spark, data_dir)
-    tables = {spec.name: database.as_stored(spec) for spec in FINAL_TABLES}
-    return contract_report(tables).deliver(spark, strict)
+    stored = zip(FINAL_TABLES, inspect_tables(spark, data_dir, *FINAL_TABLES), strict=True)
+    return contract_report({spec.name: rows for spec, rows in stored}).deliver(spark, strict)
 
 
 def final_patients(patients: DataFrame, key: Secret) -> DataFrame:

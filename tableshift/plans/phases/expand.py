@@ -37,7 +37,7 @@ from tableshift.plans.schema import (
 )
 from tableshift.plans.settings import RUN_TIME, TRIAL_KEY
 from tableshift.session import side_by_side
-from tableshift.sources.layout import REASON, period_label, quarantine_of, write_partitioned
+from tableshift.sources.layout import REASON, is_outside, quarantine_of, write_partitioned
 from tableshift.sources.scan import load_rows, scan_table
 from tableshift.sources.store import Store, open_output
 
@@ -62,7 +62,7 @@ def expand_database(
     on them before anything is written. The seven tables are published together, once their
     counts, links and ciphertext have been checked, and the compatibility views are offered.
     """
-    store = open_output(spark, data_dir, out_dir)
+    store = open_output(spark, data_dir, out_dir, whole=True)
     counts = run_expand(store, read_version(spark, data_dir, OLD_TABLES), key, run_time, strict)
     summary = [
         (spec.name, len(spec.columns), counts[spec.name], counts.get(quarantine_of(spec.name), 0))
@@ -144,7 +144,7 @@ def expand_partitioned_copy(
     store = open_output(spark, data_dir, out_dir)
     source = scan_table(spark, data_dir, CONSULTATIONS)
     if strict:
-        require_none("strict expand", outside_ranges=_outside_ranges(source))
+        require_none("strict expand", outside_ranges=source.where(is_outside(YEARS)))
     linked = link_doctors(source, build_doctors(source, RUN_TIME))
     copy = write_partitioned(store, BY_YEAR, linked, cluster=True)
     seen = measure(
@@ -193,7 +193,7 @@ def expand(old: Tables, key: Secret, run_time: datetime) -> Tables:
         "doctors": doctors.drop("source_name"),
         "consultations": linked,
         GENDER_REF.name: rules.gender_list(spark),
-        BY_YEAR.name: linked.where(period_label(YEARS).isNotNull()).select(*BY_YEAR.columns),
+        BY_YEAR.name: linked.where(~is_outside(YEARS)).select(*BY_YEAR.columns),
     }
 
 
@@ -206,7 +206,7 @@ def run_expand(
         require_none(
             "strict expand",
             partial_addresses=patients.where(rules.partial_address()),
-            outside_ranges=_outside_ranges(consultations),
+            outside_ranges=consultations.where(is_outside(YEARS)),
         )
 
     def write_consultations() -> None:
@@ -298,10 +298,6 @@ def _check_written(store: Store, old: Tables, key: Secret) -> dict[str, int]:
     return seen
 
 
-def _outside_ranges(consultations: DataFrame) -> DataFrame:
-    return consultations.where(period_label(YEARS).isNull())
-
-
 def _unknown_doctors(store: Store) -> DataFrame:
     return check_foreign_key(store.read("consultations"), store.read("doctors"), "doctor_id")
 

@@ -23,7 +23,7 @@ def load_initial_database(
     Parents load first, so a rejection passes down to the children. Of patients with the same
     number, the lowest id loads. Returns each table's counts and the id at which new rows continue.
     """
-    store = open_output(spark, data_dir, out_dir)
+    store = open_output(spark, data_dir, out_dir, whole=True)
     exported = read_version(spark, data_dir, OLD_TABLES)
     loaded: Tables = {}
     for spec in OLD_TABLES:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableshift.functions.crypto import Secret
 from tableshift.operators.joins import count_per_dimension
+from tableshift.plans.coexistence.sync import end_syncs
 from tableshift.plans.phases.contract import run_contract
 from tableshift.plans.phases.expand import run_expand
 from tableshift.plans.phases.tables import read_back, read_version
@@ -36,26 +37,49 @@ def migrate_to_target(
 ) -> DataFrame:
     """Bring ``out_dir`` to version 2 (expanded) or 3 (contracted), and summarise each patient.
 
-    A version is recorded in the same step that publishes its checked tables. After each one the
-    job starts afresh from what ``out_dir`` records, exactly as a restart does: applied versions
-    are skipped, an unfinished one is done again, and at the target nothing is written.
+    Each version on the way is a run of ``migrate`` of its own, as in separate maintenance
+    windows: it stops there, and the next one restarts from nothing but the output folder.
     """
     if target not in (EXPANDED_VERSION, CONTRACTED_VERSION):
         raise ValueError(f"the target is {EXPANDED_VERSION} or {CONTRACTED_VERSION}, not {target}")
-    store = open_output(spark, data_dir, out_dir)
-    while (reached := store.notes.get("version", OLD_VERSION)) < target:
-        if reached == OLD_VERSION:
-            run_expand(store, read_version(spark, data_dir, OLD_TABLES), key, run_time, strict)
-        else:
-            # The other tables do not change, so the new release keeps their files.
-            changing = (FINAL_PATIENTS, FINAL_CONSULTATIONS)
-            run_contract(store, read_back(store, LIVE_TABLES), key, changing)
-        store = Store(spark, store.root.uri)
-    if reached > target:
-        raise ValueError(f"{store.root.uri} is at version {reached}; going back takes an undo job")
+    store = open_output(spark, data_dir, out_dir, whole=True)
+    if _version(store) > target:
+        raise ValueError(f"{store.root.uri} is past version {target}; going back takes an undo job")
+    for version in range(EXPANDED_VERSION, target + 1):
+        store = migrate(spark, data_dir, store.root.uri, version, key, run_time, strict=strict)
     return _patient_summary(store)
 
 
+def migrate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    target: int,
+    key: Secret,
+    run_time: datetime,
+    *,
+    strict: bool = False,
+) -> Store:
+    """Apply the versions up to ``target`` that ``out_dir`` lacks, each on the last one's tables.
+
+    A version is recorded in the step that publishes its checked tables. So an unfinished one is
+    done again, a failed one leaves the last readable, and at the target nothing is written.
+    """
+    store = open_output(spark, data_dir, out_dir, whole=True)
+    if _version(store) < EXPANDED_VERSION <= target:
+        run_expand(store, read_version(spark, data_dir, OLD_TABLES), key, run_time, strict)
+    if _version(store) < CONTRACTED_VERSION <= target:
+        end_syncs(spark, out_dir)
+        # The other tables do not change, so the new release keeps their files.
+        changing = (FINAL_PATIENTS, FINAL_CONSULTATIONS)
+        run_contract(store, read_back(store, LIVE_TABLES), key, changing)
+    return store
+
+
+def _version(store: Store) -> int:
+    return store.notes.get("version", OLD_VERSION)
+
+
 def _patient_summary(store: Store) -> DataFrame:
     """Each patient's wide gender, city and row counts, reduced per key before every join."""
     patients = store.read("patients")

@@ -62,7 +62,7 @@ def undo_expand_database(
     Values that were synced meanwhile stay. What exists only in the new structures is left behind;
     ``undo_expand_loss`` lists it. A database that is already rolled back is accepted.
     """
-    store = open_output(spark, data_dir, out_dir)
+    store = open_output(spark, data_dir, out_dir, whole=True)
     database = Database(spark, data_dir)
     specs = [LIVE_PATIENTS, LIVE_CONSULTATIONS]
     if LIVE_PRESCRIPTIONS in database:
@@ -85,7 +85,7 @@ def undo_contract_database(
     compatibility views replace the legacy view, and the syncs can run on the output again.
     """
     contracted = read_version(spark, data_dir, FINAL_TABLES, optional=BYSTANDER_TABLES)
-    return run_undo_contract(open_output(spark, data_dir, out_dir), contracted)
+    return run_undo_contract(open_output(spark, data_dir, out_dir, whole=True), contracted)
 
 
 def undo_contract_patients(

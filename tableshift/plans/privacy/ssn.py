@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tableshift.functions.crypto import Secret, search_token
 from tableshift.functions.formats import binary_text_length
+from tableshift.operators.checks import Check, Report
 from tableshift.operators.encryption import (
     cipher_verdict,
     decrypt_column,
+    repair_cipher,
     rotate_key,
     search_tokens,
 )
@@ -108,6 +110,24 @@ def rotate_ssn_key(
     return decrypt_column(shown, "ssn_encrypted", "ssn_decrypted", new_key)
 
 
+def repair_ssn_ciphertext(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, key: Secret = TRIAL_KEY
+) -> DataFrame:
+    """Encrypt the plain number afresh wherever its ciphertext is not ok, and list the ``fault``s.
+
+    Sound ciphertext stays byte for byte. A key that opens none of it is taken for the wrong key.
+    """
+    store = open_output(spark, data_dir, out_dir)
+    patients = scan_table(spark, data_dir, LIVE_PATIENTS)
+    repaired = repair_cipher(patients, "ssn", "ssn_encrypted", key)
+    written = store.write(LIVE_PATIENTS.name, repaired, remarks=["verdict"])
+    seen = dict(written.groupBy("verdict").count().collect())
+    opened = Check.reaches("opened_rows", seen.get("ok", 0), least=int("unreadable" in seen))
+    Report("ciphertext repair", [opened]).require()
+    store.publish()
+    return written.where("verdict != 'ok'").selectExpr("id", "verdict AS fault")
+
+
 def ssn_masked_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per patient whether the plain and the encrypted number exist, revealing neither."""
     plain = F.when(F.isnull("ssn"), _ABSENT).otherwise(_PLAIN_PRESENT)

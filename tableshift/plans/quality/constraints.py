@@ -1,13 +1,12 @@
-"""The databases' declared constraints, checked on their files."""
+"""The databases' declared constraints, checked on those of their tables that a folder has."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableshift.operators import constraints
 from tableshift.operators.children import primary_faults
-from tableshift.operators.frames import union_all, union_labelled
+from tableshift.operators.frames import union_labelled
 from tableshift.plans.schema import (
     ADDRESS_LINK,
     ADDRESSES,
@@ -21,7 +20,7 @@ from tableshift.plans.schema import (
     PATIENTS,
     PRESCRIPTIONS,
 )
-from tableshift.sources.scan import scan_table, scan_tables
+from tableshift.sources.scan import scan_present, scan_table
 from tableshift.sources.spec import Field, TableSpec
 
 _WRITABLE_TABLES = (LIVE_PATIENTS, ADDRESSES, DOCTORS, LIVE_CONSULTATIONS)
@@ -37,7 +36,10 @@ _NATURAL_KEYS = {
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every required live column; ``list_missing_values`` has the rows."""
+    """Count the nulls in every required column of the live database.
+
+    ``list_missing_values`` names the offending rows, and ``incomplete_rows`` returns them whole.
+    """
     return _check_each(spark, data_dir, _WRITABLE_TABLES, constraints.check_not_null)
 
 
@@ -46,6 +48,14 @@ def list_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_each(spark, data_dir, _WRITABLE_TABLES, constraints.missing_values)
 
 
+def incomplete_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Per live table, the whole rows that have a null in a required column."""
+    return {
+        spec.export_name: rows.where(constraints.lacks_value(spec.fields))
+        for spec, rows in scan_present(spark, data_dir, _WRITABLE_TABLES).items()
+    }
+
+
 def check_code_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find genders and address types outside their code lists."""
     specs = (PATIENTS, LIVE_PATIENTS, ADDRESSES)
@@ -59,29 +69,36 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of rows that share a value meant to be unique, double entries among them."""
-    tables = _scan_by_spec(spark, data_dir, list(_NATURAL_KEYS))
-    return union_labelled(
-        {
-            spec.export_name: constraints.check_unique(rows, _NATURAL_KEYS[spec])
-            for spec, rows in tables.items()
-        }
-    )
+    groups = {
+        spec.export_name: constraints.check_unique(rows, _NATURAL_KEYS[spec])
+        for spec, rows in scan_present(spark, data_dir, _NATURAL_KEYS).items()
+    }
+    return union_labelled(groups)
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per table the null and repeated primary keys, which every other job rules out."""
+    results = {
+        spec.export_name: constraints.check_primary_key(rows, spec.key)
+        for spec, rows in scan_present(spark, data_dir, (*OLD_TABLES, *LIVE_TABLES)).items()
+    }
+    return union_labelled(results)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that rows of either database refer to and that no parent row has."""
-    tables = _scan_by_spec(spark, data_dir, (*OLD_TABLES, *LIVE_TABLES))
-    findings = []
-    for database in (OLD_TABLES, LIVE_TABLES):
-        parents = {spec.name: tables[spec] for spec in database}
-        links = [(spec, field) for spec in database for field in spec.fields if field.parent]
-        for spec, field in links:
-            missing = constraints.check_foreign_key(tables[spec], parents[field.parent], field.name)
-            table, column = F.lit(spec.export_name), F.lit(field.name)
-            findings.append(
-                missing.select(table.alias("table_name"), column.alias("column_name"), "*")
-            )
-    return union_all(findings)
+    tables = scan_present(spark, data_dir, (*OLD_TABLES, *LIVE_TABLES))
+    findings = {}
+    for spec, rows in tables.items():
+        siblings = {table.name: table for table in (OLD_TABLES if spec in OLD_TABLES else LIVE_TABLES)}
+        missing = {
+            field.name: constraints.check_foreign_key(rows, tables[siblings[field.parent]], field.name)
+            for field in spec.fields
+            if field.parent
+        }
+        if missing:
+            findings[spec.export_name] = union_labelled(missing, "column_name")
+    return union_labelled(findings)
 
 
 def check_one_primary_address(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +109,11 @@ def check_one_primary_address(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scan_by_spec(
-    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]
-) -> dict[TableSpec, DataFrame]:
-    return dict(zip(specs, scan_tables(spark, data_dir, *specs), strict=True))
-
-
 def _check_each(
     spark: SparkSession,
     data_dir: str,
     specs: Sequence[TableSpec],
     check: Callable[[DataFrame, Sequence[Field]], DataFrame],
 ) -> DataFrame:
-    tables = _scan_by_spec(spark, data_dir, specs)
-    return union_labelled({spec.export_name: check(tables[spec], spec.fields) for spec in specs})
+    tables = scan_present(spark, data_dir, specs)
+    return union_labelled({spec.export_name: check(tables[spec], spec.fields) for spec in tables})

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tableshift.functions.text import normalize_text
 from tableshift.operators.checks import ERROR, WARNING, Check, Report, figures, measure, row_counts
-from tableshift.operators.frames import aliased, union_labelled
-from tableshift.operators.joins import lookup
+from tableshift.operators.children import child_only, inline_only
+from tableshift.operators.frames import union_labelled
 from tableshift.plans import rules
 from tableshift.plans.schema import (
     ADDRESS_LINK,
@@ -21,7 +21,7 @@ from tableshift.plans.schema import (
     PATIENTS,
     YEARS,
 )
-from tableshift.sources.layout import period_label
+from tableshift.sources.layout import is_outside
 from tableshift.sources.scan import scan_tables
 
 
@@ -33,11 +33,11 @@ def expand_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
         PATIENTS.name: _problems(
             patients,
             partial_address=rules.partial_address(),
-            dropped_address=_has_inline_text() & ~rules.has_address(),
+            dropped_address=F.coalesce(*INLINE_ADDRESS).isNotNull() & ~rules.has_address(),
         ),
         CONSULTATIONS.name: _problems(
             consultations,
-            no_partition=period_label(YEARS).isNull(),
+            no_partition=is_outside(YEARS),
             long_doctor_name=F.length(surname) > DOCTORS["last_name"].max_length,
         ),
     }
@@ -51,8 +51,6 @@ def contract_readiness(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     No-go is told by ``ChecksFailedWarning``, or with ``strict`` by raising ``ChecksFailed``.
     """
     patients, addresses, doctors, consultations, copy = scan_tables(spark, data_dir, *LIVE_TABLES)
-    inline = _inline_addresses(patients.where(_has_inline_text()))
-    stored = _stored_addresses(addresses).drop("id").distinct()
     named = consultations.where("doctor_name IS NOT NULL").groupBy("doctor_id").count()
     unlinked = named.join(doctors.selectExpr("id AS doctor_id"), "doctor_id", "left_anti")
     seen = measure(
@@ -61,7 +59,7 @@ def contract_readiness(spark: SparkSession, data_dir: str, *, strict: bool = Fal
             gender_pending=F.count_if(F.isnull("gender_new")),
             cipher_pending=F.count_if(F.isnull("ssn_encrypted")),
         ),
-        row_counts(address_only_inline=inline.join(stored, stored.columns, "left_anti")),
+        row_counts(address_only_inline=inline_only(patients, addresses, ADDRESS_LINK)),
         figures(unlinked, name_only_inline=F.coalesce(F.sum("count"), F.lit(0))),
         row_counts(not_copied=consultations.join(copy, list(BY_YEAR.key), "left_anti")),
     )
@@ -75,11 +73,10 @@ def undo_expand_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     patients, addresses, consultations, copy = scan_tables(
         spark, data_dir, LIVE_PATIENTS, ADDRESSES, LIVE_CONSULTATIONS, BY_YEAR
     )
-    inline = _inline_addresses(patients)
     copied = copy.groupBy("id").agg(F.min("patient_id").alias("patient_id"))
     own_gender = patients.where(F.col("gender_new") != rules.widened_gender())
     losses = {
-        "address": lookup(_stored_addresses(addresses), inline, inline.columns, "left_anti"),
+        "address": child_only(patients, addresses, ADDRESS_LINK),
         "gender": own_gender.withColumn("patient_id", F.col("id")),
         "consultation": copied.join(consultations, "id", "left_anti"),
     }
@@ -90,17 +87,3 @@ def undo_expand_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def _problems(rows: DataFrame, **faults: Column) -> DataFrame:
     found = F.array(*[F.when(fault, name) for name, fault in faults.items()])
     return rows.select("id", F.explode(found).alias("problem")).where("problem IS NOT NULL")
-
-
-def _has_inline_text() -> Column:
-    return F.coalesce(*INLINE_ADDRESS).isNotNull()
-
-
-def _inline_addresses(patients: DataFrame) -> DataFrame:
-    """Each patient's four inline values as one struct, in which null equals null."""
-    return patients.select(*aliased({"patient_id": "id", "address": F.struct(*INLINE_ADDRESS)}))
-
-
-def _stored_addresses(addresses: DataFrame) -> DataFrame:
-    address = F.struct(*aliased(ADDRESS_LINK.columns)).alias("address")
-    return addresses.select("id", "patient_id", address)

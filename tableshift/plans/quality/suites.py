@@ -1,10 +1,9 @@
 """Acceptance suites for the five changes of the expand phase.
 
-Each suite returns one row per check, whatever fails, even a missing column. If an error check
+Each suite returns one row per check, whatever fails, even if a table is missing. If an error check
 failed, it then warns with ``ChecksFailedWarning``, or with ``strict`` raises ``ChecksFailed``.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +36,8 @@ from tableshift.plans.schema import (
     YEARS,
 )
 from tableshift.plans.settings import TRIAL_KEY
-from tableshift.session import side_by_side
-from tableshift.sources.layout import period_label
-from tableshift.sources.scan import Database
+from tableshift.sources.layout import is_outside
+from tableshift.sources.scan import Database, inspect_tables
 from tableshift.sources.spec import TableSpec
 
 
@@ -140,7 +138,7 @@ def validate_partitioning(spark: SparkSession, data_dir: str, *, strict: bool =
     """Accept the by-year copy: its columns and key, its size against the source, and its ranges."""
     copy, source = _inspect(spark, data_dir, BY_YEAR, LIVE_CONSULTATIONS)
     years = F.count_distinct(F.year("consultation_date"))
-    outside = F.count_if(period_label(YEARS).isNull())
+    outside = F.count_if(is_outside(YEARS))
     seen = measure(
         figures(copy.rows, copied=F.count("*"), years=years),
         figures(source.rows, source=F.count("*"), outside=outside),
@@ -169,10 +167,5 @@ class _Inspected(NamedTuple):
 
 
 def _inspect(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[_Inspected]:
-    database = Database(spark, data_dir)
-
-    def inspect(spec: TableSpec) -> _Inspected:
-        stored = database.as_stored(spec)
-        return _Inspected(stored, add_columns(stored, spec.fields))
-
-    return side_by_side(spark, *[partial(inspect, spec) for spec in specs])
+    tables = zip(specs, inspect_tables(spark, data_dir, *specs), strict=True)
+    return [_Inspected(stored, add_columns(stored, spec.fields)) for spec, stored in tables]

@@ -16,7 +16,7 @@ from tableshift.plans.schema import (
     LIVE_TABLES,
     OLD_TABLES,
 )
-from tableshift.sources.scan import scan_table, scan_tables
+from tableshift.sources.scan import scan_present, scan_table, scan_tables
 
 
 def consultations_per_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +64,7 @@ def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every table's size, its highest id, and the id at which new rows continue."""
-    specs = (*OLD_TABLES, *LIVE_TABLES)
+    tables = scan_present(spark, data_dir, (*OLD_TABLES, *LIVE_TABLES))
     figures = (F.count("*").alias("row_count"), highest_key().alias("max_id"))
-    sizes = {
-        spec.export_name: rows.agg(*figures)
-        for spec, rows in zip(specs, scan_tables(spark, data_dir, *specs), strict=True)
-    }
+    sizes = {spec.export_name: rows.agg(*figures) for spec, rows in tables.items()}
     return union_labelled(sizes).withColumn("next_id", F.col("max_id") + 1)

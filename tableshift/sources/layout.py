@@ -1,13 +1,14 @@
 """File layouts that stand in for indexes and range partitions, and the reads that use them."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.functions.formats import pretty_size
-from tableshift.functions.times import Period, period_of
+from tableshift.functions.times import Period, period_of, within
 from tableshift.sources.scan import load_rows
 from tableshift.sources.spec import Partitioning, TableSpec
 from tableshift.sources.store import Store, TableFiles
@@ -15,7 +16,9 @@ from tableshift.sources.store import Store, TableFiles
 PERIOD = "period"
 OUTSIDE = "outside"
 REASON = "reason"
+
 _ACCEPTED = "accepted"
+_SMALL_FOLDER_BYTES = 128 * 2**20
 
 
 def quarantine_of(table: str) -> str:
@@ -28,6 +31,12 @@ def period_label(partitioning: Partitioning) -> Column:
     return period_of(F.col(partitioning.column), partitioning.periods)
 
 
+def is_outside(partitioning: Partitioning) -> Column:
+    """Whether a row fits no range, as comparisons that reach the Parquet scan."""
+    time = F.col(partitioning.column)
+    return time.isNull() | ~within(time, partitioning.periods)
+
+
 def assign_range_partition(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     """Add the ``period`` column."""
     return rows.withColumn(PERIOD, period_label(partitioning))
@@ -79,12 +88,8 @@ def replace_periods(
     """Make the named periods hold what ``rows`` has for them. Other periods keep their files."""
     if not labels:
         return
-    time = F.col(spec.partitioning.column)
-    wanted = F.lit(False)
-    for period in spec.partitioning.periods:
-        if period.label in labels:
-            wanted |= period.holds(time)
-    files = save_periods(store, spec, rows.where(wanted))
+    periods = [period for period in spec.partitioning.periods if period.label in labels]
+    files = save_periods(store, spec, rows.where(within(F.col(spec.partitioning.column), periods)))
     if spec.name in store:
         files = store.tables[spec.name].without(labels) + files
     store.tables[spec.name] = files
@@ -108,6 +113,18 @@ def write_screened(
     return store.load(accepted)
 
 
+def compact(store: Store, name: str) -> None:
+    """Rewrite as one the small folders that many appends have left in a table."""
+    files = store.tables[name]
+    small = [folder for folder in files.folders if store.root.size(folder) < _SMALL_FOLDER_BYTES]
+    partitions = {folder.rpartition("/")[2] if files.partition_by else "" for folder in small}
+    if len(small) > len(partitions):
+        rows = store.load(replace(files, folders=small)).hint("rebalance")
+        large = replace(files, folders=sorted(set(files.folders) - set(small)))
+        table_folder = small[0].partition("/")[0]
+        store.tables[name] = large + store.save(table_folder, rows, files.partition_by)
+
+
 def scan_period(
     table: DataFrame, partitioning: Partitioning, start: datetime, end: datetime
 ) -> DataFrame:

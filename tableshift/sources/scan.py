@@ -14,20 +14,34 @@ from tableshift.sources.store import Store
 
 
 class Database:
-    """The tables in a folder: a published store, or an export with one ``NAME.parquet`` each."""
+    """The tables in a folder: an export with one ``NAME.parquet`` each, or a published store.
+
+    A job's output holds the tables that it changed. The others are read from the folder that the
+    job itself read, so that one job can follow another without copying the whole database.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
-        self._store = Store(spark, data_dir)
+        self._layers = [Store(spark, data_dir)]
+        while (base := self._layers[-1].base) and base not in self._folders():
+            self._layers.append(Store(spark, base))
 
     def __contains__(self, spec: TableSpec) -> bool:
-        return spec.name in self._store or self._store.root.exists(export_file(spec))
+        return any(_holds(layer, spec) for layer in self._layers)
+
+    def holder(self, spec: TableSpec) -> Store:
+        """The nearest folder that has the table, as a store; an export is one without tables."""
+        for layer in self._layers:
+            if _holds(layer, spec):
+                return layer
+        raise FileNotFoundError(f"no table {spec.export_name} in {' or '.join(self._folders())}")
 
     def as_stored(self, spec: TableSpec) -> DataFrame:
         """The table with whatever columns it has, less a label that only names its folders."""
-        if spec.name not in self._store:
-            return self._spark.read.parquet(self._store.root / export_file(spec))
-        rows, label = self._store.read(spec.name), self._store.tables[spec.name].partition_by
+        holder = self.holder(spec)
+        if spec.name not in holder:
+            return self._spark.read.parquet(holder.root / export_file(spec))
+        rows, label = holder.read(spec.name), holder.tables[spec.name].partition_by
         return rows.drop(label) if label else rows
 
     def scan(self, spec: TableSpec, *, exact: bool = False) -> DataFrame:
@@ -39,6 +53,9 @@ class Database:
         scans = [partial(self.scan, spec, exact=exact) for spec in specs]
         return side_by_side(self._spark, *scans)
 
+    def _folders(self) -> list[str]:
+        return [layer.root.uri for layer in self._layers]
+
 
 def scan_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a folder under its declared schema."""
@@ -50,6 +67,27 @@ def scan_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return Database(spark, data_dir).scan_all(specs)
 
 
+def scan_present(
+    spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]
+) -> dict[TableSpec, DataFrame]:
+    """Those of the tables that a folder has, for reports that cover whatever is there."""
+    database = Database(spark, data_dir)
+    present = [spec for spec in specs if spec in database]
+    if not present:
+        raise FileNotFoundError(f"{data_dir} has none of the tables")
+    return dict(zip(present, database.scan_all(present), strict=True))
+
+
+def inspect_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """Tables as stored, for checks of their structure. An absent one has no rows or columns."""
+    database = Database(spark, data_dir)
+
+    def stored(spec: TableSpec) -> DataFrame:
+        return database.as_stored(spec) if spec in database else spark.range(0).drop("id")
+
+    return side_by_side(spark, *[partial(stored, spec) for spec in specs])
+
+
 def load_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few literal rows, such as a code list, as a typed table whose size Spark knows."""
     schema = StructType.fromDDL(ddl)
@@ -60,3 +98,7 @@ def load_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFr
 def export_file(spec: TableSpec) -> str:
     """The name of a table's file, or folder of files, in an export."""
     return f"{spec.export_name}.parquet"
+
+
+def _holds(layer: Store, spec: TableSpec) -> bool:
+    return spec.name in layer or layer.root.exists(export_file(spec))

@@ -12,6 +12,7 @@ and a rerun cannot count a row twice. A store has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, replace
@@ -25,6 +26,8 @@ from tableshift.sources.spec import Field
 
 _RELEASES = "_releases"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -54,7 +57,8 @@ class Store:
     """The tables of one release, the latest by default, and changes to them not yet published.
 
     ``notes`` holds a job's small facts, such as the schema version or the last batch applied.
-    They are published in the same step as the tables that they describe.
+    They are published in the same step as the tables that they describe. ``base`` is the folder
+    that has the database's other tables, or None if the store holds a whole database.
     """
 
     def __init__(self, spark: SparkSession, root: str, release: int | None = None):
@@ -66,10 +70,11 @@ class Store:
         self.release = release
         self.tables: dict[str, TableFiles] = {}
         self.notes: dict[str, Any] = {}
+        self.base: str | None = None
         if release:
             listed = json.loads(self.root.read_text(_release_file(release)))
             self.tables = {name: TableFiles(**files) for name, files in listed["tables"].items()}
-            self.notes = listed["notes"]
+            self.notes, self.base = listed["notes"], listed["base"]
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -78,6 +83,10 @@ class Store:
         """The table as it is now. Later writes do not change the returned rows."""
         return self.load(self.tables[name])
 
+    def read_existing(self, *names: str) -> list[DataFrame]:
+        """Those of the tables to which anything has been written."""
+        return [self.read(name) for name in names if name in self and self.tables[name].folders]
+
     def size(self, name: str) -> int:
         """The bytes that the table takes on storage."""
         return sum(self.root.size(folder) for folder in self.tables[name].folders)
@@ -132,18 +141,39 @@ class Store:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""
         self.notes.update(notes)
         tables = {name: asdict(files) for name, files in sorted(self.tables.items())}
-        listing = json.dumps({"tables": tables, "notes": self.notes}, indent=1)
+        listing = json.dumps({"base": self.base, "notes": self.notes, "tables": tables}, indent=1)
         self.root.create_text(_release_file(self.release + 1), listing)
         self.release += 1
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table uses now: replaced versions and unfinished attempts."""
+        used = {folder for files in self.tables.values() for folder in files.folders}
+        used |= {folder.rpartition("/")[0] for folder in used}
+        written = [
+            f"{table}/{write}"
+            for table in self.root.names("*")
+            for write in self.root.names(f"{table}/write=*")
+        ]
+        return [self.root / folder for folder in written if folder not in used]
+
 
-def open_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
-    """The store that a job writes to: ``out_dir``, or else a new folder on shared storage."""
+def open_output(
+    spark: SparkSession, data_dir: str, out_dir: str | None, *, whole: bool = False
+) -> Store:
+    """The store that a job writes to: ``out_dir``, or else a new folder on shared storage.
+
+    Unless the job writes a ``whole`` database, readers find the other tables in ``data_dir``.
+    """
+    source = Folder(spark, data_dir)
     if out_dir is None:
-        return Store(spark, new_folder(spark, "output"), release=0)
-    if Folder(spark, out_dir).overlaps(Folder(spark, data_dir)):
+        store = Store(spark, new_folder(spark, "output"), release=0)
+        _log.info("writing to %s", store.root.uri)
+    elif Folder(spark, out_dir).overlaps(source):
         raise ValueError(f"the output folder {out_dir} overlaps the input folder {data_dir}")
-    return Store(spark, out_dir)
+    else:
+        store = Store(spark, out_dir)
+    store.base = None if whole else source.uri
+    return store
 
 
 def _release_file(release: int) -> str:

@@ -11,9 +11,10 @@ from tableshift.plans import rules
 from tableshift.plans.coexistence.intake import read_lines
 from tableshift.plans.schema import INTAKE_LINES, LIVE_PATIENTS, PATIENTS
 from tableshift.plans.settings import RUN_TIME, TRIAL_KEY
-from tableshift.sources.layout import REASON, write_screened
+from tableshift.sources.layout import REASON, quarantine_of, write_screened
 from tableshift.sources.store import open_output
-from tableshift.streaming.runner import open_feed, run_stream, stream_name
+from tableshift.streaming.feeds import first_deliveries, open_feed
+from tableshift.streaming.runner import run_stream
 
 NEW_PATIENTS = "new_patients"
 NEW_ADDRESSES = "new_addresses"
@@ -37,19 +38,20 @@ def stream_patient_intake(
     ciphertext decrypts to, and what became of the address.
     """
     store = open_output(spark, data_dir, out_dir)
+    store.declare(NEW_PATIENTS, _ARRIVAL)
 
-    def append(arrivals: DataFrame) -> None:
+    def append(batch: DataFrame) -> None:
+        earlier = store.read_existing(NEW_PATIENTS, quarantine_of(NEW_PATIENTS))
+        parsed = read_lines(first_deliveries(batch, earlier, "line_id"), PATIENTS, run_time)
+        expanded = rules.fill_new_patient_columns(parsed, key)
+        arrivals = expanded.select(*(field.name for field in _ARRIVAL), "payload", REASON)
         patients = write_screened(store, NEW_PATIENTS, arrivals, evidence=["payload"], append=True)
         addresses = rules.home_addresses(patients.withColumnRenamed("line_id", "id"))
         by_line = addresses.withColumnRenamed("patient_id", "line_id")
         write_screened(store, NEW_ADDRESSES, by_line, append=True)
 
-    store.declare(NEW_PATIENTS, _ARRIVAL)
-    lines = open_feed(store, data_dir, INTAKE_LINES).where(F.col("target_table") == PATIENTS.name)
-    parsed = read_lines(lines.dropDuplicates(["line_id"]), PATIENTS, run_time)
-    expanded = rules.fill_new_patient_columns(parsed, key)
-    arrivals = expanded.select(*(field.name for field in _ARRIVAL), "payload", REASON)
-    run_stream(store, arrivals, append, stream_name("intake", data_dir, store), follow=follow)
+    feed = open_feed(store, data_dir, INTAKE_LINES, follow=follow)
+    run_stream(store, feed, append, "patient intake", follow=follow)
 
     address_state = (
         F.when(rules.partial_address(), "partial")

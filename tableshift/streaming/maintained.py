@@ -1,6 +1,7 @@
 """Tables that take batches of changes at a cost that follows the batches, not the table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from tableshift.operators.frames import union_all
 from tableshift.operators.joins import lookup
 from tableshift.session import side_by_side
 from tableshift.sources.layout import PERIOD, assign_range_partition, replace_periods
+from tableshift.sources.scratch import stage
 from tableshift.sources.spec import TableSpec
 from tableshift.sources.store import Store
 
 # A table up to this size is simply rewritten for every batch.
-SMALL_TABLE_BYTES = 256 * 2**20
-# A larger one is rewritten once the waiting changes reach this share of it, or this many batches.
-WAITING_SHARE = 0.05
-WAITING_BATCHES = 500
+SMALL_TABLE_BYTES = 16 * 2**20
+# A larger one is rewritten once the waiting changes reach this share of it.
+WAITING_SHARE = 0.25
 
 
 class MaintainedTable:
@@ -45,28 +46,31 @@ class MaintainedTable:
             return table
         return self._apply(table, self._decisive(self._store.read(self._waiting)))
 
+    def last_changes(self, *batches: DataFrame) -> DataFrame:
+        """The highest sequence number of each ``id``, over what was taken and further batches."""
+        none = self._store.spark.range(0).withColumn(SEQUENCE, F.col("id"))
+        taken = [none, *batches, *self._store.read_existing(self._waiting, self._applied)]
+        numbers = union_all(changes.select("id", SEQUENCE) for changes in taken)
+        return numbers.groupBy("id").agg(F.max(SEQUENCE).alias(SEQUENCE))
+
     def take(self, changes: DataFrame) -> None:
         """Take a batch of changes, in any order and with any repeats."""
         if self._rewrite_pays():
-            self._fold(union_all([changes, *self._stored(self._waiting)]))
+            self._fold(changes)
         else:
             self._store.write(self._waiting, latest_per_key(changes, "id"), append=True)
 
     def settle(self) -> None:
         """Rewrite and publish the table if changes wait, so that batch jobs can read it plainly."""
         if self._waiting in self._store:
-            self._fold(self._store.read(self._waiting))
+            self._fold()
             self._store.publish()
 
-    def _stored(self, name: str) -> list[DataFrame]:
-        return [self._store.read(name)] if name in self._store else []
-
     def _rewrite_pays(self) -> bool:
-        store, size = self._store, self._store.size(self._name)
-        if self._waiting not in store:
+        size = self._store.size(self._name)
+        if self._waiting not in self._store:
             return size <= SMALL_TABLE_BYTES
-        batches = len(store.tables[self._waiting].folders)
-        return batches >= WAITING_BATCHES or store.size(self._waiting) >= size * WAITING_SHARE
+        return self._store.size(self._waiting) >= size * WAITING_SHARE
 
     def _decisive(self, changes: DataFrame) -> DataFrame:
         """Each id's last change, unless the table already reflects that or a later one."""
@@ -77,10 +81,9 @@ class MaintainedTable:
         applied = self._store.read(self._applied)
         return latest.alias("new").join(applied.alias("old"), outdated, "left_anti")
 
-    def _fold(self, changes: DataFrame) -> None:
-        decisions = self._decisive(changes)
-        numbers = union_all([changes.select("id", SEQUENCE), *self._stored(self._applied)])
-        highest = numbers.groupBy("id").agg(F.max(SEQUENCE).alias(SEQUENCE))
+    def _fold(self, *batches: DataFrame) -> None:
+        changes = union_all([*batches, *self._store.read_existing(self._waiting)])
+        decisions, highest = self._decisive(changes), self.last_changes(*batches)
         side_by_side(
             self._store.spark,
             lambda: self._rewrite(decisions),
@@ -96,16 +99,18 @@ class MaintainedPeriods(MaintainedTable):
     """A table written by period, of which a rewrite touches only the periods that change."""
 
     def __init__(self, store: Store, spec: TableSpec):
-        super().__init__(store, spec.name, replace_rows)
+        # One id may be stored under any number of dates.
+        self._spread = spec.partitioning.column
         self._spec = spec
+        super().__init__(store, spec.name, partial(replace_rows, spread=self._spread))
 
     def take(self, changes: DataFrame) -> None:
         """Take a batch of deletes, and of whole-row writes that lie within the ranges."""
         super().take(assign_range_partition(changes, self._spec.partitioning))
 
     def _rewrite(self, decisions: DataFrame) -> None:
-        table = self._store.read(self._name)
-        left = lookup(table, decisions.select("id"), "id", "left_semi", spread=self._spec.key[-1])
+        table, decisions = self._store.read(self._name), stage(decisions)
+        left = lookup(table, decisions.select("id"), "id", "left_semi", spread=self._spread)
         entered = decisions.where(is_write())
         changing = left.select(PERIOD).union(entered.select(PERIOD)).distinct()
         labels = [row[PERIOD] for row in changing.collect()]

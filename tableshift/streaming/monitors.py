@@ -20,23 +20,24 @@ from tableshift.plans.schema import (
 from tableshift.sources.scan import scan_table
 from tableshift.sources.spec import Field
 from tableshift.sources.store import Store, open_output
+from tableshift.streaming.feeds import first_deliveries, open_feed
 from tableshift.streaming.maintained import MaintainedTable
-from tableshift.streaming.runner import open_feed, run_stream, stream_name
+from tableshift.streaming.runner import run_stream
 
 HOURLY_FIGURES = "hourly_figures"
+COUNTED_CHANGES = "counted_changes"
 OPEN_PROBLEMS = "open_problems"
 ADDRESS_OWNERS = "address_owners"
 
-# Each count of the hourly figures, and the rows that it counts. Every delivery passes once, and
-# every change once more with ``is_change`` set.
-_COUNTS = {
-    "deliveries": "NOT is_change",
-    "changes": "is_change",
-    "inserts": "is_change AND op = 'INSERT'",
-    "updates": "is_change AND op = 'UPDATE'",
-    "deletes": "is_change AND op = 'DELETE'",
-    "unknown_patient": "is_change AND NOT known_patient",
+# The hourly counts of distinct changes, and which changes each of them counts.
+_CHANGE_COUNTS = {
+    "changes": "true",
+    "inserts": "op = 'INSERT'",
+    "updates": "op = 'UPDATE'",
+    "deletes": "op = 'DELETE'",
+    "unknown_patient": "NOT known_patient",
 }
+_COUNTS = ("deliveries", *_CHANGE_COUNTS)
 _HOURLY_FIELDS = (
     Field("feed", "string"),
     Field("hour_start", "timestamp_ntz"),
@@ -55,19 +56,13 @@ def stream_sync_monitor(
     """Count both feeds' deliveries, distinct changes and unknown patients by hour of change."""
     store = open_output(spark, data_dir, out_dir)
     store.declare(HOURLY_FIGURES, _HOURLY_FIELDS)
-    hour = hour_start("changed_at").alias("hour_start")
+    needed = (SEQUENCE, "op", "patient_id", hour_start("changed_at").alias("hour_start"))
     feeds = {
-        spec.name: open_feed(store, feed_dir or data_dir, spec)
+        spec.name: open_feed(store, feed_dir or data_dir, spec, follow=follow).select(*needed)
         for spec in (ADDRESS_CHANGES, CONSULTATION_CHANGES)
     }
-    deliveries = union_labelled(
-        {name: feed.select(SEQUENCE, "op", "patient_id", hour) for name, feed in feeds.items()},
-        "feed",
-    )
-    changes = deliveries.dropDuplicates(["feed", SEQUENCE]).withColumn("is_change", F.lit(True))
-    both = deliveries.withColumn("is_change", F.lit(False)).union(changes)
     add = partial(_add_figures, store, scan_table(spark, data_dir, LIVE_PATIENTS))
-    run_stream(store, both, add, stream_name("sync monitor", data_dir, store), follow=follow)
+    run_stream(store, union_labelled(feeds, "feed"), add, "sync monitor", follow=follow)
     return store.read(HOURLY_FIGURES)
 
 
@@ -91,28 +86,35 @@ def stream_primary_address_watch(
 
     def recount(changes: DataFrame) -> None:
         former = owners.read().join(changes.select("id").distinct(), "id", "left_semi")
-        touched = former.select("patient_id").union(changes.select("patient_id")).distinct()
-        touched = measured(touched)
+        named = former.select("patient_id").union(changes.select("patient_id"))
+        touched = measured(named.distinct())
         owners.take(changes)
         found = _problems(lookup(owners.read(), touched, "patient_id", "left_semi"))
         others = store.read(OPEN_PROBLEMS).join(touched, "patient_id", "left_anti")
-        store.write(OPEN_PROBLEMS, others.union(found).hint("rebalance"))
+        store.write(OPEN_PROBLEMS, others.union(found))
 
-    feed = open_feed(store, feed_dir or data_dir, ADDRESS_CHANGES)
+    feed = open_feed(store, feed_dir or data_dir, ADDRESS_CHANGES, follow=follow)
     changes = feed.selectExpr(SEQUENCE, "op", "address_id AS id", "patient_id", "is_primary")
-    name = stream_name("primary address watch", data_dir, store)
-    run_stream(store, changes, recount, name, follow=follow)
+    run_stream(store, changes, recount, "primary address watch", follow=follow)
     return store.read(OPEN_PROBLEMS)
 
 
 def _add_figures(store: Store, patients: DataFrame, batch: DataFrame) -> None:
     """Add a batch to the written figures, which have one row per feed and hour."""
-    flagged = flag_known(batch, patients, "patient_id", "known_patient", spread=SEQUENCE)
-    ones = [f"CAST({counted} AS bigint) AS {name}" for name, counted in _COUNTS.items()]
-    new = flagged.selectExpr("feed", "hour_start", *ones, f"{SEQUENCE} AS last_seq")
-    hours = store.read(HOURLY_FIGURES).union(new).groupBy("feed", "hour_start")
+    hour = ("feed", "hour_start")
+    unseen = first_deliveries(batch, store.read_existing(COUNTED_CHANGES), SEQUENCE, "feed")
+    changes = store.write(COUNTED_CHANGES, unseen, append=True)
+    flagged = flag_known(changes, patients, "patient_id", "known_patient", spread=SEQUENCE)
+    ones = [f"CAST({counted} AS bigint) AS {name}" for name, counted in _CHANGE_COUNTS.items()]
+    entries = store.read(HOURLY_FIGURES)
+    for more in (
+        batch.selectExpr(*hour, "1L AS deliveries"),
+        flagged.selectExpr(*hour, *ones, f"{SEQUENCE} AS last_seq"),
+    ):
+        entries = entries.unionByName(more, allowMissingColumns=True)
     sums = [F.sum(name).alias(name) for name in _COUNTS]
-    store.write(HOURLY_FIGURES, hours.agg(*sums, F.max("last_seq").alias("last_seq")))
+    totals = entries.groupBy(*hour).agg(*sums, F.max("last_seq").alias("last_seq"))
+    store.write(HOURLY_FIGURES, totals)
 
 
 def _problems(addresses: DataFrame) -> DataFrame:

@@ -1,44 +1,24 @@
 """Running a file feed through a function that takes effect exactly once per batch."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableshift.sources.files import Folder
-from tableshift.sources.scan import export_file, scan_table
-from tableshift.sources.spec import TableSpec
+from tableshift.sources.layout import compact
 from tableshift.sources.store import Store
 
-# A backlog is taken in at least this many batches, so that a stop loses only part of the work.
-BACKLOG_BATCHES = 3
-MOST_FILES_PER_BATCH = 10_000
+FOLLOW_INTERVAL = "5 seconds"
+BATCHES_PER_COMPACTION = 100
 
 _LAST_BATCH = "last_batch"
 
 
-def open_feed(store: Store, feed_dir: str, spec: TableSpec) -> DataFrame:
-    """A feed as a stream under its declared schema.
-
-    A folder of files is read in place. A feed exported as one file would be one batch, so it is
-    first cut, once and in arrival order, into deliveries that are kept in the store.
-    """
-    folder, name = Folder(store.spark, feed_dir), export_file(spec)
-    if folder.is_file(name):
-        path, files = _deliveries(store, folder, spec)
-    else:
-        path = folder / name
-        files = scan_table(store.spark, feed_dir, spec).inputFiles() if folder.size(name) else []
-    per_batch = min(math.ceil(len(files) / BACKLOG_BATCHES), MOST_FILES_PER_BATCH)
-    reader = store.spark.readStream.schema(spec.ddl)
-    return reader.option("maxFilesPerTrigger", per_batch or MOST_FILES_PER_BATCH).parquet(path)
-
-
 def run_stream(
     store: Store,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame], None],
-    name: str,
+    purpose: str,
     *,
     follow: bool = False,
 ) -> None:
@@ -50,50 +30,28 @@ def run_stream(
 
     def take(batch: DataFrame, number: int) -> None:
         if number <= store.notes[_LAST_BATCH]:
-            # The batch still has to run, so that the stream's own state advances past it.
-            batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
-        try:
-            apply_batch(batch)
-        finally:
-            batch.unpersist()
+        apply_batch(batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in list(store.tables):
+                compact(store, table)
         store.publish(**{_LAST_BATCH: number})
 
     if _LAST_BATCH not in store.notes:
-        store.publish(**{_LAST_BATCH: -1})
-    trigger = {"processingTime": "1 second"} if follow else {"availableNow": True}
-    writer = stream.writeStream.queryName(name).foreachBatch(take).trigger(**trigger)
-    writer.start(checkpointLocation=store.root / "_stream").awaitTermination()
-
-
-def stream_name(purpose: str, data_dir: str, store: Store) -> str:
-    """A query name by which ``end_streams`` finds the streams that serve a database."""
-    return _name_prefix(store.spark, purpose, data_dir) + store.root.uri
+        store.publish(stream=purpose, **{_LAST_BATCH: -1})
+    elif store.notes["stream"] != purpose:
+        raise ValueError(f"{store.root.uri} belongs to the {store.notes['stream']}")
+    trigger = {"processingTime": FOLLOW_INTERVAL} if follow else {"availableNow": True}
+    writer = stream.writeStream.queryName(f"{purpose} of {store.base} into {store.root.uri}")
+    writer = writer.option("checkpointLocation", store.root / "_stream").trigger(**trigger)
+    writer.foreachBatch(take).start().awaitTermination()
 
 
 def end_streams(spark: SparkSession, data_dir: str, *purposes: str) -> None:
-    """Let this session's streams on a database take what has arrived, then stop them."""
-    prefixes = tuple(_name_prefix(spark, purpose, data_dir) for purpose in purposes)
+    """Let this session's streams from or into a folder take what has arrived, then stop them."""
+    folder = Folder(spark, data_dir).uri
     for query in spark.streams.active:
-        if (query.name or "").startswith(prefixes):
+        purpose, _, folders = (query.name or "").partition(" of ")
+        if purpose in purposes and folder in folders.split(" into "):
             query.processAllAvailable()
             query.stop()
-
-
-def _name_prefix(spark: SparkSession, purpose: str, data_dir: str) -> str:
-    return f"{purpose} of {Folder(spark, data_dir).uri} into "
-
-
-def _deliveries(store: Store, folder: Folder, spec: TableSpec) -> tuple[str, list[str]]:
-    """The folder and the files into which a one-file feed has been cut."""
-    table, size = f"{spec.name}_deliveries", folder.size(export_file(spec))
-    if table not in store:
-        rows = scan_table(store.spark, folder.uri, spec)
-        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-        store.put(table, store.save(table, rows, rows_per_file=rows_per_file))
-        store.publish(**{f"{table}_from_bytes": size})
-    elif store.notes[f"{table}_from_bytes"] != size:
-        raise ValueError(f"{export_file(spec)} has changed; a growing feed must be a folder")
-    (written,) = store.tables[table].folders
-    return store.root / written, store.read(table).inputFiles()

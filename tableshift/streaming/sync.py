@@ -1,14 +1,11 @@
 """The change feeds, applied continuously."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tableshift.operators.changes import SEQUENCE, is_write
-from tableshift.operators.children import APPLIED_SEQ, apply_primary_writes, primary_writes
-from tableshift.operators.frames import add_columns
+from tableshift.operators.changes import SEQUENCE, is_write, patch_rows
+from tableshift.operators.children import APPLIED_SEQ, primary_writes
 from tableshift.plans.coexistence.sync import (
     ADDRESS_SYNC,
     DOCTOR_NAME_SYNC,
@@ -27,11 +24,12 @@ from tableshift.plans.schema import (
 )
 from tableshift.plans.settings import RUN_TIME
 from tableshift.session import side_by_side
-from tableshift.sources.layout import period_label, quarantine_of, write_partitioned, write_screened
+from tableshift.sources.layout import is_outside, quarantine_of, write_partitioned, write_screened
 from tableshift.sources.scan import scan_table
 from tableshift.sources.store import Store, open_output
+from tableshift.streaming.feeds import first_deliveries, open_feed
 from tableshift.streaming.maintained import MaintainedPeriods, MaintainedTable
-from tableshift.streaming.runner import open_feed, run_stream, stream_name
+from tableshift.streaming.runner import run_stream
 
 NAMED_CHANGES = "named_changes"
 UNPLACED_CHANGES = quarantine_of(CONSULTATION_CHANGES.name)
@@ -49,14 +47,14 @@ def stream_address_sync(
     """Keep the patients' inline address at their last primary write, and show those it changed."""
     store = open_output(spark, data_dir, out_dir)
     if LIVE_PATIENTS.name not in store:
-        start = scan_table(spark, data_dir, LIVE_PATIENTS)
-        store.write(LIVE_PATIENTS.name, add_columns(start, [APPLIED_SEQ]))
+        store.write(LIVE_PATIENTS.name, scan_table(spark, data_dir, LIVE_PATIENTS))
     patients = synced_patients(store, run_time)
-    writes = primary_writes(open_feed(store, feed_dir or data_dir, ADDRESS_CHANGES), ADDRESS_LINK)
-    name = stream_name(ADDRESS_SYNC, data_dir, store)
-    run_stream(store, writes, patients.take, name, follow=follow)
+    feed = open_feed(store, feed_dir or data_dir, ADDRESS_CHANGES, follow=follow)
+    writes = primary_writes(feed, ADDRESS_LINK)
+    run_stream(store, writes, patients.take, ADDRESS_SYNC, follow=follow)
     patients.settle()
-    return patients.read().where(F.isnotnull(APPLIED_SEQ.name)).select(*SYNCED_COLUMNS)
+    applied = patients.last_changes().withColumnRenamed(SEQUENCE, APPLIED_SEQ)
+    return patients.read().join(applied, "id").select(*SYNCED_COLUMNS)
 
 
 def stream_doctor_name_sync(
@@ -69,16 +67,16 @@ def stream_doctor_name_sync(
 ) -> DataFrame:
     """Append each consultation write once, named from its doctor id; quarantine nameless ones."""
     store = open_output(spark, data_dir, out_dir)
+    store.declare(NAMED_CHANGES, CONSULTATION_CHANGES.fields)
     doctors = scan_table(spark, data_dir, DOCTORS)
 
-    def append(writes: DataFrame) -> None:
-        write_screened(store, NAMED_CHANGES, name_consultation_writes(writes, doctors), append=True)
+    def append(batch: DataFrame) -> None:
+        earlier = store.read_existing(NAMED_CHANGES, quarantine_of(NAMED_CHANGES))
+        named = name_consultation_writes(first_deliveries(batch, earlier, SEQUENCE), doctors)
+        write_screened(store, NAMED_CHANGES, named, append=True)
 
-    store.declare(NAMED_CHANGES, CONSULTATION_CHANGES.fields)
-    feed = open_feed(store, feed_dir or data_dir, CONSULTATION_CHANGES)
-    first_deliveries = feed.where(is_write()).dropDuplicates([SEQUENCE])
-    name = stream_name(DOCTOR_NAME_SYNC, data_dir, store)
-    run_stream(store, first_deliveries, append, name, follow=follow)
+    feed = open_feed(store, feed_dir or data_dir, CONSULTATION_CHANGES, follow=follow)
+    run_stream(store, feed.where(is_write()), append, DOCTOR_NAME_SYNC, follow=follow)
     return store.read(NAMED_CHANGES).select(
         SEQUENCE, "consultation_id", "patient_id", "doctor_id", "doctor_name", "consultation_date"
     )
@@ -100,25 +98,26 @@ def stream_partitioned_upsert(
     if BY_YEAR.name not in store:
         write_partitioned(store, BY_YEAR, scan_table(spark, data_dir, BY_YEAR))
     table = MaintainedPeriods(store, BY_YEAR)
-    unplaced = is_write() & period_label(YEARS).isNull()
-
-    def upsert(changes: DataFrame) -> None:
-        refused = changes.where(unplaced).distinct()
-        if UNPLACED_CHANGES in store:
-            refused = refused.join(store.read(UNPLACED_CHANGES), SEQUENCE, "left_anti")
-        side_by_side(
-            spark,
-            lambda: table.take(changes.where(~unplaced).withColumnRenamed("consultation_id", "id")),
-            lambda: store.write(UNPLACED_CHANGES, refused, append=True),
-        )
-
-    feed = open_feed(store, feed_dir or data_dir, CONSULTATION_CHANGES)
-    run_stream(store, feed, upsert, stream_name("by-year upsert", data_dir, store), follow=follow)
+    unplaced = is_write() & is_outside(YEARS)
+
+    def set_aside(writes: DataFrame) -> None:
+        refused = first_deliveries(writes, store.read_existing(UNPLACED_CHANGES), SEQUENCE)
+        store.write(UNPLACED_CHANGES, refused, append=True)
+
+    def upsert(batch: DataFrame) -> None:
+        changes = batch.where(~unplaced).withColumnRenamed("consultation_id", "id")
+        side_by_side(spark, lambda: table.take(changes), lambda: set_aside(batch.where(unplaced)))
+
+    feed = open_feed(store, feed_dir or data_dir, CONSULTATION_CHANGES, follow=follow)
+    run_stream(store, feed, upsert, "by-year upsert", follow=follow)
     table.settle()
     return table.read()
 
 
 def synced_patients(store: Store, run_time: datetime) -> MaintainedTable:
     """The patients that ``stream_address_sync`` maintains; ``read`` is current while it runs."""
-    apply = partial(apply_primary_writes, stamps=patient_stamps(run_time))
+
+    def apply(patients: DataFrame, writes: DataFrame) -> DataFrame:
+        return patch_rows(patients, writes.drop(SEQUENCE), "id", patient_stamps(run_time))
+
     return MaintainedTable(store, LIVE_PATIENTS.name, apply)
