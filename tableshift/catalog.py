@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tableshift.plans.coexistence import addresses, intake, retention, sync, views
 from tableshift.plans.matching import doctors, learned, patients, registry, spellings
-from tableshift.plans.partitions import copies, reads
+from tableshift.plans.partitions import copies, reads, staged_copy
 from tableshift.plans.phases import contract, expand, load, migrate, rollback
 from tableshift.plans.privacy import ssn
 from tableshift.plans.quality import comparisons, constraints, gates, suites
@@ -20,19 +20,40 @@ from tableshift.streaming import monitors
 from tableshift.streaming import sync as streaming_sync
 
 _MODULES = (
-    *(load, expand, contract, rollback, migrate),
-    *(views, sync, intake, addresses, retention),
-    *(copies, reads),
-    *(ssn,),
-    *(suites, gates, constraints, comparisons),
-    *(doctors, spellings, patients, learned, registry),
-    *(counts, listings, statistics),
-    *(streaming_sync, streaming_intake, monitors),
+    load,
+    expand,
+    contract,
+    rollback,
+    migrate,
+    views,
+    sync,
+    intake,
+    addresses,
+    retention,
+    copies,
+    staged_copy,
+    reads,
+    ssn,
+    suites,
+    gates,
+    constraints,
+    comparisons,
+    doctors,
+    spellings,
+    patients,
+    learned,
+    registry,
+    counts,
+    listings,
+    statistics,
+    streaming_sync,
+    streaming_intake,
+    monitors,
 )
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that turns just a session and a data folder into a DataFrame."""
+    """Every public function that turns a session and a data folder into a DataFrame."""
     return {
         name: member
         for module in _MODULES
@@ -63,6 +84,10 @@ def _statement_files() -> dict[str, Path]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, entry in signature.parameters.items() if entry.default is entry.empty]
-    public = not function.__name__.startswith("_")
-    return public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    positional = [
+        name
+        for name, parameter in signature.parameters.items()
+        if parameter.default is parameter.empty and parameter.kind is not parameter.KEYWORD_ONLY
+    ]
+    takes_folder = positional == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    return takes_folder and signature.return_annotation is DataFrame

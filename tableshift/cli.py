@@ -67,6 +67,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         # From a file, because arguments show in process lists; and never the trial key by default.
         about = "a file that holds exactly the key's bytes"
         command.add_argument(f"{flag}-file", dest=name, type=_read_key, required=True, help=about)
+    elif default is parameter.empty:
+        command.add_argument(flag, required=True)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif name == "run_time":

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.functions.crypto import Secret, decrypt, encrypt, search_token
-from tableshift.operators.frames import update_where
+from tableshift.operators.frames import once, update_where
 
 
 def encrypt_column(rows: DataFrame, plain: str, cipher: str, key: Secret) -> DataFrame:
@@ -58,6 +58,5 @@ def rotate_key(rows: DataFrame, cipher: str, old_key: Secret, new_key: Secret) -
 def search_tokens(rows: DataFrame, cipher: str, key: Secret, index_key: Secret) -> DataFrame:
     """The ``id`` and ``search_token`` of each readable row. No decrypted value leaves its task."""
     token = search_token(decrypt(F.col(cipher), key), index_key)
-    # As a generator's output, the token is not computed a second time for the filter.
-    tokens = rows.select("id", F.explode(F.array(token)).alias("search_token"))
+    tokens = rows.select("id", once(token).alias("search_token"))
     return tokens.where("search_token IS NOT NULL")

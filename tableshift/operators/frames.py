@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.session import busy_partitions
 from tableshift.sources.spec import Field
 
 
@@ -32,10 +33,17 @@ def fan_out(rows: DataFrame, *key: str) -> DataFrame:
 
     Spark sizes tasks by their bytes, which leaves short texts that are costly to handle to few.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(partitions, 4 * cores)), *key)
+    # By the key's hash, or Spark would skip this step after a shuffle on the key itself.
+    return rows.repartition(busy_partitions(rows.sparkSession), F.xxhash64(*key))
+
+
+def once(value: Column) -> Column:
+    """A costly value that is computed only where it is selected.
+
+    Spark copies an ordinary column's expression into each filter that it pushes down, but it
+    moves no filter past the generator that produces a column.
+    """
+    return F.explode(F.array(value))
 
 
 def add_columns(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tableshift.functions.times import timestamp
 from tableshift.operators.constraints import any_of, refuse
+from tableshift.operators.frames import once
 from tableshift.sources.spec import Default, Field
 
 # The JSON type that carries each column type; all others travel as JSON strings.
@@ -35,16 +36,19 @@ def parse_payloads(
     ``bad_value`` is one that is not in its type's format or does not fit the type. Omitted fields
     take their default, an explicit null stays null, and unknown fields are ignored.
     """
-    # The one-element generator keeps later filters from repeating the parse for every field.
-    parsed = lines.withColumn("_parsed", F.explode(F.array(_sealed_parse(payload))))
-    opened = parsed.withColumn("_fields", _object_fields(payload))
+    parsed = lines.withColumn("_parsed", once(_sealed_parse(payload)))
+    opened = parsed.withColumns(
+        {
+            "_json": _members(payload, fields, "variant"),
+            "_text": _members(payload, fields, "string"),
+        }
+    )
     typed = opened.withColumns({field.name: _value(field, run_time) for field in fields})
     unreadable = any_of(
-        F.expr(f"`{field.name}` IS NULL AND schema_of_variant({_raw(field)}) != 'VOID'")
-        for field in fields
+        F.expr(f"`{field.name}` IS NULL AND _text.`{field.name}` IS NOT NULL") for field in fields
     )
-    judged = refuse(typed, malformed=F.isnull("_fields"), bad_value=unreadable)
-    return judged.drop("_parsed", "_fields")
+    judged = refuse(typed, malformed=F.isnull("_json"), bad_value=unreadable)
+    return judged.drop("_parsed", "_json", "_text")
 
 
 def default_value(field: Field, run_time: datetime) -> Column:
@@ -65,23 +69,20 @@ def _sealed_parse(payload: str) -> Column:
     return F.expr(f"try_parse_json(concat('[', `{payload}`, ',', xxhash64(`{payload}`), ']'))")
 
 
-def _object_fields(payload: str) -> Column:
+def _members(payload: str, fields: Sequence[Field], kind: str) -> Column:
+    """The object's fields as a struct of one type, or null if the payload is not one object."""
     sealed = F.try_variant_get("_parsed", "$[1]", "bigint") == F.xxhash64(payload)
-    return F.when(sealed, F.try_variant_get("_parsed", "$[0]", "map<string, variant>"))
-
-
-def _raw(field: Field) -> str:
-    return f"_fields[{field.name!r}]"
+    members = ", ".join(f"`{field.name}`: {kind}" for field in fields)
+    return F.when(sealed, F.try_variant_get("_parsed", "$[0]", f"struct<{members}>"))
 
 
 def _value(field: Field, run_time: datetime) -> Column:
     family = field.type.partition("(")[0]
-    text = f"try_cast({_raw(field)} AS string)"
-    in_format = f"schema_of_variant({_raw(field)}) = '{_JSON_TYPES.get(family, 'STRING')}'"
+    raw, text = f"_json.`{field.name}`", f"_text.`{field.name}`"
+    in_format = f"schema_of_variant({raw}) = '{_JSON_TYPES.get(family, 'STRING')}'"
     if family in _FORMATS:
         in_format += rf" AND {text} RLIKE r'\A{_FORMATS[family]}\z'"
     given = F.expr(f"CASE WHEN {in_format} THEN try_cast({text} AS {field.type}) END")
     if field.default is None:
         return given
-    omitted = F.expr(f"{_raw(field)} IS NULL")
-    return F.when(omitted, default_value(field, run_time)).otherwise(given)
+    return F.when(F.isnull(raw), default_value(field, run_time)).otherwise(given)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.operators.frames import per_column, union_labelled
+from tableshift.session import busy_partitions
 
 # 2**14 HyperLogLog registers have a standard error of 0.8%.
 _HLL_BITS = 14
 # Quantiles are off by at most 1 in this many rows, and frequent-item counts by about 3.
-_SKETCH_ACCURACY = 10_000
+_SKETCH_ACCURACY = 3000
 
 
 def list_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,13 +57,14 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
             "distinct_estimate": f"least({estimate}, count(`{name}`))",
         }
 
-    return per_column(rows, {name: statistics(name) for name in rows.columns}).drop("ordinal")
+    figures = {name: statistics(name) for name in rows.columns}
+    return per_column(_for_sketching(rows), figures).drop("ordinal")
 
 
 def estimate_bounds(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     """The values that cut a column into equally large ranges, by ``position`` from 1."""
     shares = ", ".join(f"{position / ranges}D" for position in range(1, ranges))
-    sketched = rows.selectExpr(
+    sketched = _for_sketching(rows).selectExpr(
         f"percentile_approx(`{column}`, array({shares}), {_SKETCH_ACCURACY}) AS bounds",
         "count(*) AS row_count",
     )
@@ -82,12 +84,17 @@ def estimate_common_values(rows: DataFrame, columns: Sequence[str], share: float
         }
         for name in columns
     }
-    listed = per_column(rows, figures).select(
+    listed = per_column(_for_sketching(rows), figures).select(
         "column_name", F.inline("top").alias("common_value", "count_estimate"), "row_count"
     )
     return listed.where(F.col("count_estimate") >= F.col("row_count") * cut)
 
 
+def _for_sketching(rows: DataFrame) -> DataFrame:
+    """A few partitions per core, so that the sketches left to merge do not grow with the table."""
+    return rows.coalesce(4 * busy_partitions(rows.sparkSession))
+
+
 def _distinct_counts(rows: DataFrame) -> DataFrame:
     """One row per column position, from a single narrow shuffle of (position, value)."""
     values = ", ".join(f"CAST(CAST(`{name}` AS string) AS binary)" for name in rows.columns)

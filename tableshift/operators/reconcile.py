@@ -89,11 +89,34 @@ def fingerprints(rows: DataFrame, group: Column) -> DataFrame:
     Two independent 64-bit hashes of each row are summed without overflow, so only one small row
     per task and group is shuffled. It finds accidents; it is no defence against forgery.
     """
+    digest = F.expr(_fingerprint(rows.columns)).alias("fingerprint")
+    return rows.groupBy(group).agg(F.count("*").alias("rows"), digest)
+
+
+def columns_intact(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per column that both tables have, whether it holds the same value under every key.
+
+    Each side is reduced to one fingerprint per column, so no row is shuffled.
+    """
+    figures = {
+        name: {"size": "count(*)", "fingerprint": _fingerprint([*key, name])}
+        for name in before.columns
+        if name in after.columns
+    }
+    old, new = per_column(before, figures).alias("old"), per_column(after, figures).alias("new")
+    return old.join(new, "column_name").selectExpr(
+        "column_name",
+        "old.size AS rows_before",
+        "new.size AS rows_after",
+        "old.fingerprint = new.fingerprint AS intact",
+    )
+
+
+def _fingerprint(columns: Sequence[str]) -> str:
     # Spark's hash skips nulls, so each value is preceded by whether it is one.
-    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in sorted(rows.columns))
-    sums = [F.expr(f"sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(28, 0)))") for seed in (1, 2)]
-    digest = F.md5(F.concat_ws(":", F.count("*"), *sums))
-    return rows.groupBy(group).agg(F.count("*").alias("rows"), digest.alias("fingerprint"))
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in sorted(columns))
+    sums = ", ".join(f"sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(28, 0)))" for seed in (1, 2))
+    return f"md5(concat_ws(':', count(*), {sums}))"
 
 
 def _pair(old: DataFrame, new: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift.functions.text import jaccard, trigrams
-from tableshift.operators.frames import fan_out, union_all
+from tableshift.operators.frames import fan_out, once, union_all
 from tableshift.operators.joins import tiled_join, with_group_size
 from tableshift.sources.scratch import stage
 
 CROWDED_BUCKET = 32
+LOWEST_THRESHOLD = 0.7
 
 # (buckets per key, min-hashes per bucket) at each level of hashing. A pair of similarity 0.7 meets
 # at the first level with probability 0.998, and still with 0.92 if all its buckets are crowded
@@ -43,6 +44,8 @@ def similar_pairs(keys: DataFrame, threshold: float, crowded: int = CROWDED_BUCK
     (after Christiani and Pagh, "Set Similarity Search Beyond MinHash", 2017). What even the last
     level cannot split is made of near copies, and is compared in tiles across many tasks.
     """
+    if threshold < LOWEST_THRESHOLD:
+        raise ValueError(f"below a similarity of {LOWEST_THRESHOLD}, too many pairs are missed")
     pending = keys.toDF("key").where("length(key) >= 3").withColumn("bucket", F.lit(0))
     settled = []
     for depth, (branches, hashes) in enumerate(_LEVELS, start=1):
@@ -55,8 +58,7 @@ def similar_pairs(keys: DataFrame, threshold: float, crowded: int = CROWDED_BUCK
     members = union_all(settled).select("bucket", "key")
     met = tiled_join(members.toDF("bucket", "key_a"), members.toDF("bucket", "key_b"), "bucket")
     candidates = met.where("key_a < key_b").select("key_a", "key_b").distinct()
-    # As a generator's output, the similarity is computed once per pair, after the repeats are gone.
-    similarity = F.explode(F.array(jaccard(trigrams("key_a"), trigrams("key_b"))))
+    similarity = once(jaccard(trigrams("key_a"), trigrams("key_b")))
     return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
 
 

@@ -54,8 +54,8 @@ def mend_primary_addresses(
     The primary with the highest id stays, as in a rollback; without any, the highest id becomes it.
     """
     store = open_output(spark, data_dir, out_dir)
-    addresses = scan_table(spark, data_dir, ADDRESSES).withColumn("was_primary", F.col("is_primary"))
-    mended = keep_one_primary(addresses, ADDRESS_LINK)
+    addresses = scan_table(spark, data_dir, ADDRESSES)
+    mended = keep_one_primary(addresses.selectExpr("*", "is_primary AS was_primary"), ADDRESS_LINK)
     written = store.write(ADDRESSES.name, mended, remarks=["was_primary"])
     require_none("primary addresses", faults=primary_faults(written, ADDRESS_LINK))
     store.publish()

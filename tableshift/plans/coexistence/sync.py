@@ -22,19 +22,21 @@ from tableshift.plans.schema import (
     ADDRESSES,
     CONSULTATION_CHANGES,
     DOCTORS,
+    EXPANDED_VERSION,
     INLINE_ADDRESS,
     LIVE_CONSULTATIONS,
     LIVE_PATIENTS,
 )
 from tableshift.plans.settings import RUN_TIME, TRIAL_KEY
 from tableshift.session import side_by_side
-from tableshift.sources.layout import REASON, quarantine_of
-from tableshift.sources.scan import scan_table, scan_tables
+from tableshift.sources.layout import write_screened
+from tableshift.sources.scan import Database, scan_table, scan_tables
 from tableshift.sources.store import Store, open_output
 from tableshift.streaming.runner import end_streams
 
 ADDRESS_SYNC = "address sync"
 DOCTOR_NAME_SYNC = "doctor name sync"
+MERGED_CHANGES = "merged_changes"
 
 SYNCED_COLUMNS = ("id", *INLINE_ADDRESS, "updated_at", APPLIED_SEQ)
 
@@ -51,6 +53,7 @@ def coexistence_sync(
 
     The three tables are published together. Applying the same feeds to them changes nothing.
     """
+    require_syncs_allowed(spark, data_dir)
     store = open_output(spark, data_dir, out_dir)
     patients, addresses, doctors, consultations = scan_tables(
         spark, data_dir, LIVE_PATIENTS, ADDRESSES, DOCTORS, LIVE_CONSULTATIONS
@@ -86,6 +89,7 @@ def sync_address_to_patients(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Carry each patient's last write of a primary address to the old inline columns."""
+    require_syncs_allowed(spark, data_dir)
     store = open_output(spark, data_dir, out_dir)
     feed = scan_table(spark, feed_dir or data_dir, ADDRESS_CHANGES)
     written = _sync_patients(store, scan_table(spark, data_dir, LIVE_PATIENTS), feed, run_time)
@@ -97,6 +101,7 @@ def sync_doctor_name(
     spark: SparkSession, data_dir: str, *, feed_dir: str | None = None
 ) -> DataFrame:
     """Show the name that old readers get for each consultation write, given its doctor id."""
+    require_syncs_allowed(spark, data_dir)
     feed = scan_table(spark, feed_dir or data_dir, CONSULTATION_CHANGES)
     writes = feed.where(is_write()).select(SEQUENCE, "consultation_id", "doctor_id", "doctor_name")
     names = rules.titled_names(scan_table(spark, data_dir, DOCTORS))
@@ -122,6 +127,7 @@ def merge_consultation_changes(
 
     Writes with an unknown doctor or without a required value are quarantined and have no effect.
     """
+    require_syncs_allowed(spark, data_dir)
     store = open_output(spark, data_dir, out_dir)
     consultations, doctors = scan_tables(spark, data_dir, LIVE_CONSULTATIONS, DOCTORS)
     feed = scan_table(spark, feed_dir or data_dir, CONSULTATION_CHANGES)
@@ -156,12 +162,19 @@ def patient_stamps(run_time: datetime) -> dict[str, Column]:
 
 
 def name_consultation_writes(changes: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Name writes from their doctor id, giving a ``reason`` to those that end up nameless."""
+    """Name distinct writes from their doctor id, with a ``reason`` for those left nameless."""
     named = sync_label(changes, rules.titled_names(doctors), spread=SEQUENCE)
     nameless = is_write() & F.isnull("doctor_name")
     return refuse(named, unknown_doctor=nameless & F.isnotnull("doctor_id"), no_name=nameless)
 
 
+def require_syncs_allowed(spark: SparkSession, data_dir: str) -> None:
+    """Refuse a database whose last phase ended the syncs. Undoing that phase lets them resume."""
+    version = Database(spark, data_dir).notes.get("version", EXPANDED_VERSION)
+    if version != EXPANDED_VERSION:
+        raise ValueError(f"{data_dir} is at version {version}, where the syncs have ended")
+
+
 def end_syncs(spark: SparkSession, data_dir: str) -> None:
     """Let this session's two sync streams on a database finish their input, then stop them."""
     end_streams(spark, data_dir, ADDRESS_SYNC, DOCTOR_NAME_SYNC)
@@ -182,14 +195,8 @@ def _merge_addresses(store: Store, addresses: DataFrame, feed: DataFrame) -> Dat
 def _merge_consultations(
     store: Store, consultations: DataFrame, feed: DataFrame, doctors: DataFrame
 ) -> DataFrame:
-    name = LIVE_CONSULTATIONS.name
-    named = name_consultation_writes(feed.withColumnRenamed("consultation_id", "id"), doctors)
+    changes = feed.distinct().withColumnRenamed("consultation_id", "id")
+    named = name_consultation_writes(changes, doctors)
     judged = refuse(named, missing_value=is_write() & lacks_value(LIVE_CONSULTATIONS.fields))
-    merged = merge_changes(consultations, judged.where(F.isnull(REASON)))
-    refused = judged.where(F.isnotnull(REASON)).distinct()
-    written, _ = side_by_side(
-        store.spark,
-        lambda: store.write(name, merged),
-        lambda: store.write(quarantine_of(name), refused),
-    )
-    return written
+    accepted = write_screened(store, MERGED_CHANGES, judged)
+    return store.write(LIVE_CONSULTATIONS.name, merge_changes(consultations, accepted))

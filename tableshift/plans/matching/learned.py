@@ -72,7 +72,7 @@ def learn_doctor_links(
     """
     store = open_output(spark, data_dir, out_dir)
     consultations, doctors = scan_tables(spark, data_dir, LIVE_CONSULTATIONS, DOCTORS)
-    named = flag_known(consultations.where("doctor_name IS NOT NULL"), doctors, "doctor_id", "known")
+    named = flag_known(consultations.dropna(subset="doctor_name"), doctors, "doctor_id", "known")
     earlier = F.col("known") & (F.col("created_at") < timestamp(train_before))
     others = named.where(~earlier)
     suggestions = suggest_links(
@@ -144,16 +144,16 @@ def suggest_links(rows: DataFrame, linked: DataFrame, doctors: DataFrame) -> Dat
 
 
 def _word_fits(side: str, other: str) -> Column:
-    return F.transform(
-        f"words_{side}",
-        lambda word: F.array_max(F.transform(f"words_{other}", lambda rival: likeness(word, rival))),
-    )
+    def best_fit(word: Column) -> Column:
+        return F.array_max(F.transform(f"words_{other}", lambda rival: likeness(word, rival)))
+
+    return F.transform(f"words_{side}", best_fit)
 
 
 def _initial_conflict(side: str, other: str) -> Column:
-    """Whether the other name gives a first name or an initial, and this side's initial is not it."""
-    unshared = f"array_except(words_{other}, words_{side})"
-    letters = f"array_compact(array_append(transform({unshared}, w -> left(w, 1)), initial_{other}))"
+    """Whether this side's initial differs from the other side's first name or initial."""
+    unshared = f"transform(array_except(words_{other}, words_{side}), word -> left(word, 1))"
+    letters = f"array_compact(array_append({unshared}, initial_{other}))"
     return F.expr(f"size({letters}) > 0 AND NOT array_contains({letters}, initial_{side})")
 
 

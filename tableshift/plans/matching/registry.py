@@ -24,7 +24,9 @@ def build_doctor_registry(
 
     Typos are folded in, and shared patients tell namesakes apart. A text that names two doctors
     counts for both, and one that names only a role for nobody. The first name is null, or an
-    initial, where no spelling gives more. Also writes which doctor each name means for each patient.
+    initial, where no spelling gives more.
+
+    A second table says which doctor each name means for each patient.
     """
     store = open_output(spark, data_dir, out_dir)
     sightings = scan_table(spark, data_dir, CONSULTATIONS).select("doctor_name", "patient_id")
@@ -32,6 +34,6 @@ def build_doctor_registry(
     numbered = assign_keys(people.withColumnRenamed("uses", "consultation_count"), ["person"])
     registry = store.write(REGISTRY, numbered, remarks=["person"])
     linked = lookup(meanings, registry.select("person", "id"), "person", spread="witness")
-    store.write(MENTIONS, linked.selectExpr("text doctor_name", "witness patient_id", "id doctor_id"))
+    store.write(MENTIONS, linked.drop("person").toDF(*sightings.columns, "doctor_id"))
     store.publish()
     return registry.drop("person")

@@ -2,11 +2,10 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.operators.checks import Check, Report
-from tableshift.operators.frames import union_labelled
+from tableshift.operators.frames import union_all, union_labelled
 from tableshift.operators.joins import lookup
 from tableshift.operators.reconcile import change_counts, classify_changes
 from tableshift.plans.schema import BY_YEAR, CONSULTATIONS, LIVE_CONSULTATIONS, PRESCRIPTIONS, YEARS
@@ -17,14 +16,13 @@ from tableshift.sources.layout import (
     assign_range_partition,
     for_every_period,
     is_outside,
-    period_label,
     quarantine_of,
     replace_periods,
     write_partitioned,
 )
 from tableshift.sources.scan import load_rows, scan_table, scan_tables
 from tableshift.sources.spec import Field
-from tableshift.sources.store import Store, open_output
+from tableshift.sources.store import open_output
 
 # The by-year table of a database that has no doctor links yet.
 UNLINKED_BY_YEAR = replace(BY_YEAR, fields=CONSULTATIONS.fields)
@@ -41,8 +39,6 @@ PRESCRIPTIONS_BY_YEAR = replace(
     partitioning=YEARS,
 )
 
-_LABELS = [period.label for period in YEARS.periods]
-
 
 def catch_up_partitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -57,9 +53,8 @@ def catch_up_partitions(
     if BY_YEAR.name not in store:
         write_partitioned(store, BY_YEAR, scan_table(spark, data_dir, BY_YEAR))
     existing = store.read(BY_YEAR.name)
-    placed = existing.select(*BY_YEAR.key)
-    if quarantine_of(BY_YEAR.name) in store:
-        placed = placed.union(store.read(quarantine_of(BY_YEAR.name)).select(*BY_YEAR.key))
+    handled = [existing, *store.read_existing(quarantine_of(BY_YEAR.name))]
+    placed = union_all(rows.select(*BY_YEAR.key) for rows in handled)
     missing = source.join(placed, list(BY_YEAR.key), "left_anti")
     added = write_partitioned(store, BY_YEAR, missing, append=True)
     store.publish()
@@ -82,7 +77,7 @@ def repair_partitioned_copy(
     copy = scan_table(spark, store.root.uri if held else data_dir, BY_YEAR)
     changes = assign_range_partition(classify_changes(copy, source, BY_YEAR.key), YEARS)
     repairs = changes.groupBy(PERIOD).agg(*change_counts())
-    stale = _LABELS
+    stale = YEARS.labels
     if held:
         counted = repairs.collect()
         stale = [row.period for row in counted if row.inserted or row.updated or row.deleted]
@@ -94,32 +89,11 @@ def repair_partitioned_copy(
         lambda: store.write(quarantine_of(f"{BY_YEAR.name}_repair"), strays),
     )
     store.publish()
-    totals = store.read(BY_YEAR.name).groupBy(PERIOD).agg(_row_count(), _fee_total())
+    repaired = store.read(BY_YEAR.name).groupBy(PERIOD)
+    totals = repaired.agg(F.count("*").alias("row_count"), F.sum("fee_amount").alias("fee_total"))
     return for_every_period(repairs.join(totals, PERIOD, "left"), YEARS).fillna(0)
 
 
-def progressive_partition_copy(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    pause_after: str = "2023",
-    finish: bool = True,
-) -> DataFrame:
-    """Copy consultations into the by-year table one period at a time, and return the ledger.
-
-    A run stops after the period ``pause_after``, as at the end of a maintenance window. With
-    ``finish``, a new run then resumes from the ledger alone and copies the rest.
-    """
-    source = scan_table(spark, data_dir, CONSULTATIONS)
-    store = open_output(spark, data_dir, out_dir)
-    copy_periods(store, source, pause_after)
-    if finish:
-        store = Store(spark, store.root.uri)
-        copy_periods(store, source, _LABELS[-1])
-    return _ledger(store)
-
-
 def rekey_prescriptions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -138,48 +112,6 @@ def rekey_prescriptions(
     rekeyed = lookup(prescriptions, keys, "consultation_id").withColumn("outcome", outcome)
     moved = write_partitioned(store, PRESCRIPTIONS_BY_YEAR, rekeyed)
     store.publish()
-    left = store.read(quarantine_of(PRESCRIPTIONS_BY_YEAR.name)).drop(PERIOD)
+    left = store.read(quarantine_of(PRESCRIPTIONS_BY_YEAR.name))
     everything = moved.unionByName(left, allowMissingColumns=True)
     return everything.select("id", *keys.columns, PERIOD, "outcome")
-
-
-def copy_periods(store: Store, source: DataFrame, last: str) -> None:
-    """One run of the staged copy: the unfinished periods up to ``last``, oldest first.
-
-    A period enters the ledger in the step that publishes its rows, after they have been counted.
-    """
-    if last not in _LABELS:
-        raise ValueError(f"{last!r} is none of the periods {_LABELS}")
-    ledger = dict(store.notes.get("ledger", {}))
-    due = [label for label in _LABELS[: _LABELS.index(last) + 1] if label not in ledger]
-    if not due:
-        return
-    run_number = max(ledger.values(), default=0) + 1
-    expected = dict(source.groupBy(period_label(YEARS)).count().collect())
-    if not ledger:
-        store.write(quarantine_of(BY_YEAR.name), source.where(is_outside(YEARS)))
-    for label in due:
-        replace_periods(store, UNLINKED_BY_YEAR, source, [label])
-        copied = store.load(store.tables[BY_YEAR.name].only([label])).count()
-        Report(f"period {label}", [Check.equal("rows", copied, expected.get(label, 0))]).require()
-        ledger[label] = run_number
-        store.publish(ledger=ledger)
-
-
-def _ledger(store: Store) -> DataFrame:
-    entries = [(label, run, _LABELS.index(label)) for label, run in store.notes["ledger"].items()]
-    finished = load_rows(store.spark, entries, f"{PERIOD} string, run_number int, place int")
-    ids = (F.min("id").alias("min_id"), F.max("id").alias("max_id"))
-    totals = store.read(BY_YEAR.name).groupBy(PERIOD).agg(_row_count(), *ids, _fee_total())
-    listed = finished.join(totals, PERIOD, "left").fillna(0, ["row_count", "fee_total"])
-    # The window sees one row per period.
-    so_far = F.sum("row_count").over(Window.orderBy("place")).alias("rows_so_far")
-    return listed.select(PERIOD, "run_number", "row_count", so_far, "min_id", "max_id", "fee_total")
-
-
-def _row_count() -> Column:
-    return F.count("*").alias("row_count")
-
-
-def _fee_total() -> Column:
-    return F.sum("fee_amount").alias("fee_total")

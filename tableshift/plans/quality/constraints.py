@@ -90,9 +90,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = scan_present(spark, data_dir, (*OLD_TABLES, *LIVE_TABLES))
     findings = {}
     for spec, rows in tables.items():
-        siblings = {table.name: table for table in (OLD_TABLES if spec in OLD_TABLES else LIVE_TABLES)}
+        database = OLD_TABLES if spec in OLD_TABLES else LIVE_TABLES
+        parents = {table.name: tables[table] for table in database if table in tables}
         missing = {
-            field.name: constraints.check_foreign_key(rows, tables[siblings[field.parent]], field.name)
+            field.name: constraints.check_foreign_key(rows, parents[field.parent], field.name)
             for field in spec.fields
             if field.parent
         }

@@ -27,6 +27,19 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session has only this one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def busy_partitions(spark: SparkSession) -> int:
+    """A number of partitions that keeps all cores busy, also those a cluster has yet to add."""
+    cores = spark.sparkContext.defaultParallelism
+    if runs_locally(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the tail of one job leaves no executor idle.
 

@@ -38,6 +38,10 @@ class Folder:
         """The base names of the entries that match a relative glob, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """The number of ``names``, without fetching them."""
+        return len(self._matches(pattern))
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""
         entries = self._matches(pattern)

@@ -37,6 +37,12 @@ def is_outside(partitioning: Partitioning) -> Column:
     return time.isNull() | ~within(time, partitioning.periods)
 
 
+def in_periods(partitioning: Partitioning, labels: Collection[str]) -> Column:
+    """Whether a row lies in one of the named periods, as comparisons that reach the scan."""
+    named = [period for period in partitioning.periods if period.label in labels]
+    return within(F.col(partitioning.column), named)
+
+
 def assign_range_partition(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     """Add the ``period`` column."""
     return rows.withColumn(PERIOD, period_label(partitioning))
@@ -77,7 +83,7 @@ def write_partitioned(
     Returns the rows that went into the table, as read back.
     """
     files = save_periods(store, spec, rows, cluster=cluster)
-    store.put(quarantine_of(spec.name), files.only([OUTSIDE]), append=append)
+    store.put(quarantine_of(spec.name), files.only([OUTSIDE]).hiding(PERIOD), append=append)
     store.put(spec.name, files.without([OUTSIDE]), append=append)
     return store.load(files.without([OUTSIDE]))
 
@@ -88,8 +94,7 @@ def replace_periods(
     """Make the named periods hold what ``rows`` has for them. Other periods keep their files."""
     if not labels:
         return
-    periods = [period for period in spec.partitioning.periods if period.label in labels]
-    files = save_periods(store, spec, rows.where(within(F.col(spec.partitioning.column), periods)))
+    files = save_periods(store, spec, rows.where(in_periods(spec.partitioning, labels)))
     if spec.name in store:
         files = store.tables[spec.name].without(labels) + files
     store.tables[spec.name] = files
@@ -107,8 +112,7 @@ def write_screened(
     changes[REASON] = F.coalesce(REASON, F.lit(_ACCEPTED))
     files = store.save(name, rows.withColumns(changes), REASON)
     store.put(quarantine_of(name), files.without([_ACCEPTED]), append=append)
-    columns = {column: kind for column, kind in files.columns.items() if column not in changes}
-    accepted = TableFiles(columns, files.only([_ACCEPTED]).folders)
+    accepted = files.only([_ACCEPTED]).hiding(REASON, *evidence)
     store.put(name, accepted, append=append)
     return store.load(accepted)
 
@@ -146,9 +150,9 @@ def for_every_period(figures: DataFrame, partitioning: Partitioning) -> DataFram
 
 def period_sizes(table: DataFrame, partitioning: Partitioning) -> DataFrame:
     """Rows, files and bytes of each declared period of a table as read from its files."""
-    if table.inputFiles():
-        path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    else:
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    if table.isEmpty():
+        # A table without files has no metadata column.
         path, size = F.lit(""), F.lit(0).cast("bigint")
     files = table.groupBy(PERIOD, path.alias("path"), size.alias("bytes")).count()
     sizes = files.groupBy(PERIOD).agg(

@@ -1,7 +1,9 @@
 """Reading declared tables from an export folder or from the output of an earlier job."""
 
-from collections.abc import Iterable, Sequence
+from collections import ChainMap
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tableshift.session import side_by_side
 from tableshift.sources.spec import TableSpec, conform
-from tableshift.sources.store import Store
+from tableshift.sources.store import Store, waiting_for
 
 
 class Database:
@@ -29,9 +31,16 @@ class Database:
     def __contains__(self, spec: TableSpec) -> bool:
         return any(_holds(layer, spec) for layer in self._layers)
 
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """What the jobs that led to this folder noted; the latest counts."""
+        return ChainMap(*(layer.notes for layer in self._layers))
+
     def holder(self, spec: TableSpec) -> Store:
         """The nearest folder that has the table, as a store; an export is one without tables."""
         for layer in self._layers:
+            if waiting_for(spec.name) in layer:
+                raise RuntimeError(f"a stream into {layer.root.uri} has not finished {spec.name}")
             if _holds(layer, spec):
                 return layer
         raise FileNotFoundError(f"no table {spec.export_name} in {' or '.join(self._folders())}")

@@ -1,14 +1,14 @@
 """Intermediate results, kept on shared storage so that they outlive a lost executor."""
 
-import re
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableshift.session import runs_locally
+
 _SETTING = "spark.checkpoint.dir"
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _choosing_folder = threading.Lock()
 
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(_SETTING, None) or in_use
         if not folder:
-            if not _LOCAL_MASTER.fullmatch(context.master):
+            if not runs_locally(spark):
                 raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tableshift-")
         if not in_use:

@@ -40,6 +40,11 @@ class Partitioning:
     column: str
     periods: tuple[Period, ...]
 
+    @property
+    def labels(self) -> list[str]:
+        """The periods' labels, oldest first."""
+        return [period.label for period in self.periods]
+
 
 @dataclass(frozen=True)
 class TableSpec:

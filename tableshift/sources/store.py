@@ -52,6 +52,12 @@ class TableFiles:
         dropped = set(self.only(partitions).folders)
         return replace(self, folders=[folder for folder in self.folders if folder not in dropped])
 
+    def hiding(self, *names: str) -> "TableFiles":
+        """The same rows without some columns, which may include the partition label."""
+        columns = {name: kind for name, kind in self.columns.items() if name not in names}
+        partition_by = self.partition_by if self.partition_by in columns else None
+        return TableFiles(columns, self.folders, partition_by)
+
 
 class Store:
     """The tables of one release, the latest by default, and changes to them not yet published.
@@ -100,8 +106,7 @@ class Store:
         with it, which saves a join, but are no part of the table.
         """
         files = self.save(name, rows)
-        columns = {column: kind for column, kind in files.columns.items() if column not in remarks}
-        self.put(name, replace(files, columns=columns), append=append)
+        self.put(name, files.hiding(*remarks), append=append)
         return self.load(files)
 
     def declare(self, name: str, fields: Iterable[Field]) -> None:
@@ -176,5 +181,10 @@ def open_output(
     return store
 
 
+def waiting_for(table: str) -> str:
+    """The name of the table of changes that a stream has yet to write into ``table``."""
+    return f"{table}_waiting"
+
+
 def _release_file(release: int) -> str:
     return f"{_RELEASES}/{release:09d}.json"

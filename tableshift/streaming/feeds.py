@@ -10,7 +10,7 @@ from tableshift.operators.frames import union_all
 from tableshift.operators.joins import fits_broadcast
 from tableshift.sources.files import Folder
 from tableshift.sources.scan import Database, export_file, scan_table
-from tableshift.sources.spec import TableSpec
+from tableshift.sources.spec import TableSpec, conform
 from tableshift.sources.store import Store
 
 # A backlog is taken in about this many batches, so that a stop loses only part of the work.
@@ -27,14 +27,13 @@ def open_feed(store: Store, feed_dir: str, spec: TableSpec, *, follow: bool = Fa
     spark, name = store.spark, export_file(spec)
     folder = Database(spark, feed_dir).holder(spec).root
     if folder.is_file(name):
-        path, files = _deliveries(store, folder, spec)
-    else:
-        path = folder / name
-        files = scan_table(spark, folder.uri, spec).inputFiles() if folder.size(name) else []
-    per_batch = MOST_FILES_PER_BATCH
-    if files and not follow:
-        per_batch = min(per_batch, math.ceil(len(files) / BACKLOG_BATCHES))
-    return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", per_batch).parquet(path)
+        folder, name = store.root, _deliveries(store, folder, spec)
+    elif folder.size(name):
+        conform(spark.read.parquet(folder / name), spec)
+    backlog = 0 if follow else math.ceil(folder.count(f"{name}/[!_.]*") / BACKLOG_BATCHES)
+    per_batch = min(backlog or MOST_FILES_PER_BATCH, MOST_FILES_PER_BATCH)
+    reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(folder / name)
 
 
 def first_deliveries(
@@ -58,8 +57,8 @@ def first_deliveries(
     return rows.join(seen, key, "left_anti").select(*batch.columns)
 
 
-def _deliveries(store: Store, folder: Folder, spec: TableSpec) -> tuple[str, list[str]]:
-    """The folder and the files into which a one-file feed has been cut."""
+def _deliveries(store: Store, folder: Folder, spec: TableSpec) -> str:
+    """The store's folder with the files into which a one-file feed has been cut."""
     table, size = f"{spec.name}_deliveries", folder.size(export_file(spec))
     if table not in store:
         rows = scan_table(store.spark, folder.uri, spec)
@@ -68,5 +67,4 @@ def _deliveries(store: Store, folder: Folder, spec: TableSpec) -> tuple[str, lis
         store.notes[f"{table}_from_bytes"] = size
     elif store.notes[f"{table}_from_bytes"] != size:
         raise ValueError(f"{export_file(spec)} has changed; a growing feed must be a folder")
-    (written,) = store.tables[table].folders
-    return store.root / written, store.read(table).inputFiles()
+    return store.tables[table].folders[0]

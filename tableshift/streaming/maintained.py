@@ -13,7 +13,7 @@ from tableshift.session import side_by_side
 from tableshift.sources.layout import PERIOD, assign_range_partition, replace_periods
 from tableshift.sources.scratch import stage
 from tableshift.sources.spec import TableSpec
-from tableshift.sources.store import Store
+from tableshift.sources.store import Store, waiting_for
 
 # A table up to this size is simply rewritten for every batch.
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -36,7 +36,7 @@ class MaintainedTable:
         self._store = store
         self._name = name
         self._apply = apply
-        self._waiting = f"{name}_waiting"
+        self._waiting = waiting_for(name)
         self._applied = f"{name}_applied"
 
     def read(self) -> DataFrame:

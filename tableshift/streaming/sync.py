@@ -12,6 +12,7 @@ from tableshift.plans.coexistence.sync import (
     SYNCED_COLUMNS,
     name_consultation_writes,
     patient_stamps,
+    require_syncs_allowed,
 )
 from tableshift.plans.schema import (
     ADDRESS_CHANGES,
@@ -45,6 +46,7 @@ def stream_address_sync(
     follow: bool = False,
 ) -> DataFrame:
     """Keep the patients' inline address at their last primary write, and show those it changed."""
+    require_syncs_allowed(spark, data_dir)
     store = open_output(spark, data_dir, out_dir)
     if LIVE_PATIENTS.name not in store:
         store.write(LIVE_PATIENTS.name, scan_table(spark, data_dir, LIVE_PATIENTS))
@@ -66,6 +68,7 @@ def stream_doctor_name_sync(
     follow: bool = False,
 ) -> DataFrame:
     """Append each consultation write once, named from its doctor id; quarantine nameless ones."""
+    require_syncs_allowed(spark, data_dir)
     store = open_output(spark, data_dir, out_dir)
     store.declare(NAMED_CHANGES, CONSULTATION_CHANGES.fields)
     doctors = scan_table(spark, data_dir, DOCTORS)

@@ -83,7 +83,7 @@ _PAYLOAD_VARIANTS = {
     "patients": {
         "ssn": ["100", "101", "twice", "twice", None, 123, "1" * 16],
         "gender": ["f", "MF", "F ", None],
-        "birth_date": ["1981-02-29", "1980-2-1", "1980-02-01\n", "1980-02-01 00:00:00", "0900-01-01"],
+        "birth_date": ["1981-02-29", "1980-2-1", "1980-02-01\n", "1980-02-01 00:00", "0900-01-01"],
         "city": ["Nulle-Part", "c" * 100 + " ", ["Nulle-Part"]],
         "created_at": [None, "2026-03-01 24:00:00", "2026-03-01T09:00:00", "2026-03-01 09:00:00"],
         "GENDER": ["?"],
@@ -98,7 +98,7 @@ _PAYLOAD_VARIANTS = {
     "prescriptions": {"duration_days": [-7, 2**31 - 1, 2**31, 1.0, "7", True, None]},
 }
 
-_BROKEN_PAYLOADS = [None, "", "null", "[]", '"text"', "{", "{}", "{} {}", "{},{}", "{}]", "{'a': 1}"]
+_BROKEN_PAYLOADS = [None, "", "null", "[]", '"a"', "{", "{}", "{} {}", "{},{}", "{}]", "{'a': 1}"]
 
 
 def write_awkward_database(folder: Path, seed: int = 7) -> str:

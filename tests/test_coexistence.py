@@ -19,7 +19,7 @@ def test_applying_the_feeds_again_changes_nothing(spark, awkward, out):
     sync.coexistence_sync(spark, awkward, out)
     store = Store(spark, out)
     assert store.read("patients").columns == schema.LIVE_PATIENTS.columns
-    reasons = {row.reason for row in store.read("consultations_quarantine").collect()}
+    reasons = {row.reason for row in store.read("merged_changes_quarantine").collect()}
     assert reasons == {"unknown_doctor", "no_name", "missing_value"}
     for row in sync.coexistence_sync(spark, out).collect():
         assert (row.inserted, row.updated, row.deleted, row.unchanged) == (0, 0, 0, row.row_count)
@@ -39,7 +39,8 @@ def test_no_line_is_appended_twice(spark, tmp_path, out):
     intake.append_patients(spark, export, out)
 
     later = {schema.INTAKE_LINES: [*sent, line(3, "newer"), line(4, "new")]}
-    receipts = intake.append_patients(spark, export, out, feed_dir=write_export(tmp_path / "b", later))
+    feed_dir = write_export(tmp_path / "later", later)
+    receipts = intake.append_patients(spark, export, out, feed_dir=feed_dir)
     store = Store(spark, out)
     assert bag(receipts.select("line_id", "id")) == bag([(1, 11), (3, 12)])
     assert bag(store.read("patients").select("id")) == bag([(10,), (11,), (12,)])
@@ -48,9 +49,9 @@ def test_no_line_is_appended_twice(spark, tmp_path, out):
 
 
 def test_only_unreferenced_patients_go_with_their_addresses(spark, tmp_path, out):
-    long_ago = datetime(2015, 1, 1)
+    untouched = [{"id": id, "updated_at": datetime(2015, 1, 1)} for id in (1, 2, 3)]
     tables = {
-        schema.LIVE_PATIENTS: [*({"id": id, "updated_at": long_ago} for id in (1, 2, 3)), {"id": 4}],
+        schema.LIVE_PATIENTS: [*untouched, {"id": 4}],
         schema.ADDRESSES: [{"id": id, "patient_id": id} for id in (1, 2, 3, 4)],
         schema.LIVE_CONSULTATIONS: [{"patient_id": 2}],
         schema.BY_YEAR: [{"patient_id": 3}],

@@ -55,7 +55,8 @@ def test_long_chains_and_hubs_converge_across_tasks(spark, as_on_a_cluster):
     edges = [*itertools.pairwise(chain), *((9999, leaf) for leaf in range(1000, 1300))]
     edges += [(5000, 5000), (6001, 6000), (6000, 6001)]
     table = load_rows(spark, edges, "one bigint, other bigint")
-    assert dict(connected_components(table, edges_in_memory=50).collect()) == lowest_in_cluster(edges)
+    roots = connected_components(table, edges_in_memory=50)
+    assert dict(roots.collect()) == lowest_in_cluster(edges)
 
 
 def test_no_edges_give_no_clusters(spark):

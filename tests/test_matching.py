@@ -22,15 +22,17 @@ def test_the_name_matcher_predicts_later_verdicts(spark, sample, out):
 
 @pytest.mark.parametrize("database", ["awkward", "sample"])
 def test_scores_ignore_order_case_and_later_verdicts(spark, request, tmp_path, database):
-    data_dir = request.getfixturevalue(database)
-    scores = dict(learned.learn_name_matcher(spark, data_dir).select("review_id", "score").collect())
-    altered = []
-    for row in reversed(read_export(data_dir, schema.NAME_REVIEWS)):
+    def score(data_dir: str) -> dict[int, float]:
+        scored = learned.learn_name_matcher(spark, data_dir)
+        return {row.review_id: row.score for row in scored.collect()}
+
+    original = request.getfixturevalue(database)
+    scores, altered = score(original), []
+    for row in reversed(read_export(original, schema.NAME_REVIEWS)):
         hidden = {"same_doctor": None} if row["review_id"] in scores else {}
         altered.append(row | {"name_a": row["name_b"].lower(), "name_b": row["name_a"]} | hidden)
-    again = learned.learn_name_matcher(spark, write_export(tmp_path, {schema.NAME_REVIEWS: altered}))
-    assert dict(again.select("review_id", "score").collect()) == scores
-    assert all(0 <= score <= 1 for score in scores.values())
+    assert score(write_export(tmp_path, {schema.NAME_REVIEWS: altered})) == scores
+    assert all(0 <= value <= 1 for value in scores.values())
 
 
 def test_without_verdicts_every_score_is_one_half(spark, tmp_path):
@@ -56,7 +58,7 @@ def test_a_patients_history_tells_namesakes_apart(spark, tmp_path):
 
     roster = [(1, "Ana", "Rouxelle"), (2, "Eva", "Rouxelle"), (3, "Luc", "Vermandois")]
     tables = {
-        schema.DOCTORS: [dict(id=id, first_name=first, last_name=last) for id, first, last in roster],
+        schema.DOCTORS: [dict(id=row[0], first_name=row[1], last_name=row[2]) for row in roster],
         schema.LIVE_CONSULTATIONS: [
             visit(1, 10, "Dr Rouxelle", 1, 2024),
             visit(2, 20, "Dr Rouxelle", 2, 2024),

@@ -6,10 +6,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 from tableshift.catalog import statement
 from tableshift.plans import schema
-from tableshift.plans.partitions import copies, reads
+from tableshift.plans.partitions import copies, reads, staged_copy
 from tableshift.sources.store import Store
 from tests.support import (
     assert_matches_sql,
@@ -39,7 +40,8 @@ def test_a_patient_filter_reaches_the_files(spark, awkward):
 
 def test_clustered_files_are_sorted_and_disjoint(spark, as_on_a_cluster, tmp_path):
     rows = [{"id": id, "consultation_id": 1 if id % 2 else id % 50} for id in range(2000, 0, -1)]
-    written = reads.cluster_prescriptions(spark, write_export(tmp_path, {schema.PRESCRIPTIONS: rows}))
+    export = write_export(tmp_path, {schema.PRESCRIPTIONS: rows})
+    written = reads.cluster_prescriptions(spark, export)
     tables = [pq.ParquetFile(urlparse(uri).path).read().to_pylist() for uri in written.inputFiles()]
     files = sorted([(row["consultation_id"], row["id"]) for row in table] for table in tables)
     assert list(itertools.chain(*files)) == sorted((r["consultation_id"], r["id"]) for r in rows)
@@ -48,7 +50,7 @@ def test_clustered_files_are_sorted_and_disjoint(spark, as_on_a_cluster, tmp_pat
 
 def test_sizes_are_those_of_the_files(spark, awkward, out):
     sizes = reads.partition_sizes(spark, awkward, out).collect()
-    assert sorted(row.period for row in sizes) == [period.label for period in schema.YEARS.periods]
+    assert sorted(row.period for row in sizes) == schema.YEARS.labels
     assert ("2022", 0, 0, 0, "0 bytes") in sizes
     for row in sizes:
         files = list(Path(out).rglob(f"period={row.period}/*.parquet"))
@@ -72,7 +74,7 @@ def test_catching_up_twice_adds_nothing(spark, awkward, out):
 
 
 def test_a_repair_rewrites_only_the_periods_that_differ(spark, tmp_path, out):
-    visits = [{"id": year, "consultation_date": datetime(year, 1, 1)} for year in (2021, 2022, 2023)]
+    visits = [{"id": year, "consultation_date": datetime(year, 1, 1)} for year in range(2021, 2024)]
     tables = {schema.LIVE_CONSULTATIONS: visits, schema.BY_YEAR: []}
     copies.repair_partitioned_copy(spark, write_export(tmp_path, tables), out)
     untouched = Store(spark, out).tables[BY_YEAR].only(["2021"])
@@ -86,15 +88,20 @@ def test_a_repair_rewrites_only_the_periods_that_differ(spark, tmp_path, out):
     repaired = Store(spark, out).tables[BY_YEAR]
     assert repaired.only(["2021"]) == untouched
 
-    assert copies.repair_partitioned_copy(spark, later, out).where("unchanged != row_count").isEmpty()
+    again = copies.repair_partitioned_copy(spark, later, out)
+    assert again.where("unchanged != row_count").isEmpty()
     assert Store(spark, out).tables[BY_YEAR] == repaired
 
 
-def test_a_half_written_period_is_copied_again(spark, awkward, out):
-    with stopped_at_release(4):
-        copies.progressive_partition_copy(spark, awkward, out, pause_after="future")
-    assert list(Store(spark, out).notes["ledger"]) == ["2021", "2022", "2023"]
-    ledger = copies.progressive_partition_copy(spark, awkward, out, pause_after="future")
+@pytest.mark.parametrize(("periods_per_stage", "release_with_2024"), [(1, 4), (3, 2)])
+def test_a_half_written_period_is_copied_again(
+    spark, awkward, out, periods_per_stage, release_with_2024
+):
+    unbroken = {"pause_after": "future", "periods_per_stage": periods_per_stage}
+    with stopped_at_release(release_with_2024):
+        staged_copy.progressive_partition_copy(spark, awkward, out, **unbroken)
+    assert Store(spark, out).notes["ledger"][-1]["period"] == "2023"
+    ledger = staged_copy.progressive_partition_copy(spark, awkward, out, **unbroken)
     assert_matches_sql(ledger, statement("progressive_partition_copy"), awkward)
     copied, left = Store(spark, out).read_existing(BY_YEAR, f"{BY_YEAR}_quarantine")
     source = [tuple(row.values()) for row in read_export(awkward, schema.CONSULTATIONS)]

@@ -7,9 +7,10 @@ import pytest
 from tableshift.catalog import statement
 from tableshift.operators.checks import ChecksFailed
 from tableshift.plans import schema
+from tableshift.plans.coexistence.sync import sync_doctor_name
 from tableshift.plans.coexistence.views import COMPATIBILITY_VIEWS, LEGACY_VIEW
 from tableshift.plans.phases import contract, expand, load, rollback
-from tableshift.plans.phases.migrate import migrate_to_target
+from tableshift.plans.phases.migrate import migrate_to_target, reconcile_versions
 from tableshift.plans.quality import suites
 from tableshift.sources.scan import Database, scan_table
 from tableshift.sources.spec import SchemaMismatch
@@ -49,6 +50,8 @@ def test_each_phase_runs_on_the_output_of_the_last(spark, awkward, tmp_path):
     expand.expand_database(spark, awkward, expanded)
     assert offered_views(spark) == set(COMPATIBILITY_VIEWS)
     assert Store(spark, expanded).notes == {"version": 2, "last_consultation_id": 2**40 + 7}
+    compared = reconcile_versions(spark, awkward, migrated_dir=expanded).collect()
+    assert [row.intact for row in compared] == [True] * 34
     suites.validate_gender(spark, expanded, strict=True)
     suites.validate_encryption(spark, expanded, strict=True)
 
@@ -56,10 +59,15 @@ def test_each_phase_runs_on_the_output_of_the_last(spark, awkward, tmp_path):
     assert offered_views(spark) == {LEGACY_VIEW}
     assert bag(spark.table(LEGACY_VIEW)) == bag(scan_table(spark, expanded, schema.BY_YEAR))
     contract.validate_contract(spark, contracted, strict=True)
+    compared = reconcile_versions(spark, expanded, migrated_dir=contracted, live=True).collect()
+    assert [row[:2] for row in compared if not row.intact] == [("patients", "gender")]
+    with pytest.raises(ValueError, match="syncs have ended"):
+        sync_doctor_name(spark, contracted, feed_dir=awkward)
 
     rollback.undo_contract_database(spark, contracted, restored)
     assert offered_views(spark) == set(COMPATIBILITY_VIEWS)
     Database(spark, restored).scan_all(schema.LIVE_TABLES + schema.BYSTANDER_TABLES, exact=True)
+    assert not sync_doctor_name(spark, restored, feed_dir=awkward).isEmpty()
 
     rollback.undo_expand_database(spark, expanded, old)
     rollback.undo_expand_database(spark, old, again)

@@ -24,7 +24,8 @@ def stored(spark) -> dict[int, bytes | None]:
     """Ciphertext by id, for patients whose number is ``n`` and their id."""
 
     def sealed(number: str, key: Secret = TRIAL_KEY) -> bytes:
-        return bytes(spark.range(1).select(F.aes_encrypt(F.lit(number), F.lit(key.value))).first()[0])
+        cipher = F.aes_encrypt(F.lit(number), F.lit(key.value))
+        return bytes(spark.range(1).select(cipher).first()[0])
 
     return {
         1: sealed("n1"),
@@ -101,8 +102,8 @@ def test_contracted_patients_keep_their_ciphertext_or_gain_one(spark, export, st
     assert column(contracted, "gender") == ["nb", "U", *["M"] * 6]
     ciphers = dict(contracted.select("id", "ssn_encrypted").collect())
     assert ciphers | {3: None} == stored
-    opened = contracted.where("id = 3").select(F.aes_decrypt("ssn_encrypted", F.lit(TRIAL_KEY.value)))
-    assert opened.first()[0] == b"n3"
+    opened = F.aes_decrypt("ssn_encrypted", F.lit(TRIAL_KEY.value))
+    assert contracted.where("id = 3").select(opened).first()[0] == b"n3"
 
 
 def test_a_lookup_matches_what_the_ciphertext_holds(spark, export):

@@ -47,7 +47,8 @@ def test_a_database_that_is_not_contracted_fails_that_suite(spark, awkward):
 
 
 def test_broken_keys_and_their_rows_are_found(spark, tmp_path):
-    export = write_export(tmp_path, {schema.DOCTORS: [{"id": id} for id in (1, 1, 1, 2, None, None)]})
+    doctors = [{"id": id} for id in (1, 1, 1, 2, None, None)]
+    export = write_export(tmp_path, {schema.DOCTORS: doctors})
     assert constraints.check_primary_keys(spark, export).collect() == [
         ("live_doctors", 6, 2, 2, False)
     ]

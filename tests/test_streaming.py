@@ -12,7 +12,7 @@ from tableshift.catalog import jobs, statement
 from tableshift.plans import schema
 from tableshift.plans.coexistence.sync import end_syncs
 from tableshift.plans.settings import RUN_TIME
-from tableshift.sources.scan import export_file
+from tableshift.sources.scan import export_file, scan_table
 from tableshift.sources.store import Store
 from tableshift.streaming import maintained, runner, sync
 from tests.support import arrow_table, assert_matches_sql, bag, stopped_at_release, write_export
@@ -74,11 +74,13 @@ def test_a_following_sync_is_current_until_it_is_ended(spark, tmp_path, out, lar
                 time.sleep(0.2)
             current = sync.synced_patients(Store(spark, out), RUN_TIME).read()
             assert dict(current.select("id", "city").collect()) == {1: "First", 2: "Same"}
+            with pytest.raises(RuntimeError, match="has not finished"):
+                scan_table(spark, out, schema.LIVE_PATIENTS)
             deliver(export, schema.ADDRESS_CHANGES, [{"change_seq": 2, "city": "Second"}])
         finally:
             end_syncs(spark, export)
     assert bag(running.result().select("id", "applied_seq")) == bag([(1, 2)])
-    settled = Store(spark, out).read("patients")
+    settled = scan_table(spark, out, schema.LIVE_PATIENTS)
     assert dict(settled.select("id", "city").collect()) == {1: "Second", 2: "Same"}
 
 
