@@ -1,6 +1,7 @@
 """The command line: ``python -m tableshift JOB DATA_DIR [options]``.
 
-A job's options are its function's parameters. The exit status is 1 if its checks failed.
+A job's options are its function's parameters. The exit status is 1 if its checks failed, and 2 if it
+refused its arguments or its input.
 """
 
 import argparse
@@ -35,6 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         verdicts = [entry.message for entry in caught if entry.category is ChecksFailedWarning]
     except ChecksFailed as failure:
         result, verdicts, save = failure.report.to_frame(spark), [failure], None
+    except (ValueError, FileNotFoundError) as refusal:
+        print(f"{job}: {refusal}", file=sys.stderr)
+        return 2
     if save:
         result.write.parquet(save)
     else:

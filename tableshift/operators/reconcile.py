@@ -86,8 +86,8 @@ def column_loss(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
 def fingerprints(rows: DataFrame, group: Column) -> DataFrame:
     """Per group, its ``rows`` and a ``fingerprint`` of them that ignores row and column order.
 
-    Two independent 64-bit hashes of each row are summed without overflow, so only one small row
-    per task and group is shuffled. It finds accidents; it is no defence against forgery.
+    It combines 112 bits of hashes of each row, so only one small row per task and group is
+    shuffled. It finds accidents; it is no defence against forgery.
     """
     digest = F.expr(_fingerprint(rows.columns)).alias("fingerprint")
     return rows.groupBy(group).agg(F.count("*").alias("rows"), digest)
@@ -115,8 +115,11 @@ def columns_intact(before: DataFrame, after: DataFrame, key: Sequence[str]) -> D
 def _fingerprint(columns: Sequence[str]) -> str:
     # Spark's hash skips nulls, so each value is preceded by whether it is one.
     values = ", ".join(f"isnull(`{name}`), `{name}`" for name in sorted(columns))
-    sums = ", ".join(f"sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(28, 0)))" for seed in (1, 2))
-    return f"md5(concat_ws(':', count(*), {sums}))"
+    first, second = (f"xxhash64({seed}, {values})" for seed in (1, 2))
+    # Pairs of equal rows cancel in the xor but not in the sums, whose 24-bit terms cannot overflow
+    # in fewer than 2**40 rows.
+    sums = ", ".join(f"sum(shiftright(shiftleft({second}, {used}), 40))" for used in (0, 24))
+    return f"md5(concat_ws(':', count(*), bit_xor({first}), {sums}))"
 
 
 def _pair(old: DataFrame, new: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -113,7 +113,7 @@ def rotate_ssn_key(
 def repair_ssn_ciphertext(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, key: Secret = TRIAL_KEY
 ) -> DataFrame:
-    """Encrypt the plain number afresh wherever its ciphertext is not ok, and list the ``fault``s.
+    """Encrypt the plain number afresh wherever its ciphertext is not ok, and list each ``fault``.
 
     Sound ciphertext stays byte for byte. A key that opens none of it is taken for the wrong key.
     """

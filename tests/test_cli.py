@@ -41,6 +41,11 @@ def test_failed_checks_are_all_shown_and_set_the_exit_status(spark, awkward, cap
     assert "gender_columns" in printed.out and "no-go" in printed.err
 
 
+def test_a_refusal_is_one_line_and_not_a_no_go(spark, out, capsys):
+    assert main(["activity_summary", out]) == 2
+    assert capsys.readouterr().err.startswith("activity_summary: no table live_partitioned")
+
+
 def test_a_result_can_be_saved(spark, awkward, out):
     assert main(["latest_consultations", awkward, "--count", "3", "--save", out]) == 0
     assert spark.read.parquet(out).count() == 3
