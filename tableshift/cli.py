@@ -1,7 +1,7 @@
 """The command line: ``python -m tableshift JOB DATA_DIR [options]``.
 
-A job's options are its function's parameters. The exit status is 1 if its checks failed, and 2 if it
-refused its arguments or its input.
+A job's options are its function's parameters. The exit status is 1 if its checks failed, and 2 if
+it refused its arguments or its input.
 """
 
 import argparse

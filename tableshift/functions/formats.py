@@ -8,8 +8,9 @@ _SIZE_STEP = 1024
 
 
 def zero_pad(number: Column, width: int) -> Column:
-    """The whole number with leading zeros up to ``width`` digits; longer ones are not cut."""
-    return F.format_string(f"%0{width}d", number)
+    """The counting number with leading zeros up to ``width`` digits; longer ones are not cut."""
+    digits = number.cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
 
 
 def binary_text_length(value: Column | str) -> Column:

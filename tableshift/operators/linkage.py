@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.functions.text import normalize_text, sorted_words
+from tableshift.operators.frames import fan_out
 from tableshift.operators.joins import lookup, measured
 from tableshift.sources.scratch import stage
 
-# Needles are first looked up by this many leading characters.
+# Needles are first looked up by this many leading characters, and shorter ones by their first.
 _HEAD = 4
 
 
@@ -35,14 +36,14 @@ def link_by_substring(spellings: DataFrame, dimension: DataFrame, needle: str) -
         .agg(F.min("id").alias("link_id"), F.count("*").alias("candidates"))
         .where("_needle != ''")
     )
-    heads = needles.groupBy(F.substring("_needle", 1, _HEAD).alias("_head")).agg(
-        F.collect_set(F.length("_needle")).alias("_lengths")
-    )
+    head = F.expr(f"left(_needle, if(length(_needle) < {_HEAD}, 1, {_HEAD}))").alias("_head")
+    heads = needles.groupBy(head).agg(F.collect_set(F.length("_needle")).alias("_lengths"))
     starts = (
-        spellings.withColumn("_whole", normalize_text(text))
+        fan_out(spellings, text)
+        .withColumn("_whole", normalize_text(text))
         .withColumn("_end", F.length("_whole") + 1)
         .withColumn("_start", F.expr("explode(sequence(1, _end))"))
-        .withColumn("_width", F.expr(f"explode(sequence(1, {_HEAD}))"))
+        .withColumn("_width", F.expr(f"explode(array(1, {_HEAD}))"))
         .where("_start + _width <= _end")
         .withColumn("_head", F.expr("substr(_whole, _start, _width)"))
     )

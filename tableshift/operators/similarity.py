@@ -46,35 +46,53 @@ def similar_pairs(keys: DataFrame, threshold: float, crowded: int = CROWDED_BUCK
     """
     if threshold < LOWEST_THRESHOLD:
         raise ValueError(f"below a similarity of {LOWEST_THRESHOLD}, too many pairs are missed")
-    pending = keys.toDF("key").where("length(key) >= 3").withColumn("bucket", F.lit(0))
-    settled = []
+    members = _bucket_members(_with_outline(keys), crowded)
+    sides = [members.selectExpr("bucket", f"outline AS {side}") for side in "ab"]
+    # A bit that is set in only one mask proves a trigram that only one key has.
+    most_unshared = f"ceil((a.grams + b.grams) * {(1 - threshold) / (1 + threshold)}D)"
+    promising = f"a.key < b.key AND bit_count(a.mask ^ b.mask) <= {most_unshared}"
+    met = tiled_join(*sides, "bucket").where(promising)
+    candidates = met.selectExpr("a.key AS key_a", "b.key AS key_b").distinct()
+    similarity = once(jaccard(trigrams("key_a"), trigrams("key_b")))
+    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+
+
+def _with_outline(keys: DataFrame) -> DataFrame:
+    """Each ``key`` that has trigrams, with their number as ``grams`` and a 64-bit ``mask``."""
+    long_enough = fan_out(keys.toDF("key").where("length(key) >= 3"), "key")
+    return long_enough.withColumn("listed", trigrams("key")).selectExpr(
+        "key",
+        "size(listed) AS grams",
+        "aggregate(listed, 0L, (mask, gram) -> mask | shiftleft(1L, hash(gram))) AS mask",
+    )
+
+
+def _bucket_members(outlines: DataFrame, crowded: int) -> DataFrame:
+    """Rows of ``bucket`` and ``outline`` for the buckets whose members are to be compared."""
+    pending, settled = outlines.withColumn("bucket", F.lit(0)), []
     for depth, (branches, hashes) in enumerate(_LEVELS, start=1):
-        members = _shared_buckets(_split_buckets(pending, branches, hashes))
-        pending = members.where(F.col("size") > crowded)
-        if depth == len(_LEVELS) or pending.isEmpty():
+        split = stage(_split_buckets(pending, branches, hashes))
+        members = stage(with_group_size(split, "bucket", "size", spread="key").where("size > 1"))
+        too_many = members.where(F.col("size") > crowded).drop("size")
+        if depth == len(_LEVELS) or too_many.isEmpty():
             settled.append(members)
             break
         settled.append(members.where(F.col("size") <= crowded))
-    members = union_all(settled).select("bucket", "key")
-    met = tiled_join(members.toDF("bucket", "key_a"), members.toDF("bucket", "key_b"), "bucket")
-    candidates = met.where("key_a < key_b").select("key_a", "key_b").distinct()
-    similarity = once(jaccard(trigrams("key_a"), trigrams("key_b")))
-    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+        pending = fan_out(too_many, "key")
+    return union_all(settled).select("bucket", F.struct(*outlines.columns).alias("outline"))
 
 
 def _split_buckets(members: DataFrame, branches: int, hashes: int) -> DataFrame:
     """Send each key to ``branches`` parts of its bucket, each named by ``hashes`` min-hashes."""
-    grams = (
-        fan_out(members, "key")
-        .withColumn("gram", F.explode(trigrams("key")))
-        .withColumn("seed", F.xxhash64("gram", "bucket"))
-        .withColumn("branch", F.expr(f"explode(sequence(1, {branches}))"))
-    )
-    minima = [F.expr(f"min(xxhash64(seed, branch, {index}))") for index in range(hashes)]
-    parts = grams.groupBy("key", "bucket", "branch").agg(F.xxhash64(*minima).alias("part"))
-    return stage(parts.selectExpr("key", "part AS bucket"))
 
+    def part(branch: int) -> str:
+        salts = range(branch * hashes, (branch + 1) * hashes)
+        return f"xxhash64({', '.join(f'min(xxhash64(seed ^ {salt}L))' for salt in salts)})"
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that have several, with the bucket's ``size``."""
-    return stage(with_group_size(members, "bucket", "size", spread="key").where("size > 1"))
+    grams = members.withColumn("gram", F.explode(trigrams("key")))
+    seeded = grams.withColumn("seed", F.xxhash64("gram", "bucket"))
+    # The members are fanned out by the hash of their key, so grouping by it too needs no shuffle.
+    parts = seeded.groupBy(F.xxhash64("key"), *members.columns).agg(
+        F.expr(f"array({', '.join(map(part, range(branches)))}) AS parts")
+    )
+    return parts.withColumn("bucket", F.explode("parts")).select(*members.columns)

@@ -158,36 +158,39 @@ def _initial_conflict(side: str, other: str) -> Column:
 
 
 def _name_cues(rows: DataFrame) -> DataFrame:
-    others = "array_compact(array_append(array_remove(words, w), initial))"
-    cues = [
-        ("if(size(words) > 0, array(concat_ws(' ', words, initial)), array())", _WHOLE_NAME),
-        (
-            f"flatten(transform(words, w -> transform({others}, o -> left(o, 1) || ' ' || w)))",
-            _WORD_WITH_INITIAL,
-        ),
-        ("words", _WORD),
-        ("transform(words, w -> left(w, 6))", _WORD_END),
-        ("transform(words, w -> right(w, 6))", _WORD_END),
-    ]
-    return _with_cues(rows.withColumn("initial", initial_of(folded("doctor_name"))), cues)
+    letter = "coalesce(initial, left(get(array_remove(words, word), 0), 1))"
+    return _with_cues(
+        rows,
+        ("if(place = 0, concat_ws(' ', words, initial), NULL)", _WHOLE_NAME),
+        (f"{letter} || ' ' || word", _WORD_WITH_INITIAL),
+        ("word", _WORD),
+        ("left(word, 6)", _WORD_END),
+        ("right(word, 6)", _WORD_END),
+    )
 
 
 def _patient_cues(rows: DataFrame) -> DataFrame:
-    cues = [
-        ("transform(words, w -> concat_ws(' ', patient_id, w))", _PATIENT_AND_WORD),
-        ("array(CAST(patient_id AS string))", _PATIENT),
-    ]
-    return _with_cues(rows, cues)
+    return _with_cues(
+        rows,
+        ("CAST(patient_id AS string) || ' ' || word", _PATIENT_AND_WORD),
+        ("if(nvl(place, 0) = 0, CAST(patient_id AS string), NULL)", _PATIENT),
+    )
 
 
-def _with_cues(rows: DataFrame, kinds: list[tuple[str, float]]) -> DataFrame:
-    """Each row once per cue. A kind is SQL for an array of texts from ``words``, and a weight."""
-    arrays = [
-        f"transform(array_distinct({texts}), t -> struct('{kind}:' || t AS cue, {weight}D weight))"
-        for kind, (texts, weight) in enumerate(kinds)
-    ]
-    worded = rows.withColumn("words", sorted_words(folded("doctor_name"), _NO_NAME))
-    return worded.select(*rows.columns, F.expr(f"inline(concat({', '.join(arrays)}))"))
+def _with_cues(rows: DataFrame, *kinds: tuple[str, float]) -> DataFrame:
+    """Each row once per ``cue``, with its ``weight``.
+
+    A kind is SQL for a text or null, and a weight. The SQL sees each ``word`` of the name at its
+    ``place``, all its ``words`` and its ``initial``.
+    """
+    name = folded("doctor_name")
+    parts = {"words": sorted_words(name, _NO_NAME), "initial": initial_of(name)}
+    worded = rows.withColumns(parts).select("*", F.posexplode_outer("words").alias("place", "word"))
+    cues = ", ".join(
+        f"struct('{number}:' || {text} AS cue, {weight}D AS weight)"
+        for number, (text, weight) in enumerate(kinds)
+    )
+    return worded.selectExpr(*rows.columns, f"inline(array({cues}))").where("cue IS NOT NULL")
 
 
 def _publish_accuracy(store: Store, held_back: DataFrame, correct: str) -> None:
