@@ -3,5 +3,3 @@
 ``functions``, ``operators`` and ``sources`` know no particular table. ``plans`` and ``streaming``
 compose them into the jobs that migrate a database of clinical records.
 """
-
-__version__ = "0.1.0"

@@ -1,6 +1,7 @@
 """AES-GCM and HMAC over columns, with keys that never show in a plan or a log."""
 
 import hashlib
+import hmac
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -47,6 +48,11 @@ def search_token(plain: Column, key: Secret) -> Column:
     return keyed_digest(_HMAC_OUTER_PAD, F.unhex(inner))
 
 
+def token_of(value: str, key: Secret) -> str:
+    """The ``search_token`` of a single value, so that the value itself enters no plan."""
+    return hmac.new(key.value, value.encode(), hashlib.sha256).hexdigest()
+
+
 def _aes_key(key: Secret) -> Column:
     # Checked here because lenient decryption would report every row as unreadable instead.
     if len(key.value) not in _AES_KEY_BYTES:

@@ -32,9 +32,9 @@ def cipher_verdict(plain: str, cipher: str, decrypted: str) -> Column:
 def repair_cipher(rows: DataFrame, plain: str, cipher: str, key: Secret) -> DataFrame:
     """Encrypt the plain value afresh unless the ciphertext is ok; add its former ``verdict``."""
     opened = decrypt_column(rows, cipher, "_content", key)
-    judged = opened.withColumn("verdict", cipher_verdict(plain, cipher, "_content"))
+    checked = opened.withColumn("verdict", cipher_verdict(plain, cipher, "_content"))
     fresh = {cipher: encrypt(F.col(plain), key)}
-    return update_where(judged, F.col("verdict") != "ok", fresh).drop("_content")
+    return update_where(checked, F.col("verdict") != "ok", fresh).drop("_content")
 
 
 def rotate_key(rows: DataFrame, cipher: str, old_key: Secret, new_key: Secret) -> DataFrame:

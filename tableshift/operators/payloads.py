@@ -47,8 +47,8 @@ def parse_payloads(
     unreadable = any_of(
         F.expr(f"`{field.name}` IS NULL AND _text.`{field.name}` IS NOT NULL") for field in fields
     )
-    judged = refuse(typed, malformed=F.isnull("_json"), bad_value=unreadable)
-    return judged.drop("_parsed", "_json", "_text")
+    screened = refuse(typed, malformed=F.isnull("_json"), bad_value=unreadable)
+    return screened.drop("_parsed", "_json", "_text")
 
 
 def default_value(field: Field, run_time: datetime) -> Column:

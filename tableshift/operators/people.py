@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift.functions.names import capitalised, folded, initial_of, name_parts, people_in
-from tableshift.functions.text import fold_accents
+from tableshift.functions.text import fold_accents, sorted_words
 from tableshift.operators.components import label_clusters
 from tableshift.operators.frames import fan_out
 from tableshift.operators.joins import lookup, measured
@@ -59,7 +59,7 @@ def _split(spellings: DataFrame, titles: Sequence[str], roles: Sequence[str]) ->
     capitals is the surname.
     """
     named = fan_out(spellings, "text").withColumn("name", F.explode(people_in("text")))
-    people = named.where(~folded("name").rlike(rf"(?<!\p{{L}})({'|'.join(roles)})(?!\p{{L}})"))
+    people = named.where(~F.arrays_overlap(sorted_words(folded("name")), F.lit(list(roles))))
     parts = people.withColumn("parts", name_parts("name", titles)).where("size(parts) > 0")
     ends = parts.withColumns(
         {
@@ -121,8 +121,8 @@ def _mentions(pairs: DataFrame, names: DataFrame) -> DataFrame:
     by_text = names.groupBy("text").agg(F.collect_set("variant").alias("variants"))
     counted = pairs.groupBy("witness").agg(F.count("*").alias("seen"))
     shared = measured(counted.where(F.col("seen") > _MOST_SPELLINGS_PER_WITNESS))
-    judged = lookup(pairs, shared, "witness", spread="text").withColumn("telling", F.isnull("seen"))
-    named = lookup(judged, by_text, "text", "inner", spread="witness")
+    rated = lookup(pairs, shared, "witness", spread="text").withColumn("telling", F.isnull("seen"))
+    named = lookup(rated, by_text, "text", "inner", spread="witness")
     return named.select(*pairs.columns, "telling", F.explode("variants").alias("variant"))
 
 

@@ -11,6 +11,8 @@ from tableshift.sources.scratch import stage
 CROWDED_BUCKET = 32
 LOWEST_THRESHOLD = 0.7
 
+_SHORT_PATTERN = 31
+
 # (buckets per key, min-hashes per bucket) at each level of hashing. A pair of similarity 0.7 meets
 # at the first level with probability 0.998, and still with 0.92 if all its buckets are crowded
 # down to the last. More similar pairs meet more often.
@@ -18,21 +20,25 @@ _LEVELS = ((36, 5), (3, 3), (3, 3), (3, 3), (3, 3))
 
 
 def one_edit_ties(keys: DataFrame) -> DataFrame:
-    """Edges that connect all distinct keys within one inserted, deleted or replaced character.
+    """From rows of (node, distinct key), edges that connect the nodes of keys one edit apart.
 
     A key is written once with a hole in place of each character, and once with a hole in each
-    gap. Two keys are one edit apart exactly if they share such a pattern. A pattern belongs to at
-    most one key per letter of the alphabet, and each of those is tied only to the lowest.
+    gap. Inserting, deleting or replacing a character turns one key into another exactly if they
+    share such a pattern. A pattern belongs to at most one key per letter of the alphabet, and each
+    of those is tied only to the lowest.
     """
+    rest = "CAST(overlay(key PLACING '' FROM hole + 1 FOR covered) AS binary)"
+    # A long key has many patterns, so they travel as digests.
+    pattern = f"if(length(key) - covered <= {_SHORT_PATTERN}, {rest}, unhex(sha2({rest}, 256)))"
     patterns = (
-        fan_out(keys.toDF("key"), "key")
-        .selectExpr("key", "explode(sequence(0, length(key))) AS hole")
-        .selectExpr("key", "hole", "explode(array(0, 1)) AS covered")
+        fan_out(keys.toDF("node", "key"), "node")
+        .withColumn("hole", F.expr("explode(sequence(0, length(key)))"))
+        .withColumn("covered", F.expr("explode(array(0, 1))"))
         .where("hole + covered <= length(key)")
-        .selectExpr("key", "hole", "overlay(key PLACING '' FROM hole + 1 FOR covered) AS rest")
+        .selectExpr("node", "hole", f"{pattern} AS rest")
     )
-    lowest = F.min("key").over(Window.partitionBy("rest", "hole"))
-    return patterns.select("key", lowest.alias("neighbour")).where("key != neighbour")
+    lowest = F.min("node").over(Window.partitionBy("rest", "hole"))
+    return patterns.select("node", lowest.alias("neighbour")).where("node != neighbour")
 
 
 def similar_pairs(keys: DataFrame, threshold: float, crowded: int = CROWDED_BUCKET) -> DataFrame:

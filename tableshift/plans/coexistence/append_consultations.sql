@@ -8,5 +8,5 @@ SELECT line_id,
            "fee_amount": "DECIMAL(10, 2)", "fee_currency": "VARCHAR", "is_paid": "BOOLEAN",
            "created_at": "TIMESTAMP"
        }'))
-FROM (${judged_lines})
+FROM (${screened_lines})
 WHERE target_table = 'consultations' AND reason IS NULL

@@ -6,5 +6,5 @@ SELECT line_id,
            "address_line1": "VARCHAR", "address_line2": "VARCHAR", "city": "VARCHAR",
            "postal_code": "VARCHAR", "created_at": "TIMESTAMP", "updated_at": "TIMESTAMP"
        }'))
-FROM (${judged_lines})
+FROM (${screened_lines})
 WHERE target_table = 'patients' AND reason IS NULL

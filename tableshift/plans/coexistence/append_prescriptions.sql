@@ -6,5 +6,5 @@ SELECT line_id,
            "medication_name": "VARCHAR", "dosage": "VARCHAR", "frequency": "VARCHAR",
            "duration_days": "INTEGER", "notes": "VARCHAR", "created_at": "TIMESTAMP"
        }'))
-FROM (${judged_lines})
+FROM (${screened_lines})
 WHERE target_table = 'prescriptions' AND reason IS NULL

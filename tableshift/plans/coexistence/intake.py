@@ -78,12 +78,12 @@ def intake_rejects(
     lines = scan_table(spark, feed_dir or data_dir, INTAKE_LINES).distinct()
     patients, consultations = scan_tables(spark, data_dir, PATIENTS, CONSULTATIONS)
     tables = {PATIENTS.name: patients, CONSULTATIONS.name: consultations}
-    judged = side_by_side(
-        spark, *[partial(judge_lines, lines, spec, tables, run_time) for spec in OLD_TABLES]
+    screened = side_by_side(
+        spark, *[partial(screen_lines, lines, spec, tables, run_time) for spec in OLD_TABLES]
     )
     strays = lines.where(~F.col("target_table").isin(*(spec.name for spec in OLD_TABLES)))
-    judged.append(strays.withColumn(REASON, F.lit("unknown_table")))
-    written = store.write(quarantine_of(INTAKE_LINES.name), union_all(map(_refused, judged)))
+    screened.append(strays.withColumn(REASON, F.lit("unknown_table")))
+    written = store.write(quarantine_of(INTAKE_LINES.name), union_all(map(_refused, screened)))
     store.publish()
     return written.select("line_id", "target_table", REASON)
 
@@ -95,7 +95,7 @@ def read_lines(lines: DataFrame, spec: TableSpec, run_time: datetime) -> DataFra
     return screen_values(parse_payloads(addressed, "payload", fields, run_time), fields)
 
 
-def judge_lines(
+def screen_lines(
     lines: DataFrame, spec: TableSpec, tables: Mapping[str, DataFrame], run_time: datetime
 ) -> DataFrame:
     """``read_lines``, further checked against the parents and unique values in ``tables``."""
@@ -126,17 +126,17 @@ def append_lines(
         lines = lines.join(decided, "line_id", "left_anti")
 
     table = tables[spec.name]
-    judged, last_id, _ = side_by_side(
+    screened, last_id, _ = side_by_side(
         spark,
-        lambda: judge_lines(lines, spec, tables, run_time),
+        lambda: screen_lines(lines, spec, tables, run_time),
         lambda: key_high_water(table),
         lambda: table if spec.name in store else store.write(spec.name, table),
     )
-    accepted = judged.where(F.isnull(REASON)).select("line_id", *spec.columns[1:])
+    accepted = screened.where(F.isnull(REASON)).select("line_id", *spec.columns[1:])
     numbered, _ = side_by_side(
         spark,
         lambda: assign_keys(accepted, ["line_id"], after=last_id),
-        lambda: store.write(quarantine, _refused(judged), append=True),
+        lambda: store.write(quarantine, _refused(screened), append=True),
     )
     side_by_side(
         spark,
@@ -158,5 +158,5 @@ def _with_parents(store: Store, data_dir: str, spec: TableSpec) -> dict[str, Dat
     }
 
 
-def _refused(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull(REASON)).select(*_REFUSED_LINE)
+def _refused(screened: DataFrame) -> DataFrame:
+    return screened.where(F.isnotnull(REASON)).select(*_REFUSED_LINE)

@@ -1 +1 @@
-SELECT line_id, target_table, reason FROM (${judged_lines}) WHERE reason IS NOT NULL
+SELECT line_id, target_table, reason FROM (${screened_lines}) WHERE reason IS NOT NULL

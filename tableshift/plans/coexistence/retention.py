@@ -10,8 +10,8 @@ from tableshift.operators.checks import require_none
 from tableshift.operators.deletion import cascade_delete
 from tableshift.operators.frames import union_all
 from tableshift.plans.schema import ADDRESSES, BY_YEAR, LIVE_CONSULTATIONS, LIVE_PATIENTS
+from tableshift.plans.versions import scan_current
 from tableshift.session import side_by_side
-from tableshift.sources.scan import scan_tables
 from tableshift.sources.store import open_output
 
 
@@ -27,7 +27,7 @@ def delete_patients_cascade(
     A patient whom a consultation or its by-year copy still refers to is refused and keeps all rows.
     """
     store = open_output(spark, data_dir, out_dir)
-    patients, addresses, *visits = scan_tables(
+    patients, addresses, *visits = scan_current(
         spark, data_dir, LIVE_PATIENTS, ADDRESSES, LIVE_CONSULTATIONS, BY_YEAR
     )
     requested = patients.where(F.col("updated_at") < timestamp(updated_before))

@@ -197,6 +197,6 @@ def _merge_consultations(
 ) -> DataFrame:
     changes = feed.distinct().withColumnRenamed("consultation_id", "id")
     named = name_consultation_writes(changes, doctors)
-    judged = refuse(named, missing_value=is_write() & lacks_value(LIVE_CONSULTATIONS.fields))
-    accepted = write_screened(store, MERGED_CHANGES, judged)
+    screened = refuse(named, missing_value=is_write() & lacks_value(LIVE_CONSULTATIONS.fields))
+    accepted = write_screened(store, MERGED_CHANGES, screened)
     return store.write(LIVE_CONSULTATIONS.name, merge_changes(consultations, accepted))

@@ -14,6 +14,7 @@ from tableshift.operators.linkage import link_by_substring
 from tableshift.plans import rules
 from tableshift.plans.schema import CONSULTATION_CHANGES, DOCTORS, LIVE_CONSULTATIONS
 from tableshift.plans.settings import RUN_TIME
+from tableshift.plans.versions import scan_current
 from tableshift.session import side_by_side
 from tableshift.sources.scan import scan_table, scan_tables
 from tableshift.sources.scratch import stage
@@ -91,7 +92,7 @@ def merge_duplicate_doctors(
     A doctor with an empty or unknown name is never merged. Both tables are published together.
     """
     store = open_output(spark, data_dir, out_dir)
-    doctors, consultations = scan_tables(spark, data_dir, DOCTORS, LIVE_CONSULTATIONS)
+    doctors, consultations = scan_current(spark, data_dir, DOCTORS, LIVE_CONSULTATIONS)
     removed = stage(_double_entries(doctors))
     by_doctor = removed.withColumnRenamed("id", "doctor_id")
     repointed = lookup(consultations, by_doctor, "doctor_id").withColumn(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tableshift.operators.components import label_clusters
 from tableshift.operators.joins import lookup
+from tableshift.operators.keys import assign_keys
 from tableshift.operators.linkage import keyed_spellings, resolve_entities
 from tableshift.operators.similarity import one_edit_ties, similar_pairs
 from tableshift.plans.rules import TITLES
@@ -41,15 +42,18 @@ def resolve_doctor_entities(
 def cluster_doctor_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the names of two or more words that chains of one-character typos connect."""
     spellings = _keyed_names(spark, data_dir).where("size(words) > 1")
-    keys = spellings.groupBy("name_key").agg(F.sum("uses").alias("uses"))
-    ties = one_edit_ties(keys.select("name_key"))
-    labelled = stage(label_clusters(keys, "name_key", ties, "cluster_key", spread="name_key"))
-    clusters = labelled.groupBy("cluster_key").agg(
-        F.count("*").alias("cluster_keys"), F.sum("uses").alias("cluster_consultations")
+    counted = spellings.groupBy("name_key").agg(F.sum("uses").alias("uses"))
+    keys = assign_keys(counted, ["name_key"])
+    ties = one_edit_ties(keys.select("id", "name_key"))
+    labelled = stage(label_clusters(keys, "id", ties, "cluster"))
+    clusters = labelled.groupBy("cluster").agg(
+        F.min("name_key").alias("cluster_key"),
+        F.count("*").alias("cluster_keys"),
+        F.sum("uses").alias("cluster_consultations"),
     )
     names = spellings.select("doctor_name", "name_key")
-    placed = lookup(names, labelled.drop("uses"), "name_key", spread="doctor_name")
-    return lookup(placed, clusters, "cluster_key", spread="doctor_name")
+    placed = lookup(names, labelled.select("name_key", "cluster"), "name_key", spread="doctor_name")
+    return lookup(placed, clusters, "cluster", spread="doctor_name").drop("cluster")
 
 
 def similar_doctor_spellings(

@@ -7,7 +7,7 @@ tokens, so no decrypted number reaches a shuffle file either.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.functions.crypto import Secret, search_token
+from tableshift.functions.crypto import Secret, search_token, token_of
 from tableshift.functions.formats import binary_text_length
 from tableshift.operators.checks import Check, Report
 from tableshift.operators.encryption import (
@@ -20,11 +20,13 @@ from tableshift.operators.encryption import (
 from tableshift.operators.joins import tiled_join, with_group_size
 from tableshift.plans.schema import LIVE_PATIENTS, PATIENTS
 from tableshift.plans.settings import TRIAL_INDEX_KEY, TRIAL_KEY, TRIAL_NEXT_KEY
+from tableshift.plans.versions import scan_current
 from tableshift.session import side_by_side
 from tableshift.sources.layout import clustered
 from tableshift.sources.scan import scan_table
 from tableshift.sources.scratch import stage
-from tableshift.sources.store import open_output
+from tableshift.sources.spec import SchemaMismatch
+from tableshift.sources.store import Store, open_output
 
 SEARCH_INDEX = "ssn_index"
 UNREADABLE = "ssn_unreadable"
@@ -37,7 +39,7 @@ def verify_ssn_ciphertext(
     spark: SparkSession, data_dir: str, *, key: Secret = TRIAL_KEY
 ) -> DataFrame:
     """Decrypt every stored number and compare it with the plain one; damage stops nothing."""
-    patients = scan_table(spark, data_dir, LIVE_PATIENTS)
+    patients = _patients(spark, data_dir)
     opened = decrypt_column(patients, "ssn_encrypted", "ssn_decrypted", key)
     verdict = cipher_verdict("ssn", "ssn_encrypted", "ssn_decrypted")
     return opened.select("id", "ssn_decrypted", verdict.alias("verdict"))
@@ -55,7 +57,7 @@ def lookup_by_encrypted_ssn(
 
     The live side is read from its ciphertext alone. A repeated number gives every pair.
     """
-    live = scan_table(spark, data_dir, LIVE_PATIENTS)
+    live = _patients(spark, data_dir)
     old = scan_table(spark, sought_dir or data_dir, PATIENTS)
     sought, held = side_by_side(
         spark,
@@ -81,7 +83,7 @@ def ssn_search_index(
     Ciphertext is randomised, so only such a token can find a number by equality.
     """
     store = open_output(spark, data_dir, out_dir)
-    patients = scan_table(spark, data_dir, LIVE_PATIENTS)
+    patients = _patients(spark, data_dir)
     tokens = stage(search_tokens(patients, "ssn_encrypted", key, index_key))
     index = with_group_size(tokens, "search_token", "holders")
     written = store.write(SEARCH_INDEX, clustered(index, ["search_token", "id"]))
@@ -89,6 +91,12 @@ def ssn_search_index(
     return written
 
 
+def holders_of(spark: SparkSession, index_dir: str, number: str, index_key: Secret) -> DataFrame:
+    """The ids of the patients with a number, read from the few index files that can hold it."""
+    index = Store(spark, index_dir).read(SEARCH_INDEX)
+    return index.where(F.col("search_token") == token_of(number, index_key)).select("id")
+
+
 def rotate_ssn_key(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +110,7 @@ def rotate_ssn_key(
     Rows under the new key stay as they are, so a partly rotated table can be run again.
     """
     store = open_output(spark, data_dir, out_dir)
-    rotated = rotate_key(scan_table(spark, data_dir, LIVE_PATIENTS), "ssn_encrypted", key, new_key)
+    rotated = rotate_key(_patients(spark, data_dir), "ssn_encrypted", key, new_key)
     written = store.write(LIVE_PATIENTS.name, rotated, remarks=["outcome"])
     store.write(UNREADABLE, written.where("outcome = 'unreadable'").select("id"))
     store.publish()
@@ -118,7 +126,7 @@ def repair_ssn_ciphertext(
     Sound ciphertext stays byte for byte. A key that opens none of it is taken for the wrong key.
     """
     store = open_output(spark, data_dir, out_dir)
-    patients = scan_table(spark, data_dir, LIVE_PATIENTS)
+    patients = _patients(spark, data_dir)
     repaired = repair_cipher(patients, "ssn", "ssn_encrypted", key)
     written = store.write(LIVE_PATIENTS.name, repaired, remarks=["verdict"])
     seen = dict(written.groupBy("verdict").count().collect())
@@ -132,7 +140,7 @@ def ssn_masked_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per patient whether the plain and the encrypted number exist, revealing neither."""
     plain = F.when(F.isnull("ssn"), _ABSENT).otherwise(_PLAIN_PRESENT)
     cipher = F.when(F.isnull("ssn_encrypted"), _ABSENT).otherwise(_CIPHER_PRESENT)
-    return scan_table(spark, data_dir, LIVE_PATIENTS).select(
+    return _patients(spark, data_dir).select(
         "id",
         "first_name",
         plain.alias("ssn_v1_status"),
@@ -143,8 +151,16 @@ def ssn_masked_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ssn_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all patients, those with a number, and those with ciphertext."""
-    return scan_table(spark, data_dir, LIVE_PATIENTS).agg(
+    return _patients(spark, data_dir).agg(
         F.count("*").alias("total_patients"),
         F.count("ssn").alias("patients_with_ssn"),
         F.count("ssn_encrypted").alias("patients_with_encrypted_ssn"),
     )
+
+
+def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients of an expanded or a contracted database."""
+    (patients,) = scan_current(spark, data_dir, LIVE_PATIENTS)
+    if "ssn_encrypted" not in patients.columns:
+        raise SchemaMismatch(f"the patients in {data_dir} have no encrypted number yet")
+    return patients

@@ -83,8 +83,8 @@ def reconcile_doctor_names(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("doctor_name"), "no_name")
         .when((surname == "") | ~normalize_text("doctor_name").contains(surname), "surname_absent")
     )
-    judged = lookup(linked, surnames, "doctor_id").withColumn("problem", problem)
-    return judged.where("problem IS NOT NULL").drop("known")
+    compared = lookup(linked, surnames, "doctor_id").withColumn("problem", problem)
+    return compared.where("problem IS NOT NULL").drop("known")
 
 
 def review_sample(spark: SparkSession, data_dir: str, *, per_period: int = 15) -> DataFrame:

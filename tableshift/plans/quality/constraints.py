@@ -20,7 +20,8 @@ from tableshift.plans.schema import (
     PATIENTS,
     PRESCRIPTIONS,
 )
-from tableshift.sources.scan import scan_present, scan_table
+from tableshift.plans.versions import scan_present
+from tableshift.sources.scan import scan_table
 from tableshift.sources.spec import Field, TableSpec
 
 _WRITABLE_TABLES = (LIVE_PATIENTS, ADDRESSES, DOCTORS, LIVE_CONSULTATIONS)
@@ -69,10 +70,12 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of rows that share a value meant to be unique, double entries among them."""
-    groups = {
-        spec.export_name: constraints.check_unique(rows, _NATURAL_KEYS[spec])
-        for spec, rows in scan_present(spark, data_dir, _NATURAL_KEYS).items()
-    }
+    keys = {spec.name: key for spec, key in _NATURAL_KEYS.items()}
+    groups = {}
+    for spec, rows in scan_present(spark, data_dir, _NATURAL_KEYS).items():
+        # Contracted consultations name their doctor by id alone.
+        key = [name if name in spec.columns else "doctor_id" for name in keys[spec.name]]
+        groups[spec.export_name] = constraints.check_unique(rows, key)
     return union_labelled(groups)
 
 
@@ -90,13 +93,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = scan_present(spark, data_dir, (*OLD_TABLES, *LIVE_TABLES))
     findings = {}
     for spec, rows in tables.items():
-        database = OLD_TABLES if spec in OLD_TABLES else LIVE_TABLES
-        parents = {table.name: tables[table] for table in database if table in tables}
-        missing = {
-            field.name: constraints.check_foreign_key(rows, parents[field.parent], field.name)
-            for field in spec.fields
-            if field.parent
-        }
+        siblings = OLD_TABLES if spec in OLD_TABLES else set(tables) - set(OLD_TABLES)
+        parents = {table.name: tables[table] for table in siblings if table in tables}
+        missing = {}
+        for field in (field for field in spec.fields if field.parent):
+            if field.parent not in parents:
+                raise FileNotFoundError(f"{spec.export_name} has no table of {field.parent}")
+            parent = parents[field.parent]
+            missing[field.name] = constraints.check_foreign_key(rows, parent, field.name)
         if missing:
             findings[spec.export_name] = union_labelled(missing, "column_name")
     return union_labelled(findings)

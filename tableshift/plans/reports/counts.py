@@ -16,12 +16,13 @@ from tableshift.plans.schema import (
     LIVE_TABLES,
     OLD_TABLES,
 )
-from tableshift.sources.scan import scan_present, scan_table, scan_tables
+from tableshift.plans.versions import scan_current, scan_present
+from tableshift.sources.scan import scan_table
 
 
 def consultations_per_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all doctors by their number of consultations, those with none included."""
-    doctors, consultations = scan_tables(spark, data_dir, DOCTORS, LIVE_CONSULTATIONS)
+    doctors, consultations = scan_current(spark, data_dir, DOCTORS, LIVE_CONSULTATIONS)
     counted = count_per_dimension(
         doctors.select("id", "last_name"), consultations, "doctor_id", "consultation_count"
     )

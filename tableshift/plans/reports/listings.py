@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tableshift.operators.joins import list_with_children, lookup
 from tableshift.operators.keys import assign_keys, top_rows
 from tableshift.plans.schema import ADDRESSES, BY_YEAR, DOCTORS, LIVE_CONSULTATIONS, LIVE_PATIENTS
+from tableshift.plans.versions import scan_current
 from tableshift.sources.scan import scan_table, scan_tables
 
 
 def patients_with_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every patient with all their addresses, keeping patients who have none."""
-    patients, addresses = scan_tables(spark, data_dir, LIVE_PATIENTS, ADDRESSES)
+    patients, addresses = scan_current(spark, data_dir, LIVE_PATIENTS, ADDRESSES)
     return list_with_children(
         patients.select("id", "first_name", "last_name"),
         addresses.selectExpr("patient_id id", "id address_id", "address_type", "line1", "city"),

@@ -11,7 +11,8 @@ from tableshift.plans.schema import (
     OLD_TABLES,
     PRESCRIPTIONS,
 )
-from tableshift.sources.scan import scan_table, scan_tables
+from tableshift.plans.versions import scan_current, scan_present
+from tableshift.sources.scan import scan_tables
 from tableshift.sources.store import open_output
 
 STATISTICS = "column_statistics"
@@ -25,9 +26,8 @@ _KEY_COLUMNS = {
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile live patients and consultations exactly, hiding the values of secret columns."""
-    specs = (LIVE_PATIENTS, LIVE_CONSULTATIONS)
     profiles = {}
-    for spec, rows in zip(specs, scan_tables(spark, data_dir, *specs), strict=True):
+    for spec, rows in scan_present(spark, data_dir, (LIVE_PATIENTS, LIVE_CONSULTATIONS)).items():
         secret = [field.name for field in spec.fields if field.secret]
         profiles[spec.export_name] = profile.profile_columns(rows, secret)
     return union_labelled(profiles)
@@ -36,9 +36,9 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_statistics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write exact null counts, and distinct counts within 5%, for every old column."""
+    """Write exact null counts, and distinct counts within 5%, for the three main tables."""
     store = open_output(spark, data_dir, out_dir)
-    tables = zip(OLD_TABLES, scan_tables(spark, data_dir, *OLD_TABLES), strict=True)
+    tables = scan_present(spark, data_dir, OLD_TABLES).items()
     statistics = {spec.export_name: profile.estimate_distinct(rows) for spec, rows in tables}
     written = store.write(STATISTICS, union_labelled(statistics))
     store.publish()
@@ -47,7 +47,7 @@ def approx_column_statistics(
 
 def approx_histogram_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 99 dates that cut consultations into equally large ranges."""
-    consultations = scan_table(spark, data_dir, CONSULTATIONS)
+    (consultations,) = scan_current(spark, data_dir, CONSULTATIONS)
     bounds = profile.estimate_bounds(consultations, "consultation_date", ranges=100)
     return bounds.withColumnRenamed("position", "percentile")
 

@@ -76,17 +76,6 @@ def scan_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return Database(spark, data_dir).scan_all(specs)
 
 
-def scan_present(
-    spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]
-) -> dict[TableSpec, DataFrame]:
-    """Those of the tables that a folder has, for reports that cover whatever is there."""
-    database = Database(spark, data_dir)
-    present = [spec for spec in specs if spec in database]
-    if not present:
-        raise FileNotFoundError(f"{data_dir} has none of the tables")
-    return dict(zip(present, database.scan_all(present), strict=True))
-
-
 def inspect_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     """Tables as stored, for checks of their structure. An absent one has no rows or columns."""
     database = Database(spark, data_dir)

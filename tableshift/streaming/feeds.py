@@ -30,8 +30,10 @@ def open_feed(store: Store, feed_dir: str, spec: TableSpec, *, follow: bool = Fa
         folder, name = store.root, _deliveries(store, folder, spec)
     elif folder.size(name):
         conform(spark.read.parquet(folder / name), spec)
-    backlog = 0 if follow else math.ceil(folder.count(f"{name}/[!_.]*") / BACKLOG_BATCHES)
-    per_batch = min(backlog or MOST_FILES_PER_BATCH, MOST_FILES_PER_BATCH)
+    per_batch = MOST_FILES_PER_BATCH
+    if not follow:
+        backlog = folder.count(f"{name}/[!_.]*")
+        per_batch = min(per_batch, max(1, (backlog + 1) // BACKLOG_BATCHES))
     reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(folder / name)
 

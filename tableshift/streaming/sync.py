@@ -95,7 +95,8 @@ def stream_partitioned_upsert(
 ) -> DataFrame:
     """Apply consultation changes to the by-year table; a new date moves the row to its period.
 
-    Writes without a date, or dated outside all ranges, are quarantined and have no effect.
+    Writes without a date, or dated outside all ranges, are quarantined and have no effect. While
+    the job runs, ``MaintainedPeriods(store, BY_YEAR).read()`` gives the table as of the last batch.
     """
     store = open_output(spark, data_dir, out_dir)
     if BY_YEAR.name not in store:

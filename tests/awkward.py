@@ -122,6 +122,7 @@ def write_awkward_database(folder: Path, seed: int = 7) -> str:
     visits = draw(schema.LIVE_CONSULTATIONS, _IDS, "doctor_name")
     stale = [row | {"notes": "" if row["notes"] is None else None} for row in visits[20:25]]
     moved = [row | {"consultation_date": datetime(2023, 2, 2)} for row in visits[15:30:3]]
+    orphan = {"id": 77, "consultation_id": 999}
     numbers = list(range(1, 81))
     visit_changes = draw(
         schema.CONSULTATION_CHANGES, numbers, "patient_id", "doctor_name", "consultation_date"
@@ -129,7 +130,7 @@ def write_awkward_database(folder: Path, seed: int = 7) -> str:
     tables = {
         schema.PATIENTS: draw(schema.PATIENTS, _IDS, "city"),
         schema.CONSULTATIONS: draw(schema.CONSULTATIONS, _IDS + list(range(100, 200))),
-        schema.PRESCRIPTIONS: draw(schema.PRESCRIPTIONS, _IDS),
+        schema.PRESCRIPTIONS: [*draw(schema.PRESCRIPTIONS, _IDS), orphan],
         schema.LIVE_PATIENTS: draw(schema.LIVE_PATIENTS, _IDS, "city"),
         schema.ADDRESSES: draw(schema.ADDRESSES, _IDS),
         schema.DOCTORS: draw(schema.DOCTORS, [*range(1, 20), 10**11]),

@@ -9,7 +9,8 @@ def one_edit_apart(one: str, other: str) -> bool:
     if len(one) == len(other):
         return sum(a != b for a, b in zip(one, other, strict=True)) == 1
     short, long = sorted((one, other), key=len)
-    return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
+    shortened = (long[:place] + long[place + 1 :] for place in range(len(long)))
+    return len(long) == len(short) + 1 and short in shortened
 
 
 def lowest_in_cluster(edges: Iterable[tuple]) -> dict:

@@ -38,8 +38,10 @@ def test_every_needle_inside_a_text_is_found(spark, as_on_a_cluster):
 
 
 def test_one_edit_ties_connect_exactly_what_all_pairs_would(spark):
-    keys = random_texts(250, 4, 7)
-    ties = [tuple(row) for row in one_edit_ties(as_table(spark, keys)).collect()]
+    keys = random_texts(250, 4, 7) + ["Z" * length for length in range(28, 36)]
+    keys += ["YX" * 1500 + end for end in ("", "A", "BB")]
+    numbered = load_rows(spark, enumerate(keys), "id bigint, key string")
+    ties = [(keys[one], keys[other]) for one, other in one_edit_ties(numbered).collect()]
     pairs = [pair for pair in itertools.combinations(keys, 2) if one_edit_apart(*pair)]
     assert all(one_edit_apart(*tie) for tie in ties)
     assert lowest_in_cluster(ties) == lowest_in_cluster(pairs) != {}

@@ -14,9 +14,9 @@ from tests.support import bag, read_export, write_export
 
 def test_the_name_matcher_predicts_later_verdicts(spark, sample, out):
     scored = learned.learn_name_matcher(spark, sample, out).collect()
-    judged = [row for row in scored if row.same_doctor is not None]
-    accuracy = sum(row.predicted == row.same_doctor for row in judged) / len(judged)
-    assert len(judged) >= 100 and accuracy >= 0.93
+    decided = [row for row in scored if row.same_doctor is not None]
+    accuracy = sum(row.predicted == row.same_doctor for row in decided) / len(decided)
+    assert len(decided) >= 100 and accuracy >= 0.93
     assert Store(spark, out).notes["accuracy"] == accuracy
 
 

@@ -11,7 +11,9 @@ from tableshift.plans.coexistence.sync import sync_doctor_name
 from tableshift.plans.coexistence.views import COMPATIBILITY_VIEWS, LEGACY_VIEW
 from tableshift.plans.phases import contract, expand, load, rollback
 from tableshift.plans.phases.migrate import migrate_to_target, reconcile_versions
-from tableshift.plans.quality import suites
+from tableshift.plans.privacy.ssn import rotate_ssn_key
+from tableshift.plans.quality import constraints, suites
+from tableshift.plans.reports import counts
 from tableshift.sources.scan import Database, scan_table
 from tableshift.sources.spec import SchemaMismatch
 from tableshift.sources.store import Store
@@ -133,6 +135,18 @@ def test_a_failed_contract_leaves_the_expanded_version(spark, tmp_path, out):
     assert scan_table(spark, out, schema.LIVE_PATIENTS).count() == 1
 
 
+def test_reports_and_key_changes_work_on_a_migrated_database(spark, awkward, out):
+    migrate_to_target(spark, awkward, out)
+    assert counts.table_counts(spark, out).count() == 6
+    assert constraints.check_primary_keys(spark, out).where("passed").count() == 6
+    assert {row.column_name for row in constraints.check_foreign_keys(spark, out).collect()} == {
+        "patient_id",
+        "consultation_id",
+    }
+    assert not constraints.check_unique_keys(spark, out).isEmpty()
+    assert {row.outcome for row in rotate_ssn_key(spark, out).collect()} == {"rotated"}
+
+
 def test_a_stopped_migration_resumes_and_then_rests(spark, awkward, out):
     with stopped_at_release(2):
         migrate_to_target(spark, awkward, out)

@@ -118,6 +118,7 @@ def test_the_index_holds_tokens_and_no_numbers(spark, export, out):
     expected = bag([(1, token(b"n1"), 2), (2, token(b"n1"), 2), (8, token(b"n8 "), 1)])
     assert bag(ssn.ssn_search_index(spark, export, out)) == expected
     assert bag(Store(spark, out).read(ssn.SEARCH_INDEX)) == expected
+    assert column(ssn.holders_of(spark, out, "n1", TRIAL_INDEX_KEY), "id") == [1, 2]
 
 
 def test_after_a_rotation_the_old_key_opens_nothing(spark, export, stored, out):
