@@ -49,16 +49,26 @@ def yearly_periods(first_year: int, last_year: int, later: str) -> tuple[Period,
 
 
 def within(time: Column, periods: Sequence[Period]) -> Column:
-    """Whether any of the ordered periods holds the time. Adjoining ones are tested as one range."""
+    """Whether any of the ordered periods holds the time."""
+    return reduce(or_, (span.holds(time) for span in _adjoined(periods)), F.lit(False))
+
+
+def cover(periods: Sequence[Period], start: datetime, end: datetime) -> bool:
+    """Whether the ordered periods hold every instant from ``start`` up to ``end``."""
+    return any(span.start <= start and end <= (span.end or end) for span in _adjoined(periods))
+
+
+def period_of(time: Column, periods: Sequence[Period]) -> Column:
+    """The label of the period that holds the time, or null if none does."""
+    return F.coalesce(*[F.when(period.holds(time), period.label) for period in periods])
+
+
+def _adjoined(periods: Sequence[Period]) -> list[Period]:
+    """The periods with each run of adjoining ones as a single range."""
     spans: list[Period] = []
     for period in periods:
         if spans and spans[-1].end == period.start:
             spans[-1] = replace(spans[-1], end=period.end)
         else:
             spans.append(period)
-    return reduce(or_, (span.holds(time) for span in spans), F.lit(False))
-
-
-def period_of(time: Column, periods: Sequence[Period]) -> Column:
-    """The label of the period that holds the time, or null if none does."""
-    return F.coalesce(*[F.when(period.holds(time), period.label) for period in periods])
+    return spans

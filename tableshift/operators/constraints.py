@@ -106,6 +106,17 @@ def check_foreign_key(children: DataFrame, parents: DataFrame, column: str) -> D
     return referred.join(parents.select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
 
 
+def check_foreign_keys(
+    children: DataFrame, fields: Iterable[Field], tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """``check_foreign_key`` for each column that names its parent among the tables."""
+    return {
+        field.name: check_foreign_key(children, tables[field.parent], field.name)
+        for field in fields
+        if field.parent
+    }
+
+
 def refuse(rows: DataFrame, **faults: Column) -> DataFrame:
     """Give rows that have no ``reason`` yet the name of the first fault that they show."""
     earlier = [F.col(REASON)] if REASON in rows.columns else []

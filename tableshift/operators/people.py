@@ -24,8 +24,8 @@ from tableshift.sources.scratch import stage
 # A variant may be this many edits from its name, or more if the two share a witness.
 _TYPO_EDITS = 2
 _TYPO_EDITS_WITH_WITNESS = 4
-# Longer surnames are searched for one typo only: two would take quadratically many patterns.
-_LONGEST_SURNAME = 64
+# A longer text is nobody's name. It is taken for a typo only of one that shares a witness.
+_LONGEST_NAME = 100
 # A witness with more spellings than this is a shared record, and tells nothing about any of them.
 _MOST_SPELLINGS_PER_WITNESS = 50
 
@@ -150,8 +150,8 @@ def _fold_typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
     doubtful = f"if({same_surname}, standing.styles, standing.surname_styles) = 1"
     typos = (
         met.where(f"standing < rival AND {doubtful}")
-        .withColumn("edits", F.levenshtein("variant", "rival.variant"))
-        .where("edits <= most_edits")
+        .withColumn("edits", F.levenshtein("variant", "rival.variant", _TYPO_EDITS_WITH_WITNESS))
+        .where("edits BETWEEN 0 AND most_edits")
     )
     ties = typos.groupBy("variant").agg(_best("rival", -F.col("edits"))["variant"].alias("name"))
     clustered = label_clusters(variants, "variant", ties, "cluster", spread="variant")
@@ -162,9 +162,9 @@ def _fold_typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def _spelling_signs(variants: DataFrame) -> DataFrame:
     """Hashes of each variant less any one character, and less up to two of its surname."""
-    second = f"if(length({_SURNAME}) BETWEEN first_cut AND {_LONGEST_SURNAME}, first_cut, 1)"
+    second = f"if(first_cut <= length({_SURNAME}), first_cut, 1)"
     cuts = (
-        fan_out(variants, "variant")
+        fan_out(variants.where(F.length("variant") <= _LONGEST_NAME), "variant")
         .withColumn("first_cut", F.expr("explode(sequence(1, length(variant) + 1))"))
         .withColumn("once", F.expr("overlay(variant, '', first_cut, 1)"))
         .withColumn("second_cut", F.expr(f"explode(sequence(0, {second} - 1))"))
@@ -178,7 +178,8 @@ def _witness_signs(mentions: DataFrame, variants: DataFrame) -> DataFrame:
     parts = f"array(xxhash64(witness, {_SURNAME}), xxhash64(witness, {_GIVEN}))"
     seen = mentions.where(f"telling AND {_IS_FULL}").selectExpr("variant", f"explode({parts}) sign")
     signed = lookup(seen, variants, "variant", "inner", spread="sign")
-    return signed.selectExpr("variant", "standing", "sign", f"{_TYPO_EDITS_WITH_WITNESS}")
+    most_edits = F.lit(_TYPO_EDITS_WITH_WITNESS).alias("most_edits")
+    return signed.select("variant", "standing", "sign", most_edits)
 
 
 def _attach_short_forms(mentions: DataFrame, full_names: DataFrame) -> DataFrame:

@@ -64,6 +64,8 @@ def reconcile_versions(
     before, after = Database(spark, data_dir), Database(spark, migrated_dir)
     specs = (*LIVE_TABLES, *BYSTANDER_TABLES) if live else OLD_TABLES
     shared = [spec for spec in specs if spec in before and spec in after]
+    if not shared:
+        raise FileNotFoundError(f"{data_dir} and {migrated_dir} have no table in common")
     old, new = ({spec.name: side.as_stored(spec) for spec in shared} for side in (before, after))
     return compare_versions(old, new)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableshift.operators import constraints
 from tableshift.operators.children import primary_faults
 from tableshift.operators.frames import union_labelled
+from tableshift.plans.phases.tables import read_version
 from tableshift.plans.schema import (
     ADDRESS_LINK,
     ADDRESSES,
@@ -20,7 +21,7 @@ from tableshift.plans.schema import (
     PATIENTS,
     PRESCRIPTIONS,
 )
-from tableshift.plans.versions import scan_present
+from tableshift.plans.versions import databases_in, scan_present
 from tableshift.sources.scan import scan_table
 from tableshift.sources.spec import Field, TableSpec
 
@@ -80,7 +81,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per table the null and repeated primary keys, which every other job rules out."""
+    """Count per table the null and repeated primary keys, which other jobs assume away."""
     results = {
         spec.export_name: constraints.check_primary_key(rows, spec.key)
         for spec, rows in scan_present(spark, data_dir, (*OLD_TABLES, *LIVE_TABLES)).items()
@@ -90,19 +91,13 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that rows of either database refer to and that no parent row has."""
-    tables = scan_present(spark, data_dir, (*OLD_TABLES, *LIVE_TABLES))
     findings = {}
-    for spec, rows in tables.items():
-        siblings = OLD_TABLES if spec in OLD_TABLES else set(tables) - set(OLD_TABLES)
-        parents = {table.name: tables[table] for table in siblings if table in tables}
-        missing = {}
-        for field in (field for field in spec.fields if field.parent):
-            if field.parent not in parents:
-                raise FileNotFoundError(f"{spec.export_name} has no table of {field.parent}")
-            parent = parents[field.parent]
-            missing[field.name] = constraints.check_foreign_key(rows, parent, field.name)
-        if missing:
-            findings[spec.export_name] = union_labelled(missing, "column_name")
+    for specs in databases_in(spark, data_dir) or [OLD_TABLES]:
+        tables = read_version(spark, data_dir, specs)
+        for spec in specs:
+            missing = constraints.check_foreign_keys(tables[spec.name], spec.fields, tables)
+            if missing:
+                findings[spec.export_name] = union_labelled(missing, "column_name")
     return union_labelled(findings)
 
 

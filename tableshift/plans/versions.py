@@ -43,6 +43,18 @@ def scan_present(
     return dict(zip(present, database.scan_all(present), strict=True))
 
 
+def databases_in(spark: SparkSession, data_dir: str) -> list[tuple[TableSpec, ...]]:
+    """The tables of each database in a folder. An export may hold an old and a live one."""
+    database = Database(spark, data_dir)
+    version = database.notes.get("version")
+    possible = [_VERSIONS[version]] if version else [schema.OLD_TABLES, schema.LIVE_TABLES]
+    return [
+        tuple(spec for spec in specs if spec not in schema.BYSTANDER_TABLES or spec in database)
+        for specs in possible
+        if any(spec in database for spec in specs)
+    ]
+
+
 def _in_version_of(database: Database, specs: Iterable[TableSpec]) -> list[TableSpec]:
     current = {spec.name: spec for spec in _VERSIONS.get(database.notes.get("version"), ())}
     return [current.get(spec.name, spec) for spec in specs]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.functions.formats import pretty_size
-from tableshift.functions.times import Period, period_of, within
+from tableshift.functions.times import Period, cover, period_of, within
 from tableshift.sources.scan import load_rows
 from tableshift.sources.spec import Partitioning, TableSpec
 from tableshift.sources.store import Store, TableFiles
@@ -137,13 +137,15 @@ def scan_period(
     The label filter prunes folders, and the time filter row groups within them.
     """
     labels = [period.label for period in partitioning.periods if period.overlaps(start, end)]
+    if not cover(partitioning.periods, start, end):
+        labels.append(OUTSIDE)
     in_range = Period("wanted", start, end).holds(F.col(partitioning.column))
-    return table.where(F.col(PERIOD).isin(*labels, OUTSIDE) & in_range).drop(PERIOD)
+    return table.where(F.col(PERIOD).isin(labels) & in_range).drop(PERIOD)
 
 
 def for_every_period(figures: DataFrame, partitioning: Partitioning) -> DataFrame:
     """One row per declared period out of ``figures``, which has at most one per label."""
-    labels = [(period.label,) for period in partitioning.periods]
+    labels = [(label,) for label in partitioning.labels]
     declared = load_rows(figures.sparkSession, labels, f"{PERIOD} string")
     return declared.join(F.broadcast(figures), PERIOD, "left")
 

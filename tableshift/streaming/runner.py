@@ -12,6 +12,7 @@ FOLLOW_INTERVAL = "5 seconds"
 BATCHES_PER_COMPACTION = 100
 
 _LAST_BATCH = "last_batch"
+_PROGRESS = "_stream"
 
 
 def run_stream(
@@ -41,9 +42,12 @@ def run_stream(
         store.publish(stream=purpose, **{_LAST_BATCH: -1})
     elif store.notes["stream"] != purpose:
         raise ValueError(f"{store.root.uri} belongs to the {store.notes['stream']}")
+    elif store.notes[_LAST_BATCH] >= 0 and not store.root.exists(_PROGRESS):
+        # Spark would number its batches from 0 again, and new ones would pass for repeats.
+        raise FileNotFoundError(f"the stream's progress in {store.root / _PROGRESS} is gone")
     trigger = {"processingTime": FOLLOW_INTERVAL} if follow else {"availableNow": True}
     writer = stream.writeStream.queryName(f"{purpose} of {store.base} into {store.root.uri}")
-    writer = writer.option("checkpointLocation", store.root / "_stream").trigger(**trigger)
+    writer = writer.option("checkpointLocation", store.root / _PROGRESS).trigger(**trigger)
     writer.foreachBatch(take).start().awaitTermination()
 
 

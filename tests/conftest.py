@@ -29,7 +29,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The invented sample database."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Building small tables, and looking at results and plans."""
 
 import contextlib
-import io
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, datetime
@@ -80,10 +79,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    """What ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print; capturing its output would not be safe across threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def largest_share(rows: DataFrame) -> float:

@@ -69,6 +69,9 @@ def test_periods_include_their_start_and_exclude_their_end(apply):
     assert labels == [None, "2021", "2022", "later"]
     held = apply(lambda time: times.within(time, periods[::2]), moments, "timestamp_ntz")
     assert held == [False, True, False, True]
+    assert times.cover(periods, moments[1], datetime(2099, 1, 1))
+    assert not times.cover(periods, moments[0], moments[2])
+    assert not times.cover(periods[::2], moments[1], moments[3])
 
 
 def test_an_hour_that_the_session_zone_skips_still_exists(apply):

@@ -1,5 +1,7 @@
 """Every job that has SQL beside it returns exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tableshift.catalog import has_statement, jobs, statement
@@ -9,11 +11,29 @@ STATED = [name for name in jobs() if has_statement(name)]
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("database", ["awkward", "sample"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_the_stated_rows(spark, request, name, database):
-    data_dir = request.getfixturevalue(database)
+def compare_with_statement(spark, name: str, data_dir: str) -> None:
     result = jobs()[name](spark, data_dir)
     assert_matches_sql(result, statement(name), data_dir)
     plan = plan_of(result, "simple")
     assert not [operator for operator in NEVER_PLANNED if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, tmp_path_factory):
+    """The selected comparisons, started a few at a time, since small jobs leave most cores idle."""
+    pool, started = ThreadPoolExecutor(max_workers=4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, database = item.callspec.params["name"], item.callspec.params["database"]
+            # Under a path of its own, so that no phase ends the sync of another comparison.
+            alias = tmp_path_factory.mktemp(name) / database
+            alias.symlink_to(request.getfixturevalue(database))
+            started[name, database] = pool.submit(compare_with_statement, spark, name, str(alias))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("database", ["awkward", "sample"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_returns_the_stated_rows(comparisons, name, database):
+    comparisons[name, database].result()

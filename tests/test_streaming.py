@@ -10,7 +10,7 @@ import pytest
 
 from tableshift.catalog import jobs, statement
 from tableshift.plans import schema
-from tableshift.plans.coexistence.sync import end_syncs
+from tableshift.plans.coexistence.sync import DOCTOR_NAME_SYNC, end_syncs
 from tableshift.plans.settings import RUN_TIME
 from tableshift.sources.scan import export_file, scan_table
 from tableshift.sources.store import Store
@@ -90,3 +90,9 @@ def test_a_replaced_feed_file_is_not_ignored(spark, tmp_path, out):
     write_export(tmp_path, {schema.CONSULTATION_CHANGES: [{}]})
     with pytest.raises(ValueError, match="must be a folder"):
         sync.stream_doctor_name_sync(spark, export, out)
+
+
+def test_a_stream_does_not_go_on_without_its_progress(spark, awkward, out):
+    Store(spark, out).publish(stream=DOCTOR_NAME_SYNC, last_batch=5)
+    with pytest.raises(FileNotFoundError, match="progress"):
+        sync.stream_doctor_name_sync(spark, awkward, out)
