@@ -1,4 +1,4 @@
-"""Deleting parent rows under foreign keys that either cascade or restrict."""
+"""Removing parent rows without leaving a child that refers to them."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -49,3 +49,14 @@ def cascade_delete(
         parents.join(deleted, "id", "left_anti"),
         lookup(children, deleted.toDF(on), on, "left_anti"),
     )
+
+
+def repoint(children: DataFrame, on: str, removed: DataFrame) -> DataFrame:
+    """Point the children of each removed ``id`` at its ``survivor_id``; the others stay."""
+    joined = lookup(children, removed.withColumnRenamed("id", on), on)
+    return joined.withColumn(on, F.coalesce("survivor_id", on)).drop("survivor_id")
+
+
+def referring_to(children: DataFrame, on: str, removed: DataFrame) -> DataFrame:
+    """The removed ids that a child still refers to."""
+    return children.select(F.col(on).alias("id")).distinct().join(removed.select("id"), "id")

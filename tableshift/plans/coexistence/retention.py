@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableshift.functions.times import timestamp
 from tableshift.operators.checks import require_none
-from tableshift.operators.deletion import cascade_delete
+from tableshift.operators.deletion import cascade_delete, referring_to
 from tableshift.operators.frames import union_all
 from tableshift.plans.schema import ADDRESSES, BY_YEAR, LIVE_CONSULTATIONS, LIVE_PATIENTS
 from tableshift.plans.versions import scan_current
@@ -37,8 +37,8 @@ def delete_patients_cascade(
         lambda: store.write(LIVE_PATIENTS.name, deletion.parents),
         lambda: store.write(ADDRESSES.name, deletion.children),
     )
-    referred = union_all(rows.selectExpr("patient_id AS id") for rows in (kept_addresses, *visits))
+    remaining = union_all(rows.select("patient_id") for rows in (kept_addresses, *visits))
     deleted = deletion.outcomes.where("outcome = 'deleted'")
-    require_none("deletion", new_orphans=referred.distinct().join(deleted.select("id"), "id"))
+    require_none("deletion", new_orphans=referring_to(remaining, "patient_id", deleted))
     store.publish()
     return deletion.outcomes.withColumnRenamed("children_deleted", "addresses_deleted")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableshift.functions.text import normalize_text
 from tableshift.operators.changes import SEQUENCE, is_write
 from tableshift.operators.checks import require_none
+from tableshift.operators.deletion import referring_to, repoint
 from tableshift.operators.joins import count_per_dimension, lookup
 from tableshift.operators.keys import key_high_water
 from tableshift.operators.linkage import link_by_substring
@@ -94,16 +95,13 @@ def merge_duplicate_doctors(
     store = open_output(spark, data_dir, out_dir)
     doctors, consultations = scan_current(spark, data_dir, DOCTORS, LIVE_CONSULTATIONS)
     removed = stage(_double_entries(doctors))
-    by_doctor = removed.withColumnRenamed("id", "doctor_id")
-    repointed = lookup(consultations, by_doctor, "doctor_id").withColumn(
-        "doctor_id", F.coalesce("survivor_id", "doctor_id")
-    )
+    repointed = repoint(consultations, "doctor_id", removed)
     _, written = side_by_side(
         spark,
         lambda: store.write(DOCTORS.name, doctors.join(removed, "id", "left_anti")),
-        lambda: store.write(LIVE_CONSULTATIONS.name, repointed.drop("survivor_id")),
+        lambda: store.write(LIVE_CONSULTATIONS.name, repointed),
     )
-    require_none("doctor merge", dangling=lookup(written, by_doctor, "doctor_id", "left_semi"))
+    require_none("doctor merge", dangling=referring_to(written, "doctor_id", removed))
     store.publish()
     mapped = doctors.join(removed, "id", "left")
     report = mapped.select("id", F.coalesce("survivor_id", "id").alias("survivor_id"))

@@ -1,14 +1,20 @@
-"""Finding people who were registered more than once."""
+"""Finding people who were registered more than once, and joining their records."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.functions.text import significant_digits
-from tableshift.operators.components import label_clusters, ties_by_token
-from tableshift.operators.joins import with_group_size
-from tableshift.plans.schema import PATIENTS
-from tableshift.sources.scan import scan_table
+from tableshift.operators.checks import require_none
+from tableshift.operators.components import connected_components, label_clusters, ties_by_token
+from tableshift.operators.deletion import referring_to, repoint
+from tableshift.operators.joins import count_per_dimension, with_group_size
+from tableshift.plans.schema import CONSULTATIONS, PATIENTS
+from tableshift.session import side_by_side
+from tableshift.sources.scan import Database, scan_table
 from tableshift.sources.scratch import stage
+from tableshift.sources.store import open_output
+
+MERGED_PATIENTS = "patients_merged"
 
 
 def cluster_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +24,38 @@ def cluster_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     or an email. Fillers such as all zeros tie nobody.
     """
     patients = scan_table(spark, data_dir, PATIENTS)
-    tokens = stage(patients.select("id", F.explode(_identifiers()).alias("token")))
-    labelled = label_clusters(patients.select("id"), "id", ties_by_token(tokens), "cluster_id")
+    labelled = label_clusters(patients.select("id"), "id", _ties(patients), "cluster_id")
     return with_group_size(stage(labelled), "cluster_id", "cluster_size")
 
 
+def merge_duplicate_patients(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge each cluster of an old database's duplicate patients into its lowest id.
+
+    A load would reject a repeated number together with that record's consultations; after this
+    job they belong to the survivor. The removed records are kept in a table of their own. Twins
+    who share a phone form a cluster too, so have the clusters looked over first.
+    """
+    store = open_output(spark, data_dir, out_dir)
+    database = Database(spark, data_dir)
+    patients, consultations = database.scan_all((PATIENTS, CONSULTATIONS), exact=True)
+    removed = connected_components(_ties(patients)).toDF("id", "survivor_id")
+    written, _, _ = side_by_side(
+        spark,
+        lambda: store.write(CONSULTATIONS.name, repoint(consultations, "patient_id", removed)),
+        lambda: store.write(PATIENTS.name, patients.join(removed, "id", "left_anti")),
+        lambda: store.write(MERGED_PATIENTS, patients.join(removed, "id")),
+    )
+    require_none("patient merge", dangling=referring_to(written, "patient_id", removed))
+    store.publish()
+    return count_per_dimension(removed, consultations, "patient_id", "consultations_moved")
+
+
+def _ties(patients: DataFrame) -> DataFrame:
+    return ties_by_token(stage(patients.select("id", F.explode(_identifiers()).alias("token"))))
+
+
 def _identifiers() -> Column:
     born = F.col("birth_date").cast("string")
     email = F.nullif(F.lower(F.trim("email")), F.lit(""))

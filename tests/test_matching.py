@@ -51,6 +51,18 @@ def test_suggested_links_match_later_links(spark, sample, out):
     assert all(0 <= row.confidence <= 1 for row in suggested)
 
 
+def test_suggestions_ignore_row_order_and_the_links_that_they_predict(spark, awkward, tmp_path):
+    suggested = bag(learned.learn_doctor_links(spark, awkward).drop("doctor_id"))
+    returned = {row[0] for row in suggested}
+    unlinked = [
+        row | {"doctor_id": None} if row["id"] in returned else row
+        for row in reversed(read_export(awkward, schema.LIVE_CONSULTATIONS))
+    ]
+    roster = read_export(awkward, schema.DOCTORS)
+    export = write_export(tmp_path, {schema.LIVE_CONSULTATIONS: unlinked, schema.DOCTORS: roster})
+    assert bag(learned.learn_doctor_links(spark, export).drop("doctor_id")) == suggested
+
+
 def test_a_patients_history_tells_namesakes_apart(spark, tmp_path):
     def visit(id, patient, name, doctor, year):
         row = dict(id=id, patient_id=patient, doctor_name=name, doctor_id=doctor)
