@@ -3,3 +3,10 @@
 ``functions``, ``operators`` and ``sources`` know no particular table. ``plans`` and ``streaming``
 compose them into the jobs that migrate a database of clinical records.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs inside tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

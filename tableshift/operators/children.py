@@ -38,7 +38,7 @@ def extract_child(
 def flatten_primary(parents: DataFrame, children: DataFrame, link: ChildLink) -> DataFrame:
     """Parents with the inline columns of each primary child, and empty text for what is null."""
     bare = parents.drop(*link.columns)
-    listed = list_with_children(bare, _primaries(children, link), "id", spread="child_id")
+    listed = list_with_children(bare, _primaries(children, link), "id", spread=None)
     return listed.drop("child_id").fillna("", list(link.columns))
 
 

@@ -6,6 +6,7 @@ factor per pass. Between passes each task also joins up the edges that it happen
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +43,31 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     """Map every ``node`` of two-column edges to its cluster's lowest node, its ``root``.
 
     The roots themselves are left out. A task holds about ``edges_in_memory`` edges at a time.
+    Clusters whose edges arrive in one partition are finished in the first pass.
     """
     one, other = edges.columns
     edges = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     while True:
-        edges = stage(_join_up_in_tasks(edges.where("node != root").distinct(), edges_in_memory))
-        if _are_stars(edges):
+        edges = stage(_join_up_in_tasks(edges.where("node != root"), edges_in_memory))
+        # Tasks that are as full as allowed join up the most.
+        tasks = max(1, ceil(edges.count() / edges_in_memory))
+        gathered = edges.repartition(tasks, "node") if tasks > 1 else edges.coalesce(1)
+        edges = stage(_join_up_in_tasks(gathered, edges_in_memory))
+        if tasks == 1 or _are_stars(edges):
             return edges
         edges = _small_star(stage(_large_star(edges)))
 
 
+def unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add edges between places of an array that holds the lowest place connected to each."""
+    while (root[one] != root[other]).any():
+        ends = root[one], root[other]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _lowest_roots(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
@@ -79,17 +95,11 @@ def _are_stars(edges: DataFrame) -> bool:
 def _join_up_in_tasks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     """Replace each bounded run of edges by stars that connect the same nodes."""
 
-    # Nested functions travel by value, so executors need not have this package installed.
     def to_stars(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         held = pa.Table.from_batches(batches)
         names = pc.unique(pa.chunked_array(held["node"].chunks + held["root"].chunks)).sort()
         high, low = (pc.index_in(column, names).to_numpy() for column in held.columns)
-        root = np.arange(len(names))
-        while (root[high] != root[low]).any():
-            one, other = root[high], root[low]
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while (root[root] != root).any():
-                root = root[root]
+        root = unite(np.arange(len(names)), high, low)
         moved = np.flatnonzero(root != np.arange(len(names)))
         return pa.table({"node": names.take(moved), "root": names.take(root[moved])}).to_batches()
 

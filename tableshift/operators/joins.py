@@ -1,15 +1,17 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+from collections import Counter
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.sources.scratch import stage
 
-# A key is hot from this share of the rows on, so there are at most a hundred. Milder skew is
-# left to adaptive execution.
-HOT_SHARE = 0.01
+# A key is hot if it fills several of this many quantiles of the keys, as any with a hundredth of
+# the rows does. Milder skew is left to adaptive execution.
+KEY_QUANTILES = 256
 # Salts land in partitions at random, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 16
 TILE_ROWS = 1000
@@ -32,19 +34,23 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread: str = "id",
+    spread: str | None = "id",
 ) -> DataFrame:
     """Join many facts to a dimension that has at most one row per key.
 
     A dimension of a small, checked size is broadcast. Beyond that, one pass over the key finds
     the hot values, null among them. Their facts are salted by ``spread``, a fact column of many
-    values, and only their dimension rows are repeated for each salt.
+    values, and only their dimension rows are repeated, in proportion to their share. Without
+    ``spread`` nothing is read beforehand and adaptive execution splits the hot keys, which suits a
+    view: its readers may want only a few rows.
 
     ``how`` is left, inner, left_semi or left_anti. The facts keep their column order.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), keys, how)
+    elif spread is None:
+        joined = facts.join(dimension, keys, how)
     else:
         joined = _salted_join(facts, dimension, keys, how, spread)
     order = list(dict.fromkeys(facts.columns + joined.columns))
@@ -60,7 +66,7 @@ def flag_known(
 
 
 def list_with_children(
-    parents: DataFrame, children: DataFrame, on: str, *, spread: str
+    parents: DataFrame, children: DataFrame, on: str, *, spread: str | None
 ) -> DataFrame:
     """Each parent once per child, or once with nulls if it has none.
 
@@ -115,18 +121,31 @@ def tiled_join(
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread: str
 ) -> DataFrame:
-    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(_is_hot(facts, keys), salts).otherwise(1)
+    ways = _salts_per_key(facts, keys)
+    if ways is None:
+        return facts.join(dimension, keys, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread), ways))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_hot(facts: DataFrame, keys: list[str]) -> Column:
-    """A test for the frequent keys. It holds their hashes, so no key value enters the plan."""
+def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
+    """How many ways a key's facts are split, or None if no key is hot.
+
+    The expression holds hashes, so no key value enters the plan. They are short enough to be
+    exact as the doubles that the quantile sketch keeps.
+    """
     types = dict(facts.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})"
-    frequent = facts.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_SHARE).first()[0]
-    if not frequent:
-        return F.lit(False)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})")
+    typed = ", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys)
+    key_hash = f"shiftright(xxhash64({typed}), 12)"
+    cuts = ", ".join(f"{(place + 0.5) / KEY_QUANTILES}D" for place in range(KEY_QUANTILES))
+    sketch = f"approx_percentile({key_hash}, array({cuts}))"
+    total, quantiles = facts.selectExpr("count(*)", sketch).first()
+    filled_by_one_row = ceil(KEY_QUANTILES / max(total, 1))
+    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [
+        f"{value}L, {ceil(salts * filled / KEY_QUANTILES)}"
+        for value, filled in Counter(quantiles).items()
+        if filled > filled_by_one_row
+    ]
+    return F.expr(f"coalesce(map({', '.join(hot)})[{key_hash}], 1)") if hot else None

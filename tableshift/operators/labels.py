@@ -13,7 +13,7 @@ from tableshift.operators.joins import lookup
 def lookup_with_fallback(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Show the dimension's label, or the stored text where the key is null or unknown."""
     key, text = labels.columns
-    joined = lookup(facts, labels.toDF(key, "_label"), key)
+    joined = lookup(facts, labels.toDF(key, "_label"), key, spread=None)
     return joined.withColumn(text, F.coalesce("_label", text)).drop("_label")
 
 

@@ -45,5 +45,5 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet, so that later plans know their size and prune them."""
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

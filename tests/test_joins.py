@@ -29,6 +29,12 @@ def test_a_salted_lookup_is_exact_and_balanced(as_on_a_cluster, facts, dimension
     assert largest_share(joined) < 0.25 < largest_share(plain)
 
 
+@pytest.mark.parametrize("rows", [0, 1, 100, 255, 20_000])
+def test_evenly_spread_keys_get_no_salts(spark, as_on_a_cluster, dimension, rows):
+    facts = spark.range(rows).selectExpr("id", "id AS key")
+    assert "_salt" not in plan_of(joins.lookup(facts, dimension, "key"))
+
+
 def test_a_small_dimension_costs_no_shuffle(facts, dimension):
     plan = plan_of(joins.lookup(facts, dimension, "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
