@@ -91,7 +91,7 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _slot_runs(layouts: Sequence[Layout]) -> tuple[np.ndarray, ...]:
-    """For each length in each layout: its first slot, sequence and offset, and slots per sequence."""
+    """Per length and layout: the first slot, sequence and offset, and the slots per sequence."""
     runs, sequence = [], 0
     for layout, copies in layouts:
         offset = 0
