@@ -11,7 +11,7 @@ the variant under which somebody is best attested.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.functions.names import capitalised, folded, initial_of, name_parts, people_in
@@ -24,10 +24,10 @@ from tableshift.sources.scratch import stage
 # A variant may be this many edits from its name, or more if the two share a witness.
 _TYPO_EDITS = 2
 _TYPO_EDITS_WITH_WITNESS = 4
-# A longer text is nobody's name. It is taken for a typo only of one that shares a witness.
-_LONGEST_NAME = 100
-# A witness with more spellings than this is a shared record, and tells nothing about any of them.
-_MOST_SPELLINGS_PER_WITNESS = 50
+# Two edits leave one of three pieces whole, so long variants meet by pieces of this length.
+_PIECE = 16
+# Each letter on which two names agree makes it so many times less likely that they met by chance.
+_ODDS_PER_LETTER = 3
 
 _SURNAME = "split_part(variant, ',', 1)"
 _GIVEN = "split_part(variant, ',', 2)"
@@ -116,14 +116,16 @@ def _orient(split: DataFrame) -> DataFrame:
 
 
 def _mentions(pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """The variants of each text and witness, and whether that witness is ``telling``."""
+    """The variants of each text and witness, and that witness's ``weight``.
+
+    It is the inverse of the witness's number of spellings, so a shared record tells little.
+    """
     # The list is as long as the number of people that this one text names.
     by_text = names.groupBy("text").agg(F.collect_set("variant").alias("variants"))
-    counted = pairs.groupBy("witness").agg(F.count("*").alias("seen"))
-    shared = measured(counted.where(F.col("seen") > _MOST_SPELLINGS_PER_WITNESS))
-    rated = lookup(pairs, shared, "witness", spread="text").withColumn("telling", F.isnull("seen"))
+    weights = pairs.groupBy("witness").agg((1 / F.count("*")).alias("weight"))
+    rated = lookup(pairs, weights, "witness", spread="text")
     named = lookup(rated, by_text, "text", "inner", spread="witness")
-    return named.select(*pairs.columns, "telling", F.explode("variants").alias("variant"))
+    return named.select(*pairs.columns, "weight", F.explode("variants").alias("variant"))
 
 
 def _fold_typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -132,7 +134,8 @@ def _fold_typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
     A typo is rarely repeated in another style of writing. So a variant's standing is the number of
     styles in which its surname occurs, then its own styles and uses. A variant whose differing
     part occurs in one style only is tied to the nearest one of better standing, and the best of a
-    cluster gives it its name.
+    cluster gives it its name. More than two edits take witnesses who name both, and whose weight is
+    enough for the letters that agree.
     """
     styles = F.count_distinct("style")
     with_surname = names.withColumn("surname", F.expr(_SURNAME))
@@ -144,42 +147,56 @@ def _fold_typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
     variants = stage(variants)
 
     signs = _spelling_signs(variants).union(_witness_signs(mentions, variants))
-    # The alphabet, or the limit on a witness's spellings, bounds how many variants share a sign.
-    met = signs.withColumn("rival", F.max("standing").over(Window.partitionBy("sign")))
+    rivals = signs.groupBy("sign").agg(F.max("standing").alias("rival"), F.count("*").alias("size"))
+    met = lookup(signs, measured(rivals.where("size > 1")), "sign", "inner", spread="variant")
     same_surname = f"startswith(rival.variant, {_SURNAME} || ',')"
     doubtful = f"if({same_surname}, standing.styles, standing.surname_styles) = 1"
+    agreeing = f"length(split_part(rival.variant, ',', if({same_surname}, 2, 1))) - edits"
+    witnessed = f"log({_ODDS_PER_LETTER}, weight) + {agreeing} >= 0"
     typos = (
         met.where(f"standing < rival AND {doubtful}")
+        .groupBy("variant", "rival")
+        .agg(F.sum("weight").alias("weight"))
         .withColumn("edits", F.levenshtein("variant", "rival.variant", _TYPO_EDITS_WITH_WITNESS))
-        .where("edits BETWEEN 0 AND most_edits")
+        .where(f"edits >= 0 AND (edits <= {_TYPO_EDITS} OR {witnessed})")
     )
     ties = typos.groupBy("variant").agg(_best("rival", -F.col("edits"))["variant"].alias("name"))
     clustered = label_clusters(variants, "variant", ties, "cluster", spread="variant")
     leaders = clustered.groupBy("cluster").agg(F.max("standing")["variant"].alias("person"))
-    led = lookup(clustered, stage(leaders), "cluster", spread="variant")
+    led = lookup(clustered, leaders, "cluster", spread=None)
     return stage(led.select("variant", "person", "standing.uses"))
 
 
 def _spelling_signs(variants: DataFrame) -> DataFrame:
-    """Hashes of each variant less any one character, and less up to two of its surname."""
-    second = f"if(first_cut <= length({_SURNAME}), first_cut, 1)"
+    """Hashes that a variant shares with its typos. Their number grows linearly with its length.
+
+    They are of the variant less any one character. For two edits, a short variant adds itself less
+    two characters of its surname, and a long one all its pieces.
+    """
+    spread = fan_out(variants, "variant").withColumn("size", F.length("variant"))
+    is_short = f"size <= {3 * _PIECE + _TYPO_EDITS}"
+    second = f"if({is_short} AND first_cut <= length({_SURNAME}), first_cut, 1)"
     cuts = (
-        fan_out(variants.where(F.length("variant") <= _LONGEST_NAME), "variant")
-        .withColumn("first_cut", F.expr("explode(sequence(1, length(variant) + 1))"))
+        spread.withColumn("first_cut", F.expr("explode(sequence(1, size + 1))"))
         .withColumn("once", F.expr("overlay(variant, '', first_cut, 1)"))
         .withColumn("second_cut", F.expr(f"explode(sequence(0, {second} - 1))"))
+        .withColumn("rest", F.expr("if(second_cut = 0, once, overlay(once, '', second_cut, 1))"))
+    )
+    pieces = (
+        spread.where(F.col("size") >= 3 * _PIECE)
+        .withColumn("start", F.expr(f"explode(sequence(1, size - {_PIECE - 1}))"))
+        .withColumn("rest", F.substring("variant", "start", _PIECE))
     )
-    sign = "xxhash64(if(second_cut = 0, once, overlay(once, '', second_cut, 1))) AS sign"
-    return cuts.selectExpr("variant", "standing", sign, f"{_TYPO_EDITS} AS most_edits")
+    signed = ("variant", "standing", "xxhash64(rest) AS sign", "0D AS weight")
+    return cuts.selectExpr(*signed).union(pieces.selectExpr(*signed))
 
 
 def _witness_signs(mentions: DataFrame, variants: DataFrame) -> DataFrame:
     """Hashes that two variants share if one witness names both, with one part the same."""
     parts = f"array(xxhash64(witness, {_SURNAME}), xxhash64(witness, {_GIVEN}))"
-    seen = mentions.where(f"telling AND {_IS_FULL}").selectExpr("variant", f"explode({parts}) sign")
+    seen = mentions.where(_IS_FULL).selectExpr("variant", f"explode({parts}) sign", "weight")
     signed = lookup(seen, variants, "variant", "inner", spread="sign")
-    most_edits = F.lit(_TYPO_EDITS_WITH_WITNESS).alias("most_edits")
-    return signed.select("variant", "standing", "sign", most_edits)
+    return signed.select("variant", "standing", "sign", "weight")
 
 
 def _attach_short_forms(mentions: DataFrame, full_names: DataFrame) -> DataFrame:
@@ -194,12 +211,12 @@ def _attach_short_forms(mentions: DataFrame, full_names: DataFrame) -> DataFrame
     guessed = lookup(mentions, usual, "variant", spread="witness")
 
     contested = usual.where("contenders > 1").select("variant")
-    in_full = guessed.where(f"telling AND {_IS_FULL}")
+    in_full = guessed.where(_IS_FULL)
     in_full = in_full.selectExpr(as_short, "witness", "person", "uses")
     in_full = lookup(in_full, contested, "variant", "left_semi", spread="witness")
     familiar = _most_named(in_full, "variant", "witness")
-    familiar = stage(familiar.selectExpr("variant", "witness", "person AS familiar"))
-    chosen = lookup(guessed, familiar, ["variant", "witness"], spread="text")
+    familiar = familiar.selectExpr("variant", "witness", "person AS familiar")
+    chosen = lookup(guessed, familiar, ["variant", "witness"], spread=None)
     return chosen.select(*mentions.columns, F.expr("coalesce(familiar, person, variant) AS person"))
 
 

@@ -1,6 +1,8 @@
 """Learned and unsupervised matching, by held-back accuracy and on made-up names."""
 
+import random
 import re
+import string
 from datetime import datetime
 
 import pytest
@@ -128,6 +130,27 @@ def test_the_registry_has_one_row_per_real_doctor(spark, tmp_path, out):
     assert dict(bare.select("patient_id", "doctor_id").collect()) == {2: 4, 3: 5}
 
 
+def test_long_names_and_busy_patients_count_in_the_registry(spark, tmp_path):
+    chance = random.Random(0)
+
+    def surname(length: int) -> str:
+        return "".join(chance.choices(string.ascii_lowercase, k=length)).title()
+
+    long, others = surname(150), [surname(12) for _ in range(49)]
+    seen = {
+        1: [f"Dr Luc {long}", f"{long.upper()} Luc"],
+        2: [f"Dr Luc {long[:70]}{long[71:]}"],
+        3: [f"Dr Luc {long[:9]}{long[10:140]}{long[141:]}"],
+        4: ["Dr Ana Rouxelle", "Dr Ana Rxouele", *(f"Dr Eva {name}" for name in others)],
+        5: ["ROUXELLE Ana"],
+    }
+    named = [(patient, name) for patient, names in seen.items() for name in names]
+    rows = [dict(id=id, patient_id=at, doctor_name=name) for id, (at, name) in enumerate(named)]
+    export = write_export(tmp_path, {schema.CONSULTATIONS: rows})
+    found = registry.build_doctor_registry(spark, export).select("last_name", "consultation_count")
+    assert dict(found.collect()) == {long: 4, "Rouxelle": 3} | dict.fromkeys(others, 1)
+
+
 def test_the_registry_agrees_with_the_clerks(spark, sample, out):
     registry.build_doctor_registry(spark, sample, out)
     meant: dict[str, set[int]] = {}
