@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.functions.times import timestamp
-from tableshift.operators.checks import require_none
+from tableshift.operators.checks import Check, Report, measure, require_none, row_counts
 from tableshift.operators.children import inline_only, keep_one_primary, primary_faults
 from tableshift.operators.keys import assign_keys, key_high_water
 from tableshift.plans import rules
@@ -26,7 +26,7 @@ def backfill_missing_addresses(
 
     The sync runs only from the new table to the old columns, so contracting would lose what the
     old application wrote. A new row is primary only if its patient has no primary address yet.
-    Partial addresses are quarantined. A second run adds nothing.
+    Partial addresses and mere fragments are quarantined. A second run adds nothing.
     """
     store = open_output(spark, data_dir, out_dir)
     if ADDRESSES.name not in store:
@@ -35,13 +35,17 @@ def backfill_missing_addresses(
     unmatched = inline_only(scan_table(spark, data_dir, LIVE_PATIENTS), addresses, ADDRESS_LINK)
     served = addresses.groupBy("patient_id").agg(F.bool_or("is_primary").alias("has_primary"))
     values = {"is_primary": F.expr("has_primary IS NOT TRUE"), "created_at": timestamp(run_time)}
-    missing = rules.home_addresses(unmatched).join(served, "patient_id", "left").withColumns(values)
+    homes = rules.home_addresses(unmatched, fragments=True)
+    missing = homes.join(served, "patient_id", "left").withColumns(values)
     missing, last_id = side_by_side(
         spark, lambda: stage(missing.drop("has_primary")), lambda: key_high_water(addresses)
     )
-    store.write(quarantine_of(ADDRESSES.name), missing.where(F.isnotnull(REASON)))
+    refused = store.write(quarantine_of(ADDRESSES.name), missing.where(F.isnotnull(REASON)))
     added = assign_keys(missing.where(F.isnull(REASON)).drop(REASON), ["patient_id"], after=last_id)
     written = store.write(ADDRESSES.name, added, append=True)
+    seen = measure(row_counts(inline_only=unmatched, added=written, refused=refused))
+    handled = Check.equal("handled", seen["added"] + seen["refused"], seen["inline_only"])
+    Report("address backfill", [handled]).require()
     store.publish()
     return written
 

@@ -1,15 +1,20 @@
 """Finding people who were registered more than once, and joining their records."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableshift.functions.crypto import Secret, search_token
 from tableshift.functions.text import significant_digits
 from tableshift.operators.checks import require_none
-from tableshift.operators.components import connected_components, label_clusters, ties_by_token
+from tableshift.operators.components import label_clusters, ties_by_token
+from tableshift.operators.constraints import screen_duplicates, screen_values
 from tableshift.operators.deletion import referring_to, repoint
-from tableshift.operators.joins import count_per_dimension, with_group_size
+from tableshift.operators.joins import count_per_dimension, lookup, measured, with_group_size
 from tableshift.plans.schema import CONSULTATIONS, PATIENTS
 from tableshift.session import side_by_side
+from tableshift.sources.layout import REASON
 from tableshift.sources.scan import Database, scan_table
 from tableshift.sources.scratch import stage
 from tableshift.sources.store import open_output
@@ -31,16 +36,17 @@ def cluster_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_patients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge each cluster of an old database's duplicate patients into its lowest id.
+    """Merge each cluster of an old database's duplicate patients into one that a load accepts.
 
     A load would reject a repeated number together with that record's consultations; after this
-    job they belong to the survivor. The removed records are kept in a table of their own. Twins
-    who share a phone form a cluster too, so have the clusters looked over first.
+    job they belong to the survivor: the lowest id that would load, or else the lowest of all. The
+    removed records are kept in a table of their own. Twins who share a phone form a cluster too, so
+    have the clusters looked over first.
     """
     store = open_output(spark, data_dir, out_dir)
     database = Database(spark, data_dir)
     patients, consultations = database.scan_all((PATIENTS, CONSULTATIONS), exact=True)
-    removed = connected_components(_ties(patients)).toDF("id", "survivor_id")
+    removed = stage(_removals(patients))
     written, _, _ = side_by_side(
         spark,
         lambda: store.write(CONSULTATIONS.name, repoint(consultations, "patient_id", removed)),
@@ -52,8 +58,23 @@ def merge_duplicate_patients(
     return count_per_dimension(removed, consultations, "patient_id", "consultations_moved")
 
 
+def _removals(patients: DataFrame) -> DataFrame:
+    """The ``id`` and ``survivor_id`` of each patient who is merged into another."""
+    screened = screen_duplicates(screen_values(patients, PATIENTS.fields), PATIENTS.fields, "id")
+    rated = screened.select("id", F.isnotnull(REASON).alias("refused"))
+    labelled = stage(label_clusters(rated, "id", _ties(patients), "cluster_id"))
+    survivors = labelled.groupBy("cluster_id").agg(
+        F.min_by("id", F.struct("refused", "id")).alias("survivor_id"), F.count("*").alias("size")
+    )
+    merged = lookup(labelled, measured(survivors.where("size > 1")), "cluster_id", "inner")
+    return merged.where("id != survivor_id").select("id", "survivor_id")
+
+
 def _ties(patients: DataFrame) -> DataFrame:
-    return ties_by_token(stage(patients.select("id", F.explode(_identifiers()).alias("token"))))
+    """Identifiers are staged only as tokens, under a key that is forgotten with the run."""
+    listed = patients.select("id", F.explode(_identifiers()).alias("identifier"))
+    token = F.unhex(search_token(F.col("identifier"), Secret(secrets.token_bytes())))
+    return ties_by_token(stage(listed.select("id", token.alias("token"))))
 
 
 def _identifiers() -> Column:

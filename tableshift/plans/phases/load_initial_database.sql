@@ -1,9 +1,5 @@
 WITH sound_patients AS (
-    SELECT min(id) AS id
-    FROM patients
-    WHERE gender IN ('M', 'F')
-      AND id NOT IN (SELECT id FROM (${check_type_bounds}) WHERE table_name = 'patients')
-    GROUP BY ssn
+    ${loadable_patients}
 ), sound_consultations AS (
     SELECT id
     FROM consultations

@@ -54,15 +54,19 @@ def partial_address() -> Column:
     return has_address() & F.expr("address_line1 IS NULL OR city IS NULL OR postal_code IS NULL")
 
 
-def home_addresses(patients: DataFrame) -> DataFrame:
-    """The patients' inline addresses as primary home addresses; partial ones have a ``reason``."""
+def home_addresses(patients: DataFrame, *, fragments: bool = False) -> DataFrame:
+    """The patients' inline addresses as primary home addresses; partial ones have a ``reason``.
+
+    With ``fragments``, a second line or postal code that stands alone is refused, not left out.
+    """
+    keep = F.coalesce(*ADDRESS_LINK.columns).isNotNull() if fragments else has_address()
     values = {
         "address_type": F.lit("HOME"),
         "country": F.lit(ADDRESSES["country"].default),
         "created_at": F.col("created_at"),
-        REASON: F.when(partial_address(), "partial_address"),
+        REASON: F.when(partial_address(), "partial_address").when(~has_address(), "fragment"),
     }
-    extracted = extract_child(patients, ADDRESS_LINK, has_address(), values)
+    extracted = extract_child(patients, ADDRESS_LINK, keep, values)
     return extracted.select(*ADDRESSES.columns[1:], REASON)
 
 
