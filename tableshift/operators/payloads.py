@@ -32,11 +32,12 @@ def parse_payloads(
 ) -> DataFrame:
     """Add the payload's fields as typed columns, and a ``reason`` for lines that cannot be read.
 
-    A payload is ``malformed`` unless it is exactly one JSON object that names no field twice. A
-    ``bad_value`` is one that is not in its type's format or does not fit the type. Omitted fields
-    take their default, an explicit null stays null, and unknown fields are ignored.
+    A payload is ``malformed`` unless it is exactly one JSON object. A ``bad_value`` is one that is
+    not in its type's format or does not fit the type. Omitted fields take their default, an
+    explicit null stays null, unknown fields are ignored, and of a repeated field the last counts.
     """
-    parsed = lines.withColumn("_parsed", once(_sealed_parse(payload)))
+    either = F.coalesce(_sealed_parse(payload), _known_fields_only(payload, fields))
+    parsed = lines.withColumn("_parsed", once(either))
     opened = parsed.withColumns(
         {
             "_json": _members(payload, fields, "variant"),
@@ -69,6 +70,19 @@ def _sealed_parse(payload: str) -> Column:
     return F.expr(f"try_parse_json(concat('[', `{payload}`, ',', xxhash64(`{payload}`), ']'))")
 
 
+def _known_fields_only(payload: str, fields: Sequence[Field]) -> Column:
+    """``_sealed_parse`` for an object that repeats a name, which a variant cannot hold."""
+    seal = F.xxhash64(payload).cast("string")
+    members = ", ".join(f"`{field.name}`: variant" for field in fields)
+    pair = F.from_json(
+        F.concat(F.lit("["), payload, F.lit(',{"_seal":"'), seal, F.lit('"}]')),
+        f"array<struct<{members}, _seal: string>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    rewritten = F.concat(F.lit("["), F.to_json(F.get(pair, 0)), F.lit(","), seal, F.lit("]"))
+    return F.when(F.get(pair, 1)["_seal"] == seal, F.try_parse_json(rewritten))
+
+
 def _members(payload: str, fields: Sequence[Field], kind: str) -> Column:
     """The object's fields as a struct of one type, or null if the payload is not one object."""
     sealed = F.try_variant_get("_parsed", "$[1]", "bigint") == F.xxhash64(payload)
