@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from tableshift.plans.coexistence import addresses, intake, retention, sync, views
 from tableshift.plans.matching import doctors, learned, patients, registry, spellings
-from tableshift.plans.partitions import copies, reads, staged_copy
-from tableshift.plans.phases import contract, expand, load, migrate, rollback
+from tableshift.plans.partitions import copies, cutover, ranges, reads, staged_copy
+from tableshift.plans.phases import contract, expand, integrity, load, migrate, rollback
 from tableshift.plans.privacy import ssn
 from tableshift.plans.quality import comparisons, constraints, gates, suites
 from tableshift.plans.reports import counts, listings, statistics
@@ -25,6 +25,7 @@ _MODULES = (
     contract,
     rollback,
     migrate,
+    integrity,
     views,
     sync,
     intake,
@@ -32,6 +33,8 @@ _MODULES = (
     retention,
     copies,
     staged_copy,
+    ranges,
+    cutover,
     reads,
     ssn,
     suites,

@@ -6,6 +6,7 @@ it refused its arguments or its input.
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 import warnings
@@ -15,8 +16,11 @@ from pathlib import Path
 
 from tableshift.catalog import jobs
 from tableshift.functions.crypto import Secret
+from tableshift.functions.times import Periods, parse_periods
 from tableshift.operators.checks import ChecksFailed, ChecksFailedWarning
+from tableshift.plans.partitions.reads import NameSearch, Searches
 from tableshift.session import build_session
+from tableshift.sources.scratch import NoSharedFolder
 
 # Terminal output ends up in logs, so these columns are never printed.
 _UNPRINTED = ("ssn", "ssn_decrypted", "ssn_encrypted", "kept_cipher")
@@ -36,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         verdicts = [entry.message for entry in caught if entry.category is ChecksFailedWarning]
     except ChecksFailed as failure:
         result, verdicts, save = failure.report.to_frame(spark), [failure], None
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, NoSharedFolder) as refusal:
         print(f"{job}: {refusal}", file=sys.stderr)
         return 2
     if save:
@@ -75,6 +79,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif kind is Periods:
+        command.add_argument(flag, type=parse_periods, default=default, help="LABEL=START/END,...")
+    elif kind is Searches:
+        about = 'JSON: {"NAME": {"last_name": ..., "first_name": ..., "before": ...}, ...}'
+        command.add_argument(flag, type=_parse_searches, default=default, help=about)
     elif name == "run_time":
         now = datetime.now().replace(microsecond=0)
         command.add_argument(flag, type=datetime.fromisoformat, default=now, help="default: now")
@@ -83,6 +92,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
+def _parse_searches(text: str) -> Searches:
+    return {name: NameSearch(**terms) for name, terms in dict(json.loads(text)).items()}
+
+
 def _read_key(path: str) -> Secret:
     try:
         return Secret(Path(path).read_bytes())

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column
@@ -39,7 +40,37 @@ class Period:
         return self.start < end and (self.end is None or start < self.end)
 
 
-def yearly_periods(first_year: int, last_year: int, later: str) -> tuple[Period, ...]:
+Periods = tuple[Period, ...]
+
+
+def parse_periods(text: str) -> Periods:
+    """Read ``LABEL=START/END,...`` with ISO dates or times; the last end may be left out."""
+    periods = []
+    for entry in text.split(","):
+        label, _, bounds = entry.partition("=")
+        start, _, end = bounds.partition("/")
+        last = datetime.fromisoformat(end) if end else None
+        periods.append(Period(label, datetime.fromisoformat(start), last))
+    return tuple(periods)
+
+
+def format_periods(periods: Periods) -> str:
+    """The text that ``parse_periods`` reads."""
+    return ",".join(f"{period.label}={period.start}/{period.end or ''}" for period in periods)
+
+
+def require_disjoint(periods: Periods) -> None:
+    """Refuse periods that are empty, overlap, are out of order or share a label."""
+    if len({period.label for period in periods}) < max(len(periods), 1):
+        raise ValueError("there must be periods, each with a label of its own")
+    if any(period.end and period.end <= period.start for period in periods):
+        raise ValueError("a period must end after it starts")
+    for earlier, later in pairwise(periods):
+        if earlier.end is None or later.start < earlier.end:
+            raise ValueError(f"the period {earlier.label} overlaps or follows {later.label}")
+
+
+def yearly_periods(first_year: int, last_year: int, later: str) -> Periods:
     """One period per calendar year, then an open one labelled ``later``."""
     years = [
         Period(str(year), datetime(year, 1, 1), datetime(year + 1, 1, 1))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.operators.frames import update_where
-from tableshift.operators.joins import lookup
 
 SEQUENCE = "change_seq"
 
@@ -27,26 +26,16 @@ def latest_per_key(rows: DataFrame, key: str, order: str = SEQUENCE) -> DataFram
     return latest.select(key, "_latest.*")
 
 
-def replace_rows(
-    table: DataFrame, decisions: DataFrame, key: str = "id", spread: str | None = None
-) -> DataFrame:
-    """Apply one change per key: all rows of that key go, and a write's row takes their place.
+def merge_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+    """The table after a feed of inserts, updates and deletes. Merging twice changes nothing.
 
-    If the table may repeat a key, ``spread`` names a column in which those rows differ.
+    All rows of a changed key go, and the row of its last change, if a write, takes their place.
     """
-    if spread is None:
-        untouched = table.join(decisions.select(key), key, "left_anti")
-    else:
-        untouched = lookup(table, decisions.select(key), key, "left_anti", spread=spread)
+    decisions = latest_per_key(changes.select(SEQUENCE, "op", *table.columns), key)
+    untouched = table.join(decisions.select(key), key, "left_anti")
     return untouched.unionByName(decisions.where(is_write()).select(*table.columns))
 
 
-def merge_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
-    """The table after a feed of inserts, updates and deletes. Merging twice changes nothing."""
-    needed = changes.select(SEQUENCE, "op", *table.columns)
-    return replace_rows(table, latest_per_key(needed, key), key)
-
-
 def patch_rows(
     table: DataFrame, patches: DataFrame, key: str, stamps: Mapping[str, Column]
 ) -> DataFrame:
@@ -58,3 +47,10 @@ def patch_rows(
     joined = table.join(patches.select(key, F.struct(*columns).alias("_patch")), key, "left")
     values = {name: F.col(f"_patch.`{name}`") for name in columns}
     return update_where(joined, F.col("_patch").isNotNull(), {**values, **stamps}).drop("_patch")
+
+
+def lay_over(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after the last change of each id: a whole row with an ``op``, or else a patch."""
+    if "op" in changes.columns:
+        return merge_changes(table, changes)
+    return patch_rows(table, latest_per_key(changes, "id").drop(SEQUENCE), "id", {})

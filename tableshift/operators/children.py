@@ -59,12 +59,16 @@ def primary_faults(children: DataFrame, link: ChildLink) -> DataFrame:
         F.count_if(link.primary).alias("primary_count"),
         F.max(F.when(F.col(link.primary), F.col("id"))).alias("winning_id"),
     )
-    problem = F.when(F.col("primary_count") == 0, "no_primary").otherwise("several_primaries")
     return counted.where("primary_count != 1").select(
-        link.parent_key, "child_count", "primary_count", problem.alias("problem"), "winning_id"
+        link.parent_key, "child_count", "primary_count", primary_problem(), "winning_id"
     )
 
 
+def primary_problem() -> Column:
+    """The ``problem`` of a parent whose ``primary_count`` is not 1."""
+    return F.expr("if(primary_count = 0, 'no_primary', 'several_primaries') AS problem")
+
+
 def keep_one_primary(children: DataFrame, link: ChildLink) -> DataFrame:
     """Leave each parent one primary child: its highest primary id, or else its highest id."""
     chosen = F.coalesce(F.max(F.when(F.col(link.primary), F.col("id"))), F.max("id"))

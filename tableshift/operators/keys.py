@@ -1,7 +1,9 @@
 """Consecutive numbers over a whole table, without passing it through one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tableshift.sources.scratch import checkpoint
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
+_COVERING_RANGES = 32
 
 
 def highest_key(key: str = "id") -> Column:
@@ -22,6 +25,18 @@ def key_high_water(rows: DataFrame, key: str = "id") -> int:
     return rows.agg(highest_key(key)).first()[0]
 
 
+def rows_with_ids(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose id a small, stored frame has, read only from a few ranges around those ids.
+
+    If the table's files are in id order, all others are skipped.
+    """
+    lowest, highest = wanted.agg(F.min("id"), F.max("id")).first()
+    width = ((highest or 0) - (lowest or 0)) // _COVERING_RANGES + 1
+    ends = wanted.groupBy(F.expr(f"id DIV {width}")).agg(F.min("id"), F.max("id")).collect()
+    near = reduce(or_, (F.col("id").between(low, high) for _, low, high in ends), F.lit(False))
+    return table.where(near).join(wanted, "id", "left_semi")
+
+
 def assign_keys(
     rows: DataFrame, order: Sequence[Column | str], name: str = "id", *, after: int = 0
 ) -> DataFrame:

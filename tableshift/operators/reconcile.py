@@ -94,21 +94,27 @@ def fingerprints(rows: DataFrame, group: Column) -> DataFrame:
 
 
 def columns_intact(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per column that both tables have, whether it holds the same value under every key.
+    """Per column of ``before``, whether ``after`` holds the same value under every key.
 
-    Each side is reduced to one fingerprint per column, so no row is shuffled.
+    The ``outcome`` is same, differs or missing. Each side is reduced to one fingerprint per column,
+    so no row is shuffled.
     """
-    figures = {
-        name: {"size": "count(*)", "fingerprint": _fingerprint([*key, name])}
-        for name in before.columns
-        if name in after.columns
-    }
-    old, new = per_column(before, figures).alias("old"), per_column(after, figures).alias("new")
-    return old.join(new, "column_name").selectExpr(
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        figures = {}
+        for name in before.columns:
+            keyed = [column for column in (*key, name) if column in rows.columns]
+            digest = _fingerprint(keyed) if name in rows.columns else "string(NULL)"
+            figures[name] = {"size": "count(*)", "fingerprint": digest}
+        return per_column(rows, figures)
+
+    paired = reduced(before).alias("old").join(reduced(after).alias("new"), "column_name")
+    return paired.selectExpr(
         "column_name",
         "old.size AS rows_before",
         "new.size AS rows_after",
-        "old.fingerprint = new.fingerprint AS intact",
+        "CASE old.fingerprint = new.fingerprint WHEN true THEN 'same' WHEN false THEN 'differs'"
+        " ELSE 'missing' END AS outcome",
     )
 
 

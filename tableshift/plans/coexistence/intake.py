@@ -21,7 +21,7 @@ from tableshift.plans.schema import (
 from tableshift.plans.settings import RUN_TIME
 from tableshift.session import side_by_side
 from tableshift.sources.layout import REASON, quarantine_of
-from tableshift.sources.scan import scan_table, scan_tables
+from tableshift.sources.scan import Database, scan_table, scan_tables
 from tableshift.sources.scratch import stage
 from tableshift.sources.spec import TableSpec
 from tableshift.sources.store import Store, open_output
@@ -115,11 +115,13 @@ def append_lines(
     """Append a table's accepted lines to its copy in ``out_dir``, and quarantine the others.
 
     Ids continue the table's in the order of sending. Each accepted line leaves a receipt, which is
-    published with its row, so no rerun decides a line twice. Returns all receipts: ``line_id``
-    and the new row. Tables that ``out_dir`` already has take the place of those in ``data_dir``.
+    published with its row and passed on to later outputs, so no run decides a line twice. Returns
+    all receipts: ``line_id`` and the new row. Tables that ``out_dir`` already has take the place of
+    those in ``data_dir``.
     """
     store = open_output(spark, data_dir, out_dir)
     receipts, quarantine = f"{spec.name}_receipts", quarantine_of(f"{spec.name}_lines")
+    Database(spark, data_dir).lend(store, receipts, quarantine)
     tables = _with_parents(store, data_dir, spec)
     lines = scan_table(spark, feed_dir or data_dir, INTAKE_LINES).distinct()
     for decided in store.read_existing(receipts, quarantine):

@@ -1,5 +1,6 @@
 """The views through which old and new applications read the same tables."""
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ NEW_CONSULTATIONS_VIEW = "consultations_v2_view"
 COMPATIBILITY_VIEWS = (OLD_PATIENTS_VIEW, NEW_PATIENTS_VIEW, NEW_CONSULTATIONS_VIEW)
 LEGACY_VIEW = "consultations_legacy"
 
+# Jobs that run side by side share the views of their session.
+_changing_views = threading.RLock()
+
 
 def patients_v1_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer old readers the old patient shape, with the address taken from the address table."""
@@ -48,7 +52,8 @@ def consultations_legacy_view(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the by-year table in its periods, and offer it as one flat table that hides them."""
-    return offer(LEGACY_VIEW, legacy_consultations(store_by_year(spark, data_dir, out_dir)))
+    store, spec = store_by_year(spark, data_dir, out_dir)
+    return offer(LEGACY_VIEW, legacy_consultations(store.read(spec.name)))
 
 
 def old_patients(patients: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -75,10 +80,24 @@ def legacy_consultations(by_year: DataFrame) -> DataFrame:
 
 def offer(name: str, rows: DataFrame) -> DataFrame:
     """Make the rows available to the session's SQL readers under a name, and return them."""
-    rows.createOrReplaceTempView(name)
+    with _changing_views:
+        rows.createOrReplaceTempView(name)
     return rows
 
 
+def renew_legacy_view(by_year: DataFrame) -> int | None:
+    """Offer the legacy view if the table has its columns. Returns its rows, or None without it."""
+    spark = by_year.sparkSession
+    with _changing_views:
+        withdraw(spark, LEGACY_VIEW)
+        if set(BY_YEAR.columns) <= set(by_year.columns):
+            offer(LEGACY_VIEW, legacy_consultations(by_year))
+        if not spark.catalog.tableExists(LEGACY_VIEW):
+            return None
+        view = spark.table(LEGACY_VIEW)
+    return view.count()
+
+
 def offer_compatibility_views(tables: Mapping[str, DataFrame]) -> None:
     """Offer the three views of an expanded database."""
     offer(OLD_PATIENTS_VIEW, old_patients(tables["patients"], tables["addresses"]))
@@ -88,5 +107,6 @@ def offer_compatibility_views(tables: Mapping[str, DataFrame]) -> None:
 
 def withdraw(spark: SparkSession, *names: str) -> None:
     """Remove those of the views that the session has."""
-    for name in names:
-        spark.catalog.dropTempView(name)
+    with _changing_views:
+        for name in names:
+            spark.catalog.dropTempView(name)

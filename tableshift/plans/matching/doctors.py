@@ -1,5 +1,6 @@
 """Keeping the live doctors table and the links to it complete and free of double entries."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,22 @@ from tableshift.functions.text import normalize_text
 from tableshift.operators.changes import SEQUENCE, is_write
 from tableshift.operators.checks import require_none
 from tableshift.operators.deletion import referring_to, repoint
+from tableshift.operators.frames import union_all
 from tableshift.operators.joins import count_per_dimension, lookup
 from tableshift.operators.keys import key_high_water
 from tableshift.operators.linkage import link_by_substring
 from tableshift.plans import rules
-from tableshift.plans.schema import CONSULTATION_CHANGES, DOCTORS, LIVE_CONSULTATIONS
+from tableshift.plans.schema import BY_YEAR, CONSULTATION_CHANGES, DOCTORS, LIVE_CONSULTATIONS
 from tableshift.plans.settings import RUN_TIME
 from tableshift.plans.versions import scan_current
 from tableshift.session import side_by_side
-from tableshift.sources.scan import scan_table, scan_tables
+from tableshift.sources.layout import PERIOD, quarantine_of, write_partitioned
+from tableshift.sources.scan import Database, scan_table, scan_tables
 from tableshift.sources.scratch import stage
-from tableshift.sources.store import open_output
+from tableshift.sources.spec import Field
+from tableshift.sources.store import Store, open_output
+
+_OLD_DOCTOR = Field("old_doctor_id", "bigint", required=False)
 
 
 def link_pending_consultations(
@@ -90,25 +96,60 @@ def merge_duplicate_doctors(
 ) -> DataFrame:
     """Merge doctors of the same full name into the lowest id, and repoint their consultations.
 
-    A doctor with an empty or unknown name is never merged. Both tables are published together.
+    A doctor with an empty or unknown name is never merged. A by-year copy is repointed too, and all
+    the tables are published together.
     """
     store = open_output(spark, data_dir, out_dir)
     doctors, consultations = scan_current(spark, data_dir, DOCTORS, LIVE_CONSULTATIONS)
-    removed = stage(_double_entries(doctors))
-    repointed = repoint(consultations, "doctor_id", removed)
-    _, written = side_by_side(
-        spark,
-        lambda: store.write(DOCTORS.name, doctors.join(removed, "id", "left_anti")),
-        lambda: store.write(LIVE_CONSULTATIONS.name, repointed),
-    )
-    require_none("doctor merge", dangling=referring_to(written, "doctor_id", removed))
-    store.publish()
+    removed, _ = _merge_doctors(store, data_dir)
+    written = store.read(LIVE_CONSULTATIONS.name)
     mapped = doctors.join(removed, "id", "left")
     report = mapped.select("id", F.coalesce("survivor_id", "id").alias("survivor_id"))
     report = count_per_dimension(report, consultations, "doctor_id", "consultations_before")
     return count_per_dimension(report, written, "doctor_id", "consultations_after")
 
 
+def repoint_partitioned_doctors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge duplicate doctors, and show the by-year table with each row's ``old_doctor_id``."""
+    if BY_YEAR not in Database(spark, data_dir):
+        raise FileNotFoundError(f"no table {BY_YEAR.export_name} in {data_dir}")
+    _, repointed = _merge_doctors(open_output(spark, data_dir, out_dir), data_dir)
+    return repointed[-1].select(*BY_YEAR.columns, PERIOD, _OLD_DOCTOR.name)
+
+
+def _merge_doctors(store: Store, data_dir: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Write, check and publish a merge. Returns the removed doctors and the repointed tables."""
+    spark, database = store.spark, Database(store.spark, data_dir)
+    doctors, consultations = scan_current(spark, data_dir, DOCTORS, LIVE_CONSULTATIONS)
+    removed, by_year = stage(_double_entries(doctors)), database.current(BY_YEAR)
+
+    def write_old_table() -> DataFrame:
+        return store.write(LIVE_CONSULTATIONS.name, repoint(consultations, "doctor_id", removed))
+
+    def write_by_year() -> DataFrame:
+        rows = database.scan(BY_YEAR).withColumn(_OLD_DOCTOR.name, F.col("doctor_id"))
+        remarked = replace(by_year, fields=(*by_year.fields, _OLD_DOCTOR))
+        written = write_partitioned(store, remarked, repoint(rows, "doctor_id", removed))
+        for name in (by_year.name, quarantine_of(by_year.name)):
+            store.put(name, store.tables[name].hiding(_OLD_DOCTOR.name))
+        return written
+
+    # Once the old table is retired, the by-year table has its name.
+    writes = {LIVE_CONSULTATIONS.name: write_old_table}
+    if BY_YEAR in database:
+        writes[by_year.name] = write_by_year
+    survivors = doctors.join(removed, "id", "left_anti")
+    _, *written = side_by_side(
+        spark, lambda: store.write(DOCTORS.name, survivors), *writes.values()
+    )
+    links = union_all(rows.select("doctor_id") for rows in written)
+    require_none("doctor merge", dangling=referring_to(links, "doctor_id", removed))
+    store.publish()
+    return removed, written
+
+
 def _double_entries(doctors: DataFrame) -> DataFrame:
     """The ``id`` and ``survivor_id`` of each doctor who repeats one with a lower id."""
     first, last = normalize_text("first_name"), normalize_text("last_name")

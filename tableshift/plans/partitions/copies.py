@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableshift.operators.frames import union_all, union_labelled
 from tableshift.operators.joins import lookup
 from tableshift.operators.reconcile import change_counts, classify_changes
+from tableshift.plans.partitions.ranges import open_by_year
 from tableshift.plans.schema import BY_YEAR, CONSULTATIONS, LIVE_CONSULTATIONS, PRESCRIPTIONS, YEARS
 from tableshift.session import side_by_side
 from tableshift.sources.layout import (
@@ -20,13 +21,10 @@ from tableshift.sources.layout import (
     replace_periods,
     write_partitioned,
 )
-from tableshift.sources.scan import load_rows, scan_table, scan_tables
+from tableshift.sources.scan import Database, load_rows, scan_table, scan_tables
 from tableshift.sources.spec import Field
 from tableshift.sources.store import open_output
 
-# The by-year table of a database that has no doctor links yet.
-UNLINKED_BY_YEAR = replace(BY_YEAR, fields=CONSULTATIONS.fields)
-
 PRESCRIPTIONS_BY_YEAR = replace(
     PRESCRIPTIONS,
     name="prescriptions_partitioned",
@@ -50,13 +48,12 @@ def catch_up_partitions(
     """
     store = open_output(spark, data_dir, out_dir)
     source = scan_table(spark, data_dir, LIVE_CONSULTATIONS)
-    if BY_YEAR.name not in store:
-        write_partitioned(store, BY_YEAR, scan_table(spark, data_dir, BY_YEAR))
-    existing = store.read(BY_YEAR.name)
-    handled = [existing, *store.read_existing(quarantine_of(BY_YEAR.name))]
+    spec = open_by_year(store, data_dir)
+    existing = store.read(spec.name)
+    handled = [existing, *store.read_existing(quarantine_of(spec.name))]
     placed = union_all(rows.select(*BY_YEAR.key) for rows in handled)
     missing = source.join(placed, list(BY_YEAR.key), "left_anti")
-    added = write_partitioned(store, BY_YEAR, missing, append=True)
+    added = write_partitioned(store, spec, missing, append=True)
     store.publish()
     shown = ("id", "consultation_date", "patient_id", "doctor_id", "fee_amount", "is_paid", PERIOD)
     kept = existing.select(*shown, F.lit(False).alias("added"))
@@ -74,24 +71,26 @@ def repair_partitioned_copy(
     store = open_output(spark, data_dir, out_dir)
     held = BY_YEAR.name in store
     source = scan_table(spark, data_dir, LIVE_CONSULTATIONS).select(*BY_YEAR.columns)
-    copy = scan_table(spark, store.root.uri if held else data_dir, BY_YEAR)
-    changes = assign_range_partition(classify_changes(copy, source, BY_YEAR.key), YEARS)
+    database = Database(spark, store.root.uri if held else data_dir)
+    copy, spec = database.scan(BY_YEAR), database.current(BY_YEAR)
+    ranges = spec.partitioning
+    changes = assign_range_partition(classify_changes(copy, source, BY_YEAR.key), ranges)
     repairs = changes.groupBy(PERIOD).agg(*change_counts())
-    stale = YEARS.labels
+    stale = ranges.labels
     if held:
         counted = repairs.collect()
         stale = [row.period for row in counted if row.inserted or row.updated or row.deleted]
         repairs = load_rows(spark, counted, repairs.schema.toDDL())
-    strays = union_labelled({"source": source, "copy": copy}, "side").where(is_outside(YEARS))
+    strays = union_labelled({"source": source, "copy": copy}, "side").where(is_outside(ranges))
     side_by_side(
         spark,
-        lambda: replace_periods(store, BY_YEAR, source, [*stale, OUTSIDE]),
+        lambda: replace_periods(store, spec, source, [*stale, OUTSIDE]),
         lambda: store.write(quarantine_of(f"{BY_YEAR.name}_repair"), strays),
     )
     store.publish()
-    repaired = store.read(BY_YEAR.name).groupBy(PERIOD)
+    repaired = store.read(spec.name).groupBy(PERIOD)
     totals = repaired.agg(F.count("*").alias("row_count"), F.sum("fee_amount").alias("fee_total"))
-    return for_every_period(repairs.join(totals, PERIOD, "left"), YEARS).fillna(0)
+    return for_every_period(repairs.join(totals, PERIOD, "left"), ranges).fillna(0)
 
 
 def rekey_prescriptions(

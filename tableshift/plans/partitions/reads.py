@@ -1,15 +1,55 @@
 """Layouts for selective reads, and the reads that profit from them."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.operators.checks import Check, Report, measure, row_counts
-from tableshift.plans.schema import ADDRESSES, BY_YEAR, PRESCRIPTIONS, YEARS
-from tableshift.sources.layout import period_sizes, scan_period, write_clustered, write_partitioned
+from tableshift.operators.frames import union_labelled
+from tableshift.plans.schema import ADDRESSES, BY_YEAR, PATIENTS, PRESCRIPTIONS
+from tableshift.plans.versions import in_version_of
+from tableshift.sources.layout import (
+    is_clustered,
+    period_sizes,
+    scan_period,
+    write_clustered,
+    write_partitioned,
+)
 from tableshift.sources.scan import Database, scan_table
-from tableshift.sources.store import open_output
+from tableshift.sources.spec import TableSpec
+from tableshift.sources.store import Store, open_output
+
+
+@dataclass(frozen=True)
+class NameSearch:
+    """One surname, or all from it up to ``before``; and one first name, or any."""
+
+    last_name: str
+    first_name: str | None = None
+    before: str | None = None
+
+    def matches(self) -> Column:
+        """Exact comparisons in code point order, which reach the Parquet scan."""
+        surname = F.col("last_name")
+        if self.before is None:
+            found = surname == self.last_name
+        else:
+            found = (surname >= self.last_name) & (surname < self.before)
+        return found if self.first_name is None else found & (
+            F.col("first_name") == self.first_name
+        )
+
+
+Searches = Mapping[str, NameSearch]
+
+# The shared record for walk-ins, and the surnames that begin like its own.
+WALK_IN_SEARCHES = {
+    "full_name": NameSearch("De Passage", "Patient"),
+    "surname_range": NameSearch("D", before="E"),
+}
 
 
 def scan_one_year(
@@ -21,22 +61,44 @@ def scan_one_year(
     end: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
     """Read the by-year table from ``start`` up to ``end``, touching only the periods between."""
-    return scan_period(store_by_year(spark, data_dir, out_dir), YEARS, start, end)
+    store, spec = store_by_year(spark, data_dir, out_dir)
+    return scan_period(store.read(spec.name), spec.partitioning, start, end)
 
 
 def partition_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the rows, files and bytes of each period of the by-year table, empty ones too."""
-    return period_sizes(store_by_year(spark, data_dir, out_dir), YEARS)
+    return period_sizes(*store_by_year(spark, data_dir, out_dir))
 
 
 def lookup_patient_addresses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, patient_id: int = 1
 ) -> DataFrame:
-    """Lay addresses out by patient, and fetch one patient's from the files that can hold them."""
-    store = open_output(spark, data_dir, out_dir)
-    addresses = write_clustered(store, ADDRESSES, scan_table(spark, data_dir, ADDRESSES))
-    store.publish()
-    return addresses.where(F.col("patient_id") == patient_id)
+    """Fetch one patient's addresses from the files that can hold them, laid out by patient once."""
+    return laid_out(spark, data_dir, out_dir, ADDRESSES).where(F.col("patient_id") == patient_id)
+
+
+def lookup_patients_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    searches: Searches = WALK_IN_SEARCHES,
+) -> DataFrame:
+    """Find patients by full name or by a range of surnames, in a table laid out by name once."""
+    (spec,) = in_version_of(Database(spark, data_dir), [PATIENTS])
+    patients = laid_out(
+        spark, data_dir, out_dir, replace(spec, read_by=("last_name", "first_name"))
+    )
+    found = {name: patients.where(search.matches()) for name, search in searches.items()}
+    return union_labelled(found, "search_name")
+
+
+def lookup_doctor_consultations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, doctor_id: int = 1
+) -> DataFrame:
+    """Fetch one doctor's consultations of all years, from periods laid out by doctor once."""
+    spec = replace(Database(spark, data_dir).current(BY_YEAR), read_by=("doctor_id",))
+    return laid_out(spark, data_dir, out_dir, spec).where(F.col("doctor_id") == doctor_id)
 
 
 def cluster_prescriptions(
@@ -52,15 +114,36 @@ def cluster_prescriptions(
     return written
 
 
-def store_by_year(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """The by-year table as read from one folder per period.
+def laid_out(spark: SparkSession, data_dir: str, out_dir: str | None, spec: TableSpec) -> DataFrame:
+    """A table in the order of the columns that it is read by.
+
+    Nothing is written if ``data_dir`` has it in that order, or if ``out_dir`` has it from an
+    earlier call on the same files.
+    """
+    database = Database(spark, data_dir)
+    if is_clustered(holder := database.holder(spec), spec):
+        return holder.read(spec.name)
+    store, origin = open_output(spark, data_dir, out_dir), database.origin(spec)
+    if not is_clustered(store, spec) or store.notes.get(f"{spec.name}_origin") != origin:
+        if spec.partitioning:
+            write_partitioned(store, spec, database.scan(spec), cluster=True)
+        else:
+            write_clustered(store, spec, database.scan(spec))
+        store.publish(**{f"{spec.name}_origin": origin})
+    return store.read(spec.name)
+
+
+def store_by_year(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[Store, TableSpec]:
+    """A store that has the by-year table in one folder per period, and that table's ranges.
 
     The output of an earlier job has that layout already, and is copied only if ``out_dir`` asks.
     """
-    source = Database(spark, data_dir).holder(BY_YEAR)
-    if BY_YEAR.name in source and out_dir is None:
-        return source.read(BY_YEAR.name)
-    store = open_output(spark, data_dir, out_dir)
-    written = write_partitioned(store, BY_YEAR, scan_table(spark, data_dir, BY_YEAR))
-    store.publish()
-    return written
+    database = Database(spark, data_dir)
+    store, spec = database.holder(BY_YEAR), database.current(BY_YEAR)
+    if spec.name not in store or out_dir is not None:
+        store = open_output(spark, data_dir, out_dir)
+        write_partitioned(store, spec, database.scan(spec))
+        store.publish()
+    return store, spec

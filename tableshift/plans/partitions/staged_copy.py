@@ -1,6 +1,5 @@
 """Copying consultations into the by-year table in stages, with a ledger to resume from."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -10,13 +9,7 @@ from pyspark.sql import functions as F
 from tableshift.operators.checks import Check, Report
 from tableshift.plans.schema import BY_YEAR, CONSULTATIONS, YEARS
 from tableshift.session import side_by_side
-from tableshift.sources.layout import (
-    PERIOD,
-    in_periods,
-    is_outside,
-    period_label,
-    write_partitioned,
-)
+from tableshift.sources.layout import in_periods, is_outside, write_partitioned
 from tableshift.sources.scan import load_rows, scan_table
 from tableshift.sources.store import Store, open_output
 
@@ -48,27 +41,24 @@ def progressive_partition_copy(
     *,
     pause_after: str = "2023",
     finish: bool = True,
-    periods_per_stage: int = 3,
 ) -> DataFrame:
     """Copy consultations into the by-year table, oldest period first, and return the ledger.
 
     A run stops after the period ``pause_after``, as at the end of a maintenance window. With
-    ``finish``, a new run then resumes from the ledger alone and copies the rest.
-
-    Each stage reads the source once, and a stop loses at most the stage under way.
-    ``periods_per_stage`` trades the one against the other.
+    ``finish``, a new run then resumes from the ledger alone and copies the rest. A stop loses at
+    most the period under way.
     """
     source = scan_table(spark, data_dir, CONSULTATIONS)
     store = open_output(spark, data_dir, out_dir)
-    copy_periods(store, source, pause_after, periods_per_stage)
+    copy_periods(store, source, pause_after)
     if finish:
         store = Store(spark, store.root.uri)
-        copy_periods(store, source, YEARS.labels[-1], periods_per_stage)
+        copy_periods(store, source, YEARS.labels[-1])
     ledger = load_rows(spark, _read_ledger(store), _LEDGER_COLUMNS)
     return ledger.withColumn("fee_total", F.col("fee_total").cast("decimal(20,2)"))
 
 
-def copy_periods(store: Store, source: DataFrame, last: str, periods_per_stage: int) -> None:
+def copy_periods(store: Store, source: DataFrame, last: str) -> None:
     """One run: copy the periods up to ``last`` that the ledger does not have.
 
     A period enters the ledger, with figures taken from its written files and checked against the
@@ -79,32 +69,26 @@ def copy_periods(store: Store, source: DataFrame, last: str, periods_per_stage:
     ledger = _read_ledger(store)
     due = YEARS.labels[len(ledger) : YEARS.labels.index(last) + 1]
     run_number = ledger[-1].run_number + 1 if ledger else 1
-    for first in range(0, len(due), periods_per_stage):
-        labels = due[first : first + periods_per_stage]
-        for label, rows, lowest, highest, fees in _copy_stage(store, source, labels):
-            so_far = rows + sum(entry.row_count for entry in ledger)
-            ledger.append(_Entry(label, run_number, rows, so_far, lowest, highest, str(fees)))
+    for label in due:
+        rows, lowest, highest, fees = _copy_period(store, source, label)
+        so_far = rows + sum(entry.row_count for entry in ledger)
+        ledger.append(_Entry(label, run_number, rows, so_far, lowest, highest, str(fees)))
         store.publish(ledger=[entry._asdict() for entry in ledger])
 
 
-def _copy_stage(store: Store, source: DataFrame, labels: Sequence[str]) -> list[tuple]:
-    """Append and check the periods, and return their figures. The first stage also quarantines."""
-    wanted = in_periods(YEARS, labels)
-    if YEARS.labels[0] in labels:
-        wanted |= is_outside(YEARS)
-    rows = source.where(wanted)
+def _copy_period(store: Store, source: DataFrame, label: str) -> tuple:
+    """Append and check a period, and return its figures. The first one also quarantines."""
+    wanted = in_periods(YEARS, [label])
+    rows = source.where(wanted | is_outside(YEARS) if label == YEARS.labels[0] else wanted)
     written, expected = side_by_side(
         store.spark,
         lambda: write_partitioned(store, UNLINKED_BY_YEAR, rows, append=True),
-        lambda: dict(rows.groupBy(period_label(YEARS)).count().collect()),
+        source.where(wanted).count,
     )
     fees = F.coalesce(F.sum("fee_amount"), F.lit(0))
-    totals = written.groupBy(PERIOD).agg(F.count("*"), F.min("id"), F.max("id"), fees)
-    found = {row[PERIOD]: tuple(row) for row in totals.collect()}
-    figures = [found.get(label, (label, 0, None, None, 0)) for label in labels]
-    counts = [Check.equal(label, count, expected.get(label, 0)) for label, count, *_ in figures]
-    Report("rows per period", counts).require()
-    return figures
+    figures = written.agg(F.count("*"), F.min("id"), F.max("id"), fees).first()
+    Report("rows per period", [Check.equal(label, figures[0], expected)]).require()
+    return tuple(figures)
 
 
 def _read_ledger(store: Store) -> list[_Entry]:

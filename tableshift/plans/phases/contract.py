@@ -57,7 +57,8 @@ def contract_database(
     store = open_output(spark, data_dir, out_dir, whole=True)
     end_syncs(spark, data_dir)
     expanded = read_version(spark, data_dir, LIVE_TABLES, optional=BYSTANDER_TABLES)
-    run_contract(store, expanded, key, (*FINAL_TABLES, *BYSTANDER_TABLES))
+    specs = map(Database(spark, data_dir).current, FINAL_TABLES)
+    run_contract(store, expanded, key, (*specs, *BYSTANDER_TABLES))
     return list_written(store, FINAL_TABLES)
 
 
@@ -85,9 +86,17 @@ def contract_consultations(
 
 
 def validate_contract(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Accept a contracted database: old columns gone, gender promoted, links used, data there."""
+    """Accept a contracted database: old columns gone, gender promoted, links used, data there.
+
+    Views belong to a session, so the legacy view is first offered anew, if the by-year table can
+    serve it. Its check then looks for it by name, and counts through it.
+    """
     stored = zip(FINAL_TABLES, inspect_tables(spark, data_dir, *FINAL_TABLES), strict=True)
-    return contract_report({spec.name: rows for spec, rows in stored}).deliver(spark, strict)
+    tables = {spec.name: rows for spec, rows in stored}
+    legacy_rows = views.renew_legacy_view(tables[BY_YEAR.name])
+    least = 1 if legacy_rows is None else 0
+    view = Check.reaches("legacy_view_rows", legacy_rows or 0, least, WARNING)
+    return Report("contract", [*_table_checks(tables), view]).deliver(spark, strict)
 
 
 def final_patients(patients: DataFrame, key: Secret) -> DataFrame:
@@ -113,15 +122,15 @@ def run_contract(store: Store, expanded: Tables, key: Secret, specs: Sequence[Ta
     """Write the given tables of the contracted database, then check and publish the whole."""
     write_version(store, contract(expanded, key), specs, cluster=True)
     written = read_back(store, FINAL_TABLES)
-    contract_report(written).require()
+    Report("contract", _table_checks(written)).require()
     store.publish(version=CONTRACTED_VERSION)
     views.withdraw(store.spark, *views.COMPATIBILITY_VIEWS)
     views.offer(views.LEGACY_VIEW, views.legacy_consultations(written[BY_YEAR.name]))
 
 
-def contract_report(tables: Tables) -> Report:
-    """Run the acceptance suite of the contract phase on tables with any columns."""
-    patients, addresses, doctors, consultations, by_year = (
+def _table_checks(tables: Tables) -> list[Check]:
+    """The acceptance checks of the contract phase, on tables with any columns."""
+    patients, addresses, doctors, consultations, _ = (
         add_columns(tables[spec.name], spec.fields) for spec in FINAL_TABLES
     )
     with_primary = F.count_distinct(F.when(F.col("is_primary"), F.col("patient_id")))
@@ -129,9 +138,9 @@ def contract_report(tables: Tables) -> Report:
         figures(patients, patients=F.count("*"), null_genders=F.count_if(F.isnull("gender"))),
         figures(addresses, addresses=F.count("*"), with_primary=with_primary),
         figures(consultations, linked=F.count("doctor_id")),
-        row_counts(doctors=doctors, legacy=views.legacy_consultations(by_year)),
+        row_counts(doctors=doctors),
     )
-    checks = [
+    return [
         Check("old_address_columns", columns_present(tables["patients"], *INLINE_ADDRESS)),
         Check("doctor_name_column", columns_present(tables["consultations"], "doctor_name")),
         Check.equal("gender_column", columns_present(tables["patients"], "gender"), 1),
@@ -139,6 +148,4 @@ def contract_report(tables: Tables) -> Report:
         Check.reaches("linked_rows", seen["linked"]),
         Check.reaches("smallest_table", min(seen["patients"], seen["addresses"], seen["doctors"])),
         Check.reaches("patients_with_primary", seen["with_primary"], severity=WARNING),
-        Check.reaches("legacy_view_rows", seen["legacy"], 0, WARNING),
     ]
-    return Report("contract", checks)

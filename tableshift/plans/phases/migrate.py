@@ -1,4 +1,4 @@
-"""Taking the old database to a target version, across stops, and comparing it before and after."""
+"""Taking the old database to a target version, across stops."""
 
 from datetime import datetime
 
@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.functions.crypto import Secret
-from tableshift.operators.frames import union_labelled
 from tableshift.operators.joins import count_per_dimension
-from tableshift.operators.reconcile import columns_intact
 from tableshift.plans.coexistence.sync import end_syncs
 from tableshift.plans.phases.contract import run_contract
 from tableshift.plans.phases.expand import run_expand
-from tableshift.plans.phases.tables import Tables, read_back, read_version
+from tableshift.plans.phases.tables import read_back, read_version
 from tableshift.plans.schema import (
     BY_YEAR,
-    BYSTANDER_TABLES,
     CONTRACTED_VERSION,
     EXPANDED_VERSION,
     FINAL_CONSULTATIONS,
@@ -25,7 +22,6 @@ from tableshift.plans.schema import (
     OLD_VERSION,
 )
 from tableshift.plans.settings import RUN_TIME, TRIAL_KEY
-from tableshift.sources.scan import Database
 from tableshift.sources.store import Store, open_output
 
 
@@ -54,31 +50,6 @@ def migrate_to_target(
     return _patient_summary(store)
 
 
-def reconcile_versions(
-    spark: SparkSession, data_dir: str, *, migrated_dir: str, live: bool = False
-) -> DataFrame:
-    """Show per column whether a migrated database holds exactly the values of the one before.
-
-    ``data_dir`` is taken as an old database, or with ``live`` as an expanded or contracted one.
-    """
-    before, after = Database(spark, data_dir), Database(spark, migrated_dir)
-    specs = (*LIVE_TABLES, *BYSTANDER_TABLES) if live else OLD_TABLES
-    shared = [spec for spec in specs if spec in before and spec in after]
-    if not shared:
-        raise FileNotFoundError(f"{data_dir} and {migrated_dir} have no table in common")
-    old, new = ({spec.name: side.as_stored(spec) for spec in shared} for side in (before, after))
-    return compare_versions(old, new)
-
-
-def compare_versions(before: Tables, after: Tables) -> DataFrame:
-    """``columns_intact`` for every table that two versions of the database share."""
-    keys = {spec.name: spec.key for spec in (*LIVE_TABLES, *BYSTANDER_TABLES)}
-    shared = [name for name in before if name in after]
-    return union_labelled(
-        {name: columns_intact(before[name], after[name], keys[name]) for name in shared}
-    )
-
-
 def migrate(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 """The way back from either phase, and a rehearsal of what the way back would lose."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -48,7 +49,7 @@ from tableshift.plans.settings import RUN_TIME, TRIAL_KEY
 from tableshift.session import side_by_side
 from tableshift.sources.scan import Database
 from tableshift.sources.scratch import checkpoint
-from tableshift.sources.spec import conform
+from tableshift.sources.spec import TableSpec, conform
 from tableshift.sources.store import Store, open_output
 
 _ADDED_COLUMNS = ("gender_new", "ssn_encrypted", "doctor_id")
@@ -63,12 +64,13 @@ def undo_expand_database(
     ``undo_expand_loss`` lists it. A database that is already rolled back is accepted.
     """
     store = open_output(spark, data_dir, out_dir, whole=True)
+    # A database shows what was published when it was opened, so the last batch has to come first.
+    end_syncs(spark, data_dir)
     database = Database(spark, data_dir)
     specs = [LIVE_PATIENTS, LIVE_CONSULTATIONS]
     if LIVE_PRESCRIPTIONS in database:
         specs.append(LIVE_PRESCRIPTIONS)
     old = undo_expand({spec.name: database.as_stored(spec) for spec in specs})
-    end_syncs(spark, data_dir)
     store.tables.clear()
     write_version(store, old, OLD_TABLES)
     store.publish(version=OLD_VERSION)
@@ -85,7 +87,8 @@ def undo_contract_database(
     compatibility views replace the legacy view, and the syncs can run on the output again.
     """
     contracted = read_version(spark, data_dir, FINAL_TABLES, optional=BYSTANDER_TABLES)
-    return run_undo_contract(open_output(spark, data_dir, out_dir, whole=True), contracted)
+    specs = list(map(Database(spark, data_dir).current, LIVE_TABLES))
+    return run_undo_contract(open_output(spark, data_dir, out_dir, whole=True), contracted, specs)
 
 
 def undo_contract_patients(
@@ -153,9 +156,11 @@ def restore_consultations(consultations: DataFrame, doctors: DataFrame) -> DataF
     return restore_label(unnamed, rules.titled_names(doctors))
 
 
-def run_undo_contract(store: Store, contracted: Tables) -> DataFrame:
+def run_undo_contract(
+    store: Store, contracted: Tables, specs: Sequence[TableSpec] = LIVE_TABLES
+) -> DataFrame:
     """Write and publish ``undo_contract`` of the tables, swap the views, and list the columns."""
-    write_version(store, undo_contract(contracted), (*LIVE_TABLES, *BYSTANDER_TABLES))
+    write_version(store, undo_contract(contracted), (*specs, *BYSTANDER_TABLES))
     store.publish(version=EXPANDED_VERSION)
     views.withdraw(store.spark, views.LEGACY_VIEW)
     views.offer_compatibility_views(read_back(store, LIVE_TABLES))

@@ -33,11 +33,10 @@ from tableshift.plans.schema import (
     GENDERS,
     LIVE_CONSULTATIONS,
     LIVE_PATIENTS,
-    YEARS,
 )
 from tableshift.plans.settings import TRIAL_KEY
 from tableshift.sources.layout import is_outside
-from tableshift.sources.scan import Database, inspect_tables
+from tableshift.sources.scan import Database, Database, inspect_tables
 from tableshift.sources.spec import TableSpec
 
 
@@ -138,7 +137,7 @@ def validate_partitioning(spark: SparkSession, data_dir: str, *, strict: bool =
     """Accept the by-year copy: its columns and key, its size against the source, and its ranges."""
     copy, source = _inspect(spark, data_dir, BY_YEAR, LIVE_CONSULTATIONS)
     years = F.count_distinct(F.year("consultation_date"))
-    outside = F.count_if(is_outside(YEARS))
+    outside = F.count_if(is_outside(Database(spark, data_dir).current(BY_YEAR).partitioning))
     seen = measure(
         figures(copy.rows, copied=F.count("*"), years=years),
         figures(source.rows, source=F.count("*"), outside=outside),

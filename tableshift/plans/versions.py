@@ -3,43 +3,45 @@
 A published database records its version. An export does not, and is read as the job declares.
 """
 
-import logging
+import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableshift.operators.checks import ChecksFailedWarning
 from tableshift.plans import schema
 from tableshift.sources.scan import Database
 from tableshift.sources.spec import TableSpec
 
-_VERSIONS = {
+VERSIONS = {
     schema.OLD_VERSION: schema.OLD_TABLES,
     schema.EXPANDED_VERSION: schema.LIVE_TABLES + schema.BYSTANDER_TABLES,
     schema.CONTRACTED_VERSION: schema.FINAL_TABLES + schema.BYSTANDER_TABLES,
 }
 
-_log = logging.getLogger(__name__)
-
 
 def scan_current(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     """The tables in the given order, under their schemas in the folder's version."""
     database = Database(spark, data_dir)
-    return database.scan_all(_in_version_of(database, specs))
+    return database.scan_all(in_version_of(database, specs))
 
 
 def scan_present(
     spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]
 ) -> dict[TableSpec, DataFrame]:
-    """Like ``scan_current``, for reports that cover whichever of the tables a folder has."""
+    """Like ``scan_current``, for reports that cover whichever of the tables a folder has.
+
+    If a database in the folder lacks one of its own, the caller gets a ``ChecksFailedWarning``.
+    """
     database = Database(spark, data_dir)
-    present = []
-    for spec in dict.fromkeys(_in_version_of(database, specs)):
-        if spec in database:
-            present.append(spec)
-        else:
-            _log.warning("%s has no table %s; it is left out", data_dir, spec.export_name)
+    wanted = dict.fromkeys(in_version_of(database, specs))
+    present = [spec for spec in wanted if spec in database]
     if not present:
         raise FileNotFoundError(f"{data_dir} has none of the tables")
+    due = {spec for tables in databases_in(spark, data_dir) for spec in tables}
+    if missing := [spec.export_name for spec in wanted if spec in due and spec not in present]:
+        verdict = f"{data_dir}: no-go (no table {', '.join(missing)})"
+        warnings.warn(verdict, ChecksFailedWarning, stacklevel=3)
     return dict(zip(present, database.scan_all(present), strict=True))
 
 
@@ -47,7 +49,7 @@ def databases_in(spark: SparkSession, data_dir: str) -> list[tuple[TableSpec, ..
     """The tables of each database in a folder. An export may hold an old and a live one."""
     database = Database(spark, data_dir)
     version = database.notes.get("version")
-    possible = [_VERSIONS[version]] if version else [schema.OLD_TABLES, schema.LIVE_TABLES]
+    possible = [VERSIONS[version]] if version else [schema.OLD_TABLES, schema.LIVE_TABLES]
     return [
         tuple(spec for spec in specs if spec not in schema.BYSTANDER_TABLES or spec in database)
         for specs in possible
@@ -55,6 +57,7 @@ def databases_in(spark: SparkSession, data_dir: str) -> list[tuple[TableSpec, ..
     ]
 
 
-def _in_version_of(database: Database, specs: Iterable[TableSpec]) -> list[TableSpec]:
-    current = {spec.name: spec for spec in _VERSIONS.get(database.notes.get("version"), ())}
+def in_version_of(database: Database, specs: Iterable[TableSpec]) -> list[TableSpec]:
+    """The tables as the version that the database records declares them."""
+    current = {spec.name: spec for spec in VERSIONS.get(database.notes.get("version"), ())}
     return [current.get(spec.name, spec) for spec in specs]

@@ -20,7 +20,7 @@ class Folder:
         self.uri: str = self._fs.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
-        return f"{self.uri}/{name}"
+        return name if ":/" in name else f"{self.uri}/{name}"
 
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same folder, or one lies inside the other."""
@@ -51,6 +51,10 @@ class Folder:
         """The bytes stored in or below an entry."""
         return self._fs.getContentSummary(self._path(name)).getLength()
 
+    def modified(self, name: str) -> int:
+        """When an entry last changed, in milliseconds."""
+        return self._fs.getFileStatus(self._path(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(name))

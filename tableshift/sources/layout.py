@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.functions.formats import pretty_size
-from tableshift.functions.times import Period, cover, period_of, within
+from tableshift.functions.times import Period, cover, format_periods, period_of, within
 from tableshift.sources.scan import load_rows
 from tableshift.sources.spec import Partitioning, TableSpec
-from tableshift.sources.store import Store, TableFiles
+from tableshift.sources.store import Store, TableFiles, waiting_for
 
 PERIOD = "period"
 OUTSIDE = "outside"
@@ -58,7 +58,19 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def write_clustered(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Write a table in the order of the columns it is read by, and return it as read back."""
-    return store.write(spec.name, clustered(rows, _file_order(spec)))
+    order = _file_order(spec)
+    store.put(spec.name, replace(store.save(spec.name, clustered(rows, order)), order=order))
+    return store.read(spec.name)
+
+
+def is_clustered(store: Store, spec: TableSpec) -> bool:
+    """Whether the store has the table in the order of the columns that it is read by."""
+    return spec.name in store and store.tables[spec.name].order == _file_order(spec)
+
+
+def has_all_rows_in_files(store: Store, name: str) -> bool:
+    """Whether the store has the table, and no changes wait to be merged into it."""
+    return name in store and waiting_for(name) not in store
 
 
 def save_periods(
@@ -72,7 +84,11 @@ def save_periods(
     labelled = rows.select(*spec.columns, label.alias(PERIOD))
     order = [PERIOD, *_file_order(spec)]
     arranged = clustered(labelled, order) if cluster else labelled.sortWithinPartitions(*order)
-    return store.save(spec.name, arranged, PERIOD)
+    return replace(
+        store.save(spec.name, arranged, PERIOD),
+        periods=format_periods(spec.partitioning.periods),
+        order=_file_order(spec) if cluster else None,
+    )
 
 
 def write_partitioned(
@@ -96,8 +112,8 @@ def replace_periods(
         return
     files = save_periods(store, spec, rows.where(in_periods(spec.partitioning, labels)))
     if spec.name in store:
-        files = store.tables[spec.name].without(labels) + files
-    store.tables[spec.name] = files
+        store.tables[spec.name] = store.tables[spec.name].without(labels)
+    store.put(spec.name, files, append=True)
 
 
 def write_screened(
@@ -125,8 +141,7 @@ def compact(store: Store, name: str) -> None:
     if len(small) > len(partitions):
         rows = store.load(replace(files, folders=small)).hint("rebalance")
         large = replace(files, folders=sorted(set(files.folders) - set(small)))
-        table_folder = small[0].partition("/")[0]
-        store.tables[name] = large + store.save(table_folder, rows, files.partition_by)
+        store.tables[name] = large + store.save(name, rows, files.partition_by)
 
 
 def scan_period(
@@ -150,19 +165,18 @@ def for_every_period(figures: DataFrame, partitioning: Partitioning) -> DataFram
     return declared.join(F.broadcast(figures), PERIOD, "left")
 
 
-def period_sizes(table: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """Rows, files and bytes of each declared period of a table as read from its files."""
-    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    if table.isEmpty():
-        # A table without files has no metadata column.
-        path, size = F.lit(""), F.lit(0).cast("bigint")
-    files = table.groupBy(PERIOD, path.alias("path"), size.alias("bytes")).count()
-    sizes = files.groupBy(PERIOD).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("file_count"),
-        F.sum("bytes").alias("total_bytes"),
+def period_sizes(store: Store, spec: TableSpec) -> DataFrame:
+    """Rows, files and bytes of each declared period of a stored table."""
+    sizes = []
+    for label in spec.partitioning.labels:
+        folders = store.tables[spec.name].only([label]).folders
+        files = sum(store.root.count(f"{folder}/*.parquet") for folder in folders)
+        sizes.append((label, files, sum(map(store.root.size, folders))))
+    stored = load_rows(
+        store.spark, sizes, f"{PERIOD} string, file_count bigint, total_bytes bigint"
     )
-    listed = for_every_period(sizes, partitioning).fillna(0)
+    rows = store.read(spec.name).groupBy(PERIOD).agg(F.count("*").alias("row_count"))
+    listed = for_every_period(rows, spec.partitioning).fillna(0).join(stored, PERIOD)
     return listed.withColumn("size_text", pretty_size(F.col("total_bytes")))
 
 

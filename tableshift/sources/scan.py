@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tableshift.functions.times import parse_periods
 from tableshift.session import side_by_side
 from tableshift.sources.spec import TableSpec, conform
-from tableshift.sources.store import Store, waiting_for
+from tableshift.sources.store import Store
 
 
 class Database:
@@ -29,7 +31,7 @@ class Database:
             self._layers.append(Store(spark, base))
 
     def __contains__(self, spec: TableSpec) -> bool:
-        return any(_holds(layer, spec) for layer in self._layers)
+        return any(_holds(layer, self._renamed(spec)) for layer in self._layers)
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -39,15 +41,18 @@ class Database:
     def holder(self, spec: TableSpec) -> Store:
         """The nearest folder that has the table, as a store; an export is one without tables."""
         for layer in self._layers:
-            if waiting_for(spec.name) in layer:
-                raise RuntimeError(f"a stream into {layer.root.uri} has not finished {spec.name}")
-            if _holds(layer, spec):
+            if _holds(layer, self._renamed(spec)):
                 return layer
         raise FileNotFoundError(f"no table {spec.export_name} in {' or '.join(self._folders())}")
 
+    def current(self, spec: TableSpec) -> TableSpec:
+        """The table under the name that it has now, and in the ranges recorded with it."""
+        renamed = self._renamed(spec)
+        return as_recorded(self.holder(spec), renamed) if spec in self else renamed
+
     def as_stored(self, spec: TableSpec) -> DataFrame:
         """The table with whatever columns it has, less a label that only names its folders."""
-        holder = self.holder(spec)
+        holder, spec = self.holder(spec), self._renamed(spec)
         if spec.name not in holder:
             return self._spark.read.parquet(holder.root / export_file(spec))
         rows, label = holder.read(spec.name), holder.tables[spec.name].partition_by
@@ -62,10 +67,32 @@ class Database:
         scans = [partial(self.scan, spec, exact=exact) for spec in specs]
         return side_by_side(self._spark, *scans)
 
+    def origin(self, spec: TableSpec) -> str:
+        """A text that changes whenever the table is published or exported anew."""
+        holder, exported = self.holder(spec), export_file(spec)
+        if holder.release:
+            return f"release {holder.release} of {holder.root.uri}"
+        state = f"{holder.root.size(exported)} bytes at {holder.root.modified(exported)}"
+        return f"{state} of {holder.root / exported}"
+
+    def lend(self, store: Store, *names: str) -> None:
+        """Let a store adopt the nearest published table of each name that it lacks."""
+        for layer in self._layers:
+            store.adopt(layer, *(name for name in names if name not in store))
+
+    def _renamed(self, spec: TableSpec) -> TableSpec:
+        return replace(spec, name=self.notes.get("renamed", {}).get(spec.name, spec.name))
+
     def _folders(self) -> list[str]:
         return [layer.root.uri for layer in self._layers]
 
 
+def as_recorded(store: Store, spec: TableSpec) -> TableSpec:
+    """The table in the ranges that the store has recorded for it, if any."""
+    periods = spec.name in store and store.tables[spec.name].periods
+    return spec.with_periods(parse_periods(periods)) if periods and spec.partitioning else spec
+
+
 def scan_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a folder under its declared schema."""
     return Database(spark, data_dir).scan(spec)

@@ -12,6 +12,10 @@ _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster has not been told where intermediate results may go."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(_SETTING, None) or in_use
         if not folder:
             if not runs_locally(spark):
-                raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+                raise NoSharedFolder(f"set {_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tableshift-")
         if not in_use:
             context.setCheckpointDir(folder)

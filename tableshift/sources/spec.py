@@ -1,11 +1,11 @@
 """Declared tables: their columns, and the rules that Parquet files cannot enforce."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from tableshift.functions.times import Period
+from tableshift.functions.times import Periods, require_disjoint
 
 
 class SchemaMismatch(ValueError):
@@ -38,7 +38,10 @@ class Partitioning:
     """The split of a table into periods of one timestamp column."""
 
     column: str
-    periods: tuple[Period, ...]
+    periods: Periods
+
+    def __post_init__(self):
+        require_disjoint(self.periods)
 
     @property
     def labels(self) -> list[str]:
@@ -75,6 +78,10 @@ class TableSpec:
         """The schema as a DDL string."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    def with_periods(self, periods: Periods) -> "TableSpec":
+        """The same table split by other ranges."""
+        return replace(self, partitioning=replace(self.partitioning, periods=tuple(periods)))
+
     def fields_except(self, *columns: str) -> tuple[Field, ...]:
         """The fields in order, less the named ones."""
         return tuple(field for field in self.fields if field.name not in columns)

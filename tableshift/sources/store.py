@@ -9,17 +9,23 @@ small numbered file that lists each table's folders::
 
 A job that stops early leaves folders that no release lists, so readers keep the last good tables
 and a rerun cannot count a row twice. A store has one writer at a time.
+
+A stream writes its changes to a table named ``waiting_for`` the one that they change. Every read
+lays them over that table, so nobody can tell whether they have been merged into its files yet.
 """
 
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableshift.operators.changes import lay_over
+from tableshift.operators.frames import union_all
 from tableshift.sources.files import Folder
 from tableshift.sources.scratch import new_folder
 from tableshift.sources.spec import Field
@@ -31,16 +37,22 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows lie, relative to the store, and its column types by name."""
+    """A table's column types by name, and its folders: relative to the store, or adopted ones.
+
+    ``periods`` are the ranges by which it is split, and ``order`` the columns by which its rows are
+    sorted across all its files.
+    """
 
     columns: dict[str, str]
     folders: list[str]
     partition_by: str | None = None
+    periods: str | None = None
+    order: list[str] | None = None
 
     def __add__(self, more: "TableFiles") -> "TableFiles":
         if (self.columns, self.partition_by) != (more.columns, more.partition_by):
             raise ValueError(f"cannot append {more.columns} to {self.columns}")
-        return replace(self, folders=self.folders + more.folders)
+        return replace(more, folders=self.folders + more.folders, order=None)
 
     def only(self, partitions: Collection[str]) -> "TableFiles":
         """The folders of these partition values."""
@@ -55,8 +67,9 @@ class TableFiles:
     def hiding(self, *names: str) -> "TableFiles":
         """The same rows without some columns, which may include the partition label."""
         columns = {name: kind for name, kind in self.columns.items() if name not in names}
-        partition_by = self.partition_by if self.partition_by in columns else None
-        return TableFiles(columns, self.folders, partition_by)
+        if self.partition_by in columns:
+            return replace(self, columns=columns)
+        return TableFiles(columns, self.folders)
 
 
 class Store:
@@ -87,7 +100,8 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        return self.load(self.tables[name])
+        table, waiting = self.load(self.tables[name]), self.read_existing(waiting_for(name))
+        return lay_over(table, *waiting) if waiting else table
 
     def read_existing(self, *names: str) -> list[DataFrame]:
         """Those of the tables to which anything has been written."""
@@ -127,8 +141,17 @@ class Store:
 
     def put(self, name: str, files: TableFiles, *, append: bool = False) -> None:
         """Make saved files the table, or add them to it."""
+        if append and waiting_for(name) in self:
+            raise ValueError(f"{name} in {self.root.uri} is kept by a stream; write elsewhere")
+        self.tables.pop(waiting_for(name), None)
         self.tables[name] = self.tables[name] + files if append and name in self else files
 
+    def adopt(self, source: "Store", *names: str) -> None:
+        """Take over those of the tables that another store has, without copying their files."""
+        for name in filter(source.__contains__, names):
+            folders = [source.root / folder for folder in source.tables[name].folders]
+            self.put(name, replace(source.tables[name], folders=folders))
+
     def load(self, files: TableFiles) -> DataFrame:
         """The rows in saved files."""
         if not files.folders:
@@ -139,8 +162,11 @@ class Store:
         paths = [self.root / folder for folder in files.folders]
         if files.partition_by is None:
             return reader.parquet(*paths)
-        table_folder = self.root / files.folders[0].partition("/")[0]
-        return reader.option("basePath", table_folder).parquet(*paths).drop("write")
+        by_table = defaultdict(list)
+        for path in paths:
+            by_table[path.rpartition("/write=")[0]].append(path)
+        parts = (reader.option("basePath", base).parquet(*own) for base, own in by_table.items())
+        return union_all(parts).drop("write")
 
     def publish(self, **notes: Any) -> None:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""
@@ -182,7 +208,7 @@ def open_output(
 
 
 def waiting_for(table: str) -> str:
-    """The name of the table of changes that a stream has yet to write into ``table``."""
+    """The name of the table of changes that a stream has not merged into ``table`` yet."""
     return f"{table}_waiting"
 
 

@@ -1,23 +1,17 @@
 """Tables that take batches of changes at a cost that follows the batches, not the table."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.operators.changes import SEQUENCE, is_write, latest_per_key, replace_rows
+from tableshift.operators.changes import SEQUENCE, is_write, latest_per_key
 from tableshift.operators.frames import union_all
 from tableshift.operators.joins import lookup
 from tableshift.session import side_by_side
-from tableshift.sources.layout import PERIOD, assign_range_partition, replace_periods
-from tableshift.sources.scratch import stage
+from tableshift.sources.layout import PERIOD, assign_range_partition, clustered, replace_periods
 from tableshift.sources.spec import TableSpec
 from tableshift.sources.store import Store, waiting_for
 
-# A table up to this size is simply rewritten for every batch.
-SMALL_TABLE_BYTES = 16 * 2**20
-# A larger one is rewritten once the waiting changes reach this share of it.
+# A table is rewritten once the waiting changes reach this share of it.
 WAITING_SHARE = 0.25
 
 
@@ -25,93 +19,69 @@ class MaintainedTable:
     """A stored table in which, per id, the change with the highest sequence number stands.
 
     Rewriting a large table for every small batch would cost far more than the batch. Its changes
-    are therefore written beside it and laid over it by ``read``, until enough have gathered to be
-    worth a rewrite. The highest number applied to each id is kept, also for deleted ids, so that
-    a late or repeated change can never undo a newer one.
+    are therefore written beside it, where every reader of the store sees them at once, until enough
+    have gathered to be worth a rewrite. The highest number applied to each id is kept, also for
+    deleted ids, so that a late or repeated change can never undo a newer one.
 
-    ``apply`` takes the table and at most one change per id, and returns the changed table.
+    A change is what ``lay_over`` takes. With ``by_id``, a rewrite keeps the files in id order.
     """
 
-    def __init__(self, store: Store, name: str, apply: Callable[[DataFrame, DataFrame], DataFrame]):
+    def __init__(self, store: Store, name: str, *, by_id: bool = False):
         self._store = store
         self._name = name
-        self._apply = apply
+        self._by_id = by_id
         self._waiting = waiting_for(name)
         self._applied = f"{name}_applied"
 
-    def read(self) -> DataFrame:
-        """The table with every change taken so far."""
-        table = self._store.read(self._name)
-        if self._waiting not in self._store:
-            return table
-        return self._apply(table, self._decisive(self._store.read(self._waiting)))
+    def last_changes(self) -> DataFrame:
+        """The highest sequence number that was taken for each ``id``."""
+        return self._taken().groupBy("id").agg(F.max(SEQUENCE).alias(SEQUENCE))
 
-    def last_changes(self, *batches: DataFrame) -> DataFrame:
-        """The highest sequence number of each ``id``, over what was taken and further batches."""
-        none = self._store.spark.range(0).withColumn(SEQUENCE, F.col("id"))
-        taken = [none, *batches, *self._store.read_existing(self._waiting, self._applied)]
-        numbers = union_all(changes.select("id", SEQUENCE) for changes in taken)
-        return numbers.groupBy("id").agg(F.max(SEQUENCE).alias(SEQUENCE))
-
-    def take(self, changes: DataFrame) -> None:
-        """Take a batch of changes, in any order and with any repeats."""
-        if self._rewrite_pays():
-            self._fold(changes)
-        else:
-            self._store.write(self._waiting, latest_per_key(changes, "id"), append=True)
-
-    def settle(self) -> None:
-        """Rewrite and publish the table if changes wait, so that batch jobs can read it plainly."""
-        if self._waiting in self._store:
-            self._fold()
-            self._store.publish()
-
-    def _rewrite_pays(self) -> bool:
-        size = self._store.size(self._name)
-        if self._waiting not in self._store:
-            return size <= SMALL_TABLE_BYTES
-        return self._store.size(self._waiting) >= size * WAITING_SHARE
-
-    def _decisive(self, changes: DataFrame) -> DataFrame:
-        """Each id's last change, unless the table already reflects that or a later one."""
-        latest = latest_per_key(changes, "id")
-        if self._applied not in self._store:
-            return latest
+    def take(self, changes: DataFrame) -> DataFrame:
+        """Take a batch in any order and with any repeats, and return the changes that count."""
+        store = self._store
+        if self._waiting in store:
+            if store.size(self._waiting) >= WAITING_SHARE * store.size(self._name):
+                self._fold()
         outdated = F.expr(f"new.id = old.id AND new.{SEQUENCE} <= old.{SEQUENCE}")
-        applied = self._store.read(self._applied)
-        return latest.alias("new").join(applied.alias("old"), outdated, "left_anti")
+        latest = latest_per_key(changes, "id").alias("new")
+        decisive = latest.join(self._taken().alias("old"), outdated, "left_anti")
+        return store.write(self._waiting, decisive, append=True)
+
+    def _taken(self) -> DataFrame:
+        none = self._store.spark.range(0).withColumn(SEQUENCE, F.col("id"))
+        taken = self._store.read_existing(self._waiting, self._applied) or [none]
+        return union_all(changes.select("id", SEQUENCE) for changes in taken)
 
-    def _fold(self, *batches: DataFrame) -> None:
-        changes = union_all([*batches, *self._store.read_existing(self._waiting)])
-        decisions, highest = self._decisive(changes), self.last_changes(*batches)
+    def _fold(self) -> None:
+        current, waiting = self._store.read(self._name), self._store.read(self._waiting)
+        highest = self.last_changes()
+        del self._store.tables[self._waiting]
         side_by_side(
             self._store.spark,
-            lambda: self._rewrite(decisions),
+            lambda: self._rewrite(current, waiting),
             lambda: self._store.write(self._applied, highest),
         )
-        self._store.tables.pop(self._waiting, None)
 
-    def _rewrite(self, decisions: DataFrame) -> None:
-        self._store.write(self._name, self._apply(self._store.read(self._name), decisions))
+    def _rewrite(self, current: DataFrame, changes: DataFrame) -> None:
+        self._store.write(self._name, clustered(current, ["id"]) if self._by_id else current)
 
 
 class MaintainedPeriods(MaintainedTable):
     """A table written by period, of which a rewrite touches only the periods that change."""
 
     def __init__(self, store: Store, spec: TableSpec):
-        # One id may be stored under any number of dates.
-        self._spread = spec.partitioning.column
+        super().__init__(store, spec.name)
         self._spec = spec
-        super().__init__(store, spec.name, partial(replace_rows, spread=self._spread))
 
-    def take(self, changes: DataFrame) -> None:
+    def take(self, changes: DataFrame) -> DataFrame:
         """Take a batch of deletes, and of whole-row writes that lie within the ranges."""
-        super().take(assign_range_partition(changes, self._spec.partitioning))
+        return super().take(assign_range_partition(changes, self._spec.partitioning))
 
-    def _rewrite(self, decisions: DataFrame) -> None:
-        table, decisions = self._store.read(self._name), stage(decisions)
-        left = lookup(table, decisions.select("id"), "id", "left_semi", spread=self._spread)
-        entered = decisions.where(is_write())
-        changing = left.select(PERIOD).union(entered.select(PERIOD)).distinct()
+    def _rewrite(self, current: DataFrame, changes: DataFrame) -> None:
+        stored, ids = self._store.read(self._name), changes.select("id").distinct()
+        # One id may be stored under any number of dates.
+        left = lookup(stored, ids, "id", "left_semi", spread=self._spec.partitioning.column)
+        changing = left.select(PERIOD).union(changes.where(is_write()).select(PERIOD)).distinct()
         labels = [row[PERIOD] for row in changing.collect()]
-        replace_periods(self._store, self._spec, self._apply(table, decisions), labels)
+        replace_periods(self._store, self._spec, current, labels)

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.functions.times import hour_start
-from tableshift.operators.changes import SEQUENCE, replace_rows
-from tableshift.operators.children import primary_faults
+from tableshift.operators.changes import SEQUENCE, is_write
+from tableshift.operators.children import primary_problem
 from tableshift.operators.frames import union_labelled
-from tableshift.operators.joins import flag_known, lookup, measured
-from tableshift.plans.schema import (
-    ADDRESS_CHANGES,
-    ADDRESS_LINK,
-    ADDRESSES,
-    CONSULTATION_CHANGES,
-    LIVE_PATIENTS,
-)
+from tableshift.operators.joins import flag_known
+from tableshift.operators.keys import rows_with_ids
+from tableshift.plans.schema import ADDRESS_CHANGES, ADDRESSES, CONSULTATION_CHANGES, LIVE_PATIENTS
+from tableshift.session import side_by_side
+from tableshift.sources.layout import clustered
 from tableshift.sources.scan import scan_table
+from tableshift.sources.scratch import stage
 from tableshift.sources.spec import Field
 from tableshift.sources.store import Store, open_output
 from tableshift.streaming.feeds import first_deliveries, open_feed
@@ -28,6 +26,7 @@ HOURLY_FIGURES = "hourly_figures"
 COUNTED_CHANGES = "counted_changes"
 OPEN_PROBLEMS = "open_problems"
 ADDRESS_OWNERS = "address_owners"
+ADDRESS_COUNTS = "address_counts"
 
 # The hourly counts of distinct changes, and which changes each of them counts.
 _CHANGE_COUNTS = {
@@ -76,22 +75,31 @@ def stream_primary_address_watch(
 ) -> DataFrame:
     """Keep a list of the patients who have addresses but not exactly one primary.
 
-    A batch recounts only the patients who gain, lose or change an address in it.
+    Each address's owner and each patient's counts are kept in id order. A batch reads them only
+    around the ids that it touches, and adds its differences to the counts.
     """
     store = open_output(spark, data_dir, out_dir)
     if ADDRESS_OWNERS not in store:
         start = scan_table(spark, data_dir, ADDRESSES).select("id", "patient_id", "is_primary")
-        store.write(OPEN_PROBLEMS, _problems(store.write(ADDRESS_OWNERS, start)))
-    owners = MaintainedTable(store, ADDRESS_OWNERS, replace_rows)
+        _, counted = side_by_side(
+            spark,
+            lambda: store.write(ADDRESS_OWNERS, clustered(start, ["id"])),
+            lambda: store.write(ADDRESS_COUNTS, clustered(_summed(_counts(start, 1)), ["id"])),
+        )
+        store.write(OPEN_PROBLEMS, _problems(counted))
+    owners = MaintainedTable(store, ADDRESS_OWNERS, by_id=True)
+    counts = MaintainedTable(store, ADDRESS_COUNTS, by_id=True)
 
     def recount(changes: DataFrame) -> None:
-        former = owners.read().join(changes.select("id").distinct(), "id", "left_semi")
-        named = former.select("patient_id").union(changes.select("patient_id"))
-        touched = measured(named.distinct())
-        owners.take(changes)
-        found = _problems(lookup(owners.read(), touched, "patient_id", "left_semi"))
+        before = store.read(ADDRESS_OWNERS)
+        taken = owners.take(changes)
+        former, new = rows_with_ids(before, taken), taken.where(is_write())
+        differences = stage(_summed(_counts(former, -1).union(_counts(new, 1))))
+        totals = _summed(rows_with_ids(store.read(ADDRESS_COUNTS), differences).union(differences))
+        updated = counts.take(totals.selectExpr("*", "'UPDATE' op", f"{store.release}L {SEQUENCE}"))
+        touched = updated.selectExpr("id AS patient_id")
         others = store.read(OPEN_PROBLEMS).join(touched, "patient_id", "left_anti")
-        store.write(OPEN_PROBLEMS, others.union(found))
+        store.write(OPEN_PROBLEMS, others.union(_problems(updated)))
 
     feed = open_feed(store, feed_dir or data_dir, ADDRESS_CHANGES, follow=follow)
     changes = feed.selectExpr(SEQUENCE, "op", "address_id AS id", "patient_id", "is_primary")
@@ -117,6 +125,20 @@ def _add_figures(store: Store, patients: DataFrame, batch: DataFrame) -> None:
     store.write(HOURLY_FIGURES, totals)
 
 
-def _problems(addresses: DataFrame) -> DataFrame:
-    faults = primary_faults(addresses, ADDRESS_LINK).drop("winning_id")
-    return faults.withColumnRenamed("child_count", "address_count")
+def _counts(addresses: DataFrame, sign: int) -> DataFrame:
+    """What each address adds to its patient's counts, or takes from them."""
+    return addresses.selectExpr(
+        "patient_id AS id",
+        f"{sign}L AS address_count",
+        f"if(is_primary, {sign}L, 0L) AS primary_count",
+    )
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("id").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+
+
+def _problems(counts: DataFrame) -> DataFrame:
+    faulty = counts.where("address_count > 0 AND primary_count != 1")
+    shown = (F.col("id").alias("patient_id"), "address_count", "primary_count")
+    return faulty.select(*shown, primary_problem())

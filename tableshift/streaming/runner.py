@@ -18,7 +18,7 @@ _PROGRESS = "_stream"
 def run_stream(
     store: Store,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame], object],
     purpose: str,
     *,
     follow: bool = False,

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableshift.operators.changes import SEQUENCE, is_write, patch_rows
+from tableshift.operators.changes import SEQUENCE, is_write
 from tableshift.operators.children import APPLIED_SEQ, primary_writes
 from tableshift.plans.coexistence.sync import (
     ADDRESS_SYNC,
@@ -14,20 +14,19 @@ from tableshift.plans.coexistence.sync import (
     patient_stamps,
     require_syncs_allowed,
 )
+from tableshift.plans.partitions.ranges import open_by_year
 from tableshift.plans.schema import (
     ADDRESS_CHANGES,
     ADDRESS_LINK,
-    BY_YEAR,
     CONSULTATION_CHANGES,
     DOCTORS,
     LIVE_PATIENTS,
-    YEARS,
 )
 from tableshift.plans.settings import RUN_TIME
 from tableshift.session import side_by_side
-from tableshift.sources.layout import is_outside, quarantine_of, write_partitioned, write_screened
+from tableshift.sources.layout import is_outside, quarantine_of, write_screened
 from tableshift.sources.scan import scan_table
-from tableshift.sources.store import Store, open_output
+from tableshift.sources.store import open_output
 from tableshift.streaming.feeds import first_deliveries, open_feed
 from tableshift.streaming.maintained import MaintainedPeriods, MaintainedTable
 from tableshift.streaming.runner import run_stream
@@ -50,13 +49,12 @@ def stream_address_sync(
     store = open_output(spark, data_dir, out_dir)
     if LIVE_PATIENTS.name not in store:
         store.write(LIVE_PATIENTS.name, scan_table(spark, data_dir, LIVE_PATIENTS))
-    patients = synced_patients(store, run_time)
+    patients = MaintainedTable(store, LIVE_PATIENTS.name)
     feed = open_feed(store, feed_dir or data_dir, ADDRESS_CHANGES, follow=follow)
-    writes = primary_writes(feed, ADDRESS_LINK)
+    writes = primary_writes(feed, ADDRESS_LINK).withColumns(patient_stamps(run_time))
     run_stream(store, writes, patients.take, ADDRESS_SYNC, follow=follow)
-    patients.settle()
     applied = patients.last_changes().withColumnRenamed(SEQUENCE, APPLIED_SEQ)
-    return patients.read().join(applied, "id").select(*SYNCED_COLUMNS)
+    return store.read(LIVE_PATIENTS.name).join(applied, "id").select(*SYNCED_COLUMNS)
 
 
 def stream_doctor_name_sync(
@@ -95,14 +93,12 @@ def stream_partitioned_upsert(
 ) -> DataFrame:
     """Apply consultation changes to the by-year table; a new date moves the row to its period.
 
-    Writes without a date, or dated outside all ranges, are quarantined and have no effect. While
-    the job runs, ``MaintainedPeriods(store, BY_YEAR).read()`` gives the table as of the last batch.
+    Writes without a date, or dated outside all ranges, are quarantined and have no effect.
     """
     store = open_output(spark, data_dir, out_dir)
-    if BY_YEAR.name not in store:
-        write_partitioned(store, BY_YEAR, scan_table(spark, data_dir, BY_YEAR))
-    table = MaintainedPeriods(store, BY_YEAR)
-    unplaced = is_write() & is_outside(YEARS)
+    spec = open_by_year(store, data_dir)
+    table = MaintainedPeriods(store, spec)
+    unplaced = is_write() & is_outside(spec.partitioning)
 
     def set_aside(writes: DataFrame) -> None:
         refused = first_deliveries(writes, store.read_existing(UNPLACED_CHANGES), SEQUENCE)
@@ -114,14 +110,4 @@ def stream_partitioned_upsert(
 
     feed = open_feed(store, feed_dir or data_dir, CONSULTATION_CHANGES, follow=follow)
     run_stream(store, feed, upsert, "by-year upsert", follow=follow)
-    table.settle()
-    return table.read()
-
-
-def synced_patients(store: Store, run_time: datetime) -> MaintainedTable:
-    """The patients that ``stream_address_sync`` maintains; ``read`` is current while it runs."""
-
-    def apply(patients: DataFrame, writes: DataFrame) -> DataFrame:
-        return patch_rows(patients, writes.drop(SEQUENCE), "id", patient_stamps(run_time))
-
-    return MaintainedTable(store, LIVE_PATIENTS.name, apply)
+    return store.read(spec.name)

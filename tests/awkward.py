@@ -68,7 +68,7 @@ _VALUES = {
     "name_b": _DOCTOR_NAMES,
 }
 
-_SOUND_PAYLOADS = {
+SOUND_PAYLOADS = {
     "patients": {"first_name": "Ana", "last_name": "", "birth_date": "1980-02-29", "gender": "F"},
     "consultations": {
         "doctor_name": "Dr Roux",
@@ -146,7 +146,7 @@ def write_awkward_database(folder: Path, seed: int = 7) -> str:
 
 def _intake_lines() -> list[dict]:
     sent = [("Patients", "{}", 1), ("invoices", None, 1)]
-    for table, sound in _SOUND_PAYLOADS.items():
+    for table, sound in SOUND_PAYLOADS.items():
         address = {"address_line1": "", "city": "Nulle-Part", "postal_code": "01000"}
         sent += [(table, json.dumps(sound | address | {"ssn": "new"}), at) for at in (1, 999, None)]
         sent += [(table, payload, 1) for payload in _BROKEN_PAYLOADS]

@@ -17,6 +17,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

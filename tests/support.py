@@ -83,6 +83,22 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+@contextlib.contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plans of all that the session runs meanwhile, writes and batches included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        executions = history.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    first = next_id()
+    yield plans
+    found = map(history.execution, range(first, next_id()))
+    plans.extend(entry.get().physicalPlanDescription() for entry in found if entry.isDefined())
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task produces."""
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())

@@ -12,6 +12,7 @@ from tableshift.plans.matching.doctors import link_pending_consultations
 from tableshift.plans.partitions.copies import repair_partitioned_copy
 from tableshift.plans.quality.gates import contract_readiness
 from tableshift.sources.store import Store
+from tests.awkward import SOUND_PAYLOADS
 from tests.support import bag, stopped_at_release, write_export
 
 
@@ -48,6 +49,35 @@ def test_no_line_is_appended_twice(spark, tmp_path, out):
     assert bag(refused) == bag([(2, "duplicate_ssn"), (4, "duplicate_ssn")])
 
 
+@pytest.mark.parametrize("spec", schema.OLD_TABLES, ids=lambda spec: spec.name)
+def test_chained_outputs_append_each_line_once(spark, tmp_path, spec):
+    # Made-up payloads, whose unknown fields repeat names.
+    def line(number: int) -> dict:
+        known = json.dumps(SOUND_PAYLOADS[spec.name] | {"ssn": f"n{number}"})
+        payload = known[:-1] + ', "x": 1, "x": {"y": 1, "y": 1}}'
+        parents = {"patient_id": 1, "consultation_id": 1}
+        return {"line_id": number, "target_table": spec.name, "payload": payload, **parents}
+
+    append, sent = getattr(intake, f"append_{spec.name}"), [line(1), line(2) | {"payload": "{"}]
+    tables = dict.fromkeys(schema.OLD_TABLES, [{}]) | {schema.INTAKE_LINES: sent}
+    folder = write_export(tmp_path, tables)
+    longer = write_export(tmp_path / "later", {schema.INTAKE_LINES: [*sent, line(3)]})
+    for name, feed_dir, size in (("a", None, 2), ("b", None, 2), ("c", longer, 3)):
+        append(spark, folder, folder := str(tmp_path / name), feed_dir=feed_dir)
+        assert Store(spark, folder).read(spec.name).count() == size
+    assert Store(spark, folder).read(f"{spec.name}_lines_quarantine").count() == 1
+
+
+def test_every_inline_only_address_is_added_or_quarantined(spark, tmp_path, out):
+    whole = {"id": 1, "address_line1": "1 rue Haute", "city": "Nulle-Part", "postal_code": "01000"}
+    patients = [whole, {"id": 2, "city": ""}, {"id": 3, "postal_code": "01000"}, {"id": 4}]
+    export = write_export(tmp_path, {schema.LIVE_PATIENTS: patients, schema.ADDRESSES: []})
+    added = addresses.backfill_missing_addresses(spark, export, out)
+    refused = Store(spark, out).read("addresses_quarantine").select("patient_id", "reason")
+    assert bag(added.select("patient_id")) == bag([(1,)])
+    assert bag(refused) == bag([(2, "partial_address"), (3, "fragment")])
+
+
 def test_only_unreferenced_patients_go_with_their_addresses(spark, tmp_path, out):
     untouched = [{"id": id, "updated_at": datetime(2015, 1, 1)} for id in (1, 2, 3)]
     tables = {

@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tableshift.catalog import statement
+from tableshift.functions.times import parse_periods
 from tableshift.plans import schema
-from tableshift.plans.partitions import copies, reads, staged_copy
+from tableshift.plans.coexistence.views import LEGACY_VIEW
+from tableshift.plans.partitions import copies, cutover, ranges, reads, staged_copy
 from tableshift.sources.store import Store
 from tests.support import (
     assert_matches_sql,
     bag,
+    files_below,
     plan_of,
     read_export,
     stopped_at_release,
@@ -93,16 +96,112 @@ def test_a_repair_rewrites_only_the_periods_that_differ(spark, tmp_path, out):
     assert Store(spark, out).tables[BY_YEAR] == repaired
 
 
-@pytest.mark.parametrize(("periods_per_stage", "release_with_2024"), [(1, 4), (3, 2)])
-def test_a_half_written_period_is_copied_again(
-    spark, awkward, out, periods_per_stage, release_with_2024
-):
-    unbroken = {"pause_after": "future", "periods_per_stage": periods_per_stage}
-    with stopped_at_release(release_with_2024):
-        staged_copy.progressive_partition_copy(spark, awkward, out, **unbroken)
-    assert Store(spark, out).notes["ledger"][-1]["period"] == "2023"
-    ledger = staged_copy.progressive_partition_copy(spark, awkward, out, **unbroken)
-    assert_matches_sql(ledger, statement("progressive_partition_copy"), awkward)
+def test_each_period_is_committed_alone_and_only_a_half_written_one_is_redone(spark, awkward, out):
+    with stopped_at_release(3):
+        staged_copy.progressive_partition_copy(spark, awkward, out)
+    stopped = Store(spark, out)
+    assert [entry["period"] for entry in stopped.notes["ledger"]] == ["2021", "2022"]
+    ledger = staged_copy.progressive_partition_copy(spark, awkward, out, pause_after="future")
+    assert [row.run_number for row in ledger.collect()] == [1, 1, 2, 2, 2, 2]
+    assert Store(spark, out).release == 6
+    assert Store(spark, out).tables[BY_YEAR].only(["2021", "2022"]) == stopped.tables[BY_YEAR]
     copied, left = Store(spark, out).read_existing(BY_YEAR, f"{BY_YEAR}_quarantine")
     source = [tuple(row.values()) for row in read_export(awkward, schema.CONSULTATIONS)]
     assert bag(copied.drop("period")) + bag(left) == bag(source)
+
+
+@pytest.mark.parametrize(
+    ("lookup", "pushed"),
+    [
+        (reads.lookup_patient_addresses, "EqualTo(patient_id,1)"),
+        (reads.lookup_patients_by_name, "LessThan(last_name,E)"),
+        (reads.lookup_doctor_consultations, "EqualTo(doctor_id,1)"),
+    ],
+)
+def test_a_second_lookup_writes_nothing(spark, awkward, out, lookup, pushed):
+    first = lookup(spark, awkward, out)
+    written = files_below(out)
+    for again in (lookup(spark, awkward, out), lookup(spark, out)):
+        assert sorted(again.inputFiles()) == sorted(first.inputFiles()) and pushed in plan_of(again)
+    assert files_below(out) == written
+
+
+def test_a_lookup_notices_a_new_export(spark, tmp_path, out):
+    names = ["De Passage", "D", "Dz", "E", "de Passage", " D"]
+    patients = [dict(id=id, last_name=name, first_name="Patient") for id, name in enumerate(names)]
+    reads.lookup_patients_by_name(spark, write_export(tmp_path, {schema.PATIENTS: []}), out)
+    export = write_export(tmp_path, {schema.PATIENTS: patients})
+    found = reads.lookup_patients_by_name(spark, export, out).select("search_name", "id")
+    assert bag(found) == bag([("full_name", 0), *(("surname_range", id) for id in range(3))])
+
+
+def visit(id: int, year: int, **values) -> dict:
+    return {"id": id, "doctor_name": "x", "consultation_date": datetime(year, 1, 1), **values}
+
+
+def test_a_split_rewrites_only_the_open_period_and_later_jobs_follow_it(spark, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    export = write_export(tmp_path, {schema.BY_YEAR: [visit(y, y) for y in range(2025, 2029)]})
+    with stopped_at_release(1):
+        ranges.split_future_period(spark, export, first)
+    assert not Store(spark, first).tables
+    once = bag(ranges.split_future_period(spark, export, first))
+    assert bag(ranges.split_future_period(spark, export, first)) == once
+    with pytest.raises(ValueError, match="starts with 2029"):
+        ranges.split_future_period(spark, first, year=2029)
+
+    table = ranges.split_future_period(spark, first, second, year=2027)
+    assert [row.period for row in sorted(table.collect())] == ["2025", "2026", "2027", "future"]
+    assert {
+        path.name for path in Path(second).rglob("period=*")
+    } == {"period=2027", "period=future"}
+    sizes = dict(reads.partition_sizes(spark, second).select("period", "file_count").collect())
+    assert (len(sizes), sizes["2021"], sizes["2026"]) == (8, 0, 1)
+    year = reads.scan_one_year(spark, second, start=datetime(2026, 1, 1), end=datetime(2027, 1, 1))
+    assert bag(year.select("id")) == bag([(2026,)])
+
+
+@pytest.mark.parametrize(
+    ("periods", "fault"),
+    [("a=2000-01-01/2022-01-01,b=2021-01-01/", "overlaps"), ("a=2024-01-01/", "without a period")],
+)
+def test_retiring_refuses_unfit_ranges(spark, awkward, out, periods, fault):
+    with pytest.raises(ValueError, match=fault):
+        cutover.retire_old_consultations(spark, awkward, out, ranges=parse_periods(periods))
+    assert not Store(spark, out).tables
+
+
+def test_retiring_loses_no_old_row_and_appends_then_go_to_the_new_table(spark, tmp_path):
+    retired, first, second = (str(tmp_path / name) for name in "abc")
+    insert = {"op": "INSERT", "consultation_date": datetime(2019, 1, 1)}
+    sent = [insert | {"change_seq": 5}] * 2 + [insert | {"change_seq": 6, "doctor_id": 404}]
+    tables = {
+        schema.LIVE_CONSULTATIONS: [visit(1, 2021), visit(2, 2022, notes=""), visit(9, 2019)],
+        schema.BY_YEAR: [visit(1, 2021), visit(1, 2030), visit(2, 2022), visit(3, 2023)],
+        schema.LIVE_PATIENTS: [{}],
+        schema.DOCTORS: [],
+        schema.CONSULTATION_CHANGES: sent,
+    }
+    final = cutover.retire_old_consultations(spark, write_export(tmp_path, tables), retired)
+    assert sorted(final.select("id", "period", "outcome").collect()) == [
+        (1, "2021", "same"),
+        (1, "future", "differs"),
+        (2, "2022", "differs"),
+        (3, "2023", "copy_only"),
+        (9, "archive", "carried"),
+    ]
+    assert bag(
+        Store(spark, retired).read(cutover.SUPERSEDED).select("id", "notes")
+    ) == bag([(2, "")])
+    assert spark.table(LEGACY_VIEW).count() == 5
+
+    cutover.append_partitioned_consultations(spark, retired, first)
+    longer = {schema.CONSULTATION_CHANGES: [*sent, insert | {"change_seq": 2}]}
+    feed_dir = write_export(tmp_path / "later", longer)
+    receipts = cutover.append_partitioned_consultations(spark, first, second, feed_dir=feed_dir)
+    assert bag(receipts.select("change_seq", "id")) == bag([(5, 10), (2, 11)])
+    store = Store(spark, second)
+    archived = store.read("consultations").where("period = 'archive'")
+    assert bag(archived.select("id")) == bag([(9,), (10,), (11,)])
+    assert bag(store.read(cutover.REFUSED_INSERTS).select("change_seq")) == bag([(6,)])
+    assert store.notes["last_consultation_id"] == 11

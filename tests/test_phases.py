@@ -1,5 +1,6 @@
 """Whole phases: what they write, when they refuse, and how they come back from a stop."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,8 @@ from tableshift.plans import schema
 from tableshift.plans.coexistence.sync import sync_doctor_name
 from tableshift.plans.coexistence.views import COMPATIBILITY_VIEWS, LEGACY_VIEW
 from tableshift.plans.phases import contract, expand, load, rollback
-from tableshift.plans.phases.migrate import migrate_to_target, reconcile_versions
+from tableshift.plans.phases.integrity import reconcile_versions
+from tableshift.plans.phases.migrate import migrate_to_target
 from tableshift.plans.privacy.ssn import rotate_ssn_key
 from tableshift.plans.quality import constraints, suites
 from tableshift.plans.reports import counts
@@ -62,7 +64,9 @@ def test_each_phase_runs_on_the_output_of_the_last(spark, awkward, tmp_path):
     assert bag(spark.table(LEGACY_VIEW)) == bag(scan_table(spark, expanded, schema.BY_YEAR))
     contract.validate_contract(spark, contracted, strict=True)
     compared = reconcile_versions(spark, expanded, migrated_dir=contracted, live=True).collect()
-    assert [row[:2] for row in compared if not row.intact] == [("patients", "gender")]
+    assert all(row.intact for row in compared)
+    dropped = {row.column_name for row in compared if row.outcome == "dropped"}
+    assert dropped == {"gender", "doctor_name", *schema.INLINE_ADDRESS}
     with pytest.raises(ValueError, match="syncs have ended"):
         sync_doctor_name(spark, contracted, feed_dir=awkward)
 
@@ -79,6 +83,24 @@ def test_each_phase_runs_on_the_output_of_the_last(spark, awkward, tmp_path):
         assert bag(Store(spark, again).read(spec.name)) == bag(scan_table(spark, awkward, spec))
 
 
+def test_a_lost_table_column_or_value_is_not_intact(spark, tmp_path):
+    before = write_export(tmp_path, dict.fromkeys(schema.OLD_TABLES, [{}]))
+    narrow = replace(schema.PATIENTS, fields=schema.PATIENTS.fields_except("ssn"))
+    after = write_export(tmp_path / "after", {narrow: [{}], schema.CONSULTATIONS: [{"notes": ""}]})
+    faults = reconcile_versions(spark, before, migrated_dir=after).where("NOT intact")
+    assert bag(faults.select("table_name", "column_name", "outcome")) == bag(
+        [("patients", "ssn", "missing"), ("consultations", "notes", "differs")]
+        + [("prescriptions", name, "missing") for name in schema.PRESCRIPTIONS.columns]
+    )
+
+
+def test_the_contract_suite_notices_a_missing_legacy_view(spark, tmp_path):
+    spark.range(3).createOrReplaceTempView(LEGACY_VIEW)
+    tables = {spec: [{"doctor_id": 1}] for spec in schema.FINAL_TABLES if spec != schema.BY_YEAR}
+    report = contract.validate_contract(spark, write_export(tmp_path, tables), strict=True)
+    assert bag(report.where("NOT passed")) == bag([("legacy_view_rows", "warning", 0, False)])
+
+
 def test_undoing_contract_rebuilds_what_it_can(spark, tmp_path):
     tables = {
         schema.FINAL_PATIENTS: [{"id": 1, "gender": "NB"}, {"id": 2, "gender": "F"}],

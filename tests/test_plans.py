@@ -6,6 +6,7 @@ from tableshift.catalog import jobs, statement
 from tableshift.operators.changes import merge_changes
 from tableshift.plans import schema
 from tableshift.plans.coexistence import views
+from tableshift.plans.phases.tables import read_version
 from tableshift.plans.quality import comparisons
 from tableshift.plans.reports import counts, listings
 from tableshift.sources.layout import is_outside
@@ -51,6 +52,17 @@ def test_the_view_of_consultations_shuffles_none_of_them(spark, sample):
     assert "hashpartitioning" not in plan_of(views.consultations_v2_view(spark, sample))
 
 
+def test_defining_a_view_reads_nothing_even_without_broadcasts(spark, as_on_a_cluster, sample):
+    tables, context = read_version(spark, sample, schema.LIVE_TABLES), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "defining views")
+    try:
+        views.offer_compatibility_views(tables)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert context.statusTracker().getJobIdsForGroup("defining views") == []
+
+
 def test_a_small_feed_is_merged_without_shuffling_the_table(spark, sample):
     table, feed = scan_tables(spark, sample, schema.ADDRESSES, schema.ADDRESS_CHANGES)
     plan = plan_of(merge_changes(table, feed.withColumnRenamed("address_id", "id")))

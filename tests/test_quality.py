@@ -49,9 +49,9 @@ def test_a_database_that_is_not_contracted_fails_that_suite(spark, awkward):
 def test_broken_keys_and_their_rows_are_found(spark, tmp_path):
     doctors = [{"id": id} for id in (1, 1, 1, 2, None, None)]
     export = write_export(tmp_path, {schema.DOCTORS: doctors})
-    assert constraints.check_primary_keys(spark, export).collect() == [
-        ("live_doctors", 6, 2, 2, False)
-    ]
+    with pytest.warns(ChecksFailedWarning, match="no table live_patients, live_addresses"):
+        report = constraints.check_primary_keys(spark, export)
+    assert report.collect() == [("live_doctors", 6, 2, 2, False)]
     assert constraints.incomplete_rows(spark, export)["live_doctors"].count() == 2
 
 

@@ -5,16 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tableshift.catalog import has_statement, jobs, statement
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, executed_plans
 
 STATED = [name for name in jobs() if has_statement(name)]
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def compare_with_statement(spark, name: str, data_dir: str) -> None:
-    result = jobs()[name](spark, data_dir)
-    assert_matches_sql(result, statement(name), data_dir)
-    plan = plan_of(result, "simple")
+    with executed_plans(spark) as plans:
+        result = jobs()[name](spark, data_dir)
+        assert_matches_sql(result, statement(name), data_dir)
+    plan = "".join(plans)
+    assert "Scan" in plan
     assert not [operator for operator in NEVER_PLANNED if operator in plan]
 
 

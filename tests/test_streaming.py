@@ -1,5 +1,6 @@
 """Streams take every change exactly once, across stops, late files and any batching."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -10,23 +11,20 @@ import pytest
 
 from tableshift.catalog import jobs, statement
 from tableshift.plans import schema
+from tableshift.plans.coexistence import views
 from tableshift.plans.coexistence.sync import DOCTOR_NAME_SYNC, end_syncs
+from tableshift.plans.partitions.reads import partition_sizes
+from tableshift.plans.phases.contract import contract_database
+from tableshift.plans.phases.rollback import undo_expand_database
 from tableshift.plans.settings import RUN_TIME
-from tableshift.sources.scan import export_file, scan_table
+from tableshift.sources.scan import export_file
 from tableshift.sources.store import Store
-from tableshift.streaming import maintained, runner, sync
+from tableshift.streaming import maintained, monitors, runner, sync
 from tests.support import arrow_table, assert_matches_sql, bag, stopped_at_release, write_export
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Treat every table as too large to rewrite for a batch."""
-    monkeypatch.setattr(maintained, "SMALL_TABLE_BYTES", -1)
-    monkeypatch.setattr(maintained, "WAITING_SHARE", 1000)
-
-
 def deliver(export: str, spec, rows: list[dict]) -> None:
     folder = Path(export) / export_file(spec)
     folder.mkdir(exist_ok=True)
@@ -37,7 +35,7 @@ def deliver(export: str, spec, rows: list[dict]) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_after_stops_on_either_side_of_publishing(
-    spark, awkward, out, large_tables, monkeypatch, name
+    spark, awkward, out, monkeypatch, name
 ):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     for published in (False, True):
@@ -47,11 +45,15 @@ def test_a_stream_resumes_after_stops_on_either_side_of_publishing(
     assert Store(spark, out).notes["last_batch"] == 2
 
 
-def test_a_late_write_undoes_no_delete_and_leaves_other_periods_alone(spark, tmp_path, out):
+@pytest.mark.parametrize("waiting_share", [0, 1000], ids=["merged", "waiting"])
+def test_a_late_write_undoes_no_delete_and_leaves_other_periods_alone(
+    spark, tmp_path, out, monkeypatch, waiting_share
+):
     def change(number, op, id, year):
         dated = {"consultation_date": datetime(year, 1, 1)}
         return dict(change_seq=number, op=op, consultation_id=id) | dated
 
+    monkeypatch.setattr(maintained, "WAITING_SHARE", waiting_share)
     start = [{"id": id, "consultation_date": datetime(2020 + id, 1, 1)} for id in (1, 2, 3)]
     export = write_export(tmp_path, {schema.BY_YEAR: start})
     feed = schema.CONSULTATION_CHANGES
@@ -62,26 +64,59 @@ def test_a_late_write_undoes_no_delete_and_leaves_other_periods_alone(spark, tmp
     assert bag(table.select("id", "period")) == bag([(2, "future"), (3, "2023")])
     first, last = (Store(spark, out, release).tables[schema.BY_YEAR.name] for release in (1, None))
     assert first.only(["2023"]) == last.only(["2023"])
+    sizes = partition_sizes(spark, out).where("row_count > 0")
+    assert bag(sizes.select("period", "row_count")) == bag([("2023", 1), ("future", 1)])
+    assert bag(views.consultations_legacy_view(spark, out)) == bag(table.drop("period"))
 
 
-def test_a_following_sync_is_current_until_it_is_ended(spark, tmp_path, out, large_tables):
-    export = write_export(tmp_path, {schema.LIVE_PATIENTS: [{"id": 1}, {"id": 2, "city": "Same"}]})
-    deliver(export, schema.ADDRESS_CHANGES, [{"change_seq": 1, "city": "First"}])
+@pytest.mark.parametrize("filler_bytes", [0, 2**20], ids=["small", "over_16_mib"])
+@pytest.mark.parametrize("phase", [undo_expand_database, contract_database])
+def test_readers_and_phases_see_every_write_of_a_following_sync(
+    spark, tmp_path, out, monkeypatch, phase, filler_bytes
+):
+    monkeypatch.setattr(runner, "FOLLOW_INTERVAL", "1 second")
+    # Random bytes that stand in for ciphertext, only to make the table large.
+    patients = [{"id": id, "ssn_encrypted": os.urandom(filler_bytes)} for id in range(1, 19)]
+    others = {spec: [{"doctor_id": 1}] for spec in schema.LIVE_TABLES}
+    export = write_export(tmp_path, others | {schema.LIVE_PATIENTS: patients})
+    feed, after = schema.ADDRESS_CHANGES, str(tmp_path / "after")
+    deliver(export, feed, [{"change_seq": 1, "city": "First"}])
     with ThreadPoolExecutor() as pool:
         running = pool.submit(sync.stream_address_sync, spark, export, out, follow=True)
         try:
             while Store(spark, out).notes.get("last_batch") != 0 and not running.done():
                 time.sleep(0.2)
-            current = sync.synced_patients(Store(spark, out), RUN_TIME).read()
-            assert dict(current.select("id", "city").collect()) == {1: "First", 2: "Same"}
-            with pytest.raises(RuntimeError, match="has not finished"):
-                scan_table(spark, out, schema.LIVE_PATIENTS)
-            deliver(export, schema.ADDRESS_CHANGES, [{"change_seq": 2, "city": "Second"}])
+            for current in (Store(spark, out).read("patients"), views.patients_v2_view(spark, out)):
+                assert bag(current.select("id", "city").dropna()) == bag([(1, "First")])
+            deliver(export, feed, [{"change_seq": 2, "patient_id": 2, "city": "Second"}])
+            phase(spark, out, after)
         finally:
             end_syncs(spark, export)
-    assert bag(running.result().select("id", "applied_seq")) == bag([(1, 2)])
-    settled = scan_table(spark, out, schema.LIVE_PATIENTS)
-    assert dict(settled.select("id", "city").collect()) == {1: "Second", 2: "Same"}
+    assert bag(running.result().select("id", "city")) == bag([(1, "First"), (2, "Second")])
+    written = Store(spark, after).read("patients").drop("ssn_encrypted").collect()
+    synced = {row.id: row.asDict().get("city") for row in written if row.updated_at == RUN_TIME}
+    assert synced == (
+        {1: None, 2: None} if phase is contract_database else {1: "First", 2: "Second"}
+    )
+
+
+def test_a_watch_batch_reads_only_the_addresses_near_its_own(spark, as_on_a_cluster, tmp_path, out):
+    addresses = [{"id": id, "patient_id": id} for id in range(1, 801)]
+    export, feed = write_export(tmp_path, {schema.ADDRESSES: addresses}), schema.ADDRESS_CHANGES
+    (Path(export) / export_file(feed)).mkdir()
+    assert monitors.stream_primary_address_watch(spark, export, out).isEmpty()
+    far = [
+        path
+        for path in Path(out).glob("address_*/*/*.parquet")
+        if pq.read_metadata(path).row_group(0).column(0).statistics.min > 300
+    ]
+    for path in far:
+        # Damaged on purpose: the footer stays readable, but reading any row would fail.
+        path.write_bytes(b"PAR1" + b"\xff" * 40 + path.read_bytes()[44:])
+        path.with_name(f".{path.name}.crc").unlink()
+    deliver(export, feed, [{"op": "UPDATE", "address_id": 2, "patient_id": 1}])
+    problems = monitors.stream_primary_address_watch(spark, export, out)
+    assert len(far) > 4 and bag(problems) == bag([(1, 2, 2, "several_primaries")])
 
 
 def test_a_replaced_feed_file_is_not_ignored(spark, tmp_path, out):

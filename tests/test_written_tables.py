@@ -8,10 +8,11 @@ from tableshift.plans import schema
 from tableshift.plans.coexistence.intake import intake_rejects
 from tableshift.plans.matching import doctors, patients, spellings
 from tableshift.plans.partitions import copies
-from tableshift.plans.phases import expand
+from tableshift.plans.phases import expand, load
+from tableshift.sources.scan import Database
 from tableshift.sources.store import Store
 from tableshift.streaming import intake
-from tests.support import bag, read_export
+from tests.support import bag, read_export, write_export
 
 
 def test_partial_addresses_are_quarantined(spark, awkward, out):
@@ -78,6 +79,30 @@ def test_consultations_follow_a_merge(spark, awkward, out, merge, parents, child
     assert bag(store.read(children.name)) == bag(repointed)
 
 
+def test_a_doctor_merge_leaves_no_new_orphan_in_the_by_year_copy(spark, tmp_path, out):
+    tables = {
+        schema.DOCTORS: [{"id": 1}, {"id": 2}],
+        schema.LIVE_CONSULTATIONS: [],
+        schema.BY_YEAR: [{"id": id, "doctor_id": id or None} for id in range(4)],
+    }
+    doctors.merge_duplicate_doctors(spark, write_export(tmp_path, tables), out)
+    copy = Database(spark, out).scan(schema.BY_YEAR, exact=True)
+    assert dict(copy.select("id", "doctor_id").collect()) == {0: None, 1: 1, 2: 1, 3: 3}
+
+
+def test_a_patient_merge_keeps_the_record_that_a_load_accepts(spark, tmp_path, out):
+    tables = {
+        schema.PATIENTS: [{"id": 1, "ssn": "7", "gender": "?"}, {"id": 2, "ssn": "7"}],
+        schema.CONSULTATIONS: [{"id": id, "patient_id": id} for id in (1, 2)],
+        schema.PRESCRIPTIONS: [],
+    }
+    merged = patients.merge_duplicate_patients(spark, write_export(tmp_path, tables), out)
+    assert bag(merged) == bag([(1, 2, 1)])
+    assert [
+        row.rows_loaded for row in load.load_initial_database(spark, out).collect()
+    ] == [1, 2, 0]
+
+
 def test_each_person_has_one_row_with_all_their_consultations(spark, awkward, out):
     totals = Counter()
     for row in spellings.resolve_doctor_entities(spark, awkward, out).dropna().collect():
