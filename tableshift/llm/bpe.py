@@ -30,10 +30,12 @@ from tableshift.llm.batches import (
 )
 from tableshift.llm.merges import WORD_END, Merges, TrieEncoder
 
-# The more text a trie holds, the more words repeat; this much keeps a task within about 300 MB.
-TRIE_TEXT_BYTES = 2**24
+# The more text a trie holds, the more words repeat; this much keeps a task within about 400 MB.
+TRIE_TEXT_BYTES = 2**25
 
 _RUNS_AT_ONCE = 256
+# The small letters of the Latin, Greek and Cyrillic scripts.
+_SMALL_LETTERS = "".join(regex.findall(r"\p{Ll}", "".join(map(chr, range(0x530)))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -57,6 +59,7 @@ class Bpe:
         spellings = map(regex.escape, sorted(self._specials, key=len, reverse=True))
         self._special_pattern = regex.compile(f"({'|'.join(spellings) or '(?!)'})")
         self._word_pattern = _word_pattern(declared["pre_tokenizer"], library)
+        self._keeps_small_letters = self._split_runs([_SMALL_LETTERS]) == [_SMALL_LETTERS, ""]
         self._merges = _read_merges(declared["model"], self._specials)
         names = [library.id_to_token(token) for token in range(library.get_vocab_size())]
         self._glue = b"" if declared["decoder"] else b" "
@@ -101,13 +104,21 @@ class Bpe:
         else:
             runs, offsets = texts, np.arange(len(texts) + 1)
         runs = runs.dictionary_encode()
-        words, word_offsets = self._words(runs.dictionary)
-        words = words.dictionary_encode()
-        run_ids = _concatenated(self._word_ids(words.dictionary), words.indices, word_offsets)
+        run_ids = self._run_ids(runs.dictionary)
         for span in spans(np.diff(offsets), SLICE_SIZE // 8):
             own = offsets[span.start : span.stop + 1]
             yield _concatenated(run_ids, runs.indices[own[0] : own[-1]], own - own[0])
 
+    def _run_ids(self, runs: pa.Array) -> pa.ListArray:
+        """Most runs are only small letters, and so are words already; the others are split."""
+        is_word = pc.match_substring_regex(runs, f"^[{_SMALL_LETTERS}]+$")
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._keeps_small_letters
+        split, offsets = self._words(runs.filter(~is_word))
+        words = pa.concat_arrays([split, runs.filter(is_word).cast(split.type)]).dictionary_encode()
+        offsets = np.append(offsets, np.arange(len(split), len(words)) + 1)
+        ids = _concatenated(self._word_ids(words.dictionary), words.indices, offsets)
+        return ids.take(np.argsort(np.argsort(is_word, kind="stable"), kind="stable"))
+
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         special = pc.index_in(words, pa.array(self._specials, words.type))
         own_ids = pa.array([[token] for token in self._specials.values()], pa.list_(pa.int32()))

@@ -6,9 +6,9 @@ the last token before it. Words that share a prefix share that work, and a word
 linear time.
 """
 
-from array import array
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import inf
 
 import numpy as np
@@ -32,11 +32,16 @@ class Merges:
     parts: Mapping[int, tuple[int, int]]
     marks_word_ends: bool
 
+    @cached_property
+    def _made_at(self) -> list[int]:
+        tokens = range(max(self.ids.values()) + 1)
+        return [self.ranks.get(self.parts.get(token), -1) for token in tokens]
+
     def stay_apart(self, left: int, right: int, before: float = inf) -> bool:
         """Whether no merge across the two tokens' border comes before those that build them."""
-        ranks, parts = self.ranks, self.parts
+        ranks, parts, made_at = self.ranks, self.parts, self._made_at
         while ranks.get((left, right), inf) >= before:
-            left_rank, right_rank = ranks.get(parts.get(left), -1), ranks.get(parts.get(right), -1)
+            left_rank, right_rank = made_at[left], made_at[right]
             if left_rank > right_rank:
                 before, left = left_rank, parts[left][1]
             elif right_rank >= 0:
@@ -71,7 +76,8 @@ class TrieEncoder:
         paths = leaves if self.merges.marks_word_ends else words.cast(pa.binary()).take(order)
         backwards, ends = self._walk(paths.to_numpy(zero_copy_only=False), _forks(leaves).tolist())
         offsets = len(backwards) - np.asarray(ends)[::-1]
-        return list_array(offsets, np.asarray(backwards)[::-1]).take(np.argsort(order[::-1]))
+        ascending = list_array(offsets, np.array(backwards, np.int32)[::-1])
+        return ascending.take(np.argsort(order[::-1]))
 
     def tail(self, text: bytes) -> "_Tail":
         """The state for the longest end of the text with which some token begins."""
@@ -85,7 +91,7 @@ class TrieEncoder:
             self._tails[text] = _Tail(self, text, tokens)
         return self._tails[text]
 
-    def _walk(self, paths: Sequence[bytes], forks: Sequence[int]) -> tuple[array, array]:
+    def _walk(self, paths: Sequence[bytes], forks: Sequence[int]) -> tuple[list[int], list[int]]:
         """Visit each node once. Returns every word's ids, last first, and the offsets of the words.
 
         Sorted words are the leaves of their trie in depth-first order. From one to the next, the
@@ -94,7 +100,7 @@ class TrieEncoder:
         """
         deepest = max(map(len, paths), default=0)
         tails, last_tokens = [self.tail(b"")] * (deepest + 1), [_NO_TOKEN] * (deepest + 1)
-        lengths, ids, ends = self._lengths, array("i"), array("q", [0])
+        lengths, ids, ends = self._lengths, [], [0]
         for path, depth in zip(paths, forks, strict=True):
             tail = tails[depth]
             for byte in path[depth:]:
@@ -116,6 +122,8 @@ class TrieEncoder:
 class _Tail(dict):
     """The ``tokens`` that end a prefix, longest first, and the state after each further byte."""
 
+    __slots__ = ("encoder", "text", "tokens")
+
     def __init__(self, encoder: TrieEncoder, text: bytes, tokens: tuple):
         self.encoder, self.text, self.tokens = encoder, text, tokens
 
@@ -127,6 +135,8 @@ class _Tail(dict):
 class _Follows(dict):
     """For each token asked about, whether this one can come after it."""
 
+    __slots__ = ("merges", "token")
+
     def __init__(self, merges: Merges, token: int):
         super().__init__({_NO_TOKEN: True})
         self.merges, self.token = merges, token
