@@ -18,6 +18,7 @@ STEPS_PER_CLASS = 50
 _LEARNING_RATE = 0.02
 # Known configurations are reused while they are worth this share of the last best one.
 _STILL_GOOD = 0.995
+_SHORT_SHARE = 1 / 16
 
 Layout = tuple[Mapping[int, int], int]
 
@@ -139,14 +140,15 @@ class _Stock:
 def _rounded(fractional: Mapping[tuple[int, ...], float], stock: _Stock) -> Iterator[Layout]:
     """Round the amounts with a carry, so that similar configurations pool their fractions.
 
-    A slot takes the longest piece that it can. The shortest slot also gets the room that the
-    others leave, which wins back what grouping the lengths gave away.
+    A slot takes the longest piece that it can. The last slot and the very short ones are pooled
+    with the room that the others leave, which wins back what grouping the lengths gave away.
     """
     owed = 0.5
     for configuration in sorted(fractional, reverse=True):
         owed += fractional[configuration]
+        slots = [slot for slot in configuration[:-1] if slot > _SHORT_SHARE * stock.capacity]
         while owed >= 1 and stock.lengths:
-            layout, copies = stock.take(configuration[:-1], int(owed))
+            layout, copies = stock.take(slots, int(owed))
             owed -= copies
             yield layout, copies
     while stock.lengths:
