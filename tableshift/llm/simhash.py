@@ -84,10 +84,12 @@ def drop_near_duplicates(
     ).alias("id")
     prints = stage(docs.select(identity, simhash(text, shingle_words).alias("fingerprint")))
     firsts = _with_groups(prints, max_distance).groupBy("group").agg(F.min("id").alias("id"))
+    # One flat key serves the window and the join alike, so the texts are shuffled only once.
+    name = F.to_json("id").alias("name")
     rows = docs.select(identity, row_digest(docs).alias("digest"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("id").orderBy("digest"))
-    single = rows.withColumn("copy", copy).where("copy = 1")
-    return single.join(firsts.select("id"), "id").select("row.*")
+    copy = F.row_number().over(Window.partitionBy("name").orderBy("digest"))
+    single = rows.select(name, "digest", "row").withColumn("copy", copy).where("copy = 1")
+    return single.join(firsts.select(name), "name").select("row.*")
 
 
 def near_links(prints: DataFrame, max_distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:

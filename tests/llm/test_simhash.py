@@ -1,6 +1,7 @@
 """Fingerprints and their groups equal those found by brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -10,7 +11,7 @@ from tableshift.llm.queries import document_clusters
 from tableshift.llm.simhash import drop_near_duplicates, near_duplicates, near_links
 from tableshift.sources.scan import load_rows
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, lowest_connected, prose, sample_rows
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -67,5 +68,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(named) == bag([(None, 5), (None, None), (9, 9), (9, 9)])
 
 
+def test_the_texts_are_shuffled_only_once(spark, as_on_a_cluster):
+    kept = drop_near_duplicates(load_rows(spark, [(1, "a")], "doc_id bigint, text string"))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of(kept))
+    assert sum("row#" in columns for columns in shuffled) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
