@@ -30,6 +30,7 @@ def over_slices(compute: Compute, values: Column, returns: str, size: int = SLIC
                     yield from results
                 else:
                     yield pa.array(results, arrow_kind)
+        pa.default_memory_pool().release_unused()
 
     # Spark would compute a deterministic function again for each filter on its result.
     return F.arrow_udf(apply, kind).asNondeterministic()(values)

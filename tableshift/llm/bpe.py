@@ -30,7 +30,7 @@ from tableshift.llm.batches import (
 )
 from tableshift.llm.merges import WORD_END, Merges, TrieEncoder
 
-# The more text a trie holds, the more words repeat; this much keeps a task within about 400 MB.
+# The more text a trie holds, the more words repeat; this much keeps a task within about 300 MB.
 TRIE_TEXT_BYTES = 2**25
 
 _RUNS_AT_ONCE = 256
@@ -99,15 +99,19 @@ class Bpe:
 
     def _encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """Texts are made of runs, and runs of words; at both levels each value is handled once."""
-        if self._word_pattern:
-            runs, offsets = split_words(texts)
-        else:
-            runs, offsets = texts, np.arange(len(texts) + 1)
-        runs = runs.dictionary_encode()
-        run_ids = self._run_ids(runs.dictionary)
-        for span in spans(np.diff(offsets), SLICE_SIZE // 8):
-            own = offsets[span.start : span.stop + 1]
-            yield _concatenated(run_ids, runs.indices[own[0] : own[-1]], own - own[0])
+        slices = (texts[span] for span in spans(pc.binary_length(texts).to_numpy(), SLICE_SIZE))
+        runs, offsets = zip(*map(self._runs, slices), strict=True)
+        runs = pa.chunked_array(runs).dictionary_encode().combine_chunks()
+        # Arrow would keep what it has freed, while the walk needs as much again for Python objects.
+        pa.default_memory_pool().release_unused()
+        run_ids, picks = self._run_ids(runs.dictionary), runs.indices
+        for own in offsets:
+            yield _concatenated(run_ids, picks[: own[-1]], own)
+            picks = picks[own[-1] :]
+
+    def _runs(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Texts are cut at white space only if the tokenizer drops it."""
+        return split_words(texts) if self._word_pattern else (texts, np.arange(len(texts) + 1))
 
     def _run_ids(self, runs: pa.Array) -> pa.ListArray:
         """Most runs are only small letters, and so are words already; the others are split."""

@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tableshift.llm.batches import list_array, offsets_of
+from tableshift.llm.batches import list_array
 
 # UTF-8 never has this byte, so it can stand for the end of a word.
 WORD_END = b"\xff"
 
 _NO_TOKEN = -1
+_WORDS_PER_WALK = 2**15
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Merges:
 
 
 class TrieEncoder:
-    """Encodes words, and remembers what it learns about tokens for the words that follow."""
+    """Encodes a set of words. What it finds out about tokens serves all the words that follow."""
 
     def __init__(self, merges: Merges):
         self.merges = merges
@@ -74,10 +75,18 @@ class TrieEncoder:
         order = pc.array_sort_indices(ended, order="descending").to_numpy()
         leaves = ended.take(order)
         paths = leaves if self.merges.marks_word_ends else words.cast(pa.binary()).take(order)
-        backwards, ends = self._walk(paths.to_numpy(zero_copy_only=False), _forks(leaves).tolist())
-        offsets = len(backwards) - np.asarray(ends)[::-1]
-        ascending = list_array(offsets, np.array(backwards, np.int32)[::-1])
-        return ascending.take(np.argsort(order[::-1]))
+        branches = [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(leaves), _WORDS_PER_WALK):
+            own = slice(start, start + _WORDS_PER_WALK)
+            ids, ends = self._walk(
+                paths[own].to_numpy(zero_copy_only=False), _forks(leaves[own]).tolist()
+            )
+            offsets = len(ids) - np.array(ends[::-1])
+            branches.append(list_array(offsets, np.array(ids[::-1], np.int32)))
+        # The states refer to each other, and would outlive the call.
+        while self._tails:
+            self._tails.popitem()[1].clear()
+        return pa.concat_arrays(branches[::-1]).take(np.argsort(order[::-1]))
 
     def tail(self, text: bytes) -> "_Tail":
         """The state for the longest end of the text with which some token begins."""
@@ -149,7 +158,7 @@ class _Follows(dict):
 def _forks(leaves: pa.Array) -> np.ndarray:
     """How many leading bytes each of the sorted, ended words shares with the one before it."""
     data = np.frombuffer(leaves.buffers()[2], np.uint8)
-    starts = offsets_of(pc.binary_length(leaves).to_numpy())
+    starts = np.frombuffer(leaves.buffers()[1], np.int32)[leaves.offset :]
     forks, alike, depth = np.zeros(len(leaves), np.int64), np.arange(1, len(leaves)), 0
     while len(alike):
         forks[alike] = depth
