@@ -1,19 +1,23 @@
 """Near-duplicate vectors: compared within the leaves of a random-projection forest, and united."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.llm.forest import NODE, Forest, grow_leaves, unit_vectors
+from tableshift.llm.forest import NODE, Forest, grow_branches, unit_vectors
 from tableshift.llm.groups import in_tiles
 from tableshift.operators.components import connected_components, unite
 from tableshift.operators.joins import lookup
 from tableshift.sources.scratch import stage
 
-BLOCK_ROWS = 1024
+# A tile keeps one byte for each of its pairs, so about 100 MB at most.
+BLOCK_ROWS = 10_000
 
+_ROWS_AT_ONCE = 256
 _IS_USABLE = """
     label IS NOT NULL AND id IS NOT NULL
     AND forall(vector, x -> abs(CAST(x AS double)) < double('Infinity'))
@@ -36,7 +40,7 @@ def near_duplicate_vectors(
     reaches the forest's limit. A component is named by its lowest key, which alone is kept. With
     ``label=None`` all rows are compared.
 
-    Equal vectors are one weighted point. A leaf that cannot be split is tiled, and a tile yields
+    Equal vectors are one weighted point. A branch that cannot be split is tiled, and a tile yields
     counts and a spanning forest, so a large group of near copies is never written out as pairs.
 
     A row links with nothing if its key or label is null, or its vector is null, empty, zero, or
@@ -79,38 +83,35 @@ def _digest(*columns: str) -> Column:
 
 
 def _compare_in_leaves(points: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
-    leaves = grow_leaves(points, forest).groupBy("id").agg(F.sort_array(F.collect_set("node")))
+    branches = grow_branches(points, forest).groupBy("id").agg(F.sort_array(F.collect_set("node")))
     members = (
-        points.join(stage(leaves.toDF("id", "leaves")), "id")
-        .selectExpr("*", "posexplode(leaves) AS (place, node)")
-        .selectExpr(*NODE, "id", "weight", "vector", "slice(leaves, 1, place) AS earlier")
+        points.join(stage(branches.toDF("id", "branches")), "id")
+        .selectExpr("*", "posexplode(branches) AS (place, node)")
+        .selectExpr(*NODE, "id", "weight", "vector", "slice(branches, 1, place) AS earlier")
     )
     tiles = in_tiles(members, NODE, "id", block_rows).groupBy(*NODE, "tile")
     kind = dict(points.dtypes)["id"]
     found = f"id {kind}, links bigint, root {kind}"
-    return tiles.applyInArrow(lambda tile: _compare(tile, forest.min_cosine), found)
+    return tiles.applyInArrow(lambda tile: _compare(tile, forest), found)
 
 
-def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
+def _compare(tile: pa.Table, forest: Forest) -> pa.Table:
     """For each point with links in the tile: their weight, and a point that they connect it to.
 
-    A pair counts only in the first leaf that it shares, so no link is counted twice.
+    A pair counts only in the first branch that it shares, so no link is counted twice.
     """
-    unit, side = unit_vectors(tile["vector"].combine_chunks()), tile["side"].to_numpy()
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    linked = unit[left] @ unit[right].T >= min_cosine
-    if not side.any():
-        linked = np.triu(linked, 1)
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[rows], right[columns], linked[np.ix_(rows, columns)]
-    if linked.size:
-        visited = _membership(tile["earlier"].combine_chunks().take(np.append(left, right)))
-        linked &= visited[: len(left)] @ visited[len(left) :].T == 0
-    one, other = np.nonzero(linked)
-    one, other, weight = left[one], right[other], tile["weight"].to_numpy()
-    links = np.bincount(one, weight[other], len(unit)) + np.bincount(other, weight[one], len(unit))
-    root, found = unite(np.arange(len(unit)), one, other), np.flatnonzero(links)
-    ids = tile["id"]
+    tile = tile.sort_by([("side", "ascending"), ("id", "ascending")])
+    unit, pairs = unit_vectors(tile["vector"].combine_chunks()), _Pairs(tile["side"].to_numpy())
+    for leaf in forest.leaves(unit, tile["node"][0].as_py()):
+        pairs.link(leaf, unit, forest.min_cosine)
+    for together in _sharing(tile["earlier"].combine_chunks(), pairs.linked_rows()):
+        pairs.forget(together)
+    weight, links, root = tile["weight"].to_numpy(), np.zeros(len(unit)), np.arange(len(unit))
+    for one, other in pairs:
+        links += np.bincount(one, weight[other], len(unit))
+        links += np.bincount(other, weight[one], len(unit))
+        root = unite(root, one, other)
+    ids, found = tile["id"], np.flatnonzero(links)
     return pa.table(
         {
             "id": ids.take(found),
@@ -120,9 +121,52 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     )
 
 
-def _membership(leaves: pa.ListArray) -> np.ndarray:
-    """A matrix of points by leaves, with 1 where the point is in the leaf."""
-    distinct, column = np.unique(leaves.flatten().to_numpy(), return_inverse=True)
-    matrix = np.zeros((len(leaves), len(distinct)), np.float32)
-    matrix[pc.list_parent_indices(leaves).to_numpy(), column] = 1
-    return matrix
+class _Pairs:
+    """The links between a tile's two sides, whose rows are in order. Side 0 is both of them."""
+
+    def __init__(self, side: np.ndarray):
+        self._left_end, self._right_start = np.count_nonzero(side <= 0), np.count_nonzero(side < 0)
+        self._linked = np.zeros((self._left_end, len(side) - self._right_start), bool)
+
+    def link(self, rows: np.ndarray, unit: np.ndarray, min_cosine: float) -> None:
+        """Link those pairs of the rows whose cosine reaches the limit."""
+        left, right = self._sides(rows)
+        targets = unit[right + self._right_start].T
+        for some in _portions(left):
+            one, other = np.divmod(np.flatnonzero(unit[some] @ targets >= min_cosine), len(right))
+            self._linked[some[one], right[other]] = True
+
+    def forget(self, rows: np.ndarray) -> None:
+        """Remove all links among the rows."""
+        self._linked[np.ix_(*self._sides(rows))] = False
+
+    def linked_rows(self) -> np.ndarray:
+        """The rows that are linked to another."""
+        if not self._right_start:
+            np.fill_diagonal(self._linked, False)
+        left, right = (np.flatnonzero(self._linked.any(axis=axis)) for axis in (1, 0))
+        return np.union1d(left, right + self._right_start)
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every link once, in portions of lower and higher rows."""
+        for some in _portions(np.flatnonzero(self._linked.any(axis=1))):
+            one, other = np.divmod(np.flatnonzero(self._linked[some]), self._linked.shape[1])
+            one, other = some[one], other + self._right_start
+            yield one[one < other], other[one < other]
+
+    def _sides(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return rows[rows < self._left_end], rows[rows >= self._right_start] - self._right_start
+
+
+def _portions(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE))
+
+
+def _sharing(branches: pa.ListArray, rows: np.ndarray) -> list[np.ndarray]:
+    """For each branch that several of the rows list, those rows."""
+    listed = branches.take(rows)
+    names = listed.flatten().to_numpy()
+    order = np.argsort(names)
+    members = rows[pc.list_parent_indices(listed).to_numpy()][order]
+    groups = np.split(members, np.unique(names[order], return_index=True)[1])
+    return [group for group in groups if len(group) > 1]

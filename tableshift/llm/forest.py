@@ -1,14 +1,17 @@
-"""A forest of random-projection trees with spill, grown on Spark a few levels at a time.
+"""A forest of random-projection trees with spill, grown on Spark down to task-sized branches.
 
 A node splits its points at the median of their projections on a random direction. Points close to
 the cut go to both children, so that fewer near pairs are parted (Liu et al., "An Investigation of
-Practical Approximate Nearest Neighbor Algorithms", 2004). In each round, every node that is still
-crowded fits its next levels on a bounded sample of its points, and then all of them descend.
+Practical Approximate Nearest Neighbor Algorithms", 2004).
+
+The upper levels grow a few at a time: every node that is too large for a task fits its next levels
+on a bounded sample of its points, and then all of them descend. A node that fits is a branch, and
+one task grows many trees from it. A vector is thus shuffled once per branch, not once per leaf.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log, sqrt
+from math import ceil, log, log1p, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -23,13 +26,24 @@ from tableshift.sources.scratch import stage
 
 NODE = ["label", "width", "node"]
 
-_LEVELS_PER_ROUND = 6
+_LEVELS_PER_PASS = 6
+_MOST_LEVELS = 64
 _DIRECTIONS = 251
 # The overlap on each side of a cut, as a share of the distance between two barely linked points.
 _SPILL = 0.25
 # A node stays whole if this share of its pairs are links, or this share of its points would spill.
 _DENSE_SHARE = 0.05
 _SPILL_SHARE = 0.4
+# The share of links is estimated among this many of a node's points.
+_PROBE_SIZE = 128
+
+
+@dataclass(frozen=True)
+class _Split:
+    """A height, and for each of the two children which points go there."""
+
+    cut: np.float32
+    sides: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -37,54 +51,91 @@ class Forest:
     """How to find the pairs whose cosine is at least ``min_cosine``.
 
     Each label gets so many trees that a pair just at that limit shares a leaf with probability
-    ``recall``, if the other vectors point evenly in all directions. Nodes are split down to about
-    ``leaf_size`` points, by cuts that are fitted on about ``sample_size`` of a node's points.
+    ``recall``, if the other vectors point evenly in all directions. Spark splits nodes down to
+    about ``branch_size`` points, by cuts that are fitted on about ``sample_size`` of them. Tasks
+    go on down to ``leaf_size``.
     """
 
     min_cosine: float = 0.93
     recall: float = 0.999
     leaf_size: int = 192
+    branch_size: int = 8192
     sample_size: int = 1024
     seed: int = 0
 
     def __post_init__(self):
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1):
             raise ValueError("min_cosine and recall must lie between 0 and 1")
+        if not 2 <= self.leaf_size <= self.branch_size:
+            raise ValueError("leaf_size must be from 2 to branch_size")
 
     @property
     def _distance(self) -> float:
         return sqrt(2 - 2 * self.min_cosine)
 
-    def trees(self, size: Column) -> Column:
-        """The number of trees for so many points."""
+    @property
+    def _shrinkage(self) -> float:
+        """The logarithm of how much smaller than its parent a node is."""
+        return -log(NormalDist().cdf(_SPILL * self._distance))
+
+    def _trees(self, levels: int) -> int:
+        """The trees needed at a depth. The upper and the lower trees share the allowed misses."""
+        if levels <= 0:
+            return 1
         normal, gap = NormalDist(), 2 * _SPILL
         overhang = normal.pdf(gap) - gap * normal.cdf(-gap)
         parted = 2 * normal.pdf(0) * self._distance * overhang
-        depth = F.ceil(F.log(size / self.leaf_size) / -log(normal.cdf(_SPILL * self._distance)))
-        needed = F.ceil(log(1 - self.recall) / F.log1p(-F.pow(F.lit(1 - parted), depth)))
-        return F.when(size > self.leaf_size, needed).otherwise(1)
+        return ceil(log(1 - sqrt(self.recall)) / log1p(-((1 - parted) ** levels)))
+
+    def upper_trees(self, size: Column) -> Column:
+        """The number of trees that cut so many points into branches."""
+        levels = F.ceil(F.log(size / self.branch_size) / self._shrinkage).cast("int")
+        needed = F.lit([self._trees(depth) for depth in range(_MOST_LEVELS)])
+        return needed[F.greatest(levels, F.lit(0))]
+
+    def leaves(self, unit: np.ndarray, branch: int) -> Iterator[np.ndarray]:
+        """Grow the lower trees over a branch's unit vectors, and give each leaf's rows in order."""
+        directions, everyone = self._directions(unit.shape[1]), np.arange(len(unit))
+        trees = self._trees(ceil(log(len(unit) / self.leaf_size) / self._shrinkage))
+        waiting = [(_child(np.array([branch]), tree), everyone) for tree in range(trees)]
+        while waiting:
+            node, members = waiting.pop()
+            direction = directions[node[0] % _DIRECTIONS]
+            if len(members) > self.leaf_size and (split := self._split(unit[members], direction)):
+                waiting += [(_child(node, s), members[split.sides[s]]) for s in (0, 1)]
+                continue
+            yield members
+            if members is everyone:
+                return
+
+    def _split(self, unit: np.ndarray, direction: np.ndarray) -> _Split | None:
+        """Split points at their median, unless they lie too close together for that to pay."""
+        heights = unit @ direction
+        sides = self._sides(heights, cut := np.float32(np.median(heights)))
+        probe = unit[:: ceil(len(unit) / _PROBE_SIZE)]
+        links = np.count_nonzero(probe @ probe.T >= self.min_cosine) - len(probe)
+        if links > _DENSE_SHARE * len(probe) ** 2 or sides.all(axis=0).mean() >= _SPILL_SHARE:
+            return None
+        return _Split(cut, sides)
 
     def _directions(self, width: int) -> np.ndarray:
         return np.random.default_rng([self.seed % 2**64, width]).normal(size=(_DIRECTIONS, width))
 
     def fit(self, sample: pa.Table) -> pa.Table:
         """The cuts of a node's next levels in heap order; NaN where there is no split."""
-        unit = unit_vectors(sample["vector"].combine_chunks())
-        directions, linked = self._directions(unit.shape[1]), unit @ unit.T >= self.min_cosine
-        np.fill_diagonal(linked, False)
-        small = self.leaf_size * len(unit) / sample["count"][0].as_py()
-        cuts = np.full(2**_LEVELS_PER_ROUND, np.nan, np.float32)
+        unit = unit_vectors(sample.sort_by("id")["vector"].combine_chunks())
+        directions = self._directions(unit.shape[1])
+        small = self.branch_size * len(unit) / sample["count"][0].as_py()
+        cuts = np.full(2**_LEVELS_PER_PASS, np.nan, np.float32)
         waiting = [(1, sample["node"][:1].to_numpy(), np.arange(len(unit)))]
         while waiting:
             place, node, members = waiting.pop()
             if place >= len(cuts) or len(members) <= max(small, 2):
                 continue
-            heights = unit[members] @ directions[node[0] % _DIRECTIONS]
-            sides = self._sides(heights, cut := np.float32(np.median(heights)))
-            dense = linked[np.ix_(members, members)].mean() > _DENSE_SHARE
-            if not dense and (sides[0] & sides[1]).mean() < _SPILL_SHARE:
-                cuts[place] = cut
-                waiting += [(2 * place + s, _child(node, s), members[sides[s]]) for s in (0, 1)]
+            if split := self._split(unit[members], directions[node[0] % _DIRECTIONS]):
+                cuts[place] = split.cut
+                for side, going in enumerate(split.sides):
+                    waiting.append((2 * place + side, _child(node, side), members[going]))
         return sample.select(NODE)[:1].append_column("cuts", pa.array([cuts]))
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,13 +149,13 @@ class Forest:
                     yield known.append_column("node", pa.array(node)).append_column("final", flags)
 
     def _walk(self, batch: pa.RecordBatch, directions: np.ndarray) -> Iterator[tuple]:
-        """The rows with the nodes at which they stop, and whether those are leaves for good."""
+        """The rows with the nodes at which they stop, and whether those are branches."""
         unit, row = unit_vectors(batch["vector"]), np.arange(len(batch))
-        cuts = np.full((len(batch), 2**_LEVELS_PER_ROUND), np.nan, np.float32)
+        cuts = np.full((len(batch), 2**_LEVELS_PER_PASS), np.nan, np.float32)
         fitted = batch["cuts"].is_valid().to_numpy(zero_copy_only=False)
         cuts[fitted] = batch["cuts"].flatten().to_numpy().reshape(-1, cuts.shape[1])
         node, place = batch["node"].to_numpy(), np.ones(len(batch), int)
-        for _ in range(_LEVELS_PER_ROUND):
+        for _ in range(_LEVELS_PER_PASS):
             stops = np.isnan(cuts[row, place])
             yield row[stops], node[stops], True
             row, node, place = row[~stops], node[~stops], place[~stops]
@@ -118,8 +169,8 @@ class Forest:
         return np.stack([heights <= cut + margin, heights >= cut - margin])
 
 
-def grow_leaves(points: DataFrame, forest: Forest) -> DataFrame:
-    """Each point's ``id`` once for every leaf ``node`` that it is in.
+def grow_branches(points: DataFrame, forest: Forest) -> DataFrame:
+    """Each point's ``id`` once for every branch ``node`` that it is in.
 
     Points have a unique ``id``, a ``label``, and a finite, non-zero ``vector`` of some ``width``.
     Only those of equal label and width share trees.
@@ -127,11 +178,11 @@ def grow_leaves(points: DataFrame, forest: Forest) -> DataFrame:
     sizes = stage(points.groupBy("label", "width").count().where("count > 1"))
     placed = (
         lookup(points, sizes, ["label", "width"], "inner")
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), forest.trees(F.col("count")))))
+        .withColumn("tree", F.explode(F.sequence(F.lit(1), forest.upper_trees(F.col("count")))))
         .withColumn("node", F.xxhash64(F.lit(forest.seed), "label", "tree"))
         .select("id", *NODE)
     )
-    finished, is_crowded = [], F.col("count") > forest.leaf_size
+    finished, is_crowded = [], F.col("count") > forest.branch_size
     while not (crowded := stage(placed.groupBy(*NODE).count().where(is_crowded))).isEmpty():
         finished.append(lookup(placed, crowded, NODE, "left_anti"))
         descended = stage(_descend(points, lookup(placed, crowded, NODE, "inner"), forest))

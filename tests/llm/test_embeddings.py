@@ -29,24 +29,33 @@ def found_and_exact(spark, vectors: np.ndarray, *settings, **options) -> tuple[n
     return found[:, 1], found[:, 2], linked.sum(axis=1) - 1, np.array(list(lowest.values()))
 
 
-@pytest.mark.parametrize("offset, leaf_size", [(0, 192), (1, 48)])
-def test_pairs_barely_above_the_limit_are_found_and_none_below(spark, offset, leaf_size):
+@pytest.mark.parametrize(
+    "offset, forest",
+    [
+        (0, Forest()),
+        (0, Forest(leaf_size=48, branch_size=400)),
+        (1, Forest(leaf_size=48)),
+        (1, Forest(leaf_size=48, branch_size=48)),
+    ],
+)
+def test_pairs_barely_above_the_limit_are_found_and_none_below(spark, offset, forest):
     random = np.random.default_rng(0)
     base = random.normal(size=(1500, 64)) + offset
     vectors = np.vstack(
         [base, turned(base[:700], 0.9301, random), turned(base[700:], 0.9299, random)]
     )
-    links, components, exact, lowest = found_and_exact(spark, vectors, Forest(leaf_size=leaf_size))
+    links, components, exact, lowest = found_and_exact(spark, vectors, forest)
     assert (links <= exact).all() and links.sum() > 0.97 * exact.sum()
     assert (components == lowest).mean() > 0.99
 
 
-def test_a_third_of_the_rows_as_near_and_exact_copies_is_counted_in_tiles(spark):
+@pytest.mark.parametrize("forest", [Forest(), Forest(branch_size=192)])
+def test_a_third_of_the_rows_as_near_and_exact_copies_is_counted_in_tiles(spark, forest):
     random = np.random.default_rng(1)
     base = random.normal(size=(800, 64))
     copies = np.repeat(base[:1], 200, axis=0)
     vectors = np.vstack([base, copies, turned(copies, 0.995, random), turned(copies, 0.99, random)])
-    links, components, exact, lowest = found_and_exact(spark, vectors, block_rows=256)
+    links, components, exact, lowest = found_and_exact(spark, vectors, forest, block_rows=256)
     assert (links == exact).all() and (components == lowest).all()
 
 
