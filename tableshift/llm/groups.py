@@ -41,6 +41,14 @@ def number_in_groups(rows: DataFrame, lane_sizes: DataFrame, order: Sequence[Col
     return placed.withColumn("number", F.col("_earlier") + in_lane - 1).drop("_earlier")
 
 
+def is_crowded(size: Column | int, lanes: Column | int) -> Column | bool:
+    """Whether a lane is fuller than chance makes it, if lanes are as many as they are long.
+
+    Only rows that hash alike, as copies do, can fill one so far.
+    """
+    return size > 2 * lanes + 64
+
+
 def row_digest(rows: DataFrame) -> Column:
     """A hash of the whole row. As a last sort key, it makes a repeated task break ties alike."""
     values = []

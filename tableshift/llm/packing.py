@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableshift.llm.configurations import Layout, plan_sequences
 from tableshift.llm.constants import constant_array, last_reached
-from tableshift.llm.groups import number_in_groups, row_digest
+from tableshift.llm.groups import is_crowded, number_in_groups, row_digest
 from tableshift.sources.scratch import stage
 
 CAPACITY = 4096
@@ -50,22 +50,26 @@ def pack_pieces(
 
     Only the histogram of lengths is collected. The plan made from it says where the first, second
     and later pieces of each length go, so a piece needs just its number among those of its length.
-    Pieces of one length are numbered in lanes of about the square root of their count.
+    Pieces of one length are numbered in lanes of about the square root of their count. A row's
+    content picks its lane; if repeated rows crowd one, stored serial numbers do so instead.
 
     Every row is placed once, repeated rows and nulls in other columns included, and no rows give
     no rows. A row of null or zero length needs no room, and gets null for both columns. Negative
     lengths and those above ``capacity`` are refused.
     """
     size = F.coalesce(length, F.lit(0)).cast("int").alias("group")
+    serial = F.monotonically_increasing_id().alias("serial")
     rows = stage(
-        pieces.select(size, row_digest(pieces).alias("digest"), F.struct("*").alias("row"))
+        pieces.select(size, serial, row_digest(pieces).alias("digest"), F.struct("*").alias("row"))
     )
     histogram = dict(rows.groupBy("group").count().take(capacity + 2))
     layouts = plan_sequences({size: count for size, count in histogram.items() if size}, capacity)
     counts = np.array([histogram.get(size, 0) for size in range(capacity + 1)])
     lanes = F.get(constant_array([isqrt(count) + 1 for count in counts]), "group")
-    rows = rows.withColumn("lane", F.pmod("digest", lanes))
-    numbered = number_in_groups(rows, rows.groupBy("group", "lane").count(), [F.col("digest")])
+    laned, lane_sizes = _in_lanes(rows, F.pmod("digest", lanes))
+    if not lane_sizes.where(is_crowded(F.col("count"), lanes)).isEmpty():
+        laned, lane_sizes = _in_lanes(rows, F.pmod(F.xxhash64("serial"), lanes))
+    numbered = number_in_groups(laned, lane_sizes, [F.col("digest")])
 
     # Pieces and runs of slots are both counted off in the order of their lengths.
     shorter = F.get(constant_array(counts.cumsum() - counts - counts[0]), "group")
@@ -90,6 +94,12 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(ids.alias("ids"), pieces["offset"].alias("offsets"))
 
 
+def _in_lanes(rows: DataFrame, lane: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``lane``, and the ``count`` of each group and lane."""
+    laned = rows.withColumn("lane", lane)
+    return laned, stage(laned.groupBy("group", "lane").count())
+
+
 def _slot_runs(layouts: Sequence[Layout]) -> tuple[np.ndarray, ...]:
     """Per length and layout: the first slot, sequence and offset, and the slots per sequence."""
     runs, sequence = [], 0

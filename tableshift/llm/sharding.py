@@ -7,7 +7,8 @@ is then equally likely (Gustedt, "Randomized Permutations in a Coarse Grained Pa
 Environment", 2003).
 
 Parts and permutations come from seeded hashes, not from the physical layout, so a repeated task or
-a different cluster gives the same result.
+a different cluster gives the same result. Parts and shards are permuted in lanes: each row draws a
+lane, and the lanes are sorted apart from each other and counted off one after the other.
 """
 
 from math import isqrt
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshift.llm.constants import constant_array, last_reached
-from tableshift.llm.groups import number_in_groups, row_digest
+from tableshift.llm.groups import is_crowded, number_in_groups, row_digest
+from tableshift.sources.scratch import stage
 
 MATRIX_CELLS = 2**20
 
@@ -28,29 +30,35 @@ def shuffle_into_shards(
     """Add a random ``shard``, and a random ``slot`` in it that counts from 0 without gaps.
 
     Shard sizes are at most one apart, the larger ones first. Every row is placed once, whatever
-    its columns hold: repeated rows and null keys too, though rows with one key start in one part.
-    No rows give no rows. A part or a lane of a shard has about the square root of all rows, so no
-    task holds a shard. The keys are read twice beforehand, so the rows must be repeatable.
+    its columns hold, repeated rows and null keys too. No rows give no rows. A lane has about the
+    square root of all rows, so no task holds a part or a shard. The keys are read twice beforehand,
+    so the rows must be repeatable.
+
+    If so many rows share a key that they crowd a lane, all rows are first stored under serial
+    numbers, which tell them apart. Only then does the order depend on the input's layout.
     """
     if not 0 < shards <= MATRIX_CELLS:
         raise ValueError(f"shards must be from 1 to {MATRIX_CELLS}, not {shards}")
     total = rows.count()
-    parts = min(isqrt(total) + 1, MATRIX_CELLS // shards)
-    sources = rows.select(
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("part"), key), parts).cast("int").alias("part"),
-        F.xxhash64(F.lit(seed), F.lit("order"), key).alias("order"),
+    lanes = isqrt(total) + 1
+    named = rows.select(
+        F.xxhash64(F.lit(seed), key).alias("name"),
         row_digest(rows).alias("digest"),
         F.struct("*").alias("row"),
     )
-    counted = dict(sources.groupBy("part").count().collect())
-    part_sizes = np.array([counted.get(part, 0) for part in range(parts)])
+    sources, sizes = _in_lanes(named, lanes)
+    if is_crowded(sizes.max(), lanes):
+        serial = F.xxhash64("name", F.monotonically_increasing_id())
+        sources, sizes = _in_lanes(stage(named.withColumn("name", serial)), lanes)
+    parts = np.array_split(sizes, min(lanes, MATRIX_CELLS // shards))
+    part_sizes = np.array([part.sum() for part in parts])
     shard_sizes = total // shards + (np.arange(shards) < total % shards)
     matrix = communication_matrix(part_sizes, shard_sizes, np.random.default_rng(seed % 2**64))
     cell_starts = matrix.cumsum() - matrix.ravel()
 
     # A row's place counts through the permuted parts, and so through the cells of the matrix.
-    rank = F.row_number().over(Window.partitionBy("part").orderBy("order", "digest"))
-    place = F.get(constant_array(cell_starts[::shards]), "part") + rank - 1
+    rank = F.row_number().over(Window.partitionBy("lane").orderBy("name", "digest"))
+    place = F.get(constant_array(sizes.cumsum() - sizes), "lane") + rank - 1
     chance = F.xxhash64(F.lit(seed), F.lit("slot"), "place")
     target = [
         (last_reached(cell_starts, F.col("place")) % shards).alias("group"),
@@ -82,6 +90,13 @@ def communication_matrix(
     return matrix
 
 
+def _in_lanes(named: DataFrame, lanes: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows with the ``lane`` that their ``name`` draws, and the size of each lane."""
+    laned = named.withColumn("lane", F.pmod(F.xxhash64("name"), lanes).cast("int"))
+    counted = dict(laned.groupBy("lane").count().collect())
+    return laned, np.array([counted.get(lane, 0) for lane in range(lanes)])
+
+
 def _hypergeometric(stock: np.ndarray, wanted: int, random: np.random.Generator) -> np.ndarray:
     """Draw items of several kinds without replacement; NumPy's own sampler stops at a billion.
 

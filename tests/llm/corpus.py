@@ -2,8 +2,10 @@
 
 import random
 from collections.abc import Sequence
+from types import ModuleType
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,19 @@ def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def watch_lanes(monkeypatch: pytest.MonkeyPatch, operator: ModuleType) -> list:
+    """A list that receives the lane sizes each time that the operator deals its rows into lanes."""
+    drawn, deal = [], operator._in_lanes
+
+    def deal_and_record(*arguments):
+        rows, sizes = deal(*arguments)
+        drawn.append(sizes)
+        return rows, sizes
+
+    monkeypatch.setattr(operator, "_in_lanes", deal_and_record)
+    return drawn
+
+
 def lowest_connected(nodes: Sequence, edges: Sequence[tuple]) -> dict:
     """Each node's lowest reachable node, by plain relaxation."""
     lowest = {node: node for node in nodes}

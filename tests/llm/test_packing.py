@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tableshift.llm import packing
 from tableshift.llm.bpe import tokenizer_file
 from tableshift.llm.configurations import best_configurations, plan_sequences
 from tableshift.llm.packing import join_sequences, pack_pieces
 from tableshift.llm.queries import TOKENIZER, document_pieces, packed_documents
 from tableshift.sources.scan import load_rows
-from tests.llm.corpus import ODD_TEXTS, cluttered, documents, sample_rows
+from tests.llm.corpus import ODD_TEXTS, cluttered, documents, sample_rows, watch_lanes
 from tests.support import bag, largest_share
 
 
@@ -100,3 +101,11 @@ def test_repeated_rows_are_placed_and_empty_ones_are_not(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert pack_pieces(document_pieces(documents(spark, []))).collect() == []
+
+
+def test_a_third_of_the_pieces_as_one_repeated_row_is_spread_over_lanes(spark, monkeypatch):
+    drawn = watch_lanes(monkeypatch, packing)
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "4 AS length")
+    packed = pack_pieces(pieces, capacity=12).select("sequence_id", "offset")
+    assert bag(packed) == bag(product(range(1000), (0, 4, 8)))
+    assert drawn[-1].where("count > 110").isEmpty()

@@ -6,10 +6,11 @@ from math import comb
 import numpy as np
 import pytest
 
+from tableshift.llm import sharding
 from tableshift.llm.queries import document_shards
 from tableshift.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tableshift.sources.scan import load_rows
-from tests.llm.corpus import ODD_TEXTS, cluttered, sample_rows
+from tests.llm.corpus import ODD_TEXTS, cluttered, sample_rows, watch_lanes
 from tests.support import bag, largest_share, plan_of
 
 
@@ -53,6 +54,17 @@ def test_the_order_is_mixed_and_depends_only_on_keys_and_seed(spark, as_on_a_clu
     assert np.abs(np.corrcoef(np.array(placed.collect()).T)[0, 1:]).max() < 0.06
 
 
+def test_a_hot_key_is_spread_even_if_the_matrix_has_room_for_one_part(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MATRIX_CELLS", 3)
+    drawn = watch_lanes(monkeypatch, sharding)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    placed = shuffle_into_shards(rows, 3).collect()
+    assert bag([row[1:] for row in placed]) == all_places(3000, 3)
+    assert drawn[-1].max() < 110
+    halves = Counter((row.shard, row.slot // 500) for row in placed if row.doc_id is None)
+    assert list(halves.values()) == pytest.approx([1000 / 6] * 6, abs=40)
+
+
 @pytest.mark.parametrize("shards", [1, 3, 40])
 def test_odd_rows_are_placed_and_written_with_their_columns(spark, out, shards):
     rows = [*enumerate([*ODD_TEXTS, "x" * 10**6]), (1, ""), (1, "other"), (None, "a"), (None, None)]
