@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.operators.frames import differs, per_column
+from tableshift.operators.joins import fits_broadcast
+from tableshift.sources.scratch import stage
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
@@ -15,11 +17,22 @@ def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
 
     Both directions come from a single shuffle, in which equal rows cancel out.
     """
-    columns = copy.columns
-    votes = source.select(*columns, F.lit(1).alias("_vote")).union(copy.select("*", F.lit(-1)))
-    balance = votes.groupBy(*columns).agg(F.sum("_vote").alias("_surplus")).where("_surplus != 0")
-    side = F.when(F.col("_surplus") > 0, "source").otherwise("copy")
-    return _repeat(balance, "abs(_surplus)").select(side.alias("side"), *columns)
+    side = F.when(F.col("_surplus") > 0, "source").otherwise("copy").alias("side")
+    return _repeat(_unbalanced(source, copy), "abs(_surplus)").select(side, *copy.columns)
+
+
+def reconcile_wide(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Like ``reconcile``, for long rows of which few differ.
+
+    First two 64-bit hashes of each row cancel out. If the remaining ones can be broadcast, only
+    their rows are shuffled whole; otherwise all are. Both inputs are read twice.
+    """
+    digest = dict(zip(("_first", "_second"), map(F.expr, _row_hashes(copy.columns)), strict=True))
+    sides = [rows.select(*copy.columns).withColumns(digest) for rows in (source, copy)]
+    suspects = stage(_unbalanced(*(rows.select(*digest) for rows in sides)).select(*digest))
+    if fits_broadcast(suspects):
+        sides = [rows.join(F.broadcast(suspects), list(digest), "left_semi") for rows in sides]
+    return reconcile(*(rows.drop(*digest) for rows in sides))
 
 
 def classify_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -118,10 +131,21 @@ def columns_intact(before: DataFrame, after: DataFrame, key: Sequence[str]) -> D
     )
 
 
-def _fingerprint(columns: Sequence[str]) -> str:
+def _unbalanced(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row that the two have unequally often, with the source's ``_surplus``."""
+    columns = copy.columns
+    votes = source.select(*columns, F.lit(1).alias("_vote")).union(copy.select("*", F.lit(-1)))
+    return votes.groupBy(*columns).agg(F.sum("_vote").alias("_surplus")).where("_surplus != 0")
+
+
+def _row_hashes(columns: Sequence[str]) -> list[str]:
     # Spark's hash skips nulls, so each value is preceded by whether it is one.
     values = ", ".join(f"isnull(`{name}`), `{name}`" for name in sorted(columns))
-    first, second = (f"xxhash64({seed}, {values})" for seed in (1, 2))
+    return [f"xxhash64({seed}, {values})" for seed in (1, 2)]
+
+
+def _fingerprint(columns: Sequence[str]) -> str:
+    first, second = _row_hashes(columns)
     # Pairs of equal rows cancel in the xor but not in the sums, whose 24-bit terms cannot overflow
     # in fewer than 2**40 rows.
     sums = ", ".join(f"sum(shiftright(shiftleft({second}, {used}), 40))" for used in (0, 24))

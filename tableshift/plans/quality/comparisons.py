@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tableshift.functions.text import normalize_text
 from tableshift.operators.children import winning_primary
 from tableshift.operators.joins import lookup
-from tableshift.operators.reconcile import column_drift, fingerprints, reconcile
+from tableshift.operators.reconcile import column_drift, fingerprints, reconcile_wide
 from tableshift.plans.schema import (
     ADDRESS_LINK,
     ADDRESSES,
@@ -24,7 +24,7 @@ from tableshift.sources.scratch import stage
 
 def reconcile_partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the whole rows that only the consultations, or only their by-year copy, hold."""
-    return reconcile(*scan_tables(spark, data_dir, LIVE_CONSULTATIONS, BY_YEAR))
+    return reconcile_wide(*scan_tables(spark, data_dir, LIVE_CONSULTATIONS, BY_YEAR))
 
 
 def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tests.support import assert_matches_sql, plan_of
         "append_patients",
         "rekey_prescriptions",
         "undo_expand_loss",
+        "reconcile_partitioned_copy",
         "cluster_duplicate_patients",
         "stream_doctor_name_sync",
     ],
@@ -69,6 +70,7 @@ def test_a_small_feed_is_merged_without_shuffling_the_table(spark, sample):
     assert "BroadcastHashJoin LeftAnti" in plan and "partial_max_by" in plan
 
 
-def test_an_exact_comparison_takes_one_shuffle(spark, sample):
+def test_an_exact_comparison_shuffles_only_differing_rows_whole_and_once(spark, sample):
     plan = plan_of(comparisons.reconcile_partitioned_copy(spark, sample), "simple")
-    assert plan.count("Exchange") == 1
+    _, shuffled = plan.split(" Exchange ")
+    assert shuffled.count("BroadcastHashJoin") == shuffled.count("LeftSemi") == 2

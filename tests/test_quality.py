@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableshift.operators.checks import ChecksFailed, ChecksFailedWarning
-from tableshift.operators.reconcile import fingerprints, reconcile
+from tableshift.operators.reconcile import fingerprints, reconcile, reconcile_wide
 from tableshift.plans import schema
 from tableshift.plans.phases.contract import validate_contract
 from tableshift.plans.quality import comparisons, constraints, suites
@@ -55,11 +55,12 @@ def test_broken_keys_and_their_rows_are_found(spark, tmp_path):
     assert constraints.incomplete_rows(spark, export)["live_doctors"].count() == 2
 
 
-def test_repeated_rows_are_reconciled_by_count(spark):
+@pytest.mark.parametrize("compare", [reconcile, reconcile_wide])
+def test_repeated_rows_are_reconciled_by_count(spark, compare):
     source = load_rows(spark, [("a",)] * 3 + [(None,), ("b",)], "value string")
     copy = load_rows(spark, [("a",), (None,), ("",)], "value string")
     expected = [("source", "a"), ("source", "a"), ("source", "b"), ("copy", "")]
-    assert bag(reconcile(source, copy)) == bag(expected)
+    assert bag(compare(source, copy)) == bag(expected)
 
 
 def test_fingerprints_tell_look_alike_groups_apart(spark):
