@@ -37,8 +37,8 @@ from tableshift.sources.layout import (
 )
 from tableshift.sources.scan import Database, scan_table
 from tableshift.sources.scratch import stage
-from tableshift.sources.spec import Field
-from tableshift.sources.store import open_output
+from tableshift.sources.spec import Field, TableSpec
+from tableshift.sources.store import Store, open_output
 
 RECEIPTS = "consultation_inserts_receipts"
 REFUSED_INSERTS = quarantine_of("consultation_inserts")
@@ -58,14 +58,29 @@ def append_partitioned_consultations(
     quarantined, so no later run decides one twice. The highest id is recorded, so none is given out
     again even if its row is deleted. Returns all receipts: ``change_seq``, the row and its period.
     """
-    store, database = open_output(spark, data_dir, out_dir), Database(spark, data_dir)
+    store = open_output(spark, data_dir, out_dir)
+    spec = open_for_inserts(store, data_dir)
+    feed = scan_table(spark, feed_dir or data_dir, CONSULTATION_CHANGES)
+    append_inserts(store, data_dir, spec, feed)
+    store.publish()
+    return store.read(RECEIPTS)
+
+
+def open_for_inserts(store: Store, data_dir: str) -> TableSpec:
+    """Take over the input's by-year table, and what it has decided about earlier inserts."""
     spec = open_by_year(store, data_dir)
-    database.lend(store, RECEIPTS, REFUSED_INSERTS)
+    Database(store.spark, data_dir).lend(store, RECEIPTS, REFUSED_INSERTS)
+    store.declare(RECEIPTS, (CONSULTATION_CHANGES[SEQUENCE], *spec.fields, Field(PERIOD, "string")))
+    return spec
+
+
+def append_inserts(store: Store, data_dir: str, spec: TableSpec, changes: DataFrame) -> None:
+    """Number and append, or else quarantine, each insert not yet decided. The caller publishes."""
+    database = Database(store.spark, data_dir)
     old, patients, doctors = scan_current(
-        spark, data_dir, LIVE_CONSULTATIONS, LIVE_PATIENTS, DOCTORS
+        store.spark, data_dir, LIVE_CONSULTATIONS, LIVE_PATIENTS, DOCTORS
     )
-    feed = scan_table(spark, feed_dir or data_dir, CONSULTATION_CHANGES)
-    inserts = feed.where("op = 'INSERT'").distinct()
+    inserts = changes.where("op = 'INSERT'").distinct()
     for decided in store.read_existing(RECEIPTS, REFUSED_INSERTS):
         inserts = inserts.join(decided, SEQUENCE, "left_anti")
 
@@ -74,7 +89,7 @@ def append_partitioned_consultations(
     # The old application may have used ids since the record was made.
     stored = [old, *store.read_existing(spec.name, quarantine_of(spec.name))]
     screened, highest = side_by_side(
-        spark,
+        store.spark,
         lambda: stage(screen_parents(placed, fields, parents, SEQUENCE)),
         lambda: key_high_water(union_all(rows.select("id") for rows in stored)),
     )
@@ -85,13 +100,12 @@ def append_partitioned_consultations(
     numbered = assign_keys(accepted, [SEQUENCE], after=last_id).select(SEQUENCE, *spec.columns)
     receipts = assign_range_partition(numbered, spec.partitioning)
     added, *_ = side_by_side(
-        spark,
+        store.spark,
         lambda: write_partitioned(store, spec, numbered, append=True).count(),
         lambda: store.write(RECEIPTS, receipts, append=True),
         lambda: store.write(REFUSED_INSERTS, screened.where(F.isnotnull(REASON)), append=True),
     )
-    store.publish(**{_LAST_ID: last_id + added})
-    return store.read(RECEIPTS)
+    store.notes[_LAST_ID] = last_id + added
 
 
 def retire_old_consultations(

@@ -1,6 +1,7 @@
 """The change feeds, applied continuously."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tableshift.plans.coexistence.sync import (
     patient_stamps,
     require_syncs_allowed,
 )
+from tableshift.plans.partitions.cutover import RECEIPTS, append_inserts, open_for_inserts
 from tableshift.plans.partitions.ranges import open_by_year
 from tableshift.plans.schema import (
     ADDRESS_CHANGES,
@@ -111,3 +113,23 @@ def stream_partitioned_upsert(
     feed = open_feed(store, feed_dir or data_dir, CONSULTATION_CHANGES, follow=follow)
     run_stream(store, feed, upsert, "by-year upsert", follow=follow)
     return store.read(spec.name)
+
+
+def stream_partitioned_append(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    feed_dir: str | None = None,
+    follow: bool = False,
+) -> DataFrame:
+    """Append arriving consultations to the by-year table, once each and under continuing ids.
+
+    Ids follow the order of arrival, and ``change_seq`` within a batch. Faulty inserts are
+    quarantined. Returns all receipts: ``change_seq``, the row and its period.
+    """
+    store = open_output(spark, data_dir, out_dir)
+    append = partial(append_inserts, store, data_dir, open_for_inserts(store, data_dir))
+    feed = open_feed(store, feed_dir or data_dir, CONSULTATION_CHANGES, follow=follow)
+    run_stream(store, feed, append, "by-year append", follow=follow)
+    return store.read(RECEIPTS)

@@ -9,10 +9,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tableshift.catalog import jobs, statement
+from tableshift.catalog import has_statement, jobs, statement
 from tableshift.plans import schema
 from tableshift.plans.coexistence import views
 from tableshift.plans.coexistence.sync import DOCTOR_NAME_SYNC, end_syncs
+from tableshift.plans.partitions.cutover import append_partitioned_consultations
 from tableshift.plans.partitions.reads import partition_sizes
 from tableshift.plans.phases.contract import contract_database
 from tableshift.plans.phases.rollback import undo_expand_database
@@ -22,7 +23,7 @@ from tableshift.sources.store import Store
 from tableshift.streaming import maintained, monitors, runner, sync
 from tests.support import arrow_table, assert_matches_sql, bag, stopped_at_release, write_export
 
-STREAMS = [name for name in jobs() if name.startswith("stream_")]
+STREAMS = [name for name in jobs() if name.startswith("stream_") and has_statement(name)]
 
 
 def deliver(export: str, spec, rows: list[dict]) -> None:
@@ -45,6 +46,22 @@ def test_a_stream_resumes_after_stops_on_either_side_of_publishing(
     assert Store(spark, out).notes["last_batch"] == 2
 
 
+def test_streamed_appends_equal_the_batch_job_across_stops_and_skip_no_id(
+    spark, awkward, out, monkeypatch
+):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+    for published in (False, True):
+        with stopped_at_release(3, published=published):
+            sync.stream_partitioned_append(spark, awkward, out)
+    streamed = sync.stream_partitioned_append(spark, awkward, out)
+    at_once = append_partitioned_consultations(spark, awkward, f"{out}-at-once")
+    assert bag(streamed.drop("id")) == bag(at_once.drop("id")) != bag([])
+    assert bag(streamed.select("id")) == bag(at_once.select("id"))
+    table, other = (Store(spark, to).read(schema.BY_YEAR.name) for to in (out, f"{out}-at-once"))
+    assert bag(table.drop("id")) == bag(other.drop("id"))
+    assert bag(streamed.select(*table.columns)) <= bag(table)
+
+
 @pytest.mark.parametrize("waiting_share", [0, 1000], ids=["merged", "waiting"])
 def test_a_late_write_undoes_no_delete_and_leaves_other_periods_alone(
     spark, tmp_path, out, monkeypatch, waiting_share
