@@ -45,7 +45,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its key or label is null, or its vector is null, empty, zero, or
     has a null or non-finite component. Vectors of different lengths never link. Rows that share a
-    key must be copies; they are linked like any equal vectors. No rows give no rows.
+    key each have their own links, and those that have any are in one component. Repeated rows are
+    linked like any equal vectors. No rows give no rows.
     """
     given = rows.select(
         F.col(key).alias("id"),
@@ -54,19 +55,22 @@ def near_duplicate_vectors(
     )
     content = F.when(F.expr(_IS_USABLE), _digest("label", "vector")).alias("content")
     given = given.select("*", content)
+    # The content tells apart different vectors under one key.
+    identity = F.struct(F.min("id").alias("key"), F.col("content")[0].alias("content"))
     points = stage(
         given.where("content IS NOT NULL")
         .groupBy("content", "label", "vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+        .agg(identity.alias("id"), F.count("*").alias("weight"))
         .withColumn("width", F.size("vector"))
     )
     found = stage(_compare_in_leaves(points, forest, block_rows))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select("id", "root")).toDF("id", "root")
+    roots = connected_components(found.select("id.key", "root")).toDF("key", "root")
     outcomes = (
         points.join(links, "id", "left")
-        .join(roots, "id", "left")
-        .selectExpr("content", "nvl(links, 0) + weight - 1 AS links", "nvl(root, id) AS root")
+        .withColumn("key", F.col("id.key"))
+        .join(roots, "key", "left")
+        .selectExpr("content", "nvl(links, 0) + weight - 1 AS links", "nvl(root, key) AS root")
     )
     joined = lookup(given.select("id", "content"), stage(outcomes.where("links > 0")), "content")
     return joined.select(
@@ -90,8 +94,7 @@ def _compare_in_leaves(points: DataFrame, forest: Forest, block_rows: int) -> Da
         .selectExpr(*NODE, "id", "weight", "vector", "slice(branches, 1, place) AS earlier")
     )
     tiles = in_tiles(members, NODE, "id", block_rows).groupBy(*NODE, "tile")
-    kind = dict(points.dtypes)["id"]
-    found = f"id {kind}, links bigint, root {kind}"
+    found = points.selectExpr("id", "weight AS links", "id.key AS root").schema.toNullable()
     return tiles.applyInArrow(lambda tile: _compare(tile, forest), found)
 
 
@@ -116,7 +119,7 @@ def _compare(tile: pa.Table, forest: Forest) -> pa.Table:
         {
             "id": ids.take(found),
             "links": links[found].astype(np.int64),
-            "root": ids.take(root[found]),
+            "root": pc.struct_field(ids, "key").take(root[found]),
         }
     )
 

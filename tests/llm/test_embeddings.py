@@ -71,5 +71,12 @@ def test_odd_vectors_link_with_nothing_and_chains_connect(spark):
     assert bag(found) == bag([*alone, (3, 1, 1, False), (1, 3, 1, True), *[(2, 2, 1, False)] * 2])
 
 
+def test_different_vectors_under_one_key_keep_their_own_links(spark):
+    rows = [(5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (5, [-1.0, 0.0], 1)]
+    rows += [(1, [1.0, 0.1], 1), (7, [0.1, 1.0], 1), (8, [-0.1, 1.0], 1)]
+    found = near_duplicate_vectors(load_rows(spark, rows, COLUMNS)).drop("kept")
+    assert bag(found) == bag([(5, 1, 1), (5, 2, 1), (5, 0, 5), (1, 1, 1), (7, 2, 1), (8, 2, 1)])
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(load_rows(spark, [], COLUMNS), label=None).isEmpty()
