@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tableshift.llm.batches import over_texts
 from tableshift.llm.quotes import own_words, passages
 from tableshift.operators.components import connected_components
-from tableshift.operators.joins import lookup
+from tableshift.operators.joins import lookup, measured
 from tableshift.sources.scratch import stage
 
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -17,6 +17,8 @@ UNKNOWN_ROLE = "unknown"
 _PASSAGES = "array<struct<level: int, hash: bigint, chars: int>>"
 # A link's doubt is the quote level of the answering message. Mere order is above every level.
 _BY_ORDER = 2**30
+# A part is crowded if it has over this many rows for each turn that it spans.
+_ROWS_PER_TURN = 8
 
 
 def format_conversations(
@@ -39,7 +41,8 @@ def format_conversations(
     A row has the conversation, ``thread_id``, ``part``, the ``messages`` (turn, role, content),
     ``n_quoted`` (those linked by a quotation) and ``text``: ``template`` filled with each role and
     content. Threads are cut into parts where the turn passes a multiple of ``turns_per_part``, so
-    that no row or task holds all of a long conversation. A part holds only its own turns.
+    that no row or task holds all of a long conversation. A part holds only its own turns. One that
+    is crowded, because many messages share its turns, is spread by message, with the same result.
 
     A null text is empty and a null role is ``unknown``. A message with a null turn is a thread of
     its own, and those with a null conversation form one conversation. Repeated rows count once.
@@ -51,26 +54,21 @@ def format_conversations(
         F.col(turn).cast("bigint").alias("turn"),
         F.coalesce(role, F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce(text, F.lit("")).alias("text"),
-    ).withColumn("me", F.expr("struct(turn, xxhash64(talk, '', turn, role, text) AS id)"))
+    )
+    stretch = F.expr(f"struct(talk, turn DIV {turns_per_part} AS part) AS stretch")
+    is_crowded = F.col("count") > _ROWS_PER_TURN * turns_per_part
+    crowds = stage(given.groupBy(stretch).count().where(is_crowded))
+    me = "struct(turn, xxhash64(talk, '', turn, role, text) AS id, isnotnull(count) AS crowded)"
     part = F.expr(f"nvl(me.turn DIV {turns_per_part}, me.id)").alias("part")
+    sized = lookup(given.select("*", stretch), crowds, "stretch", spread=None)
+    named = sized.withColumn("me", F.expr(me)).select("*", part)
+
     found = over_texts(_passages, "text", _PASSAGES).alias("passages")
-    replies = stage(_link_replies(stage(given.select("talk", "me", part, found))))
+    replies = stage(_link_replies(stage(named.select("talk", "me", "part", found))))
     members = _thread_members(replies.select("*", part), turns_per_part)
-
-    content = over_texts(_own_words, "text", "string").alias("content")
-    said = given.select("talk", part, "me", F.struct("turn", "role", content).alias("message"))
-    # Both steps group within parts, so the texts are shuffled only here.
-    placed = (
-        said.unionByName(members, allowMissingColumns=True)
-        .repartition("talk", "part")
-        .groupBy("talk", "part", "me")
-        .agg(F.max("message").alias("message"), F.collect_list("seat").alias("seats"))
-        .select("talk", "part", "message", F.inline("seats"))
-    )
-    threads = placed.groupBy("talk", "part", "thread_id").agg(
-        F.sort_array(F.collect_list("message")).alias("messages"),
-        F.count_if("quoted").alias("n_quoted"),
-    )
+    threads = _as_threads(_seat_by_part(named, members))
+    if not crowds.isEmpty():
+        threads = threads.unionByName(_as_threads(_seat_by_message(named, members)))
     lines = F.transform("messages", lambda one: F.format_string(template, one.role, one.content))
     return threads.select(
         F.col("talk").alias(conversation),
@@ -116,22 +114,34 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
 
 
 def _previous_turns(parsed: DataFrame) -> DataFrame:
-    """Each message with the last of an earlier turn. Each part lends its last to the next part."""
+    """Each message with the last of an earlier turn. Only turns of several messages need a join."""
+    turns = stage(_turns_in_order(parsed))
+    moment = F.struct("talk", "me.turn").alias("moment")
+    shared = measured(turns.where("shared").select(moment, "parent"))
+    sharing = lookup(parsed.select("talk", "me", moment), shared, "moment", "inner", spread="me")
+    link = "talk", "me", F.lit(_BY_ORDER).alias("doubt"), "parent"
+    return turns.where("NOT shared").select(*link).unionByName(sharing.select(*link))
+
+
+def _turns_in_order(parsed: DataFrame) -> DataFrame:
+    """Each turn's last message with that of the turn before; a part lends its last to the next."""
+    turns = parsed.groupBy("talk", "part", "me.turn").agg(
+        F.max("me").alias("me"), (F.min("me.id") != F.max("me.id")).alias("shared")
+    )
     lasts = parsed.where("me.turn IS NOT NULL").groupBy("talk", "part").agg(F.max("me").alias("me"))
     following = F.lead("part").over(Window.partitionBy("talk").orderBy("part"))
     lent = lasts.withColumns({"part": following, "lent": F.lit(True)}).dropna(subset="part")
-    before = Window.partitionBy("talk", "part").orderBy("me.turn")
-    parent = F.max("me").over(before.rangeBetween(Window.unboundedPreceding, -1))
-    both = parsed.select("talk", "part", "me").unionByName(lent, allowMissingColumns=True)
-    linked = both.withColumn("parent", parent).where("lent IS NULL")
-    return linked.select("talk", "me", F.lit(_BY_ORDER).alias("doubt"), "parent")
+    parent = F.lag("me").over(Window.partitionBy("talk", "part").orderBy("me.turn"))
+    both = turns.drop("turn").unionByName(lent, allowMissingColumns=True)
+    return both.withColumn("parent", parent).where("lent IS NULL").drop("part", "lent")
 
 
 def _thread_members(replies: DataFrame, turns_per_part: int) -> DataFrame:
     """Seat each message in its own thread, and in those of its part that start from it."""
     answers = replies.where("parent IS NOT NULL")
     firsts = answers.groupBy("talk", "parent").agg(F.min("me").alias("me"))
-    by_part = firsts.repartition("talk", F.expr(f"me.turn DIV {turns_per_part}"))
+    home = F.expr(f"if(me.crowded, me.id, me.turn DIV {turns_per_part})")
+    by_part = firsts.repartition("talk", home)
     threads = connected_components(by_part.selectExpr("me.id AS reply", "parent.id"))
     seated = replies.join(threads, F.col("me.id") == F.col("node"), "left")
     thread = F.coalesce("root", "me.id").alias("thread_id")
@@ -146,6 +156,39 @@ def _thread_members(replies: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
+def _seat_by_part(named: DataFrame, members: DataFrame) -> DataFrame:
+    """The seats outside crowded parts, with their messages. Threads need no further shuffle."""
+    said, members = _said(named.where("NOT me.crowded")), members.where("NOT me.crowded")
+    return (
+        said.unionByName(members, allowMissingColumns=True)
+        .repartition("talk", "part")
+        .groupBy("talk", "part", "me")
+        .agg(F.max("message").alias("message"), F.collect_list("seat").alias("seats"))
+        .select("talk", "part", "message", F.inline("seats"))
+    )
+
+
+def _seat_by_message(named: DataFrame, members: DataFrame) -> DataFrame:
+    """The seats in crowded parts, where one message may be repeated or answered without bound."""
+    name = F.struct("talk", "me").alias("name")
+    said = _said(named.where("me.crowded")).groupBy(name).agg(F.max("message").alias("message"))
+    seats = stage(members.where("me.crowded").select("talk", "part", name, "seat.*"))
+    return lookup(seats, said, "name", "inner", spread="thread_id")
+
+
+def _said(named: DataFrame) -> DataFrame:
+    content = over_texts(_own_words, "text", "string").alias("content")
+    return named.select("talk", "part", "me", F.struct("turn", "role", content).alias("message"))
+
+
+def _as_threads(seated: DataFrame) -> DataFrame:
+    """A thread has at most one message of a turn, so no list is longer than a part."""
+    return seated.groupBy("talk", "part", "thread_id").agg(
+        F.sort_array(F.collect_list("message")).alias("messages"),
+        F.count_if("quoted").alias("n_quoted"),
+    )
+
+
 def _seat(message: Column, quoted: Column | bool = False) -> Column:
     return F.struct(message.alias("me"), F.lit(quoted).alias("quoted"))
 

@@ -7,7 +7,7 @@ from tableshift.llm.queries import chat_transcripts
 from tableshift.llm.quotes import own_words
 from tableshift.sources.scan import load_rows
 from tests.llm.corpus import cluttered, prose, sample_rows
-from tests.support import largest_share
+from tests.support import bag, largest_share
 
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -79,5 +79,21 @@ def test_a_long_conversation_is_one_thread_in_many_parts_and_tasks(spark, as_on_
     assert list(map(turns_of, found)) == [tuple(range(at, at + 20, 2)) for at in range(0, 1200, 20)]
 
 
+def test_messages_that_crowd_a_few_turns_are_spread_with_the_same_result(spark, as_on_a_cluster):
+    # Made-up messages: one question, repeated 300 times, that gets 600 answers in one turn.
+    rows = [(None, 0, "user", "Who is there?")] * 300
+    rows += [(None, 1, "bot", f"number {at}") for at in range(600)]
+    rows += [(None, 2, "user", "> number 7\nWelcome."), (None, 9, "bot", "Thanks.")]
+    rows += [(1, 0, "user", "Hello."), (1, 1, "bot", "Hi.")]
+    formatted = format_conversations(
+        load_rows(spark, rows, COLUMNS), template="%2$s|", turns_per_part=4
+    )
+    expected = [(None, 0, 0, f"Who is there?|number {at}|") for at in range(600) if at != 7]
+    expected += [(None, 0, 1, "Who is there?|number 7|Welcome.|"), (None, 2, 0, "Thanks.|")]
+    expected += [(1, 0, 0, "Hello.|Hi.|")]
+    assert bag(formatted.drop("thread_id", "messages")) == bag(expected)
+    assert largest_share(formatted) < 0.3
+
+
 def test_no_messages_give_no_rows(spark):
     assert threads(spark, []) == []
