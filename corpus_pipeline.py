@@ -4,8 +4,13 @@ Each stage takes the documents that the one before it kept. All but the last ret
 keep, with every column unchanged. A null or empty text goes in the first stage, and repeated rows
 become one in the third. Nulls in other columns, further columns, and texts of any length pass
 through. Without documents, every stage returns no rows.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS_DIR OUT_DIR``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableshift.llm.language import drop_unidentified, train_languages
@@ -13,7 +18,11 @@ from tableshift.llm.packing import pack_pieces
 from tableshift.llm.quality import drop_low_quality
 from tableshift.llm.queries import document_pieces, read_table
 from tableshift.llm.simhash import drop_near_duplicates
+from tableshift.session import build_session
+from tableshift.sources.scan import Database
 from tableshift.sources.scratch import stage
+from tableshift.sources.spec import TableSpec
+from tableshift.sources.store import Store, open_output
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +64,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, out_dir: str) -> Store:
+    """Like ``run``, but keep each stage's result in ``out_dir`` as a table of the stage's name.
+
+    A stopped job resumes after its last finished stage. If the documents have changed since, it
+    starts again from the first; earlier results stay on storage, but are no longer listed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    store = open_output(spark, sf_dir, out_dir, whole=True)
+    origin = Database(spark, sf_dir).origin(TableSpec("documents", fields=()))
+    if store.release and "documents" not in store.notes:
+        raise ValueError(f"{out_dir} holds the output of another job")
+    if store.notes.get("documents") != origin:
+        store.tables.clear()
+    for name, apply in STAGES:
+        if name not in store:
+            store.write(name, apply(spark, docs, sf_dir))
+            store.publish(documents=origin)
+        docs = store.read(name)
+    return store
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, or resume doing so, and print the number of rows after each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="a new folder, or that of a run to resume")
+    options = parser.parse_args(arguments)
+    store = publish(build_session(), options.corpus_dir, options.out_dir)
+    for name, _ in STAGES:
+        print(name, store.read(name).count())
+
+
+if __name__ == "__main__":
+    main()
