@@ -1,11 +1,14 @@
 """Each stage's decisions take effect, and only distinct, clean documents are packed."""
 
+import pytest
+
 import corpus_pipeline
 from tableshift.sources.scan import load_rows
 from tableshift.sources.scratch import stage
+from tableshift.sources.store import Store
 from tests.llm.corpus import SYLLABLES, cluttered, prose
 from tests.llm.test_packing import count_gapless_sequences, expected_pieces
-from tests.support import bag
+from tests.support import bag, stopped_at_release
 
 COLUMNS = "doc_id bigint, text string, lang string"
 CLEAN = [(at, prose(at, 400, lang), lang) for at, lang in enumerate(list(SYLLABLES) * 8)]
@@ -34,6 +37,36 @@ def test_a_run_packs_exactly_the_clean_documents(spark, out):
     assert count_gapless_sequences(pieces) < sum(piece.length for piece in pieces) / 4096 + 2
 
 
+def test_a_published_run_resumes_unless_its_documents_changed(spark, tmp_path, out, monkeypatch):
+    applied, corpus = [], str(tmp_path / "corpus")
+
+    def dropping(doc_id: int):
+        def apply(spark, docs, sf_dir):
+            applied.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", apply
+
+    def published() -> list[int]:
+        last = corpus_pipeline.publish(spark, corpus, out).read("without_2")
+        return sorted(row.doc_id for row in last.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    cluttered(spark.range(4).toDF("doc_id")).write.parquet(f"{corpus}/documents.parquet")
+    with stopped_at_release(2):
+        published()
+    assert published() == published() == [3] and applied == [0, 1, 1, 2]
+    more = cluttered(spark.range(4, 5).toDF("doc_id"))
+    more.write.parquet(f"{corpus}/documents.parquet", mode="append")
+    assert published() == [3, 4] and applied[4:] == [0, 1, 2]
+
+
+def test_another_jobs_output_is_not_taken_over(spark, sample, out):
+    Store(spark, out).publish(version=2)
+    with pytest.raises(ValueError, match="another job"):
+        corpus_pipeline.publish(spark, sample, out)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, out):
     load_rows(spark, [], COLUMNS).write.parquet(f"{out}/documents.parquet")
     assert corpus_pipeline.run(spark, out).isEmpty()
