@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tableshift.operators.frames import update_where
 
 SEQUENCE = "change_seq"
+CHANGE = "change"
+INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
 
 def is_write() -> Column:
@@ -36,6 +38,26 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> Data
     return untouched.unionByName(decisions.where(is_write()).select(*table.columns))
 
 
+def merge_and_classify(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+    """Like ``merge_changes`` for a table of unique keys, adding each remaining row's ``change``.
+
+    The table is read once, and its keys once more to find the new rows.
+    """
+    row = F.struct(*table.columns)
+    decisions = latest_per_key(changes.select(SEQUENCE, "op", key, row.alias("_new")), key)
+    stored = table.select(key, row.alias("_old")).join(decisions, key, "left")
+    added = decisions.join(table.select(key), key, "left_anti")
+    both = stored.unionByName(added, allowMissingColumns=True).where(F.isnull("_new") | is_write())
+    merged = both.withColumn("_new", F.coalesce("_new", "_old"))
+    return merged.select("_new.*", change_between(F.col("_old"), F.col("_new")))
+
+
+def change_between(old: Column, new: Column) -> Column:
+    """The ``change`` from one struct of a row's values, null for a new row, to another."""
+    kind = F.when(old.isNull(), INSERTED).when(old.eqNullSafe(new), UNCHANGED).otherwise(UPDATED)
+    return kind.alias(CHANGE)
+
+
 def patch_rows(
     table: DataFrame, patches: DataFrame, key: str, stamps: Mapping[str, Column]
 ) -> DataFrame:

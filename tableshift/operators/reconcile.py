@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.operators.changes import CHANGE, DELETED, INSERTED, UNCHANGED, UPDATED
 from tableshift.operators.frames import differs, per_column
 from tableshift.operators.joins import fits_broadcast
 from tableshift.sources.scratch import stage
 
-INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
-
 
 def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
     """The rows that one ``side`` has more often than the other, once per surplus occurrence.
@@ -44,24 +43,23 @@ def classify_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
         .when(differs("old", "new", compared), UPDATED)
         .otherwise(UNCHANGED)
     )
-    return _pair(old, new, key, "full").select(*key, change.alias("change"))
+    return _pair(old, new, key, "full").select(*key, change.alias(CHANGE))
 
 
 def change_counts() -> list[Column]:
     """Aggregates that count the rows of ``classify_changes`` by kind."""
     kinds = (INSERTED, UPDATED, DELETED, UNCHANGED)
-    return [F.count_if(F.col("change") == kind).alias(kind) for kind in kinds]
+    return [F.count_if(F.col(CHANGE) == kind).alias(kind) for kind in kinds]
 
 
-def count_changes_among(old: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
-    """One row of ``change_counts`` and the new ``row_count``, if only the touched ids can differ.
+def count_recorded_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row of ``change_counts`` and the ``row_count`` of new rows that record their ``change``.
 
-    All other rows are merely counted, so the comparison grows with the changes, not the table.
+    Deleted rows are the old ones that no new row accounts for, so only that one column is read.
     """
-    ids = touched.toDF("id").distinct()
-    changes = classify_changes(*(rows.join(ids, "id", "left_semi") for rows in (old, new)), ["id"])
-    counted = changes.agg(*change_counts()).withColumn("row_count", new.groupBy().count().scalar())
-    return counted.withColumn(UNCHANGED, F.expr(f"row_count - {INSERTED} - {UPDATED}"))
+    counted = new.agg(*change_counts(), F.count("*").alias("row_count"))
+    remaining = F.col(UPDATED) + F.col(UNCHANGED)
+    return counted.withColumn(DELETED, old.groupBy().count().scalar() - remaining)
 
 
 def column_drift(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:

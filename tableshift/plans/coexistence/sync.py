@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from tableshift.functions.crypto import Secret
 from tableshift.functions.times import timestamp
-from tableshift.operators.changes import SEQUENCE, is_write, merge_changes
+from tableshift.operators.changes import (
+    CHANGE,
+    SEQUENCE,
+    change_between,
+    is_write,
+    merge_and_classify,
+    merge_changes,
+)
 from tableshift.operators.checks import require_none
 from tableshift.operators.children import APPLIED_SEQ, sync_child_to_parent
 from tableshift.operators.constraints import lacks_value, refuse
 from tableshift.operators.encryption import decrypt_column
 from tableshift.operators.frames import union_labelled
 from tableshift.operators.labels import sync_label
-from tableshift.operators.reconcile import count_changes_among
+from tableshift.operators.reconcile import count_recorded_changes
 from tableshift.plans import rules
 from tableshift.plans.schema import (
     ADDRESS_CHANGES,
@@ -52,6 +59,7 @@ def coexistence_sync(
     """Bring addresses, consultations and patients forward by both feeds, and count what changed.
 
     The three tables are published together. Applying the same feeds to them changes nothing.
+    Each row is written with what became of it, so the count compares no tables.
     """
     require_syncs_allowed(spark, data_dir)
     store = open_output(spark, data_dir, out_dir)
@@ -61,23 +69,23 @@ def coexistence_sync(
     address_feed, consultation_feed = scan_tables(
         spark, feed_dir or data_dir, ADDRESS_CHANGES, CONSULTATION_CHANGES
     )
+
+    def merge(name: str, table: DataFrame, changes: DataFrame) -> DataFrame:
+        return store.write(name, merge_and_classify(table, changes), remarks=[CHANGE])
+
     new_addresses, new_consultations, new_patients = side_by_side(
         spark,
-        lambda: _merge_addresses(store, addresses, address_feed),
-        lambda: _merge_consultations(store, consultations, consultation_feed, doctors),
+        lambda: merge("addresses", addresses, address_feed.withColumnRenamed("address_id", "id")),
+        lambda: merge("consultations", consultations, _accept(store, consultation_feed, doctors)),
         lambda: _sync_patients(store, patients, address_feed, run_time),
     )
     store.publish()
     versions = {
-        "addresses": (addresses, new_addresses, address_feed.select("address_id")),
-        "consultations": (
-            consultations,
-            new_consultations,
-            consultation_feed.select("consultation_id"),
-        ),
-        "patients": (patients, new_patients, address_feed.select("patient_id")),
+        "addresses": (addresses, new_addresses),
+        "consultations": (consultations, new_consultations),
+        "patients": (patients, new_patients),
     }
-    return union_labelled({name: count_changes_among(*sides) for name, sides in versions.items()})
+    return union_labelled({name: count_recorded_changes(*pair) for name, pair in versions.items()})
 
 
 def sync_address_to_patients(
@@ -115,7 +123,9 @@ def merge_address_changes(
     """Merge a feed of inserts, updates and deletes into the address table."""
     store = open_output(spark, data_dir, out_dir)
     feed = scan_table(spark, feed_dir or data_dir, ADDRESS_CHANGES)
-    written = _merge_addresses(store, scan_table(spark, data_dir, ADDRESSES), feed)
+    addresses = scan_table(spark, data_dir, ADDRESSES)
+    merged = merge_changes(addresses, feed.withColumnRenamed("address_id", "id"))
+    written = store.write(ADDRESSES.name, merged)
     store.publish()
     return written
 
@@ -131,7 +141,8 @@ def merge_consultation_changes(
     store = open_output(spark, data_dir, out_dir)
     consultations, doctors = scan_tables(spark, data_dir, LIVE_CONSULTATIONS, DOCTORS)
     feed = scan_table(spark, feed_dir or data_dir, CONSULTATION_CHANGES)
-    written = _merge_consultations(store, consultations, feed, doctors)
+    merged = merge_changes(consultations, _accept(store, feed, doctors))
+    written = store.write(LIVE_CONSULTATIONS.name, merged)
     store.publish()
     return written
 
@@ -183,20 +194,16 @@ def end_syncs(spark: SparkSession, data_dir: str) -> None:
 def _sync_patients(
     store: Store, patients: DataFrame, feed: DataFrame, run_time: datetime
 ) -> DataFrame:
-    synced = sync_child_to_parent(patients, feed, ADDRESS_LINK, patient_stamps(run_time))
-    return store.write(LIVE_PATIENTS.name, synced, remarks=[APPLIED_SEQ])
+    stamps = patient_stamps(run_time)
+    values = F.struct(*INLINE_ADDRESS, *stamps)
+    synced = sync_child_to_parent(patients.withColumn("_old", values), feed, ADDRESS_LINK, stamps)
+    told = synced.select(*patients.columns, APPLIED_SEQ, change_between(F.col("_old"), values))
+    return store.write(LIVE_PATIENTS.name, told, remarks=[APPLIED_SEQ, CHANGE])
 
 
-def _merge_addresses(store: Store, addresses: DataFrame, feed: DataFrame) -> DataFrame:
-    merged = merge_changes(addresses, feed.withColumnRenamed("address_id", "id"))
-    return store.write(ADDRESSES.name, merged)
-
-
-def _merge_consultations(
-    store: Store, consultations: DataFrame, feed: DataFrame, doctors: DataFrame
-) -> DataFrame:
+def _accept(store: Store, feed: DataFrame, doctors: DataFrame) -> DataFrame:
+    """The distinct consultation changes that may take effect, named. The others are quarantined."""
     changes = feed.distinct().withColumnRenamed("consultation_id", "id")
     named = name_consultation_writes(changes, doctors)
     screened = refuse(named, missing_value=is_write() & lacks_value(LIVE_CONSULTATIONS.fields))
-    accepted = write_screened(store, MERGED_CHANGES, screened)
-    return store.write(LIVE_CONSULTATIONS.name, merge_changes(consultations, accepted))
+    return write_screened(store, MERGED_CHANGES, screened)

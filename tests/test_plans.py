@@ -1,11 +1,13 @@
 """Plans read what they need, and results do not depend on how the work is planned."""
 
+import re
+
 import pytest
 
 from tableshift.catalog import jobs, statement
 from tableshift.operators.changes import merge_changes
 from tableshift.plans import schema
-from tableshift.plans.coexistence import views
+from tableshift.plans.coexistence import sync, views
 from tableshift.plans.phases.tables import read_version
 from tableshift.plans.quality import comparisons
 from tableshift.plans.reports import counts, listings
@@ -20,6 +22,7 @@ from tests.support import assert_matches_sql, plan_of
         "load_initial_database",
         "expand_consultations",
         "merge_consultation_changes",
+        "coexistence_sync",
         "append_patients",
         "rekey_prescriptions",
         "undo_expand_loss",
@@ -70,6 +73,12 @@ def test_a_small_feed_is_merged_without_shuffling_the_table(spark, sample):
     assert "BroadcastHashJoin LeftAnti" in plan and "partial_max_by" in plan
 
 
+def test_the_report_of_a_sync_reads_one_column_and_joins_nothing(spark, awkward):
+    plan = plan_of(sync.coexistence_sync(spark, awkward))
+    assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {"", "change:string"}
+    assert "Join" not in plan
+
+
 def test_an_exact_comparison_shuffles_only_differing_rows_whole_and_once(spark, sample):
     plan = plan_of(comparisons.reconcile_partitioned_copy(spark, sample), "simple")
     _, shuffled = plan.split(" Exchange ")
