@@ -49,6 +49,8 @@ def test_a_rejected_parent_takes_its_children_along(spark, tmp_path, out):
 
 
 def test_each_phase_runs_on_the_output_of_the_last(spark, awkward, tmp_path):
+    # Views belong to a session, and other tests leave theirs in the shared one.
+    spark = spark.newSession()
     expanded, contracted, restored, old, again = (str(tmp_path / name) for name in "abcde")
 
     expand.expand_database(spark, awkward, expanded)
