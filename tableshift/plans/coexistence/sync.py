@@ -1,5 +1,6 @@
 """Applying change feeds to an expanded database, keeping the old columns in step."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +48,8 @@ MERGED_CHANGES = "merged_changes"
 
 SYNCED_COLUMNS = ("id", *INLINE_ADDRESS, "updated_at", APPLIED_SEQ)
 
+_log = logging.getLogger(__name__)
+
 
 def coexistence_sync(
     spark: SparkSession,
@@ -186,9 +189,19 @@ def require_syncs_allowed(spark: SparkSession, data_dir: str) -> None:
         raise ValueError(f"{data_dir} is at version {version}, where the syncs have ended")
 
 
-def end_syncs(spark: SparkSession, data_dir: str) -> None:
-    """Let this session's two sync streams on a database finish their input, then stop them."""
-    end_streams(spark, data_dir, ADDRESS_SYNC, DOCTOR_NAME_SYNC)
+def end_syncs(spark: SparkSession, data_dir: str) -> str:
+    """Let this session's two sync streams on a database finish their input, then stop them.
+
+    Returns the folder with the database's current values: the address sync's output, if one ran.
+    """
+    end_streams(spark, data_dir, DOCTOR_NAME_SYNC)
+    synced = end_streams(spark, data_dir, ADDRESS_SYNC)
+    if not synced:
+        return data_dir
+    if len(synced) > 1:
+        raise ValueError(f"{data_dir} was synced into {' and '.join(synced)}; name one of those")
+    _log.warning("the address sync has ended; from now on, read the database from %s", synced[0])
+    return synced[0]
 
 
 def _sync_patients(

@@ -55,7 +55,7 @@ def contract_database(
     The syncs end, and the legacy view takes the place of the compatibility views.
     """
     store = open_output(spark, data_dir, out_dir, whole=True)
-    end_syncs(spark, data_dir)
+    data_dir = end_syncs(spark, data_dir)
     expanded = read_version(spark, data_dir, LIVE_TABLES, optional=BYSTANDER_TABLES)
     specs = map(Database(spark, data_dir).current, FINAL_TABLES)
     run_contract(store, expanded, key, (*specs, *BYSTANDER_TABLES))

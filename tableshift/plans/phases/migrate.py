@@ -10,7 +10,7 @@ from tableshift.operators.joins import count_per_dimension
 from tableshift.plans.coexistence.sync import end_syncs
 from tableshift.plans.phases.contract import run_contract
 from tableshift.plans.phases.expand import run_expand
-from tableshift.plans.phases.tables import read_back, read_version
+from tableshift.plans.phases.tables import read_version
 from tableshift.plans.schema import (
     BY_YEAR,
     CONTRACTED_VERSION,
@@ -69,10 +69,10 @@ def migrate(
     if _version(store) < EXPANDED_VERSION <= target:
         run_expand(store, read_version(spark, data_dir, OLD_TABLES), key, run_time, strict)
     if _version(store) < CONTRACTED_VERSION <= target:
-        end_syncs(spark, out_dir)
+        expanded = read_version(spark, end_syncs(spark, store.root.uri), LIVE_TABLES)
         # The other tables do not change, so the new release keeps their files.
         changing = (FINAL_PATIENTS, FINAL_CONSULTATIONS)
-        run_contract(store, read_back(store, LIVE_TABLES), key, changing)
+        run_contract(store, expanded, key, changing)
     return store
 
 

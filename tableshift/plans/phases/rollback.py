@@ -65,8 +65,7 @@ def undo_expand_database(
     """
     store = open_output(spark, data_dir, out_dir, whole=True)
     # A database shows what was published when it was opened, so the last batch has to come first.
-    end_syncs(spark, data_dir)
-    database = Database(spark, data_dir)
+    database = Database(spark, end_syncs(spark, data_dir))
     specs = [LIVE_PATIENTS, LIVE_CONSULTATIONS]
     if LIVE_PRESCRIPTIONS in database:
         specs.append(LIVE_PRESCRIPTIONS)

@@ -51,11 +51,17 @@ def run_stream(
     writer.foreachBatch(take).start().awaitTermination()
 
 
-def end_streams(spark: SparkSession, data_dir: str, *purposes: str) -> None:
-    """Let this session's streams from or into a folder take what has arrived, then stop them."""
-    folder = Folder(spark, data_dir).uri
+def end_streams(spark: SparkSession, data_dir: str, purpose: str) -> list[str]:
+    """Let this session's streams from or into a folder take what has arrived, then stop them.
+
+    Returns the output folder of each.
+    """
+    folder, outputs = Folder(spark, data_dir).uri, []
     for query in spark.streams.active:
-        purpose, _, folders = (query.name or "").partition(" of ")
-        if purpose in purposes and folder in folders.split(" into "):
+        name, _, folders = (query.name or "").partition(" of ")
+        source, _, output = folders.partition(" into ")
+        if name == purpose and folder in (source, output):
             query.processAllAvailable()
             query.stop()
+            outputs.append(output)
+    return outputs

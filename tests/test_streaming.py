@@ -86,10 +86,14 @@ def test_a_late_write_undoes_no_delete_and_leaves_other_periods_alone(
     assert bag(views.consultations_legacy_view(spark, out)) == bag(table.drop("period"))
 
 
-@pytest.mark.parametrize("filler_bytes", [0, 2**20], ids=["small", "over_16_mib"])
+@pytest.mark.parametrize(
+    ("filler_bytes", "from_input"),
+    [(0, False), (2**20, False), (0, True)],
+    ids=["small", "over_16_mib", "from_the_syncs_input"],
+)
 @pytest.mark.parametrize("phase", [undo_expand_database, contract_database])
 def test_readers_and_phases_see_every_write_of_a_following_sync(
-    spark, tmp_path, out, monkeypatch, phase, filler_bytes
+    spark, tmp_path, out, monkeypatch, phase, filler_bytes, from_input
 ):
     monkeypatch.setattr(runner, "FOLLOW_INTERVAL", "1 second")
     # Random bytes that stand in for ciphertext, only to make the table large.
@@ -106,7 +110,7 @@ def test_readers_and_phases_see_every_write_of_a_following_sync(
             for current in (Store(spark, out).read("patients"), views.patients_v2_view(spark, out)):
                 assert bag(current.select("id", "city").dropna()) == bag([(1, "First")])
             deliver(export, feed, [{"change_seq": 2, "patient_id": 2, "city": "Second"}])
-            phase(spark, out, after)
+            phase(spark, export if from_input else out, after)
         finally:
             end_syncs(spark, export)
     assert bag(running.result().select("id", "city")) == bag([(1, "First"), (2, "Second")])
