@@ -17,7 +17,7 @@ UNKNOWN_ROLE = "unknown"
 _PASSAGES = "array<struct<level: int, hash: bigint, chars: int>>"
 # A link's doubt is the quote level of the answering message. Mere order is above every level.
 _BY_ORDER = 2**30
-# A part is crowded if it has over this many rows for each turn that it spans.
+# A part is crowded if it has over this many rows, or answers, for each turn that it spans.
 _ROWS_PER_TURN = 8
 
 
@@ -41,8 +41,9 @@ def format_conversations(
     A row has the conversation, ``thread_id``, ``part``, the ``messages`` (turn, role, content),
     ``n_quoted`` (those linked by a quotation) and ``text``: ``template`` filled with each role and
     content. Threads are cut into parts where the turn passes a multiple of ``turns_per_part``, so
-    that no row or task holds all of a long conversation. A part holds only its own turns. One that
-    is crowded, because many messages share its turns, is spread by message, with the same result.
+    that no row or task holds all of a long conversation. A part holds only its own turns, so a
+    thread that starts from a message of an earlier part has a row there too. A crowded part, whose
+    turns many messages share or answer, is spread by message, with the same result.
 
     A null text is empty and a null role is ``unknown``. A message with a null turn is a thread of
     its own, and those with a null conversation form one conversation. Repeated rows count once.
@@ -55,9 +56,8 @@ def format_conversations(
         F.coalesce(role, F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce(text, F.lit("")).alias("text"),
     )
-    stretch = F.expr(f"struct(talk, turn DIV {turns_per_part} AS part) AS stretch")
-    is_crowded = F.col("count") > _ROWS_PER_TURN * turns_per_part
-    crowds = stage(given.groupBy(stretch).count().where(is_crowded))
+    stretch = _stretch("turn", turns_per_part)
+    crowds = stage(_crowded_parts(given, "turn", turns_per_part))
     me = "struct(turn, xxhash64(talk, '', turn, role, text) AS id, isnotnull(count) AS crowded)"
     part = F.expr(f"nvl(me.turn DIV {turns_per_part}, me.id)").alias("part")
     sized = lookup(given.select("*", stretch), crowds, "stretch", spread=None)
@@ -65,10 +65,17 @@ def format_conversations(
 
     found = over_texts(_passages, "text", _PASSAGES).alias("passages")
     replies = stage(_link_replies(stage(named.select("talk", "me", "part", found))))
-    members = _thread_members(replies.select("*", part), turns_per_part)
-    threads = _as_threads(_seat_by_part(named, members))
+    members = _thread_members(replies, turns_per_part)
+    members = members.select("*", part, _stretch("me.turn", turns_per_part))
+    answered = _crowded_parts(replies.where("NOT parent.crowded"), "parent.turn", turns_per_part)
+    crowds = stage(crowds.union(answered))
+    calm, crowded = (
+        [lookup(rows, crowds, "stretch", how, spread=None) for rows in (named, members)]
+        for how in ("left_anti", "left_semi")
+    )
+    threads = _as_threads(_seat_by_part(*calm))
     if not crowds.isEmpty():
-        threads = threads.unionByName(_as_threads(_seat_by_message(named, members)))
+        threads = threads.unionByName(_as_threads(_seat_by_message(*crowded)))
     lines = F.transform("messages", lambda one: F.format_string(template, one.role, one.content))
     return threads.select(
         F.col("talk").alias(conversation),
@@ -80,6 +87,16 @@ def format_conversations(
     )
 
 
+def _stretch(turn: str, turns_per_part: int) -> Column:
+    return F.expr(f"struct(talk, {turn} DIV {turns_per_part} AS part) AS stretch")
+
+
+def _crowded_parts(rows: DataFrame, turn: str, turns_per_part: int) -> DataFrame:
+    """Each ``stretch`` into which the ``turn`` of too many rows falls, with their ``count``."""
+    counted = rows.groupBy(_stretch(turn, turns_per_part)).count()
+    return counted.where(F.col("count") > _ROWS_PER_TURN * turns_per_part)
+
+
 def _link_replies(parsed: DataFrame) -> DataFrame:
     """Each distinct message with its least doubtful ``parent``, and whether that is ``quoted``."""
     candidates = _quoted_parents(parsed).unionByName(_previous_turns(parsed))
@@ -137,7 +154,7 @@ def _turns_in_order(parsed: DataFrame) -> DataFrame:
 
 
 def _thread_members(replies: DataFrame, turns_per_part: int) -> DataFrame:
-    """Seat each message in its own thread, and in those of its part that start from it."""
+    """Seat each message in its own thread, and in all those that start from it."""
     answers = replies.where("parent IS NOT NULL")
     firsts = answers.groupBy("talk", "parent").agg(F.min("me").alias("me"))
     home = F.expr(f"if(me.crowded, me.id, me.turn DIV {turns_per_part})")
@@ -145,20 +162,19 @@ def _thread_members(replies: DataFrame, turns_per_part: int) -> DataFrame:
     threads = connected_components(by_part.selectExpr("me.id AS reply", "parent.id"))
     seated = replies.join(threads, F.col("me.id") == F.col("node"), "left")
     thread = F.coalesce("root", "me.id").alias("thread_id")
-    is_near = F.expr(f"parent.turn DIV {turns_per_part} = part")
-    seats = F.array(_seat(F.col("me"), F.col("quoted")), _seat(F.when(is_near, F.col("parent"))))
+    seats = F.array(_seat(F.col("me"), F.col("quoted")), _seat(F.col("parent")))
     return (
-        seated.select("talk", "part", thread, F.inline(seats))
+        seated.select("talk", thread, F.inline(seats))
         .where("me IS NOT NULL")
-        .groupBy("talk", "part", "me", "thread_id")
+        .groupBy("talk", "me", "thread_id")
         .agg(F.max("quoted").alias("quoted"))
-        .select("talk", "part", "me", F.struct("thread_id", "quoted").alias("seat"))
+        .select("talk", "me", F.struct("thread_id", "quoted").alias("seat"))
     )
 
 
 def _seat_by_part(named: DataFrame, members: DataFrame) -> DataFrame:
     """The seats outside crowded parts, with their messages. Threads need no further shuffle."""
-    said, members = _said(named.where("NOT me.crowded")), members.where("NOT me.crowded")
+    said, members = _said(named), members.drop("stretch")
     return (
         said.unionByName(members, allowMissingColumns=True)
         .repartition("talk", "part")
@@ -171,8 +187,8 @@ def _seat_by_part(named: DataFrame, members: DataFrame) -> DataFrame:
 def _seat_by_message(named: DataFrame, members: DataFrame) -> DataFrame:
     """The seats in crowded parts, where one message may be repeated or answered without bound."""
     name = F.struct("talk", "me").alias("name")
-    said = _said(named.where("me.crowded")).groupBy(name).agg(F.max("message").alias("message"))
-    seats = stage(members.where("me.crowded").select("talk", "part", name, "seat.*"))
+    said = _said(named).groupBy(name).agg(F.max("message").alias("message"))
+    seats = stage(members.select("talk", "part", name, "seat.*"))
     return lookup(seats, said, "name", "inner", spread="thread_id")
 
 

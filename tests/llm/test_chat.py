@@ -33,6 +33,15 @@ def turns_of(thread) -> tuple:
     return tuple(message.turn for message in thread.messages)
 
 
+def whole_threads(parts: list) -> dict:
+    """Each thread's turns, text and number of quoted links, joined over its parts."""
+    whole = {}
+    for part in sorted(parts, key=lambda part: part.part):
+        turns, text, quoted = whole.get(part.thread_id, ((), "", 0))
+        whole[part.thread_id] = turns + turns_of(part), text + part.text, quoted + part.n_quoted
+    return whole
+
+
 def test_replies_follow_what_they_quote_at_any_level(spark):
     rows = [(1, turn, "user", text) for turn, text in enumerate(DISCUSSION)]
     found = threads(spark, [*rows, (2, -1, "user", "Take the bus.")])
@@ -95,5 +104,26 @@ def test_messages_that_crowd_a_few_turns_are_spread_with_the_same_result(spark,
     assert largest_share(formatted) < 0.3
 
 
+def test_threads_are_the_same_wherever_parts_are_cut(spark):
+    rows = [(1, turn, "user", text) for turn, text in enumerate(DISCUSSION)]
+    rows += [(2, 510 + turn, "user", text) for turn, text in enumerate(DISCUSSION)]
+    short, long = (threads(spark, rows, turns_per_part=turns) for turns in (2, 512))
+    assert whole_threads(short) == whole_threads(long)
+    assert (510, 513, 516, 517) in [turns for turns, _, _ in whole_threads(long).values()]
+    assert all(turn // 2 == thread.part for thread in short for turn in turns_of(thread))
+
+
+def test_a_message_answered_from_many_parts_starts_each_thread(spark, as_on_a_cluster):
+    # Made-up messages: one question that each of 600 later turns quotes.
+    rows = [(None, 0, "user", "Who is there?")]
+    rows += [(None, at, "bot", f"> Who is there?\nnumber {at}") for at in range(1, 601)]
+    formatted = format_conversations(
+        load_rows(spark, rows, COLUMNS), template="%2$s|", turns_per_part=4
+    )
+    expected = [((0, at), f"Who is there?|number {at}|", 1) for at in range(1, 601)]
+    assert sorted(whole_threads(formatted.collect()).values()) == expected
+    assert largest_share(formatted) < 0.3
+
+
 def test_no_messages_give_no_rows(spark):
     assert threads(spark, []) == []
