@@ -70,14 +70,17 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     The ``law`` says that rows are balanced. Another number of shards means a new shuffle, so there
     is no ``grown_shard`` that a document would move to.
     """
+    placed = shuffle_into_shards(read_table(spark, data_dir, "documents"), shards)
     encoded = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = read_table(spark, data_dir, "documents").select(
+    return placed.select(
         "doc_id",
         (F.length(encoded).cast("bigint") + 1).alias("size"),
         F.crc32(encoded).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(manifest, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def token_digests(

@@ -2,11 +2,13 @@
 
 from collections import Counter
 from math import comb
+from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tableshift.llm import sharding
+from tableshift.llm import queries, sharding
 from tableshift.llm.queries import document_shards
 from tableshift.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tableshift.sources.scan import load_rows
@@ -30,6 +32,17 @@ def test_the_sample_fills_every_slot_once_without_python(spark, sample):
     ]
 
 
+def test_sizes_and_checksums_are_of_the_texts_that_reach_the_shards(spark, sample, monkeypatch):
+    def shuffle_and_corrupt(*arguments):
+        # Made-up damage to each shuffled text, which its size and checksum must show.
+        return shuffle_into_shards(*arguments).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", shuffle_and_corrupt)
+    texts = {row["doc_id"]: row["text"].encode() + b"!" for row in sample_rows(sample, "documents")}
+    found = document_shards(spark, sample).select("doc_id", "size", "text_crc32")
+    assert bag(found) == bag([(doc, len(text) + 1, crc32(text)) for doc, text in texts.items()])
+
+
 def test_the_matrix_is_hypergeometric():
     random, parts, shards = np.random.default_rng(0), np.array([3, 0, 5, 4]), np.array([6, 4, 2])
     drawn = np.array([communication_matrix(parts, shards, random) for _ in range(3000)])
