@@ -120,7 +120,7 @@ def packed_documents(
 ) -> DataFrame:
     """List where each piece of each tokenized document lies in the packed sequences."""
     pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pack_pieces(pieces.drop("ids"))
+    return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tableshift.llm import packing
+from tableshift.llm import packing, queries
 from tableshift.llm.bpe import tokenizer_file
 from tableshift.llm.configurations import best_configurations, plan_sequences
 from tableshift.llm.packing import join_sequences, pack_pieces
@@ -47,6 +48,17 @@ def test_the_sample_is_packed_within_one_sequence_of_the_bound(spark, sample):
     assert count_gapless_sequences(pieces) < sum(piece.length for piece in pieces) / 4096 + 2
 
 
+def test_checksums_are_of_the_ids_that_reach_the_sequences(spark, sample, monkeypatch):
+    def pack_and_corrupt(pieces):
+        # Made-up damage: each packed piece keeps only its first id, which its checksum must show.
+        return pack_pieces(pieces).withColumn("ids", F.substring("ids", 1, 4))
+
+    monkeypatch.setattr(queries, "pack_pieces", pack_and_corrupt)
+    found = packed_documents(spark, sample).select("doc_id", "piece", "ids_crc32")
+    pieces = document_pieces(queries.read_table(spark, sample, "documents")).collect()
+    assert bag(found) == bag([(row.doc_id, row.piece, crc32(row.ids[:4])) for row in pieces])
+
+
 def test_only_documents_longer_than_a_sequence_are_cut(spark):
     texts = [*ODD_TEXTS, "a " * 4095, "a " * 4096, "b " * 300_000]
     packed = pack_pieces(document_pieces(documents(spark, texts)))
