@@ -28,6 +28,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
 
     Neighbouring lengths are grouped into classes and count as the longest of theirs. The program
     over those classes is solved in fractions, and then rounded to sequences of real pieces.
+    Every slot of the program is filled as it stands, unless pooling some of them saves sequences.
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
@@ -36,7 +37,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     if not shorter:
         return full
     fractional = solve_program(*_length_classes(shorter), capacity)
-    return full + list(_rounded(fractional, _Stock(shorter, capacity)))
+    plans = (list(_rounded(fractional, _Stock(shorter, capacity), pool)) for pool in (False, True))
+    return full + min(plans, key=lambda plan: sum(copies for _, copies in plan))
 
 
 def solve_program(
@@ -137,16 +139,20 @@ class _Stock:
         return 0
 
 
-def _rounded(fractional: Mapping[tuple[int, ...], float], stock: _Stock) -> Iterator[Layout]:
+def _rounded(
+    fractional: Mapping[tuple[int, ...], float], stock: _Stock, pool: bool
+) -> Iterator[Layout]:
     """Round the amounts with a carry, so that similar configurations pool their fractions.
 
-    A slot takes the longest piece that it can. The last slot and the very short ones are pooled
-    with the room that the others leave, which wins back what grouping the lengths gave away.
+    A slot takes the longest piece that it can. With ``pool``, the last slot and the very short ones
+    join the room that the others leave, which can win back what grouping the lengths gave away.
     """
     owed = 0.5
     for configuration in sorted(fractional, reverse=True):
         owed += fractional[configuration]
-        slots = [slot for slot in configuration[:-1] if slot > _SHORT_SHARE * stock.capacity]
+        slots = configuration
+        if pool:
+            slots = [slot for slot in configuration[:-1] if slot > _SHORT_SHARE * stock.capacity]
         while owed >= 1 and stock.lengths:
             layout, copies = stock.take(slots, int(owed))
             owed -= copies

@@ -85,6 +85,11 @@ def test_the_program_finds_an_optimum_that_greedy_packing_misses_by_a_fifth(scal
     assert sum(copies for _, copies in plan_sequences(histogram, 4096)) == 9 * scale
 
 
+def test_short_pieces_are_mixed_as_the_program_says():
+    # Twelve long and five short pieces fit together; taking the longest first fits only sixteen.
+    assert sum(copies for _, copies in plan_sequences({245: 12_000, 230: 5000}, 4096)) == 1000
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_a_plan_holds_exactly_the_histogram(seed):
     lengths = np.random.default_rng(seed).integers(1, 201, 10**seed)
