@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tableshift.llm.forest import NODE, Forest, grow_branches, unit_vectors
@@ -18,6 +18,7 @@ from tableshift.sources.scratch import stage
 BLOCK_ROWS = 10_000
 
 _ROWS_AT_ONCE = 256
+_IS_REPEATED = "size(branches) > 1"
 _IS_USABLE = """
     label IS NOT NULL AND id IS NOT NULL
     AND forall(vector, x -> abs(CAST(x AS double)) < double('Infinity'))
@@ -40,6 +41,9 @@ def near_duplicate_vectors(
     reaches the forest's limit. A component is named by its lowest key, which alone is kept. With
     ``label=None`` all rows are compared.
 
+    A link that any branch finds connects its rows and is counted once. Points that lie in several
+    branches are counted afterwards, against all such points of their branch and component.
+
     Equal vectors are one weighted point. A branch that cannot be split is tiled, and a tile yields
     counts and a spanning forest, so a large group of near copies is never written out as pairs.
 
@@ -63,9 +67,20 @@ def near_duplicate_vectors(
         .agg(identity.alias("id"), F.count("*").alias("weight"))
         .withColumn("width", F.size("vector"))
     )
-    found = stage(_compare_in_leaves(points, forest, block_rows))
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    nodes = F.sort_array(F.collect_set("node")).alias("branches")
+    branches = stage(grow_branches(points, forest).groupBy("id").agg(nodes))
+    found = stage(_compare_in_leaves(points.join(branches, "id"), forest, block_rows))
     roots = connected_components(found.select("id.key", "root")).toDF("key", "root")
+    counts, repeated = found.drop("root"), branches.where(_IS_REPEATED)
+    if not repeated.isEmpty():
+        linked = stage(
+            repeated.join(found, "id", "left_semi")
+            .withColumn("key", F.col("id.key"))
+            .join(roots, "key", "left")
+            .selectExpr("id", "branches", "nvl(root, key) AS root")
+        )
+        counts = counts.union(_count_in_components(points.join(linked, "id"), forest, block_rows))
+    links = counts.groupBy("id").agg(F.sum("links").alias("links"))
     outcomes = (
         points.join(links, "id", "left")
         .withColumn("key", F.col("id.key"))
@@ -87,43 +102,62 @@ def _digest(*columns: str) -> Column:
 
 
 def _compare_in_leaves(points: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
-    branches = grow_branches(points, forest).groupBy("id").agg(F.sort_array(F.collect_set("node")))
-    members = (
-        points.join(stage(branches.toDF("id", "branches")), "id")
-        .selectExpr("*", "posexplode(branches) AS (place, node)")
-        .selectExpr(*NODE, "id", "weight", "vector", "slice(branches, 1, place) AS earlier")
-    )
-    tiles = in_tiles(members, NODE, "id", block_rows).groupBy(*NODE, "tile")
+    tiles = _branch_tiles(points, block_rows, f"{_IS_REPEATED} AS repeated")
     found = points.selectExpr("id", "weight AS links", "id.key AS root").schema.toNullable()
     return tiles.applyInArrow(lambda tile: _compare(tile, forest), found)
 
 
+def _count_in_components(points: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
+    tiles = _branch_tiles(points, block_rows, "root", "slice(branches, 1, place) AS earlier")
+    counted = points.selectExpr("id", "weight AS links").schema.toNullable()
+    return tiles.applyInArrow(lambda tile: _count(tile, forest.min_cosine), counted)
+
+
+def _branch_tiles(points: DataFrame, block_rows: int, *columns: str) -> GroupedData:
+    """Each point in the tiles of all its ``branches``; ``columns`` may use a branch's ``place``."""
+    placed = points.selectExpr("*", "posexplode(branches) AS (place, node)")
+    members = placed.selectExpr(*NODE, "id", "weight", "vector", *columns)
+    return in_tiles(members, NODE, "id", block_rows).groupBy(*NODE, "tile")
+
+
 def _compare(tile: pa.Table, forest: Forest) -> pa.Table:
     """For each point with links in the tile: their weight, and a point that they connect it to.
 
-    A pair counts only in the first branch that it shares, so no link is counted twice.
+    Two ``repeated`` points may meet in other branches too, so their weight is left to ``_count``.
     """
     tile = tile.sort_by([("side", "ascending"), ("id", "ascending")])
     unit, pairs = unit_vectors(tile["vector"].combine_chunks()), _Pairs(tile["side"].to_numpy())
     for leaf in forest.leaves(unit, tile["node"][0].as_py()):
         pairs.link(leaf, unit, forest.min_cosine)
-    for together in _sharing(tile["earlier"].combine_chunks(), pairs.linked_rows()):
-        pairs.forget(together)
-    weight, links, root = tile["weight"].to_numpy(), np.zeros(len(unit)), np.arange(len(unit))
+    ids, found, root = tile["id"], pairs.linked_rows(), np.arange(len(unit))
     for one, other in pairs:
-        links += np.bincount(one, weight[other], len(unit))
-        links += np.bincount(other, weight[one], len(unit))
         root = unite(root, one, other)
-    ids, found = tile["id"], np.flatnonzero(links)
+    pairs.forget(found[tile["repeated"].to_numpy()[found]])
     return pa.table(
         {
             "id": ids.take(found),
-            "links": links[found].astype(np.int64),
+            "links": pairs.weigh(tile["weight"].to_numpy())[found],
             "root": pc.struct_field(ids, "key").take(root[found]),
         }
     )
 
 
+def _count(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """For each point, the weight of its links in the tile that share no earlier branch.
+
+    Points of one ``root`` are compared in full, so the first branch of a pair cannot miss its link.
+    """
+    tile = tile.sort_by([("side", "ascending"), ("id", "ascending")])
+    unit, pairs = unit_vectors(tile["vector"].combine_chunks()), _Pairs(tile["side"].to_numpy())
+    roots = tile["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+    for component in _grouped(np.arange(len(unit)), roots):
+        pairs.link(component, unit, min_cosine)
+    for together in _sharing(tile["earlier"].combine_chunks(), pairs.linked_rows()):
+        pairs.forget(together)
+    links = pairs.weigh(tile["weight"].to_numpy())
+    return pa.table({"id": tile["id"], "links": links}).filter(links > 0)
+
+
 class _Pairs:
     """The links between a tile's two sides, whose rows are in order. Side 0 is both of them."""
 
@@ -150,6 +184,14 @@ class _Pairs:
         left, right = (np.flatnonzero(self._linked.any(axis=axis)) for axis in (1, 0))
         return np.union1d(left, right + self._right_start)
 
+    def weigh(self, weight: np.ndarray) -> np.ndarray:
+        """For each row, the total weight of the rows that it is linked to."""
+        links = np.zeros(len(weight))
+        for one, other in self:
+            links += np.bincount(one, weight[other], len(weight))
+            links += np.bincount(other, weight[one], len(weight))
+        return links.astype(np.int64)
+
     def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every link once, in portions of lower and higher rows."""
         for some in _portions(np.flatnonzero(self._linked.any(axis=1))):
@@ -168,8 +210,11 @@ def _portions(rows: np.ndarray) -> Iterator[np.ndarray]:
 def _sharing(branches: pa.ListArray, rows: np.ndarray) -> list[np.ndarray]:
     """For each branch that several of the rows list, those rows."""
     listed = branches.take(rows)
-    names = listed.flatten().to_numpy()
+    return _grouped(rows[pc.list_parent_indices(listed).to_numpy()], listed.flatten().to_numpy())
+
+
+def _grouped(rows: np.ndarray, names: np.ndarray) -> list[np.ndarray]:
+    """For each name that several of the rows have, those rows."""
     order = np.argsort(names)
-    members = rows[pc.list_parent_indices(listed).to_numpy()][order]
-    groups = np.split(members, np.unique(names[order], return_index=True)[1])
+    groups = np.split(rows[order], np.unique(names[order], return_index=True)[1])
     return [group for group in groups if len(group) > 1]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tableshift.llm.embeddings import near_duplicate_vectors
 from tableshift.llm.forest import Forest
@@ -36,6 +37,7 @@ def found_and_exact(spark, vectors: np.ndarray, *settings, **options) -> tuple[n
         (0, Forest(leaf_size=48, branch_size=400)),
         (1, Forest(leaf_size=48)),
         (1, Forest(leaf_size=48, branch_size=48)),
+        (1, Forest(leaf_size=48, branch_size=400)),
     ],
 )
 def test_pairs_barely_above_the_limit_are_found_and_none_below(spark, offset, forest):
@@ -59,6 +61,23 @@ def test_a_third_of_the_rows_as_near_and_exact_copies_is_counted_in_tiles(spark,
     assert (links == exact).all() and (components == lowest).all()
 
 
+def test_a_link_that_only_later_branches_find_connects_and_counts_once(spark):
+    class HalfBlind(Forest):
+        """Eight branches hold every point, and those that sort first find nothing."""
+
+        def upper_trees(self, size):
+            return F.lit(8)
+
+        def leaves(self, unit, branch):
+            return [np.arange(len(unit))] if branch > 0 else []
+
+    random = np.random.default_rng(2)
+    base = random.normal(size=(40, 64)) + 1
+    vectors = np.vstack([base, base[:5], turned(base, 0.95, random), turned(base, 0.95, random)])
+    links, components, exact, lowest = found_and_exact(spark, vectors, HalfBlind(), block_rows=64)
+    assert (links == exact).all() and (components == lowest).all()
+
+
 def test_odd_vectors_link_with_nothing_and_chains_connect(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + at, vector, 1) for at, vector in enumerate(unusable * 2)]
