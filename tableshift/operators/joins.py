round_trip_loss: shuffle only the columns that changed

Symptom: The rehearsal shuffled 523 MB for 0.03 GB of input.
Evidence: Whole consultation rows crossed four exchanges (107, 89, 97 and 106 MB): two doctor lookups and both sides of the comparison, though only doctor_name depends on them.
Fix: Columns that no rollback rebuilds are compared by fingerprint, and joined by id only if they differ or an id is null or repeated. The lookups verify and declare their unique key, so Spark leaves them out for those columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 613 s, shuffle 3.65 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.94 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 219 -> 201 MB; at 6 GB of input CPU 2522 -> 1951 s, shuffle 32.49 -> 9.30 GB, spill 0.01 -> 0.00 GB, read 5.11 -> 4.53 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 843 -> 503 MB; with hot keys, at 1 GB of input CPU 613 -> 567 s, shuffle 3.61 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.92 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 219 -> 201 MB.

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.operators.keys import is_primary_key
 from tableshift.sources.scratch import stage
 
 # A key is hot if it fills several of this many quantiles of the keys, as any with a hundredth of
@@ -35,6 +36,7 @@ def lookup(
     how: str = "left",
     *,
     spread: str | None = "id",
+    prunable: bool = False,
 ) -> DataFrame:
     """Join many facts to a dimension that has at most one row per key.
 
@@ -44,6 +46,9 @@ def lookup(
     ``spread`` nothing is read beforehand and adaptive execution splits the hot keys, which suits a
     view: its readers may want only a few rows.
 
+    With ``prunable``, a salted join checks that the dimension's key is unique and lets Spark know.
+    Spark then leaves a left join out for readers that want only the facts' own columns.
+
     ``how`` is left, inner, left_semi or left_anti. The facts keep their column order.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -52,7 +57,8 @@ def lookup(
     elif spread is None:
         joined = facts.join(dimension, keys, how)
     else:
-        joined = _salted_join(facts, dimension, keys, how, spread)
+        unique = prunable and is_primary_key(dimension, keys)
+        joined = _salted_join(facts, dimension, keys, how, spread, unique)
     order = list(dict.fromkeys(facts.columns + joined.columns))
     return joined if order == joined.columns else joined.select(*order)
 
@@ -119,13 +125,19 @@ def tiled_join(
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread: str
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, spread: str, unique: bool
 ) -> DataFrame:
     ways = _salts_per_key(facts, keys)
     if ways is None:
-        return facts.join(dimension, keys, how)
+        if not unique:
+            return facts.join(dimension, keys, how)
+        ways = F.lit(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread), ways))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    if unique:
+        # This drops no row, but Spark learns of a unique key only from an aggregate. Partitioned
+        # without the salt, it leaves the join its own shuffle, which adaptive execution can split.
+        repeated = repeated.repartition(*keys).dropDuplicates([*keys, "_salt"])
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

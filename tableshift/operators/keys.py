@@ -25,6 +25,12 @@ def key_high_water(rows: DataFrame, key: str = "id") -> int:
     return rows.agg(highest_key(key)).first()[0]
 
 
+def is_primary_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the columns are never null, and no two rows have the same values in them."""
+    faulty = reduce(or_, map(F.isnull, key), F.col("_rows") > 1)
+    return rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(faulty).count() == 0
+
+
 def rows_with_ids(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose id a small, stored frame has, read only from a few ranges around those ids.
 

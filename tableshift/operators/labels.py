@@ -17,9 +17,9 @@ def lookup_with_fallback(facts: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn(text, F.coalesce("_label", text)).drop("_label")
 
 
-def restore_label(facts: DataFrame, labels: DataFrame) -> DataFrame:
+def restore_label(facts: DataFrame, labels: DataFrame, *, prunable: bool = False) -> DataFrame:
     """Add back a dropped text column; it is null where the key is null or unknown."""
-    return lookup(facts, labels, labels.columns[0])
+    return lookup(facts, labels, labels.columns[0], prunable=prunable)
 
 
 def sync_label(writes: DataFrame, labels: DataFrame, *, spread: str) -> DataFrame:

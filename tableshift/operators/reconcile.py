@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableshift.operators.changes import CHANGE, DELETED, INSERTED, UNCHANGED, UPDATED
 from tableshift.operators.frames import differs, per_column
 from tableshift.operators.joins import fits_broadcast
+from tableshift.operators.keys import is_primary_key
 from tableshift.sources.scratch import stage
 
 
@@ -79,10 +80,23 @@ def column_drift(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> Data
     return per_column(_pair(source, copy, key, "inner"), figures).drop("ordinal")
 
 
-def column_loss(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per column, the values that became null (``lost``) or something else (``altered``)."""
+def column_loss(
+    before: DataFrame, after: DataFrame, key: Sequence[str], *, suspects: Sequence[str] = ()
+) -> DataFrame:
+    """Per column, the values that became null (``lost``) or something else (``altered``).
+
+    Columns that ``columns_intact`` finds the same stay out of the join by key. ``suspects`` are
+    expected to differ, and are joined without that test. So are all columns if a key is null or
+    repeated, because its rows then meet no row or several.
+    """
+    intact = set()
+    if is_primary_key(before, key):
+        outcomes = columns_intact(before.drop(*suspects), after, key).collect()
+        intact = {row.column_name for row in outcomes if row.outcome == "same"}
 
     def loss(name: str) -> dict[str, str]:
+        if name in intact:
+            return {"row_count": "count(*)", "lost": "0L", "altered": "0L"}
         old, new = f"old.`{name}`", f"new.`{name}`"
         return {
             "row_count": "count(*)",

@@ -172,11 +172,13 @@ def build_doctors(consultations: DataFrame, run_time: datetime) -> DataFrame:
     return doctors.select(*DOCTORS.columns, "source_name")
 
 
-def link_doctors(consultations: DataFrame, doctors: DataFrame) -> DataFrame:
+def link_doctors(
+    consultations: DataFrame, doctors: DataFrame, *, prunable: bool = False
+) -> DataFrame:
     """Add ``doctor_id``, searching each spelling of ``build_doctors`` only once."""
     links = link_by_substring(doctors.select("source_name"), doctors, "last_name")
     by_name = links.selectExpr("source_name AS doctor_name", "link_id AS doctor_id")
-    return lookup(consultations, by_name, "doctor_name")
+    return lookup(consultations, by_name, "doctor_name", prunable=prunable)
 
 
 def expand(old: Tables, key: Secret, run_time: datetime) -> Tables:
@@ -186,7 +188,7 @@ def expand(old: Tables, key: Secret, run_time: datetime) -> Tables:
     addresses, doctors = side_by_side(
         spark, lambda: build_addresses(patients), lambda: build_doctors(consultations, run_time)
     )
-    linked = link_doctors(consultations, doctors)
+    linked = link_doctors(consultations, doctors, prunable=True)
     return old | {
         "patients": rules.fill_new_patient_columns(patients, key),
         "addresses": addresses,

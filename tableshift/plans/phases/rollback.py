@@ -36,6 +36,7 @@ from tableshift.plans.schema import (
     FINAL_CONSULTATIONS,
     FINAL_PATIENTS,
     FINAL_TABLES,
+    INLINE_ADDRESS,
     LIVE_CONSULTATIONS,
     LIVE_PATIENTS,
     LIVE_PRESCRIPTIONS,
@@ -53,6 +54,7 @@ from tableshift.sources.spec import TableSpec, conform
 from tableshift.sources.store import Store, open_output
 
 _ADDED_COLUMNS = ("gender_new", "ssn_encrypted", "doctor_id")
+_REBUILT_COLUMNS = {"patients": INLINE_ADDRESS, "consultations": ("doctor_name",)}
 
 
 def undo_expand_database(
@@ -111,12 +113,16 @@ def round_trip_loss(
 ) -> DataFrame:
     """Rehearse expand, contract and both rollbacks, and count per column what did not come back.
 
-    Fails unless every id comes back exactly once.
+    Fails unless every id comes back exactly once. The columns that a rollback rebuilds by a join
+    are compared apart from the others, which so stay out of those joins.
     """
     before = read_version(spark, data_dir, (PATIENTS, CONSULTATIONS))
-    after = undo_expand(undo_contract(contract(expand(before, key, run_time), key)))
+    after = undo_expand(undo_contract(contract(expand(before, key, run_time), key), prunable=True))
     strays = {name: reconcile(before[name], after[name].select("id")) for name in before}
-    losses = {name: column_loss(before[name], after[name], ["id"]) for name in before}
+    losses = {
+        name: column_loss(before[name], after[name], ["id"], suspects=_REBUILT_COLUMNS[name])
+        for name in before
+    }
     report, _ = side_by_side(
         spark,
         partial(checkpoint, union_labelled(losses)),
@@ -134,11 +140,15 @@ def undo_expand(expanded: Tables) -> Tables:
     }
 
 
-def undo_contract(contracted: Tables) -> Tables:
-    """The expanded database that can be rebuilt from a contracted one, unwritten."""
+def undo_contract(contracted: Tables, *, prunable: bool = False) -> Tables:
+    """The expanded database that can be rebuilt from a contracted one, unwritten.
+
+    ``prunable`` suits readers of only some columns; see ``lookup``.
+    """
+    consultations, doctors = contracted["consultations"], contracted["doctors"]
     return contracted | {
         "patients": restore_patients(contracted["patients"], contracted["addresses"]),
-        "consultations": restore_consultations(contracted["consultations"], contracted["doctors"]),
+        "consultations": restore_consultations(consultations, doctors, prunable=prunable),
     }
 
 
@@ -149,10 +159,12 @@ def restore_patients(patients: DataFrame, addresses: DataFrame) -> DataFrame:
     return restore_inline(both, addresses, ADDRESS_LINK).select(*LIVE_PATIENTS.columns)
 
 
-def restore_consultations(consultations: DataFrame, doctors: DataFrame) -> DataFrame:
+def restore_consultations(
+    consultations: DataFrame, doctors: DataFrame, *, prunable: bool = False
+) -> DataFrame:
     """Contracted consultations with the name of their linked doctor as a last column."""
     unnamed = conform(consultations, FINAL_CONSULTATIONS, exact=True)
-    return restore_label(unnamed, rules.titled_names(doctors))
+    return restore_label(unnamed, rules.titled_names(doctors), prunable=prunable)
 
 
 def run_undo_contract(
