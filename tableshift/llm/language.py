op8_language_id: add up n-grams without sorting them

Symptom: Language identification took 345 CPU seconds a GB, nearly all of it in Python.
Evidence: Scoring took 148 task seconds and training 25. A profile put the largest part in sorting each window's n-grams to count them, though only their sum is needed.
Fix: Training and scoring add each occurrence directly. Scoring with over 12 languages still merges repeats first, since the sort pays off as the model's rows get wider. Model and scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 325 -> 228 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1590 -> 1158 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.19 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 196 -> 201 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -24,6 +24,8 @@ _BUCKET_BITS = 18
 _LETTER_BUCKETS = 2**16
 _SMOOTHING = 0.1
 _CHARACTERS_AT_ONCE = 2**16
+# With more languages, fetching a row for every repeat costs more than sorting the repeats together.
+_FEW_LANGUAGES = 12
 _SPACE = ord(" ")
 _SCRAMBLE = 0x9E3779B1
 
@@ -54,20 +56,28 @@ class LanguageModel:
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         symbols, owners, has_letter = _symbols(texts)
-        evidence = np.zeros((len(texts), len(self.languages)))
-        for doc, bucket, count in _count_ngrams(symbols, owners):
-            starts = np.flatnonzero(np.diff(doc, prepend=-1))
-            terms = self.log_probabilities.value.take(bucket, axis=0) * count[:, None]
-            evidence[doc[starts]] += np.add.reduceat(terms, starts)
         # Each character is in n-grams of every length, but is evidence only once.
-        odds = self.log_priors + evidence / _LONGEST_NGRAM
+        odds = self.log_priors + self._evidence(symbols, owners) / _LONGEST_NGRAM
         score = 1 / np.exp(odds - odds.max(axis=1, keepdims=True)).sum(axis=1)
-        foreign = np.bincount(owners, ~self.alphabet[symbols % _LETTER_BUCKETS])
-        score *= 1 - foreign / np.bincount(owners, symbols != _SPACE).clip(1)
+        starts = _run_starts(owners)
+        foreign = np.add.reduceat(~self.alphabet.take(_letter_buckets(symbols)), starts)
+        score *= 1 - foreign / np.add.reduceat(symbols != _SPACE, starts).clip(1)
         best = np.where(has_letter, odds.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score * has_letter], ["lang_pred", "score"])
 
+    def _evidence(self, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Per text and language, the sum of the log probabilities of all its n-grams."""
+        matrix = self.log_probabilities.value
+        evidence = np.zeros((owners[-1] + 1, len(self.languages)))
+        merge = len(self.languages) > _FEW_LANGUAGES
+        for doc, bucket, count in _count_ngrams(symbols, owners, merge=merge):
+            terms, starts = matrix.take(bucket, axis=0), _run_starts(doc)
+            if merge:
+                terms = terms * count[:, None]
+            evidence[doc[starts]] += np.add.reduceat(terms, starts, dtype=np.float64)
+        return evidence
+
 
 def train_languages(
     docs: DataFrame,
@@ -153,29 +163,53 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for point in np.flatnonzero(np.bincount(points)).tolist():
         if (kind := unicodedata.category(chr(point))[0]) in "LM":
             folded[point], is_letter[point] = ord(chr(point).lower()[0]), kind == "L"
-    symbols, starts = folded[points], lengths.cumsum() - lengths
-    kept = (symbols != _SPACE) | (np.roll(symbols, 1) != _SPACE)
+    symbols, starts = folded.take(points), lengths.cumsum() - lengths
+    kept = symbols != _SPACE
+    kept |= np.roll(kept, 1)
     kept[starts] = True
-    has_letter = np.logical_or.reduceat(is_letter[points], starts)
+    has_letter = np.logical_or.reduceat(is_letter.take(points), starts)
     return symbols[kept], owners_of(lengths)[kept], has_letter
 
 
 def _count_ngrams(
-    symbols: np.ndarray, owners: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A sparse matrix of texts by buckets, as runs of (text, bucket, count) in text order."""
+    symbols: np.ndarray, owners: np.ndarray, *, merge: bool = False
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
+    """A sparse matrix of texts by buckets, as runs of (text, bucket, count) in text order.
+
+    Entries of one cell add up. Each occurrence is an entry of count 1, unless ``merge`` spends a
+    sort on making them fewer.
+    """
     for start in range(0, len(symbols), _CHARACTERS_AT_ONCE):
         window = slice(start, start + _CHARACTERS_AT_ONCE + _LONGEST_NGRAM - 1)
-        symbol, owner = symbols[window], owners[window]
-        hashes, cells = np.zeros(_CHARACTERS_AT_ONCE, np.uint32), []
-        for last in range(_LONGEST_NGRAM):
-            ends = slice(last, last + _CHARACTERS_AT_ONCE)
-            hashes = (hashes[: len(symbol[ends])] ^ symbol[ends]) * np.uint32(_SCRAMBLE)
-            if last:
-                bucket = _LETTER_BUCKETS + (hashes // 4 * 3 >> 32 - _BUCKET_BITS)
-            else:
-                bucket = symbol[ends] % _LETTER_BUCKETS
-            cell = owner[ends] << _BUCKET_BITS | bucket
-            cells.append(cell[owner[ends] == owner[: len(cell)]])
-        found = np.unique_counts(np.concatenate(cells))
-        yield found.values >> _BUCKET_BITS, found.values & 2**_BUCKET_BITS - 1, found.counts
+        ngrams = _hash_ngrams(symbols[window], owners[window])
+        if merge:
+            cells = [doc << _BUCKET_BITS | bucket for doc, bucket in ngrams]
+            found = np.unique_counts(np.concatenate(cells))
+            yield found.values >> _BUCKET_BITS, found.values & 2**_BUCKET_BITS - 1, found.counts
+        else:
+            yield from ((doc, bucket, 1) for doc, bucket in ngrams)
+
+
+def _hash_ngrams(symbol: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the text and bucket of every n-gram that starts in a window."""
+    hashes = np.zeros(_CHARACTERS_AT_ONCE, np.uint32)
+    for last in range(_LONGEST_NGRAM):
+        ends = slice(last, last + _CHARACTERS_AT_ONCE)
+        hashes = (hashes[: len(symbol[ends])] ^ symbol[ends]) * np.uint32(_SCRAMBLE)
+        if last:
+            bucket = _LETTER_BUCKETS + (hashes // 4 * 3 >> 32 - _BUCKET_BITS)
+        else:
+            bucket = _letter_buckets(symbol[ends])
+        in_one_text = owner[ends] == owner[: len(bucket)]
+        yield owner[ends][in_one_text], bucket[in_one_text]
+
+
+def _letter_buckets(symbols: np.ndarray) -> np.ndarray:
+    return symbols & _LETTER_BUCKETS - 1
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_first)

@@ -2,12 +2,15 @@
 
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tableshift.llm import language
 from tableshift.llm.language import drop_unidentified, identify_languages, train_languages
 from tableshift.llm.queries import document_languages
 from tableshift.sources.scan import load_rows
-from tests.llm.corpus import SYLLABLES, cluttered, documents, prose, sample_rows
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, cluttered, documents, prose, sample_rows
 from tests.support import bag
 
 COLUMNS = "doc_id bigint, text string, lang string"
@@ -65,3 +68,26 @@ def test_without_labels_nothing_is_named_and_only_texts_without_letters_go(spark
     assert identify_languages(empty, untrained).collect() == []
     assert bag(identify_languages(docs, untrained)) == bag([(0, "und", 1), (1, "und", 0)])
     assert [row.text for row in drop_unidentified(docs, untrained).collect()] == ["word"]
+
+
+def test_few_languages_are_scored_without_sorting_the_ngrams(model, monkeypatch):
+    monkeypatch.setattr(np, "unique_counts", lambda _: pytest.fail("n-grams were sorted"))
+    found = model._predict(pa.array([prose(7, 50, lang) for lang in SYLLABLES]))
+    assert found.field("lang_pred").to_pylist() == list(SYLLABLES)
+
+
+@pytest.mark.parametrize("window", [1, 5, 2**16])
+@pytest.mark.parametrize("texts", [[""], ["", "a"], [*ODD_TEXTS, "er", "er", "er " * 40, "ge он"]])
+def test_scores_are_the_same_whether_or_not_repeats_are_merged(model, monkeypatch, texts, window):
+    texts = pa.array(texts).fill_null("")
+    with monkeypatch.context() as patch:
+        patch.setattr(language, "_FEW_LANGUAGES", 0)
+        merged = model._predict(texts)
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", window)
+    assert model._predict(texts).to_pylist() == merged.to_pylist()
+
+
+def test_null_and_repeated_keys_come_back_as_they_are(spark, model):
+    rows = [(None, prose(3, 50, "de"), None), *[(1, prose(4), "en")] * 2, (1, None, "en")]
+    found = identify_languages(load_rows(spark, rows, COLUMNS), model)
+    assert bag(found) == bag([(None, "de", 1), (1, "en", 1), (1, "en", 1), (1, "und", 0)])
