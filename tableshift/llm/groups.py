op10_best_fit_packing: keep token ids out of the shuffle

Symptom: Packing wrote and read 807 MB of shuffle for 0.51 GB of documents.
Evidence: 803 MB were whole pieces, token ids included, sent to the window that numbers them, which needs only their length, lane and digest.
Fix: Only keys are numbered; each number returns to its staged row's partition and is zipped to the row there. Places and ids are unchanged, and nothing new is broadcast. Pieces with columns other than integers and binary keep the shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 395 -> 385 s, shuffle 0.97 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.51 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 2366 -> 2056 s, shuffle 9.66 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 15.05 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 135 -> 42 MB; with hot keys, at 0.6 GB of input CPU 239 -> 298 s, shuffle 0.28 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.44 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tableshift.operators.joins import lookup, measured
 
+_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+_LONG_ROWS_PER_BATCH = 64
+
 
 def in_tiles(rows: DataFrame, group: Sequence[str], member: str, block_rows: int) -> DataFrame:
     """Cut groups into tiles, such that any two members share exactly one ``tile``.
@@ -41,6 +44,34 @@ def number_in_groups(rows: DataFrame, lane_sizes: DataFrame, order: Sequence[Col
     return placed.withColumn("number", F.col("_earlier") + in_lane - 1).drop("_earlier")
 
 
+def number_in_place(rows: DataFrame, lane_sizes: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Like ``number_in_groups``, for long rows: only their keys and numbers are shuffled.
+
+    Each number returns to its row's partition and position, and is zipped to the row there; a join
+    would shuffle the rows, or broadcast a number for each. The rows are read twice, so they must be
+    staged, and there must be at least one. They pass through Java objects, which keep numbers and
+    bytes exactly, but not invalid text or every date.
+    """
+    spark = rows.sparkSession
+
+    def frame(java_rdd, encoder) -> DataFrame:
+        return DataFrame(spark._jsparkSession.createDataset(java_rdd.rdd(), encoder).toDF(), spark)
+
+    # Both passes share one RDD, since two scans may split the files differently.
+    stored, encoder = _scan_in_small_batches(rows), rows._jdf.encoder()
+    addressed = frame(stored, encoder).withColumns(
+        {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    )
+    numbers = (
+        number_in_groups(addressed, lane_sizes, [*order, F.col("_position")])
+        .repartitionById(stored.getNumPartitions(), "_partition")
+        .sortWithinPartitions("_position")
+        .select("number")
+    )
+    pair = spark._jvm.org.apache.spark.sql.Encoders.tuple(encoder, numbers._jdf.encoder())
+    return frame(stored.zip(numbers._jdf.javaRDD()), pair).select("_1.*", "_2.number")
+
+
 def is_crowded(size: Column | int, lanes: Column | int) -> Column | bool:
     """Whether a lane is fuller than chance makes it, if lanes are as many as they are long.
 
@@ -57,3 +88,14 @@ def row_digest(rows: DataFrame) -> Column:
         unhashable = "map<" in kind or "variant" in kind
         values.append(F.to_json(F.struct(value)) if unhashable else value)
     return F.xxhash64(*values)
+
+
+def _scan_in_small_batches(rows: DataFrame):
+    """Staged rows as a Java RDD whose tasks decode a few at a time, instead of thousands."""
+    settings = rows.sparkSession.conf
+    usual = settings.get(_BATCH_SETTING)
+    settings.set(_BATCH_SETTING, min(int(usual), _LONG_ROWS_PER_BATCH))
+    try:
+        return rows._jdf.javaRDD()
+    finally:
+        settings.set(_BATCH_SETTING, usual)

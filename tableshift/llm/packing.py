@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableshift.llm.configurations import Layout, plan_sequences
 from tableshift.llm.constants import constant_array, last_reached
-from tableshift.llm.groups import is_crowded, number_in_groups, row_digest
+from tableshift.llm.groups import is_crowded, number_in_groups, number_in_place, row_digest
 from tableshift.sources.scratch import stage
 
 CAPACITY = 4096
@@ -52,6 +52,8 @@ def pack_pieces(
     and later pieces of each length go, so a piece needs just its number among those of its length.
     Pieces of one length are numbered in lanes of about the square root of their count. A row's
     content picks its lane; if repeated rows crowd one, stored serial numbers do so instead.
+    Pieces of binary ids and integers, as ``cut_into_pieces`` makes for an integer key, are not
+    shuffled: only their keys and numbers are.
 
     Every row is placed once, repeated rows and nulls in other columns included, and no rows give
     no rows. A row of null or zero length needs no room, and gets null for both columns. Negative
@@ -69,7 +71,8 @@ def pack_pieces(
     laned, lane_sizes = _in_lanes(rows, F.pmod("digest", lanes))
     if not lane_sizes.where(is_crowded(F.col("count"), lanes)).isEmpty():
         laned, lane_sizes = _in_lanes(rows, F.pmod(F.xxhash64("serial"), lanes))
-    numbered = number_in_groups(laned, lane_sizes, [F.col("digest")])
+    number = number_in_place if histogram and _is_bytes_and_integers(pieces) else number_in_groups
+    numbered = number(laned, lane_sizes, [F.col("digest")])
 
     # Pieces and runs of slots are both counted off in the order of their lengths.
     shorter = F.get(constant_array(counts.cumsum() - counts - counts[0]), "group")
@@ -94,6 +97,11 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(ids.alias("ids"), pieces["offset"].alias("offsets"))
 
 
+def _is_bytes_and_integers(pieces: DataFrame) -> bool:
+    """Whether the pieces have bytes to keep out of a shuffle, and nothing a zip could alter."""
+    return {kind for _, kind in pieces.dtypes} - {"int", "bigint"} == {"binary"}
+
+
 def _in_lanes(rows: DataFrame, lane: Column) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``lane``, and the ``count`` of each group and lane."""
     laned = rows.withColumn("lane", lane)

@@ -1,5 +1,6 @@
 """Every token is packed once, into close to the fewest sequences possible."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 from zlib import crc32
@@ -16,7 +17,7 @@ from tableshift.llm.packing import join_sequences, pack_pieces
 from tableshift.llm.queries import TOKENIZER, document_pieces, packed_documents
 from tableshift.sources.scan import load_rows
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, sample_rows, watch_lanes
-from tests.support import bag, largest_share
+from tests.support import bag, executed_plans, largest_share, settings
 
 
 def expected_pieces(texts: dict[int, str | None]) -> Counter:
@@ -126,3 +127,40 @@ def test_a_third_of_the_pieces_as_one_repeated_row_is_spread_over_lanes(spark, m
     packed = pack_pieces(pieces, capacity=12).select("sequence_id", "offset")
     assert bag(packed) == bag(product(range(1000), (0, 4, 8)))
     assert drawn[-1].where("count > 110").isEmpty()
+
+
+def test_token_ids_are_never_shuffled_or_broadcast(spark, sample, as_on_a_cluster):
+    with executed_plans(spark) as plans:
+        packed_documents(spark, sample).collect()
+    inputs = re.findall(r"Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    moved = set(re.findall(r"(\w+)#", " ".join(inputs)))
+    assert "digest" in moved and not {"row", "ids", "text"} & moved
+
+
+@pytest.mark.parametrize("split_bytes", ["2k", "128m"])
+@pytest.mark.parametrize("key", ["id", "nullif(id % 1500, 7)", "if(id % 3 = 0, 1, id)"])
+def test_pieces_left_in_place_get_the_places_of_shuffled_ones(
+    spark, as_on_a_cluster, monkeypatch, key, split_bytes
+):
+    keys = spark.range(3000, numPartitions=13).selectExpr(f"{key} AS doc_id")
+    ids = "CAST(repeat(string(doc_id), nullif(doc_id % 4, 3)) AS binary) AS ids"
+    pieces = keys.selectExpr("doc_id", "doc_id % 5 AS length", ids)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        in_place = pack_pieces(pieces, capacity=10)
+    monkeypatch.setattr(packing, "number_in_place", packing.number_in_groups)
+    shuffled = pack_pieces(pieces, capacity=10)
+    assert in_place.schema == shuffled.schema and bag(in_place) == bag(shuffled)
+
+
+def test_invalid_text_and_old_dates_beside_the_ids_stay_as_they_are(spark):
+    # Made-up oddities: a byte that is not UTF-8, and a day that the calendar reform skipped.
+    odd = "CAST(X'FF' AS string) AS name", "DATE'1582-10-10' AS day"
+    packed = pack_pieces(spark.range(1).selectExpr("1 AS length", "X'01000000' AS ids", *odd))
+    assert bag(packed.selectExpr("hex(name)", "string(day)")) == bag([("FF", "1582-10-10")])
+
+
+def test_packing_leaves_the_sessions_batch_size_as_it_was(spark):
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    with settings(spark, {name: "1000"}):
+        pack_pieces(spark.range(1).selectExpr("1 AS length", "X'01000000' AS ids"))
+        assert spark.conf.get(name) == "1000"
